@@ -1,0 +1,110 @@
+"""Bookings and statement lines in one shape, and the ways in which they are selected and lined up."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.codes import EXTERNAL, INTERNAL
+from tieout.functions.breaks import is_open
+from tieout.functions.text import is_blank
+from tieout.operators.groups import Groups
+from tieout.sources.scratch import materialize
+from tieout.sources.tables import Tables
+
+IS_BOOKING = f"side = '{INTERNAL}'"
+IS_LINE = f"side = '{EXTERNAL}'"
+
+PAIR_IDS = ("internal_transaction_id", "external_transaction_id")
+REFERENCE_KEY = ("account_id", "matching_reference")
+EXACT_KEY = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code", "amount", "business_date")
+DUPLICATE_KEY = (*EXACT_KEY, "side", "raw_reference", "origin")
+
+_SHARED = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code", "amount", "created_at")
+
+
+def from_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings as transactions: dated by settlement, with their fund as `origin`."""
+    return bookings.selectExpr(
+        f"'{INTERNAL}' AS side",
+        "internal_transaction_id AS transaction_id",
+        "transaction_reference AS raw_reference",
+        "settlement_date AS business_date",
+        "CAST(fund_id AS string) AS origin",
+        *_SHARED,
+    )
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """Statement lines as transactions: dated by value date, with their statement as `origin`."""
+    return lines.selectExpr(
+        f"'{EXTERNAL}' AS side",
+        "external_transaction_id AS transaction_id",
+        "external_reference AS raw_reference",
+        "value_date AS business_date",
+        "statement_reference AS origin",
+        *_SHARED,
+    )
+
+
+def both_sides(bookings: DataFrame, lines: DataFrame) -> DataFrame:
+    return from_bookings(bookings).union(from_lines(lines))
+
+
+def all_transactions(tables: Tables) -> DataFrame:
+    return both_sides(tables.bookings, tables.lines)
+
+
+def by_transaction(results: DataFrame, *columns: str) -> DataFrame:
+    """One row per result and transaction that it names: `side`, `transaction_id` and the given columns."""
+    sides = f"stack(2, '{INTERNAL}', internal_transaction_id, '{EXTERNAL}', external_transaction_id)"
+    named = results.selectExpr(f"{sides} AS (side, transaction_id)", *columns)
+    return named.where("transaction_id IS NOT NULL")
+
+
+def settled_ids(results: DataFrame) -> DataFrame:
+    """The transactions that some result other than an open break names. All others are outstanding."""
+    return by_transaction(results.where(~is_open())).distinct()
+
+
+def outstanding(transactions: DataFrame, results: DataFrame) -> DataFrame:
+    return transactions.join(settled_ids(results), ["transaction_id", "side"], "left_anti")
+
+
+def with_stray_flag(transactions: DataFrame) -> DataFrame:
+    """Add `is_stray`: the matching reference is blank, or the other side of the account doesn't have it."""
+    groups = Groups.of(transactions, REFERENCE_KEY)
+    seen = groups.with_totals(transactions, _sides=F.expr(f"bit_or(if({IS_BOOKING}, 1, 2))"))
+    return seen.withColumn("is_stray", F.expr("_sides <> 3") | is_blank("matching_reference")).drop("_sides")
+
+
+def strays(tables: Tables, *columns: str) -> DataFrame:
+    """The stray transactions, materialized with their side, id, date and the given columns."""
+    flagged = with_stray_flag(all_transactions(tables))
+    return materialize(flagged.where("is_stray").selectExpr("side", "transaction_id", "business_date", *columns))
+
+
+def with_side_position(transactions: DataFrame, groups: Groups, order_by: Sequence[str]) -> DataFrame:
+    """Add `position`, which counts each side of each group from 1. One sort serves both sides."""
+    counters = {"_bookings": F.expr(f"int({IS_BOOKING})"), "_lines": F.expr(f"int({IS_LINE})")}
+    counted = groups.with_running(transactions, order_by, counters)
+    return counted.selectExpr("* EXCEPT (_bookings, _lines)", f"if({IS_BOOKING}, _bookings, _lines) AS position")
+
+
+def line_up(transactions: DataFrame, groups: Groups, order_by: Sequence[str]) -> DataFrame:
+    """Put the n-th booking of each group beside its n-th line.
+
+    Gives the keys, `position`, and the other columns in the structs `booking` and `line`, of which one is
+    null where that side has run out. A join on the keys would instead give every booking every line.
+    """
+    details = f"struct({', '.join(name for name in transactions.columns if name not in groups.keys)})"
+    return (
+        with_side_position(transactions, groups, order_by)
+        .groupBy(*groups.keys, "position")
+        .agg(
+            F.expr(f"any_value(if({IS_BOOKING}, {details}, NULL), true) AS booking"),
+            F.expr(f"any_value(if({IS_LINE}, {details}, NULL), true) AS line"),
+        )
+    )
