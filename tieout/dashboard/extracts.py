@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.csv_records import cell_value, split_record
-from tieout.functions.text import is_blank
+from tieout.functions.text import ascii_upper, is_blank
 from tieout.operators.joins import join_summary
 from tieout.reports.layouts import AGED_FILE, EXTRACTS, OPEN_FILE
 from tieout.schema import REPORT_EXTRACTS
@@ -79,6 +79,7 @@ def data_rows(
         records.groupBy(*_FILE)
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
         .withColumn("names", F.transform(split_record(F.col("header")), cell_value))
+        .withColumn("upper_names", F.transform("names", ascii_upper))
         .select(*_FILE, "header_no", *(_place_in_header(name).alias(f"place_of_{name}") for name in columns))
     )
     if required:
@@ -112,6 +113,8 @@ def _aliases(column: str) -> Sequence[str]:
 
 def _place_in_header(column: str) -> Column:
     """The index in `names` of the column's first alias that is there. Of equal names, the last counts."""
-    names = "names" if column in MONTHLY_COUNTS else "transform(names, name -> lower(name))"
-    from_end = (f"nullif(array_position(reverse({names}), '{alias}'), 0)" for alias in _aliases(column))
+    names, aliases = "upper_names", map(str.upper, _aliases(column))
+    if column in MONTHLY_COUNTS:
+        names, aliases = "names", [column]
+    from_end = (f"nullif(array_position(reverse({names}), '{alias}'), 0)" for alias in aliases)
     return F.expr(f"int(size(names) - coalesce({', '.join(from_end)}))")
