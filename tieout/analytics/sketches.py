@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions
+from tieout.matching.transactions import IS_BOOKING, IS_LINE, all_transactions
 from tieout.operators.joins import join_summary
 from tieout.schema import LINES
 from tieout.sources.scratch import materialize
@@ -95,14 +95,13 @@ def approx_frequent_counterparties(spark: SparkSession, source: Source, min_shar
 
 def approx_reference_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Before the full match: per currency, about how many references ledger and statements have in common."""
-    item = f"xxhash64({', '.join(REFERENCE_KEY)})"
     return (
         all_transactions(open_tables(spark, source))
         .where(~is_blank("matching_reference"))
         .groupBy("currency_code")
         .agg(
-            F.expr(f"theta_sketch_agg(if({IS_BOOKING}, {item}, NULL), {_SKETCH_BITS}) AS booked"),
-            F.expr(f"theta_sketch_agg(if({IS_LINE}, {item}, NULL), {_SKETCH_BITS}) AS stated"),
+            F.expr(f"theta_sketch_agg(if({IS_BOOKING}, reference_hash, NULL), {_SKETCH_BITS}) AS booked"),
+            F.expr(f"theta_sketch_agg(if({IS_LINE}, reference_hash, NULL), {_SKETCH_BITS}) AS stated"),
         )
         .selectExpr(
             "currency_code",

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.csv_records import cell_value, split_record
-from tieout.functions.text import ascii_upper, is_blank
-from tieout.operators.joins import join_summary
+from tieout.functions.csv_records import cell_value, column_names, split_record
+from tieout.functions.text import is_blank
 from tieout.reports.layouts import AGED_FILE, EXTRACTS, OPEN_FILE
 from tieout.schema import REPORT_EXTRACTS
+from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 
@@ -75,17 +75,17 @@ def data_rows(
     record is short or the cell is empty. Files whose header lacks the column `required` are left out.
     """
     records = records.where(F.col("file_name").isin(*files) & ~is_blank("line_text"))
-    headers = (
+    headers = materialize(
         records.groupBy(*_FILE)
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", F.transform(split_record(F.col("header")), cell_value))
-        .withColumn("upper_names", F.transform("names", ascii_upper))
+        .withColumn("last_to_first", F.reverse(column_names(F.col("header"))))
+        .withColumn("in_lower_case", F.reverse(column_names(F.lower("header"))))
         .select(*_FILE, "header_no", *(_place_in_header(name).alias(f"place_of_{name}") for name in columns))
     )
     if required:
         headers = headers.where(f"place_of_{required} IS NOT NULL")
     return (
-        join_summary(records, headers, _FILE)
+        records.join(headers, list(_FILE))
         .where("line_no > header_no")
         .withColumn("cells", split_record(F.col("line_text")))
         .selectExpr(*_FILE, "line_no", *(f"get(cells, place_of_{name}) AS {name}" for name in columns))
@@ -112,9 +112,7 @@ def _aliases(column: str) -> Sequence[str]:
 
 
 def _place_in_header(column: str) -> Column:
-    """The index in `names` of the column's first alias that is there. Of equal names, the last counts."""
-    names, aliases = "upper_names", map(str.upper, _aliases(column))
-    if column in MONTHLY_COUNTS:
-        names, aliases = "names", [column]
-    from_end = (f"nullif(array_position(reverse({names}), '{alias}'), 0)" for alias in aliases)
-    return F.expr(f"int(size(names) - coalesce({', '.join(from_end)}))")
+    """The index of the column's first alias that the header has. Of equal names, the last counts."""
+    names = "last_to_first" if column in MONTHLY_COUNTS else "in_lower_case"
+    present = f"filter(array({', '.join(map(repr, _aliases(column)))}), name -> array_contains({names}, name))"
+    return F.expr(f"int(size({names}) - array_position({names}, get({present}, 0)))")

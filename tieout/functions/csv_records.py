@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import strip
 
-# A quoted or a plain cell and the comma after it. Possessive, so that long cells need no backtracking.
-_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A quoted or a plain cell. Possessive, so that long cells need no backtracking.
+_CELL = r'"(?:[^"]++|"")*+"|[^,]*+'
+_PADDED_NAME = r'("?)\p{IsWhite_Space}*+(\w++)\p{IsWhite_Space}*+\1'
 
 
 def split_record(record: Column) -> Column:
     """The cells of one record as written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def column_names(header: Column) -> Column:
+    """The value of each header cell that is made of letters, digits and underscores; empty text for others."""
+    return F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(f"(?:{_PADDED_NAME}|{_CELL}),"), 2)
+
+
 def cell_value(cell: Column) -> Column:
     """What a written cell says: unquoted, stripped of outer white space and null if nothing is left."""
     inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -9,8 +9,8 @@ from tieout.ingest.feeds import PAYLOAD_FIELDS, open_payloads
 from tieout.operators.frames import union_all
 from tieout.quality import rules
 from tieout.reports.duplicates import repeated_keys
-from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, Field
-from tieout.sources.tables import Source, Tables, open_tables
+from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, Field, Table
+from tieout.sources.tables import Source, open_tables
 
 _ENVELOPE_FIELDS = [f for f in BOOKINGS.fields if f.name in LEDGER_FEED.columns]
 _FEED_LINE_FIELDS = [f for f in LINES.fields if f.name in STATEMENT_FEED.columns]
@@ -18,20 +18,28 @@ _FEED_LINE_FIELDS = [f for f in LINES.fields if f.name in STATEMENT_FEED.columns
 
 def feed_required_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every required value that a feed row lacks. An unreadable payload is reported once, not per key."""
+    tables = open_tables(spark, source)
     readable = F.col("is_readable")
     in_payload = [rule._replace(broken=readable & rule.broken) for rule in _must_be_sent(PAYLOAD_FIELDS)]
     in_messages = [*_must_be_sent(_ENVELOPE_FIELDS), rules.Rule("payload", "MISSING", ~readable), *in_payload]
-    found = _violations(open_tables(spark, source), in_messages, _must_be_sent(_FEED_LINE_FIELDS))
-    return found.select("table_name", "row_id", "column_name").distinct()
+    return _each_once(
+        rules.violations(open_payloads(tables[LEDGER_FEED.name]), LEDGER_FEED, in_messages),
+        rules.violations(tables[STATEMENT_FEED.name], STATEMENT_FEED, _must_be_sent(_FEED_LINE_FIELDS)),
+    ).drop("problem", "value")
 
 
 def feed_type_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Feed values that don't fit their target column: BAD_AMOUNT, BAD_DATE or TOO_LONG."""
-    in_messages, in_lines = (
-        [*rules.format_rules(fields), *rules.length_rules(fields)]
-        for fields in (PAYLOAD_FIELDS, _FEED_LINE_FIELDS)
+    tables = open_tables(spark, source)
+
+    def misfits(texts: DataFrame, feed: Table, fields: list[Field]) -> DataFrame:
+        parsed, format_rules = rules.with_parsed(texts, fields)
+        return rules.violations(parsed, feed, [*format_rules, *rules.length_rules(fields)])
+
+    return _each_once(
+        misfits(open_payloads(tables[LEDGER_FEED.name]), LEDGER_FEED, PAYLOAD_FIELDS),
+        misfits(tables[STATEMENT_FEED.name], STATEMENT_FEED, _FEED_LINE_FIELDS),
     )
-    return _violations(open_tables(spark, source), in_messages, in_lines).distinct()
 
 
 def feed_key_violations(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +65,6 @@ def _must_be_sent(fields: list[Field]) -> list[rules.Rule]:
     return rules.required_rules([f for f in fields if f.name != "matching_reference"])
 
 
-def _violations(tables: Tables, in_messages: list[rules.Rule], in_lines: list[rules.Rule]) -> DataFrame:
-    """Findings of all deliveries. Dropping repeated findings later shuffles far less than repeated rows."""
-    of_messages = rules.violations(open_payloads(tables[LEDGER_FEED.name]), LEDGER_FEED, in_messages)
-    return of_messages.union(rules.violations(tables[STATEMENT_FEED.name], STATEMENT_FEED, in_lines))
+def _each_once(*findings: DataFrame) -> DataFrame:
+    """Redeliveries repeat their findings. Dropping those shuffles far less than dropping the repeated rows."""
+    return union_all(findings).distinct()

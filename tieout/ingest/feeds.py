@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.references import matching_reference
 from tieout.functions.text import parse_json_object
 from tieout.quality import rules
-from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, Table
+from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, Field, Table
 from tieout.sources.tables import Tables
 
 PAYLOAD_FIELDS = [f for f in BOOKINGS.fields if f.name not in (*LEDGER_FEED.columns, "created_at")]
@@ -21,10 +21,12 @@ def deliveries(tables: Tables, feed: Table) -> DataFrame:
 
 def open_payloads(messages: DataFrame) -> DataFrame:
     """Add `is_readable` and the payload's values as text. An omitted value takes its default, a null doesn't."""
-    values = [
-        f"if(map_contains_key(_members, '{f.name}'), _members['{f.name}'], {f.default or 'NULL'}) AS {f.name}"
-        for f in PAYLOAD_FIELDS
-    ]
+
+    def value(field: Field) -> str:
+        sent = f"_members['{field.name}']"
+        return f"if(map_contains_key(_members, '{field.name}'), {sent}, {field.default})" if field.default else sent
+
+    values = (f"{value(field)} AS {field.name}" for field in PAYLOAD_FIELDS)
     parsed = messages.withColumn("_members", parse_json_object(F.col("payload")))
     return parsed.selectExpr("* EXCEPT (_members)", "_members IS NOT NULL AS is_readable", *values)
 
@@ -57,11 +59,10 @@ def _check(texts: DataFrame, raw_reference: str, table: Table, feed: Table, pare
     """Hold text against the declared columns, type it, then hold it against the checks and foreign keys."""
     fields = table.fields[1:]
     reference = matching_reference(F.col("matching_reference"), F.col(raw_reference))
-    text_reasons = rules.reasons([*rules.column_rules(fields), *rules.format_rules(fields)])
-    parsed = {
-        f.name: rules.TEXT_FORMATS[f.dtype].parse(F.col(f.name)) for f in fields if f.dtype in rules.TEXT_FORMATS
-    }
-    typed = texts.withColumn("matching_reference", reference).withColumns({"reasons": text_reasons, **parsed})
+    parsed, format_rules = rules.with_parsed(texts.withColumn("matching_reference", reference), fields)
+    text_reasons = rules.reasons([*rules.column_rules(fields), *format_rules])
+    values = {rule.subject: F.col(f"_parsed_{rule.subject}") for rule in format_rules}
+    typed = parsed.withColumns({"reasons": text_reasons, **values})
     linked, key_rules = rules.with_parents(typed, table, parents, row_id=feed.key)
     return linked.withColumn("reasons", rules.reasons([*rules.check_rules(table), *key_rules], "reasons"))
 

@@ -38,7 +38,7 @@ def ledger_upsert(spark: SparkSession, source: Source, target: str | None = None
 
 def merge_versions(bookings: DataFrame, versions: DataFrame) -> DataFrame:
     newest_first = [F.desc("created_at"), F.desc(LEDGER_FEED.key)]
-    latest = first_per_group(versions, [BOOKINGS.key], newest_first, 1, "_rank")
+    latest = first_per_group(versions, [BOOKINGS.key], newest_first)
     sent = latest.selectExpr(BOOKINGS.key, "struct(*) AS sent")
     stored = bookings.selectExpr(BOOKINGS.key, "struct(*) AS stored")
     action = (

@@ -13,7 +13,7 @@ from tieout.operators.similar_text import one_edit_links
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
 
-_CASH_KEY = ("account_id", "currency_code", "amount", "business_date")
+_CASH_KEY = ("amount", "account_id", "currency_code", "business_date")
 _TRANSACTION = ("side", "transaction_id")
 
 
@@ -24,7 +24,7 @@ def investigation_cases(spark: SparkSession, source: Source, min_transactions: i
     date. A case is everything that chains of links connect, and is named by its lowest booking id.
     """
     tables = open_tables(spark, source)
-    transactions = all_transactions(tables).select(*_TRANSACTION, "matching_reference", *_CASH_KEY)
+    transactions = all_transactions(tables).select(*_TRANSACTION, "reference_hash", "matching_reference", *_CASH_KEY)
     by_reference, by_cash = Groups.of_each(transactions, [REFERENCE_KEY, _CASH_KEY])
 
     # A group with both sides is connected in itself, so one of its bookings stands for it. Each transaction

@@ -25,7 +25,7 @@ from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
 
-_KEY = ("account_id", "currency_code", "direction", "amount")
+_KEY = ("amount", "account_id", "currency_code", "direction")
 _RANGES = "booking_position bigint, line_position bigint, size bigint"
 
 

@@ -13,8 +13,8 @@ from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
 
 _STATEMENT = ("account_id", "statement_reference")
-_CONTENT = ("external_reference", "transaction_type", "direction", "currency_code", "amount", "value_date")
-_ITEM = ("account_id", *_CONTENT)
+_CONTENT = ("amount", "external_reference", "transaction_type", "direction", "currency_code", "value_date")
+_ITEM = (*_CONTENT, "account_id")
 
 
 def repeated_statement_imports(spark: SparkSession, source: Source) -> DataFrame:

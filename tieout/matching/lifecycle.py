@@ -12,15 +12,7 @@ from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.breaks import days_open, is_aged, is_open
 from tieout.functions.text import is_blank
 from tieout.matching.results import types_by_code
-from tieout.matching.transactions import (
-    EXACT_KEY,
-    IS_BOOKING,
-    IS_LINE,
-    PAIR_IDS,
-    all_transactions,
-    by_transaction,
-    line_up,
-)
+from tieout.matching.transactions import EXACT_KEY, IS_BOOKING, PAIR_IDS, all_transactions, by_transaction, pair_by_id
 from tieout.operators.groups import Groups
 from tieout.schema import RESULTS
 from tieout.sources.store import Store
@@ -47,10 +39,7 @@ def apply_adjustments(
 
 
 def closures(adjustments: DataFrame, results: DataFrame, as_of: date) -> DataFrame:
-    """Per open break, how the latest adjustment made between its opening and `as_of` closes it.
-
-    The adjustments may be a stream.
-    """
+    """Per open break, how the latest adjustment made between its opening and `as_of` closes it."""
     open_breaks = results.where(is_open()).select(RESULTS.key, "break_open_date")
     return (
         adjustments.where(F.col("adjustment_date") <= as_of)
@@ -94,24 +83,16 @@ def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
     named = by_transaction(flagged, "waits", RESULTS.key, "break_open_date")
     roles = named.groupBy("transaction_id", "side").agg(F.bool_or("waits").alias("waits"))
 
-    # Transactions that no result names have no role. Each waiting side is paired separately.
+    # An arrival has no role. Waiting bookings and waiting lines queue separately, each with their arrivals.
     transactions = all_transactions(tables).where(~is_blank("matching_reference"))
+    arrived_side = f"if(waits, if({IS_BOOKING}, '{EXTERNAL}', '{INTERNAL}'), side) AS arrived_side"
     candidates = (
         transactions.join(roles, ["transaction_id", "side"], "left")
         .where("waits OR waits IS NULL")
-        .selectExpr("transaction_id", "side", *EXACT_KEY, f"if(waits, {IS_BOOKING}, {IS_LINE}) AS booking_waits")
-    )
-    groups = Groups.of(transactions, EXACT_KEY).split_by("booking_waits")
-    pairs = (
-        line_up(groups.prepare(candidates), groups, ["transaction_id"])
-        .where("booking IS NOT NULL AND line IS NOT NULL")
-        .selectExpr(
-            "inline(array(if(booking_waits, booking, line)))",
-            "booking.transaction_id AS internal_transaction_id",
-            "line.transaction_id AS external_transaction_id",
-            f"if(booking_waits, '{EXTERNAL}', '{INTERNAL}') AS arrived_side",
-        )
+        .selectExpr("transaction_id", "side", *EXACT_KEY, arrived_side)
     )
+    groups = Groups.of(transactions, EXACT_KEY).split_by("arrived_side")
+    pairs = pair_by_id(groups.prepare(candidates), groups).where("side <> arrived_side")
     return pairs.join(named.where("waits"), ["transaction_id", "side"]).select(
         RESULTS.key,
         *PAIR_IDS,

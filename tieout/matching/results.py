@@ -13,7 +13,6 @@ from tieout.matching.rules import match_outstanding
 from tieout.matching.transactions import PAIR_IDS
 from tieout.operators.numbering import numbered
 from tieout.schema import MONEY, RESULTS
-from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables, apply_defaults
 
 _COLUMNS = (
@@ -41,7 +40,7 @@ def reconcile(tables: Tables, threshold_days: int = AGING_THRESHOLD_DAYS) -> Dat
 def with_result_ids(results: DataFrame, first_id: int) -> DataFrame:
     """Number new results run by run. The same results always get the same ids."""
     order = ["reconciliation_run_id", *PAIR_IDS, "exception_code"]
-    return numbered(materialize(results), order, RESULTS.key, first_id)
+    return numbered(results, order, RESULTS.key, first_id)
 
 
 def as_model_rows(results: DataFrame, recorded_on: date) -> DataFrame:

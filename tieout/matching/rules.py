@@ -1,9 +1,14 @@
-"""The ordered matching rules, which pair bookings with statement lines one to one."""
+"""The ordered matching rules, which pair bookings with statement lines one to one.
+
+While the rules are applied there is one row per transaction. A paired one has the rule's `code`, and the
+columns `line_...` describe the line of its pair. A free one has no code.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +26,15 @@ from tieout.matching.transactions import (
     line_up,
     outstanding,
 )
-from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, Tables, open_tables
 
+_PAIRING_ORDER = ("amount", "business_date", "transaction_id")
+_OF_LINE = (*_PAIRING_ORDER, "copies")
+_IS_FREE = "code IS NULL"
+_MEASURES = ("amount_difference", "date_difference_days", "business_date")
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -35,22 +44,22 @@ class MatchRule:
     key: tuple[str, ...]
     differs: str | None = None
 
-    def accepts(self) -> Column:
-        """Whether a lined-up booking and line form a pair. A blank reference identifies nothing."""
-        accepted = F.expr("booking IS NOT NULL AND line IS NOT NULL")
+    def condition(self, grouped_by: Sequence[str]) -> str:
+        """Whether a booking and a line that are equal in `grouped_by` pair, in terms of their `_comparison`."""
+        conditions = ["bookings = 1 AND lines = 1"]
+        conditions += (f"least_{name} = greatest_{name}" for name in self.key if name not in grouped_by)
         if self.differs:
-            accepted &= F.expr(f"NOT booking.{self.differs} <=> line.{self.differs}")
+            conditions.append(f"least_{self.differs} <> greatest_{self.differs}")
         if "matching_reference" in self.key:
-            accepted &= ~is_blank("matching_reference")
-        return accepted
+            conditions.append("has_reference")
+        return " AND ".join(conditions)
 
-    def value(self, side: str, column: str) -> str:
-        """Where a column of one side is found once both sides are lined up on this rule's key."""
-        return column if column in self.key else f"{side}.{column}"
+    def compared(self, grouped_by: Sequence[str]) -> set[str]:
+        return {*self.key, self.differs} - {*grouped_by, None}
 
 
 _SAME_MOVEMENT = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code")
-_SAME_CASH = ("account_id", "transaction_type", "currency_code", "amount", "business_date")
+_SAME_CASH = ("amount", "account_id", "transaction_type", "currency_code", "business_date")
 
 RULES = (
     MatchRule("MATCHED", EXACT_KEY),
@@ -60,9 +69,6 @@ RULES = (
     MatchRule("REFERENCE_MISMATCH", _SAME_CASH, differs="matching_reference"),
 )
 
-_PAIRING_ORDER = ("amount", "business_date", "transaction_id")
-_MEASURES = ("amount_difference", "date_difference_days", "business_date")
-
 
 def match_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Classify every outstanding transaction as matched, mismatched, unmatched or duplicate.
@@ -83,54 +89,87 @@ def match(
 ) -> DataFrame:
     """Apply the rules in order, each to what the earlier ones left, so that nothing is counted twice.
 
-    Only the lowest id of a duplicate group takes part; afterwards all its members are reported as duplicates
-    with the partner it found. `business_date` is the booking's date, or the line's without a booking.
+    Under each rule, both sides of a key are ordered by amount, date and id, and equal positions may pair. Only
+    the lowest id of a duplicate group takes part; afterwards all its members are reported as duplicates, with
+    the partner that it found. `business_date` is the booking's date, or the line's without a booking.
+
     `population` may name a superset of the transactions that is cheaper to scan for hot keys.
     """
-    key_sets = [DUPLICATE_KEY, *(rule.key for rule in rules)]
-    copies, *rule_groups = Groups.of_each(transactions if population is None else population, key_sets)
-    marked = materialize(
-        copies.with_totals(
-            copies.prepare(transactions.select("transaction_id", *DUPLICATE_KEY)),
-            copies=F.count("*"),
-            first_copy=F.min("transaction_id"),
+    key_sets = [REFERENCE_KEY, DUPLICATE_KEY, *(rule.key for rule in rules)]
+    by_reference, copies, *by_rule = Groups.of_each(transactions if population is None else population, key_sets)
+    groups = dict(zip(rules, by_rule, strict=True))
+    within_reference = list(takewhile(lambda rule: set(REFERENCE_KEY) <= set(rule.key), rules))
+
+    transactions = transactions.selectExpr("transaction_id", *DUPLICATE_KEY, "1L AS copies")
+    transactions = transactions.withColumn("has_reference", ~is_blank("matching_reference"))
+    screened = materialize(_pair_couples(transactions, within_reference, by_reference))
+    uncontested = screened.where("NOT is_crowded")
+    crowded = by_reference.gather(screened.where("is_crowded").drop("copies"))
+    crowded = copies.prepare(copies.with_totals(crowded, copies=F.count("*"), first_copy=F.min("transaction_id")))
+
+    rest = crowded.where("transaction_id = first_copy").drop("first_copy")
+    for rule in within_reference:
+        rest = _apply(rest, rule, groups[rule])
+    rest = rest.unionByName(uncontested.where(_IS_FREE))
+    for rule in rules[len(within_reference) :]:
+        rest = _apply(rest, rule, groups[rule])
+
+    with_duplicates = _expand_duplicates(materialize(_outcomes(rest)), crowded.where("copies > 1"))
+    return with_duplicates.unionByName(_outcomes(uncontested.where(f"NOT {_IS_FREE}")).drop("has_copies"))
+
+
+def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_reference: Groups) -> DataFrame:
+    """Decide the references that have just one booking and one line, which are the great majority.
+
+    Nothing competes for them, so all rules that look within a reference can be tried in a single pass. The
+    line of a pair is dropped. `is_crowded` marks references that have several transactions on one side.
+    """
+    compared = {name for rule in rules for name in rule.compared(REFERENCE_KEY)}
+    codes = (f"if({rule.condition(REFERENCE_KEY)}, '{rule.code}', NULL)" for rule in rules)
+    return (
+        by_reference.with_totals(by_reference.prepare(transactions), **_comparison(compared))
+        .selectExpr(
+            *transactions.columns,
+            f"coalesce({', '.join([*codes, 'string(NULL)'])}) AS code",
+            *(f"its_{name} AS line_{name}" for name in _OF_LINE),
+            "greatest(bookings, lines) > 1 AS is_crowded",
         )
+        .where(f"{IS_BOOKING} OR {_IS_FREE}")
     )
 
-    unpaired = marked.where("transaction_id = first_copy").drop("first_copy")
-    outcomes = []
-    for rule, groups in zip(rules, rule_groups, strict=True):
-        lined_up = materialize(line_up(unpaired, groups, _PAIRING_ORDER).withColumn("paired", rule.accepts()))
-        outcomes.append(_paired_outcomes(lined_up.where("paired"), rule))
-        taken_apart = lined_up.where("NOT paired").selectExpr(*rule.key, "inline(array(booking, line))")
-        unpaired = taken_apart.where("side IS NOT NULL")
-    outcomes.append(_unmatched_outcomes(unpaired))
-    return _expand_duplicates(union_all(outcomes), marked.where("copies > 1"))
-
-
-def _paired_outcomes(pairs: DataFrame, rule: MatchRule) -> DataFrame:
-    booked, stated = (rule.value(side, "amount") for side in ("booking", "line"))
-    settled, moved = (rule.value(side, "business_date") for side in ("booking", "line"))
-    return pairs.selectExpr(
-        "booking.transaction_id AS internal_transaction_id",
-        "line.transaction_id AS external_transaction_id",
-        f"'{rule.code}' AS exception_code",
-        f"{booked} - {stated} AS amount_difference",
-        f"abs(datediff({settled}, {moved})) AS date_difference_days",
-        f"{settled} AS business_date",
-        "greatest(booking.copies, line.copies) > 1 AS has_copies",
-    )
+
+def _apply(transactions: DataFrame, rule: MatchRule, groups: Groups) -> DataFrame:
+    """Line up the free transactions on the rule's key, and pair those that meet its condition."""
+    comparison = _comparison(rule.compared(rule.key))
+    updates = {f"line_{name}": f"if({_IS_FREE}, its_{name}, line_{name})" for name in _OF_LINE}
+    updates["code"] = f"if({rule.condition(rule.key)}, '{rule.code}', code)"
+    lined_up = line_up(groups.prepare(transactions), groups, _PAIRING_ORDER, comparison, takes_part=_IS_FREE)
+    return lined_up.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in transactions.columns))
 
 
-def _unmatched_outcomes(leftovers: DataFrame) -> DataFrame:
-    return leftovers.selectExpr(
-        f"if({IS_BOOKING}, transaction_id, NULL) AS internal_transaction_id",
-        f"if({IS_LINE}, transaction_id, NULL) AS external_transaction_id",
-        "concat('UNMATCHED_', side) AS exception_code",
-        "CAST(NULL AS decimal(19,2)) AS amount_difference",
-        "CAST(NULL AS int) AS date_difference_days",
-        "business_date",
-        "copies > 1 AS has_copies",
+def _comparison(compared: Iterable[str]) -> dict[str, Column]:
+    """Aggregates over a booking and a line: how many of each, the line's values, and whether columns agree."""
+    aggregates = {"bookings": f"count_if({IS_BOOKING})", "lines": f"count_if({IS_LINE})"}
+    aggregates |= {f"its_{name}": f"max(if({IS_LINE}, {name}, NULL))" for name in _OF_LINE}
+    for name in sorted(compared):
+        aggregates |= {f"least_{name}": f"min({name})", f"greatest_{name}": f"max({name})"}
+    return {name: F.expr(aggregate) for name, aggregate in aggregates.items()}
+
+
+def _outcomes(transactions: DataFrame) -> DataFrame:
+    """One row per pair, as its booking sees it, and per transaction that found no partner."""
+    return (
+        transactions.where(f"{IS_BOOKING} OR {_IS_FREE}")
+        .withColumns({f"line_{name}": F.expr(f"if({_IS_FREE}, NULL, line_{name})") for name in _OF_LINE})
+        .selectExpr(
+            f"if({IS_BOOKING}, transaction_id, NULL) AS internal_transaction_id",
+            f"if({IS_BOOKING}, line_transaction_id, transaction_id) AS external_transaction_id",
+            "coalesce(code, concat('UNMATCHED_', side)) AS exception_code",
+            "amount - line_amount AS amount_difference",
+            "abs(datediff(business_date, line_business_date)) AS date_difference_days",
+            "business_date",
+            "greatest(copies, line_copies) > 1 AS has_copies",
+        )
     )
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.codes import EXTERNAL, INTERNAL
@@ -18,11 +18,23 @@ IS_BOOKING = f"side = '{INTERNAL}'"
 IS_LINE = f"side = '{EXTERNAL}'"
 
 PAIR_IDS = ("internal_transaction_id", "external_transaction_id")
-REFERENCE_KEY = ("account_id", "matching_reference")
+
+# A sort is quick where its first column tells rows apart. Accounts repeat and references begin alike, so keys
+# that contain the two start with their hash.
+REFERENCE_KEY = ("reference_hash", "account_id", "matching_reference")
 EXACT_KEY = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code", "amount", "business_date")
 DUPLICATE_KEY = (*EXACT_KEY, "side", "raw_reference", "origin")
 
-_SHARED = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code", "amount", "created_at")
+_SHARED = (
+    "xxhash64(account_id, matching_reference) AS reference_hash",
+    "account_id",
+    "matching_reference",
+    "transaction_type",
+    "direction",
+    "currency_code",
+    "amount",
+    "created_at",
+)
 
 
 def from_bookings(bookings: DataFrame) -> DataFrame:
@@ -86,25 +98,40 @@ def strays(tables: Tables, *columns: str) -> DataFrame:
     return materialize(flagged.where("is_stray").selectExpr("side", "transaction_id", "business_date", *columns))
 
 
-def with_side_position(transactions: DataFrame, groups: Groups, order_by: Sequence[str]) -> DataFrame:
-    """Add `position`, which counts each side of each group from 1. One sort serves both sides."""
-    counters = {"_bookings": F.expr(f"int({IS_BOOKING})"), "_lines": F.expr(f"int({IS_LINE})")}
-    counted = groups.with_running(transactions, order_by, counters)
-    return counted.selectExpr("* EXCEPT (_bookings, _lines)", f"if({IS_BOOKING}, _bookings, _lines) AS position")
+def with_side_position(
+    transactions: DataFrame, groups: Groups, order_by: Sequence[str], takes_part: str = "true"
+) -> DataFrame:
+    """Add `position`, which counts each side of each group from 1. One sort serves both sides.
+
+    Rows that fail the condition `takes_part` are counted down from -1 instead, so they share no position.
+    """
+    queue = f"CASE WHEN NOT ({takes_part}) THEN 0 WHEN {IS_BOOKING} THEN 1 ELSE 2 END"
+    counters = {f"_count{index}": F.expr(f"int({queue} = {index})") for index in range(3)}
+    return groups.with_running(transactions, order_by, counters).selectExpr(
+        f"* EXCEPT ({', '.join(counters)})",
+        f"CASE {queue} WHEN 0 THEN -_count0 WHEN 1 THEN _count1 ELSE _count2 END AS position",
+    )
 
 
-def line_up(transactions: DataFrame, groups: Groups, order_by: Sequence[str]) -> DataFrame:
-    """Put the n-th booking of each group beside its n-th line.
+def line_up(
+    transactions: DataFrame,
+    groups: Groups,
+    order_by: Sequence[str],
+    aggregates: Mapping[str, Column],
+    takes_part: str = "true",
+) -> DataFrame:
+    """Put the n-th booking of each group beside its n-th line, and add `position` and aggregates of the two.
 
-    Gives the keys, `position`, and the other columns in the structs `booking` and `line`, of which one is
-    null where that side has run out. A join on the keys would instead give every booking every line.
+    Where one side has run out, a transaction stands alone. A join on the group's key would instead give every
+    booking every line.
     """
-    details = f"struct({', '.join(name for name in transactions.columns if name not in groups.keys)})"
-    return (
-        with_side_position(transactions, groups, order_by)
-        .groupBy(*groups.keys, "position")
-        .agg(
-            F.expr(f"any_value(if({IS_BOOKING}, {details}, NULL), true) AS booking"),
-            F.expr(f"any_value(if({IS_LINE}, {details}, NULL), true) AS line"),
-        )
-    )
+    side_by_side = Window.partitionBy(*groups.keys, "position")
+    positioned = with_side_position(transactions, groups, order_by, takes_part)
+    return positioned.withColumns({name: value.over(side_by_side) for name, value in aggregates.items()})
+
+
+def pair_by_id(transactions: DataFrame, groups: Groups) -> DataFrame:
+    """Pair each group's bookings and lines in order of id. Keeps both rows of each pair, with both ids."""
+    sides = zip(PAIR_IDS, (IS_BOOKING, IS_LINE), strict=True)
+    ids = {name: F.expr(f"max(if({side}, transaction_id, NULL))") for name, side in sides}
+    return line_up(transactions, groups, ["transaction_id"], ids).dropna(subset=PAIR_IDS)

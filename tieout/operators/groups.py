@@ -71,6 +71,10 @@ class Groups:
         """Materialize costly rows if there are hot keys, since splitting those off reads the rows again."""
         return materialize(rows) if self.hot else rows
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by group unless there are hot keys, so that windows on finer groups share one shuffle."""
+        return rows if self.hot else rows.repartition(*self.keys)
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
         whole_group = Window.partitionBy(*self.keys)
@@ -79,8 +83,12 @@ class Groups:
             return rows.withColumns(windowed)
         ordinary, hot = self._split(rows)
         per_hot_key = hot.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
-        hot = hot.join(F.broadcast(per_hot_key), "_group").drop("_group")
-        return ordinary.withColumns(windowed).unionByName(hot)
+        # Hot keys are few, but `split_by` may have cut them into any number of parts.
+        if self.keys == self.hashed_keys:
+            hot = hot.join(F.broadcast(per_hot_key), "_group")
+        else:
+            hot = join_summary(hot, per_hot_key, ["_group"])
+        return ordinary.withColumns(windowed).unionByName(hot.drop("_group"))
 
     def with_position(self, rows: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
         """Number each group's rows from 1 in ascending order."""
@@ -148,20 +156,21 @@ def _running_in_slices(
     in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order_by)
     # Range bounds differ from one evaluation to the next, so the slices are fixed before they are used twice.
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
-    # At most one row per shuffle partition and one more per hot key.
     slices = sliced.groupBy("_group", "_slice").agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, F.struct(*order_by)).alias(name) for name, value in previous.items()),
     )
     in_order = Window.partitionBy("_group").orderBy("_slice")
+    # Only one group can cross each bound between slices, so this has fewer rows than there are partitions.
     carried = slices.select(
         "_group",
         "_slice",
+        (F.row_number().over(in_order) > 1).alias("_continues"),
         *((F.sum(name).over(in_order) - F.col(name)).alias(f"_carried_{name}") for name in sums),
         *(F.lag(name).over(in_order).alias(f"_carried_{name}") for name in previous),
-    )
+    ).where("_continues")
     within = _running(sliced, ["_slice", *keys], order_by, sums, previous)
-    return within.join(F.broadcast(carried), ["_group", "_slice"]).withColumns(
-        {name: F.col(name) + F.col(f"_carried_{name}") for name in sums}
+    return within.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(
+        {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in sums}
         | {name: F.coalesce(name, f"_carried_{name}") for name in previous}
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +13,8 @@ from tieout.operators.joins import look_up
 from tieout.schema import MONEY, TABLES, Field, Table
 from tieout.sources.tables import Tables
 
-
-class TextFormat(NamedTuple):
-    """How text becomes a declared type, and the problem to report where it can't."""
-
-    parse: Callable[[Column], Column]
-    problem: str
-
-
-TEXT_FORMATS = {MONEY: TextFormat(parse_amount, "BAD_AMOUNT"), "date": TextFormat(parse_date, "BAD_DATE")}
+# How text becomes each declared type that has a format, and the problem to report where it can't.
+_TEXT_FORMATS = {MONEY: (parse_amount, "BAD_AMOUNT"), "date": (parse_date, "BAD_DATE")}
 
 
 class Rule(NamedTuple):
@@ -45,17 +38,6 @@ def value_list_rules(fields: Sequence[Field]) -> list[Rule]:
     return [Rule(f.name, "NOT_LISTED", ~F.col(f.name).isin(*f.allowed)) for f in fields if f.allowed]
 
 
-def format_rules(fields: Sequence[Field]) -> list[Rule]:
-    """For rows that still hold their amounts and dates as text."""
-    rules = []
-    for field in fields:
-        if field.dtype in TEXT_FORMATS:
-            parse, problem = TEXT_FORMATS[field.dtype]
-            text = F.col(field.name)
-            rules.append(Rule(field.name, problem, text.isNotNull() & parse(text).isNull()))
-    return rules
-
-
 def column_rules(fields: Sequence[Field]) -> list[Rule]:
     return [*required_rules(fields), *length_rules(fields), *value_list_rules(fields)]
 
@@ -64,6 +46,16 @@ def check_rules(table: Table) -> list[Rule]:
     return [Rule(name, "FAILED", F.expr(f"NOT ({condition})")) for name, condition in table.checks.items()]
 
 
+def with_parsed(texts: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, list[Rule]]:
+    """Parse amounts and dates into columns `_parsed_<name>`. Also returns the rules that report failures."""
+    formats = {field.name: _TEXT_FORMATS[field.dtype] for field in fields if field.dtype in _TEXT_FORMATS}
+    parsed = texts.withColumns({f"_parsed_{name}": parse(F.col(name)) for name, (parse, _) in formats.items()})
+    return parsed, [
+        Rule(name, problem, F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL"))
+        for name, (_, problem) in formats.items()
+    ]
+
+
 def with_parents(rows: DataFrame, table: Table, parents: Tables, row_id: str) -> tuple[DataFrame, list[Rule]]:
     """Look up every foreign key. Returns the rows with a flag per key, and the rules that read those flags."""
     rules = []

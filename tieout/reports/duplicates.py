@@ -45,12 +45,14 @@ def groups_with_ids(rows: DataFrame, key: Sequence[str], id_column: str) -> Data
     The list is one value however large the group is. It is put together from pieces that are sorted and
     formatted in parallel, one per range of ids, so the last task holds no more than the finished text.
     """
-    members = join_summary(rows, repeated_keys(rows, key), key, "left_semi")
-    pieces = members.groupBy(*key, F.shiftright(id_column, _ID_RANGE_BITS).alias("id_range")).agg(
+    hashed = rows.withColumn("fingerprint", F.xxhash64(*key))
+    suspects = join_summary(hashed, repeated_keys(hashed, ["fingerprint"]), ["fingerprint"], "left_semi")
+    pieces = suspects.groupBy(*key, F.shiftright(id_column, _ID_RANGE_BITS).alias("id_range")).agg(
         F.count("*").alias("size"),
         F.expr(f"array_join(CAST(sort_array(collect_list({id_column})) AS array<string>), ', ') AS ids"),
     )
-    return pieces.groupBy(*key).agg(
+    groups = pieces.groupBy(*key).agg(
         F.sum("size").alias("duplicate_count"),
         F.expr(f"array_join(sort_array(collect_list(struct(id_range, ids))).ids, ', ') AS {id_column}s"),
     )
+    return groups.where("duplicate_count > 1")

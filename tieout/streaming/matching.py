@@ -20,10 +20,11 @@ from tieout.matching.transactions import (
     EXACT_KEY,
     IS_BOOKING,
     IS_LINE,
+    PAIR_IDS,
     REFERENCE_KEY,
     from_lines,
-    line_up,
     outstanding,
+    pair_by_id,
 )
 from tieout.operators.groups import Groups
 from tieout.operators.joins import join_summary
@@ -48,7 +49,7 @@ def stream_exact_match(
     tables, store = open_tables(spark, source), Store(spark, target)
 
     def pairs(transactions: DataFrame, groups: Groups) -> DataFrame:
-        return line_up(transactions, groups, ["transaction_id"]).where("booking IS NOT NULL AND line IS NOT NULL")
+        return pair_by_id(transactions, groups).where(IS_BOOKING).select(*PAIR_IDS, *EXACT_KEY, "position")
 
     def write(arrivals: DataFrame, batch: int) -> None:
         _revise(store, EXACT_PAIRS, outstanding(arrivals, tables.results), batch, EXACT_KEY, pairs)
@@ -56,12 +57,7 @@ def stream_exact_match(
     referenced = transaction_stream(tables, store, batches).where(~is_blank("matching_reference"))
     run_batches(referenced.select("transaction_id", "side", *EXACT_KEY), store, EXACT_PAIRS.name, write)
     return EXACT_PAIRS.read(store).selectExpr(
-        "booking.transaction_id AS internal_transaction_id",
-        "line.transaction_id AS external_transaction_id",
-        *REFERENCE_KEY,
-        "currency_code",
-        "amount",
-        "business_date AS match_date",
+        *PAIR_IDS, "account_id", "matching_reference", "currency_code", "amount", "business_date AS match_date"
     )
 
 
@@ -147,5 +143,7 @@ def _revise(
         # Lets Parquet statistics skip the files whose rows are all dated before this batch's.
         history = history.where(F.col("business_date") >= latest.agg(F.min("business_date")).first()[0])
     groups = Groups.of(history, keys)
-    affected = join_summary(history.drop("batch"), latest.select(*keys).distinct(), keys, "left_semi")
+    # Hashes are enough to pick the rows: working out a key afresh that wasn't touched changes nothing.
+    key_hash = F.xxhash64(*keys).alias("key")
+    affected = join_summary(history.select("*", key_hash), latest.select(key_hash).distinct(), ["key"], "left_semi")
     output.upsert(store, compute(groups.prepare(affected), groups).withColumn("batch", F.lit(batch)), batch)
