@@ -31,6 +31,7 @@ ALIASES = {
 MONTHLY_COUNTS = ("matched_count", "unmatched_count", "mismatch_count", "duplicate_count")
 
 _FILE = ("export_id", "file_name")
+_STRETCH_BITS = 14
 _BREAK_COLUMNS = (
     "reconciliation_result_id",
     "exception_code",
@@ -75,17 +76,25 @@ def data_rows(
     record is short or the cell is empty. Files whose header lacks the column `required` are left out.
     """
     records = records.where(F.col("file_name").isin(*files) & ~is_blank("line_text"))
+    # Each stretch of lines gets its own copy of the header, so that the join doesn't bring a long file together.
+    records = records.withColumn("stretch", F.shiftright("line_no", _STRETCH_BITS))
+    places = (_place_in_header(name).alias(f"place_of_{name}") for name in columns)
     headers = materialize(
         records.groupBy(*_FILE)
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by("line_text", "line_no").alias("header"),
+            F.collect_set("stretch").alias("stretches"),
+        )
         .withColumn("last_to_first", F.reverse(column_names(F.col("header"))))
         .withColumn("in_lower_case", F.reverse(column_names(F.lower("header"))))
-        .select(*_FILE, "header_no", *(_place_in_header(name).alias(f"place_of_{name}") for name in columns))
+        .select(*_FILE, "header_no", "stretches", *places)
+        .selectExpr("* EXCEPT (stretches)", "explode(stretches) AS stretch")
     )
     if required:
         headers = headers.where(f"place_of_{required} IS NOT NULL")
     return (
-        records.join(headers, list(_FILE))
+        records.join(headers, [*_FILE, "stretch"])
         .where("line_no > header_no")
         .withColumn("cells", split_record(F.col("line_text")))
         .selectExpr(*_FILE, "line_no", *(f"get(cells, place_of_{name}) AS {name}" for name in columns))

@@ -56,70 +56,72 @@ def pair_scoring_model(
     """
     tables = open_tables(spark, source)
     bookings, lines = described_strays(tables)
-    shortlisted = materialize(shortlist(bookings, lines, max_days))
     confirmed = materialize(_confirmed_candidates(tables.results, bookings, lines, max_days))
-    solved_bookings = confirmed.select(BOOKINGS.key).distinct()
+    solved = confirmed.selectExpr(BOOKINGS.key, "true AS is_solved").distinct()
+    is_later = F.col("booking.business_date") >= holdout_start
+    # An earlier booking teaches something only if one of its candidates was confirmed.
+    wanted = bookings.join(solved, BOOKINGS.key, "left").where(is_later | F.col("is_solved"))
+    shortlisted = materialize(shortlist(materialize(wanted), lines, max_days))
 
-    def with_label(pairs: DataFrame) -> DataFrame:
-        solved = pairs.join(solved_bookings, BOOKINGS.key, "left_semi")
-        return solved.join(confirmed, list(PAIR_IDS), "left").fillna({"label": 0.0})
+    def labelled(pairs: DataFrame) -> DataFrame:
+        return pairs.where("is_solved").join(confirmed, list(PAIR_IDS), "left").fillna({"label": 0.0})
 
-    is_later = F.col("booking.business_date") >= holdout_start
-    score = fit_score(with_label(shortlisted.where(~is_later)), max_days)
+    score = fit_score(labelled(shortlisted.where(~is_later)), max_days)
     scored = shortlisted.where(is_later).withColumn("match_score", F.round(score, SCORE_DECIMALS))
     best_first = [F.desc("match_score"), F.levenshtein("booking.reference", "line.reference"), LINES.key]
-    best = first_per_group(scored, [BOOKINGS.key], best_first)
-    proposals = materialize(best.select(BOOKINGS.key, "candidate_count", LINES.key, "match_score"))
+    columns = [BOOKINGS.key, "candidate_count", LINES.key, "match_score"]
+    proposals = materialize(first_per_group(scored, [BOOKINGS.key], best_first).select(*columns, "is_solved"))
 
     measures = {"held_out_rows": F.count("*"), "share_confirmed": F.avg("label")}
-    report_quality(Store(spark, target), "pair_scoring", with_label(proposals), measures)
-    return proposals
+    report_quality(Store(spark, target), "pair_scoring", labelled(proposals), measures)
+    return proposals.select(*columns)
 
 
 def described_strays(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Stray bookings and stray lines, each with its pool and a struct of what the model looks at."""
     stray = strays(tables, *_POOL, "amount", "transaction_type", "direction", "raw_reference", "matching_reference")
     description = F.struct(
-        "transaction_id",
         "business_date",
         "amount",
         F.concat_ws(" ", "direction", "transaction_type").alias("kind"),
         F.regexp_substr(ascii_upper("raw_reference"), F.lit(REFERENCE_PATTERN)).alias("embedded_reference"),
         ascii_upper(F.trim("matching_reference")).alias("reference"),
     )
+    described = stray.withColumn("description", description)
     return (
-        stray.where(IS_BOOKING).select(*_POOL, description.alias("booking")),
-        stray.where(IS_LINE).select(*_POOL, description.alias("line")),
+        described.where(IS_BOOKING).selectExpr(f"transaction_id AS {BOOKINGS.key}", *_POOL, "description AS booking"),
+        described.where(IS_LINE).selectExpr(f"transaction_id AS {LINES.key}", *_POOL, "description AS line"),
     )
 
 
 def shortlist(bookings: DataFrame, lines: DataFrame, max_days: int) -> DataFrame:
     """Each booking with its exact `candidate_count` and the candidates that could have the highest score."""
     pool_day = [*_POOL, "value_date"]
-    lines = lines.selectExpr("*", "line.business_date AS value_date")
-    days_in_reach = f"sequence(booking.business_date - {max_days}, booking.business_date + {max_days})"
-    booking_days = join_summary(
-        bookings.selectExpr("*", f"explode({days_in_reach}) AS value_date"),
-        lines.groupBy(*pool_day).agg(F.count("*").alias("lines_of_day")),
-        pool_day,
+    offers = lines.selectExpr(LINES.key, *_POOL, "line.*").withColumnRenamed("business_date", "value_date")
+    # References that no line quotes, and days without lines, are weeded out before they multiply the rows.
+    pool_reference = [*_POOL, "embedded_reference"]
+    quoted = offers.selectExpr(*pool_reference, "embedded_reference AS quoted").distinct()
+    seekers = (
+        join_summary(bookings.select(BOOKINGS.key, *_POOL, "booking.*"), quoted, pool_reference, "left")
+        .withColumn("embedded_reference", F.col("quoted"))
+        .selectExpr("*", f"explode(sequence(business_date - {max_days}, business_date + {max_days})) AS value_date")
     )
+    seekers = join_summary(seekers, offers.groupBy(*pool_day).agg(F.count("*").alias("lines_of_day")), pool_day)
+
     block, order = [*pool_day, "shared_traits"], ["amount", "reference"]
-    targets = first_per_group(_in_blocks(lines, "line"), [*block, *order], ["line.transaction_id"])
+    probes = _in_blocks(seekers).select(*block, *order, BOOKINGS.key, "lines_of_day")
+    targets = first_per_group(_in_blocks(offers).select(*block, *order, LINES.key), [*block, *order], [LINES.key])
     return (
-        join_neighbours(_in_blocks(booking_days, "booking"), targets, block, order, reach=1)
-        .groupBy(F.col("booking.transaction_id").alias(BOOKINGS.key))
+        join_neighbours(probes, targets, block, order, reach=1)
+        .groupBy(BOOKINGS.key)
         .agg(
-            F.expr("any_value(booking) AS booking"),
-            F.expr("collect_set(struct(value_date, lines_of_day)) AS days"),
-            F.expr("collect_set(target.line) AS lines"),
+            F.expr("collect_set(struct(value_date, lines_of_day)).lines_of_day AS counts"),
+            F.expr(f"collect_set(target.{LINES.key}) AS line_ids"),
         )
-        .selectExpr(
-            BOOKINGS.key,
-            "booking",
-            "aggregate(days.lines_of_day, 0L, (so_far, count) -> so_far + count) AS candidate_count",
-            "explode(lines) AS line",
-        )
-        .withColumn(LINES.key, F.col("line.transaction_id"))
+        .join(bookings, BOOKINGS.key)
+        .selectExpr("*", "aggregate(counts, 0L, (so_far, count) -> so_far + count) AS candidate_count")
+        .selectExpr("* EXCEPT (counts, line_ids)", f"explode(line_ids) AS {LINES.key}")
+        .join(lines.select(LINES.key, "line"), LINES.key)
     )
 
 
@@ -140,21 +142,18 @@ def fit_score(labelled: DataFrame, max_days: int) -> Column:
     return F.expr(f"1 / (1 + exp(-({intercept!r}d + {log_odds})))")
 
 
-def _in_blocks(rows: DataFrame, side: str) -> DataFrame:
-    """A row per set of traits that the transaction has values for, with those values as `shared_traits`."""
-    blocks = (
-        " || '|' || ".join(f"{side}.{trait}" if trait in chosen else "''" for trait in _TRAITS)
-        for chosen in _TRAIT_SETS
-    )
-    shared_traits = f"explode(array({', '.join(blocks)})) AS shared_traits"
-    return rows.selectExpr("*", shared_traits, f"{side}.amount", f"{side}.reference").where("shared_traits IS NOT NULL")
+def _in_blocks(transactions: DataFrame) -> DataFrame:
+    """A row per set of traits that a transaction has values for, with those values as `shared_traits`."""
+    blocks = (" || '|' || ".join(trait if trait in chosen else "''" for trait in _TRAITS) for chosen in _TRAIT_SETS)
+    in_blocks = transactions.selectExpr("*", f"explode(array({', '.join(blocks)})) AS shared_traits")
+    return in_blocks.where("shared_traits IS NOT NULL")
 
 
 def _confirmed_candidates(results: DataFrame, bookings: DataFrame, lines: DataFrame, max_days: int) -> DataFrame:
     return (
         results.select(*PAIR_IDS)
-        .join(bookings.selectExpr("*", f"booking.transaction_id AS {BOOKINGS.key}"), BOOKINGS.key)
-        .join(lines.selectExpr("*", f"line.transaction_id AS {LINES.key}"), [LINES.key, *_POOL])
+        .join(bookings, BOOKINGS.key)
+        .join(lines, [LINES.key, *_POOL])
         .where(f"abs(datediff(line.business_date, booking.business_date)) <= {max_days}")
         .selectExpr(*PAIR_IDS, "1d AS label")
         .distinct()

@@ -21,15 +21,16 @@ def join_neighbours(
     columns and a struct `target` with the target's columns other than the keys.
     """
     target = F.struct(*(name for name in targets.columns if name not in keys)).alias("target")
-    merged = materialize(
-        probes.withColumn("_is_probe", F.lit(1)).unionByName(
-            targets.select(*keys, *order_by, target, F.lit(0).alias("_is_probe")), allowMissingColumns=True
-        )
+    merged = probes.withColumn("_is_probe", F.lit(1)).unionByName(
+        targets.select(*keys, *order_by, target, F.lit(0).alias("_is_probe")), allowMissingColumns=True
     )
-    targets_so_far = {"_number": F.expr("1 - _is_probe")}
-    counted = materialize(Groups.of(merged, keys).with_running(merged, [*order_by, "_is_probe"], targets_so_far))
-    wanted = counted.where("_is_probe = 1").selectExpr(
-        *probes.columns, f"explode(sequence(greatest(_number - {reach} + 1, 1), _number + {reach})) AS _number"
-    )
-    offered = counted.where("_is_probe = 0").select(*keys, "_number", "target")
-    return wanted.join(offered.hint("merge"), [*keys, "_number"]).drop("_number")
+    # Sorting is quicker with a hash in front, as the first key often has few values.
+    merged = materialize(merged.withColumn("_key_hash", F.xxhash64(*keys)))
+    groups = Groups.of(merged, ["_key_hash", *keys])
+    counted = materialize(groups.with_running(merged, [*order_by, "_is_probe"], {"_number": F.expr("1 - _is_probe")}))
+
+    numbers_in_reach = f"explode(sequence(greatest(_number - {reach} + 1, 1), _number + {reach})) AS _number"
+    wanted = counted.where("_is_probe = 1").selectExpr("_key_hash", *probes.columns, numbers_in_reach)
+    offered = counted.where("_is_probe = 0").select(*groups.keys, "_number", "target")
+    # Spark's size estimates don't allow for exploded rows, so it must not pick a side to broadcast.
+    return wanted.join(offered.hint("merge"), [*groups.keys, "_number"]).drop("_key_hash", "_number")

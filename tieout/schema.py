@@ -28,7 +28,7 @@ class Field:
     default: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table whose first field is its key. `checks` are SQL conditions that no row may make false."""
 

@@ -7,10 +7,17 @@ from pyspark.sql import SparkSession
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    return [entry.getPath().toString() for entry in _entries(spark, pattern)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(matching_paths(spark, path))
+    return bool(_entries(spark, path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return any(entry.isDirectory() for entry in _entries(spark, path))
+
+
+def _entries(spark: SparkSession, pattern: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or ())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout import schema
 from tieout.schema import Table
 from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
-from tieout.sources.files import exists
+from tieout.sources.files import exists, is_folder
 from tieout.sources.store import Store
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -60,7 +60,7 @@ class Tables:
         if table.name in self._given:
             return None
         _, (path, *_) = self._locate(table.name)
-        return path if path.endswith(".parquet") and exists(self.spark, f"{path}/*") else None
+        return path if path.endswith(".parquet") and is_folder(self.spark, path) else None
 
     @property
     def currencies(self) -> DataFrame:
