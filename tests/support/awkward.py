@@ -20,10 +20,12 @@ from tieout.reports.layouts import EXTRACTS
 _REFERENCES = ["NOREF", "noref ", "", "  ", "\t", "\xa0", "é€", "É€", "TXN-2026-1", "TXN-2026-12", "x" * 101]
 _AMOUNTS = [100, 100, 100, 200, 300, 50, 99, 101, "100.50", "98.99", "101.01", 0, -100, "9999999999999999.99"]
 _NOTES = [None, "", " ", 'said "no", twice\\', " padded ", "two\nlines", "cr\r\nlf", '"', "#1", "word " * 4_000]
-_COUNTERPARTIES = [None, "", " ", "&", "Acme Ltd", "ACME LTD.", "Acne Ltd", "Acné Ltd", "Cné Ltd", "商事", "商", "Zed 9"]
+_COUNTERPARTIES = [None, "", " ", "&", "Acme Ltd", "ACME LTD.", "Acne Ltd", "Acné Ltd", "Cné Ltd"]
+_COUNTERPARTIES += ["商事", "商", "Zed 9"]
 _BAD_AMOUNTS = ["", " 1", "1\n", "1e2", "1.", ".5", "1.234", "+1", "-1", "-0.00", "١٢", "1" * 17, "9" * 16 + ".99"]
 _BAD_DATES = ["", "2026-02-30", "2026-1-5", "0000-01-01", "0001-01-01", "1582-10-10", "2026-01-05\n", "2026-01-05T00"]
-_BAD_TEXTS = ["", " ", "fee", "USD ", "XXX", "😀" * 3, "😀" * 100, "y" * 256, "ref TXN-2026-77/TXN-2025-1", " txn-2026-5 "]
+_BAD_TEXTS = ["", " ", "fee", "USD ", "XXX", "😀" * 3, "😀" * 100, "y" * 256]
+_BAD_TEXTS += ["ref TXN-2026-77/TXN-2025-1", " txn-2026-5 "]
 _BAD_PAYLOADS = [None, "", "[]", "null", '"text"', '[{"amount": "1"}]', '{"amount": "1"', "{} {}", "{'a': 'b'}", " {} "]
 _CELLS = {
     "exception_code": ["REFERENCE_MISMATCH", "reference_mismatch", "DATE_MISMATCH", "UNKNOWN", ""],

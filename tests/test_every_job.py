@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, expected_sql
+from tests.support.plans import intermediate_frames, unscalable_steps
 from tieout.catalog import JOBS
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
@@ -14,10 +15,14 @@ def empty_tables(tmp_path_factory) -> str:
     return rows.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_dir, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_sample_tables_and_plans(spark, data_dir, name):
     source = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, source), source, expected_sql(JOBS[name]))
+    with intermediate_frames(type(spark.range(0))) as steps:
+        result = JOBS[name](spark, source)
+    assert [flaw for frame in (*steps, result) for flaw in unscalable_steps(frame)] == []
+    if name in WITH_SQL:
+        assert_matches_sql(result, source, expected_sql(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

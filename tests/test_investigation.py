@@ -1,7 +1,7 @@
 """Pairings, clusters and nets against versions that try everything."""
 
 from collections import Counter
-from itertools import chain, combinations
+from itertools import chain, combinations, product
 from operator import attrgetter
 from random import Random
 
@@ -81,10 +81,11 @@ def test_maximum_pairing_is_as_large_as_possible(spark, source, target):
     booked, stated, paired = (
         Counter(map(attrgetter("account_id", "currency_code"), side)) for side in (bookings, lines, largest)
     )
-    assert_same_rows(
-        investigation.maximum_pairing(spark, source, target).collect(),
-        [(*pool, booked[pool], stated[pool], paired[pool], n - 2 * paired[pool]) for pool, n in (booked + stated).items()],
-    )
+    expected = [
+        (*pool, booked[pool], stated[pool], paired[pool], strays - 2 * paired[pool])
+        for pool, strays in (booked + stated).items()
+    ]
+    assert_same_rows(investigation.maximum_pairing(spark, source, target).collect(), expected)
     written = values(Store(spark, target).read("maximum_pairs"), *PAIR_IDS)
     assert set(written) <= {(one.id, other.id) for _, one, other in allowed}
     assert [len(set(ids)) for ids in zip(*written, strict=True)] == [len(largest)] * 2 == [len(written)] * 2
@@ -147,25 +148,32 @@ def test_receipts_are_netted_against_payments(spark, tables_of):
     assert sorted(values(nets, *PAIR_IDS, "net_amount")) == [(1, 1, -40), (2, 1, -40), (3, 1, -40)]
 
 
-@on("sample", "standing_orders")
-def test_nets_add_up_share_nothing_and_leave_none_unfound(spark, source):
+def all_nets(bookings: list, lines: list) -> set[tuple[int, frozenset]]:
+    """Every line with every set of bookings that could explain it."""
+
     def cash(transaction):
-        return transaction.amount if transaction.direction == "IN" else -transaction.amount
+        return {"IN": transaction.amount, "OUT": -transaction.amount}.get(transaction.direction)
+
+    def listed_type(transaction):
+        return transaction.transaction_type if transaction.transaction_type in codes.TRANSACTION_TYPES else None
 
-    bookings, lines = ([t for t in side if t.direction in codes.DIRECTIONS] for side in brute_force.sides(source, STRAYS))
     lines_by_cash = brute_force.grouped(lines, lambda t: (t.account_id, t.currency_code, cash(t)))
-    possible = set()
-    for (*pool, dated), of_day in brute_force.grouped(bookings, attrgetter("account_id", "currency_code", "dated")).items():
-        for directions in (["IN"], ["OUT"], codes.DIRECTIONS):
-            in_scope = (t for t in of_day if t.direction in directions)
-            types = brute_force.grouped(in_scope, lambda t: t.transaction_type in codes.TRANSACTION_TYPES and t.transaction_type)
-            for parts in chain.from_iterable(combinations(types.values(), n + 1) for n in range(len(types))):
-                net = list(chain(*parts))
-                fitting = lines_by_cash.get((*pool, sum(map(cash, net))), []) if len(net) > 1 else []
-                possible |= {(t.id, frozenset(b.id for b in net)) for t in fitting if 0 <= (t.dated - dated).days <= 3}
+    days = brute_force.grouped(bookings, attrgetter("account_id", "currency_code", "dated"))
+    nets = set()
+    for ((*pool, dated), of_day), directions in product(days.items(), (["IN"], ["OUT"], codes.DIRECTIONS)):
+        types = brute_force.grouped((t for t in of_day if t.direction in directions), listed_type).values()
+        for parts in chain.from_iterable(combinations(types, size + 1) for size in range(len(types))):
+            net = list(chain(*parts))
+            fitting = lines_by_cash.get((*pool, sum(map(cash, net))), []) if len(net) > 1 else []
+            nets |= {(t.id, frozenset(b.id for b in net)) for t in fitting if 0 <= (t.dated - dated).days <= 3}
+    return nets
+
 
+@on("sample", "standing_orders")
+def test_nets_add_up_share_nothing_and_leave_none_unfound(spark, source):
+    possible = all_nets(*brute_force.sides(source, STRAYS))
     used = values(investigation.netting_subset_search(spark, source), *PAIR_IDS)
-    found = {key: frozenset(pair[0] for pair in pairs) for key, pairs in brute_force.grouped(used, lambda p: p[1]).items()}
+    found = {line_id: frozenset(one for one, other in used if other == line_id) for _, line_id in used}
     used_bookings = set().union(*found.values())
     assert found and set(found.items()) <= possible and len(used_bookings) == len(used)
     assert all(line_id in found or net & used_bookings for line_id, net in possible)

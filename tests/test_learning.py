@@ -51,7 +51,8 @@ def test_break_risk_ranks_later_bookings(spark, sample, target):
 
 def test_resolution_time_beats_the_median(spark, sample, target):
     scored = learning.resolution_time_model(spark, sample, target).collect()
-    durations = f"""(SELECT *, break_resolved_date - break_open_date AS span, if({CLOSED} AND span >= 0, span, NULL) AS took,
+    durations = f"""(SELECT *, break_resolved_date - break_open_date AS span,
+                            if({CLOSED} AND span >= 0, span, NULL) AS took,
                             break_open_date >= '{HOLDOUT_START}' AS later FROM reconciliation_results)"""
     later = f"SELECT reconciliation_result_id, took FROM {durations} WHERE later AND match_status <> 'MATCHED'"
     assert_same_rows([(key, days) for key, _, days in scored], query(sample, later))
@@ -148,7 +149,7 @@ def test_themes_are_root_causes_and_not_stock_phrases(spark, tables_of):
     frames = ["{}", "{}. Case 12.", "Desk is looking into it; {}", '{}\nreply 4: "desk is looking into it"']
     notes = [(code, frame.format(cause)) for code, cause in causes.items() for frame in frames]
     notes += [("DATE_MISMATCH", "zzz " * 4_000 + "PUBLIC HOLIDAY ABROAD"), ("DATE_MISMATCH", "one of a kind")]
-    notes += [("DATE_MISMATCH", "42"), ("DATE_MISMATCH", " "), ("DATE_MISMATCH", None), ("MATCHED", "Net of bank charges")]
+    notes += [*(("DATE_MISMATCH", text) for text in ("42", " ", None)), ("MATCHED", "Net of bank charges")]
     results = [result(key, code, key, key, notes=text) for key, (code, text) in enumerate(notes)]
     themes = learning.break_note_themes(spark, tables_of(reconciliation_results=results))
     assert values(themes, "theme", "break_count", "leading_code", "example_note") == [

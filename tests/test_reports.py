@@ -36,7 +36,7 @@ def first_column(row: dict):
     return next(iter(row.values()))
 
 
-def test_each_report_of_the_pack_is_written_whole_and_in_its_order(spark, tables_of, awkward_tables, target, many_files):
+def test_each_report_is_replaced_whole_and_in_its_order(spark, tables_of, awkward_tables, target, many_files):
     plans.analysis_report_pack(spark, tables_of(**worked_example.tables()), target)
     names = values(plans.analysis_report_pack(spark, awkward_tables, target), "report_name")
     rank = {"High": 0, "Medium": 1, "Low": 2}
@@ -67,7 +67,7 @@ def test_extracts_are_plain_csv(spark, tables_of, target):
     plans.export_report_extracts(spark, tables_of(), target)
     plans.export_report_extracts(spark, source, target)
     texts = {name: path.read_text("utf-8") for name in EXTRACTS for path in part_files(Store(spark, target), name)}
-    assert texts[MONTHLY_FILE].splitlines()[1:] == ["2025-01-01,13,2,3,4,4,8,3,15.38", "2025-02-01,1,1,0,0,0,0,0,100.00"]
+    assert texts[MONTHLY_FILE].endswith("_pct\n2025-01-01,13,2,3,4,4,8,3,15.38\n2025-02-01,1,1,0,0,0,0,0,100.00\n")
     assert texts[OPEN_FILE].startswith(
         "reconciliation_result_id,run_date,exception_code,exception_name,exception_priority,match_status,break_status,"
         "break_open_date,days_open,fund_code,account_number,internal_reference,external_reference,reference_status,"

@@ -48,7 +48,8 @@ def test_distinct_counts_are_within_five_percent(spark, source):
                      count(*), count(DISTINCT {_REFERENCE}), count(DISTINCT counterparty), count(DISTINCT account_id)
               FROM (SELECT *, date_trunc('month', value_date)::DATE AS month FROM external_transactions)
               GROUP BY ROLLUP (statement_source, month)"""
-    exact, estimated = keyed(query(source, sql), 4), keyed(analytics.approx_distinct_activity(spark, source).collect(), 4)
+    exact = keyed(query(source, sql), 4)
+    estimated = keyed(analytics.approx_distinct_activity(spark, source).collect(), 4)
     assert estimated.keys() == exact.keys()
     assert all(estimated[key] == pytest.approx(exact[key], rel=0.05, abs=2) for key in exact)
 
@@ -72,7 +73,8 @@ def test_frequent_counterparties_are_all_found(spark, source):
               WHERE match_status <> 'MATCHED' AND NOT {blank("counterparty")} GROUP BY ALL"""
     exact = dict(query(source, sql))
     total, found = sum(exact.values()), analytics.approx_frequent_counterparties(spark, source).collect()
-    assert {row.counterparty for row in found} >= {name for name, count in exact.items() if 100 * count >= total} != set()
+    frequent = {name for name, count in exact.items() if 100 * count >= total}
+    assert frequent and frequent <= {row.counterparty for row in found}
     for name, estimate, total_breaks in found:
         assert total_breaks == total and 200 * exact[name] >= total >= 200 * abs(estimate - exact[name])
 
@@ -83,7 +85,8 @@ def test_the_overlap_is_within_five_percent_of_the_union(spark, source):
                     FROM {TRANSACTIONS} WHERE {_REFERENCE} IS NOT NULL
                     GROUP BY currency_code, account_id, matching_reference)
               GROUP BY ALL"""
-    exact, estimated = keyed(query(source, sql), 1), keyed(analytics.approx_reference_overlap(spark, source).collect(), 1)
+    exact = keyed(query(source, sql), 1)
+    estimated = keyed(analytics.approx_reference_overlap(spark, source).collect(), 1)
     assert estimated.keys() == exact.keys()
     for key, (*counts, union) in exact.items():
         assert estimated[key] == pytest.approx(counts, abs=max(0.05 * union, 3))

@@ -58,8 +58,8 @@ def test_a_cluster_never_gets_a_local_folder():
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_table_reads_the_same_in_every_format(spark, tables_of, tmp_path, file_format):
-    odd_rows = [rows.booking(1, ' a,"b"\\\n', "9999999999999999.99"), rows.booking(2, "é", "0.10", trade_date=rows.DAY)]
-    bookings = Tables(spark, tables_of(internal_transactions=odd_rows)).bookings
+    odd = [rows.booking(1, ' a,"b"\\\n', "9999999999999999.99"), rows.booking(2, "é", "0.10", trade_date=rows.DAY)]
+    bookings = Tables(spark, tables_of(internal_transactions=odd)).bookings
     reordered = bookings.select(*reversed(bookings.columns))
     writer = csv_writer(reordered) if file_format == "csv" else reordered.write.format(file_format)
     writer.save(str(tmp_path / f"{BOOKINGS.name}.{file_format}"))
@@ -78,7 +78,7 @@ def test_the_first_folder_that_has_a_table_wins(spark, tables_of, target):
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
-    given = spark.createDataFrame([("XTS", "Test", None)], "currency_code string, currency_name string, is_supported int")
+    given = spark.range(1).selectExpr("'XTS' AS currency_code", "'Test' AS currency_name", "NULL AS is_supported")
     assert values(apply_defaults(given, CURRENCIES)) == [("XTS", "Test", 2, None)]
     with pytest.raises(ValueError, match="currency_name"):
         apply_defaults(given.drop("currency_name"), CURRENCIES)
@@ -87,7 +87,8 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
 def test_csv_keeps_text_and_order_over_many_files(spark, target):
     texts = ["a,b", ' "q" ', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry", "#", " ", "é😀", None, "z" * 30_000] * 5
     frame = spark.createDataFrame(list(enumerate(texts, start=1)), "id int, text string")
-    folder = Store(spark, target).publish("texts.csv", csv_writer(frame.repartitionByRange(12, "id").sortWithinPartitions("id")))
+    in_order = frame.repartitionByRange(12, "id").sortWithinPartitions("id")
+    folder = Store(spark, target).publish("texts.csv", csv_writer(in_order))
     expected = [(number, str(number), text) for number, text in enumerate(texts, start=1)]
     assert_same_rows(read_in_order(spark, folder, frame.columns).collect(), expected)
 

@@ -18,7 +18,7 @@ OUTPUT_OF_JOB = {
     streaming.stream_statement_intake: "accepted_lines",
     streaming.stream_ledger_state: "current_booking_versions",
     streaming.stream_exact_match: "exact_pairs_arrivals",
-    streaming.stream_overdue_bookings: "booking_confirmations",
+    streaming.stream_overdue_bookings: "overdue_alerts",
     streaming.stream_duplicate_alerts: "duplicate_alerts",
     streaming.stream_break_closure: "break_statuses",
     streaming.stream_daily_control_totals: "daily_control_totals",

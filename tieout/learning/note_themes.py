@@ -23,7 +23,7 @@ _FEWEST_WORDS, _MOST_WORDS = 3, 6
 def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3) -> DataFrame:
     """Discover recurring root causes in the notes on breaks, and count the breaks under each.
 
-    A theme is a phrase in the notes of at least `min_breaks` breaks. A root cause goes with particular
+    A theme is a phrase that stands for at least `min_breaks` breaks. A root cause goes with particular
     exception codes, whereas case numbers and stock replies go with all of them alike, so each note is put
     under the phrase that tells most about the code. Every break with a note is counted under exactly one
     theme, with the code that is commonest there and an example.
@@ -46,13 +46,11 @@ def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3)
         .groupBy("wording_id")
         .agg(F.expr("max(struct(information, support, length(phrase), phrase)).phrase AS theme"))
     )
-    by_code = (
-        wordings.join(best, "wording_id", "left")
-        .groupBy(F.coalesce("theme", F.lit(NO_THEME)).alias("theme"), "exception_code")
-        .agg(*(F.sum(name).alias(name) for name in ("breaks", "open_breaks")), F.min("example").alias("example"))
-    )
+    chosen = _by_theme_and_code(wordings.join(best, "wording_id", "left"))
+    recurs = F.sum("breaks").over(Window.partitionBy("theme")) >= min_breaks
     return (
-        by_code.groupBy("theme")
+        _by_theme_and_code(chosen.withColumn("theme", F.coalesce(F.when(recurs, F.col("theme")), F.lit(NO_THEME))))
+        .groupBy("theme")
         .agg(
             F.sum("breaks").alias("break_count"),
             F.sum("open_breaks").alias("open_count"),
@@ -64,6 +62,11 @@ def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3)
     )
 
 
+def _by_theme_and_code(notes: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("breaks", "open_breaks"))
+    return notes.groupBy("theme", "exception_code").agg(*counts, F.min("example").alias("example"))
+
+
 def _phrases(wordings: DataFrame) -> DataFrame:
     """Each wording's distinct runs of three to six words within a clause. A shorter clause is one phrase."""
     clauses = wordings.withColumn("clause", F.explode(F.split("wording", _CLAUSE_END)))

@@ -38,35 +38,41 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[st
     """
     sides = left.selectExpr(*block, "text", "false AS is_right").union(right.selectExpr(*block, "text", "true"))
     blocks = Groups.of(sides, block)
-    texts = materialize(blocks.with_totals(blocks.prepare(sides.distinct()), offered=F.count_if("is_right")))
-    lefts = texts.where("NOT is_right AND offered > 0").withColumnRenamed("text", "left_text")
-    rights = texts.where("is_right").withColumnRenamed("text", "right_text")
-
-    crowded = F.col("offered") > _variant_count(F.length("left_text"))
-    # A right text can be reached from a left text that is two characters shorter.
-    crowded_for_some = F.col("offered") > _variant_count(F.greatest(F.length("right_text") - 2, F.lit(0)))
-    direct = lefts.where(~crowded).join(rights.select(*block, "right_text"), list(block))
-    by_variant = _variants(lefts.where(crowded), block, "left_text").join(
-        _variants(rights.where(crowded_for_some), block, "right_text").hint("merge"), ["variant", *block]
-    )
+    counted = blocks.with_totals(blocks.prepare(sides.distinct()), offered=F.count_if("is_right"))
+    texts = materialize(counted.where("offered > 0").withColumn("text_id", F.monotonically_increasing_id()))
+    lefts = texts.where("NOT is_right").withColumnsRenamed({"text": "left_text", "text_id": "left_id"})
+    rights = texts.where("is_right").withColumnsRenamed({"text": "right_text", "text_id": "right_id"})
 
     pair = [*block, "left_text", "right_text"]
-    candidates = direct.select(*pair).union(by_variant.select(*pair))
+    crowded = F.col("offered") > _variant_count(F.length("left_text"))
+    candidates = lefts.where(~crowded).join(rights, list(block)).select(*pair)
+    if not lefts.where(crowded).isEmpty():
+        # A right text can be reached from a left text that is two characters shorter.
+        crowded_for_some = F.col("offered") > _variant_count(F.greatest(F.length("right_text") - 2, F.lit(0)))
+        sharing = _sharing_a_variant(lefts.where(crowded), rights.where(crowded_for_some), block)
+        candidates = candidates.union(sharing.select(*pair))
     measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", threshold=2))
-    return measured.where("edit_distance >= 0").distinct()
+    return measured.where("edit_distance >= 0")
 
 
 def _variant_count(length: Column) -> Column:
     return 1 + (length + 1) / 2 * length
 
 
-def _variants(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """A row per distinct way to delete up to two characters, as a hash. Place 0 deletes nothing."""
-    shortened = f"if(j = 0, {text}, overlay({text} PLACING '' FROM j FOR 1))"
-    variants = f"""array_distinct(flatten(transform(
-        transform(sequence(0, length({text})), j -> {shortened}),
-        (rest, j) -> transform(
-            sequence(0, greatest(j - 1, 0)),
-            i -> xxhash64(if(i = 0, rest, overlay(rest PLACING '' FROM i FOR 1)))))))"""
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), *block, text)
-    return spread.selectExpr(*block, text, f"explode({variants}) AS variant")
+def _sharing_a_variant(lefts: DataFrame, rights: DataFrame, block: Sequence[str]) -> DataFrame:
+    # Spark's size estimates don't allow for exploded rows, so it must not pick a side to broadcast.
+    ids = _variants(lefts, block, "left").join(_variants(rights, block, "right").hint("merge"), "variant")
+    return ids.drop("variant").distinct().join(lefts, "left_id").join(rights, ["right_id", *block])
+
+
+def _variants(texts: DataFrame, block: Sequence[str], side: str) -> DataFrame:
+    """A text's id with a hash per distinct way to delete up to two characters. Place 0 deletes nothing."""
+    text = f"{side}_text"
+    less_one = f"transform(sequence(0, length({text})), j -> if(j = 0, {text}, overlay({text}, '', j, 1)))"
+    less_another = "xxhash64(block_hash, if(i = 0, rest, overlay(rest, '', i, 1)))"
+    variants = f"transform({less_one}, (rest, j) -> transform(sequence(0, greatest(j - 1, 0)), i -> {less_another}))"
+    return (
+        texts.repartition(shuffle_partitions(texts.sparkSession), f"{side}_id")
+        .withColumn("block_hash", F.xxhash64(*block))
+        .selectExpr(f"{side}_id", f"explode(array_distinct(flatten({variants}))) AS variant")
+    )

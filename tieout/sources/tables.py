@@ -49,7 +49,9 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables with some of them swapped for the given DataFrames."""
-        return Tables(self.spark, *self._folders, **{**self._given, **frames})
+        changed = Tables(self.spark, *self._folders, **{**self._given, **frames})
+        changed._opened = self._opened
+        return changed
 
     def stored_copy(self, table: Table, store: Store) -> DataFrame:
         """The table as an earlier merge left it in the store, or as it is here before the first merge."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, t
 from tieout.streaming.sinks import UpsertTable, keep_latest
 
 EXACT_PAIRS = UpsertTable("exact_pairs", keep_latest([*EXACT_KEY, "position"], ["batch"]))
-CONFIRMATIONS = UpsertTable("booking_confirmations", keep_latest([BOOKINGS.key], ["batch"]))
+OVERDUE_ALERTS = UpsertTable("overdue_alerts", keep_latest([BOOKINGS.key], ["batch"]))
 DUPLICATE_ALERTS = UpsertTable("duplicate_alerts", keep_latest([LINES.key], ["batch"]))
 
 
@@ -48,11 +49,8 @@ def stream_exact_match(
     """
     tables, store = open_tables(spark, source), Store(spark, target)
 
-    def pairs(transactions: DataFrame, groups: Groups) -> DataFrame:
-        return pair_by_id(transactions, groups).where(IS_BOOKING).select(*PAIR_IDS, *EXACT_KEY, "position")
-
     def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, EXACT_PAIRS, outstanding(arrivals, tables.results), batch, EXACT_KEY, pairs)
+        _revise(store, EXACT_PAIRS, outstanding(arrivals, tables.results), batch, EXACT_KEY, _pairs)
 
     referenced = transaction_stream(tables, store, batches).where(~is_blank("matching_reference"))
     run_batches(referenced.select("transaction_id", "side", *EXACT_KEY), store, EXACT_PAIRS.name, write)
@@ -71,35 +69,21 @@ def stream_overdue_bookings(
 ) -> DataFrame:
     """Alert on bookings that no statement line confirmed within `grace_days` of settlement.
 
-    A line confirms every booking with its account and reference. An alert is WAITING until such a line comes,
-    and CONFIRMED_LATE after that. The stored table holds when each booking was first confirmed, so a later
-    `as_of` raises new alerts even if nothing has arrived.
+    A line confirms every booking with its account and reference. A booking is WAITING in `overdue_alerts` until
+    such a line comes, and then CLEARED or CONFIRMED_LATE. Returns the alerts whose deadline was before `as_of`,
+    so a later date brings up new ones even if nothing has arrived.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
 
-    def confirmations(transactions: DataFrame, groups: Groups) -> DataFrame:
-        confirmed_at = F.when(F.expr(IS_LINE) & ~is_blank("matching_reference"), F.col("created_at"))
-        bookings = groups.with_totals(transactions, first_line_at=F.min(confirmed_at)).where(IS_BOOKING)
-        return bookings.selectExpr(f"transaction_id AS {BOOKINGS.key}", "account_id", "business_date", "first_line_at")
-
     def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, CONFIRMATIONS, arrivals, batch, REFERENCE_KEY, confirmations)
+        _revise(store, OVERDUE_ALERTS, arrivals, batch, REFERENCE_KEY, partial(_alerts, batch=batch))
 
-    wanted = ("transaction_id", "side", *REFERENCE_KEY, "business_date", "created_at")
-    run_batches(transaction_stream(tables, store, batches).select(*wanted), store, CONFIRMATIONS.name, write)
-    return (
-        CONFIRMATIONS.read(store)
-        .withColumn("deadline_date", F.date_add("business_date", grace_days))
-        .where(F.col("deadline_date") < as_of)
-        .where("first_line_at IS NULL OR to_date(first_line_at) > deadline_date")
-        .selectExpr(
-            BOOKINGS.key,
-            "account_id",
-            "deadline_date",
-            "first_line_at",
-            "if(first_line_at IS NULL, 'WAITING', 'CONFIRMED_LATE') AS alert_state",
-        )
+    transactions = transaction_stream(tables, store, batches).selectExpr(
+        "transaction_id", "side", *REFERENCE_KEY, "created_at", f"business_date + {grace_days} AS deadline_date"
     )
+    run_batches(transactions, store, OVERDUE_ALERTS.name, write)
+    due = OVERDUE_ALERTS.read(store).where(F.col("deadline_date") < as_of)
+    return due.where("alert_state <> 'CLEARED'").drop("batch")
 
 
 def stream_duplicate_alerts(
@@ -107,27 +91,47 @@ def stream_duplicate_alerts(
 ) -> DataFrame:
     """Flag repeated statement lines as they come in, each with the earliest of its copies as the original."""
     tables, store = open_tables(spark, source), Store(spark, target)
-    arrival_order = ["created_at", "transaction_id"]
-
-    def repeats(lines: DataFrame, groups: Groups) -> DataFrame:
-        copies = groups.with_totals(lines, original_id=F.min_by("transaction_id", F.struct(*arrival_order)))
-        later_copies = groups.prepare(copies.where("transaction_id <> original_id"))
-        return groups.with_position(later_copies, arrival_order).selectExpr(
-            f"transaction_id AS {LINES.key}",
-            "original_id",
-            "int(position + 1) AS copy_no",
-            "account_id",
-            "amount",
-            "created_at",
-        )
 
     def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, DUPLICATE_ALERTS, arrivals, batch, DUPLICATE_KEY, repeats)
+        _revise(store, DUPLICATE_ALERTS, arrivals, batch, DUPLICATE_KEY, _repeats)
 
     run_batches(from_lines(open_stream(tables, LINES, store, batches)), store, DUPLICATE_ALERTS.name, write)
     return DUPLICATE_ALERTS.read(store).drop("batch")
 
 
+def _pairs(transactions: DataFrame, groups: Groups) -> DataFrame:
+    return pair_by_id(transactions, groups).where(IS_BOOKING).select(*PAIR_IDS, *EXACT_KEY, "position")
+
+
+def _alerts(transactions: DataFrame, groups: Groups, batch: int) -> DataFrame:
+    """The state of each booking, except those that are confirmed in time already as they arrive."""
+    confirmed_at = F.when(F.expr(IS_LINE) & ~is_blank("matching_reference"), F.col("created_at"))
+    state = (
+        "CASE WHEN first_line_at IS NULL THEN 'WAITING' "
+        "WHEN to_date(first_line_at) > deadline_date THEN 'CONFIRMED_LATE' ELSE 'CLEARED' END"
+    )
+    return (
+        groups.with_totals(transactions, first_line_at=F.min(confirmed_at))
+        .withColumn("alert_state", F.expr(state))
+        .where(f"{IS_BOOKING} AND (alert_state <> 'CLEARED' OR batch < {batch})")
+        .selectExpr(f"transaction_id AS {BOOKINGS.key}", "account_id", "deadline_date", "first_line_at", "alert_state")
+    )
+
+
+def _repeats(lines: DataFrame, groups: Groups) -> DataFrame:
+    arrival_order = ["created_at", "transaction_id"]
+    copies = groups.with_totals(lines, original_id=F.min_by("transaction_id", F.struct(*arrival_order)))
+    later_copies = groups.prepare(copies.where("transaction_id <> original_id"))
+    return groups.with_position(later_copies, arrival_order).selectExpr(
+        f"transaction_id AS {LINES.key}",
+        "original_id",
+        "int(position + 1) AS copy_no",
+        "account_id",
+        "amount",
+        "created_at",
+    )
+
+
 def _revise(
     store: Store,
     output: UpsertTable,
