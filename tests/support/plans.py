@@ -27,9 +27,9 @@ def unscalable_steps(frame: DataFrame) -> list[str]:
 
 
 @contextmanager
-def intermediate_frames(frame_type: type[DataFrame]) -> Iterator[list[DataFrame]]:
-    """Collects every DataFrame that is checkpointed or written inside, since a result's plan no longer shows them."""
-    seen, checkpoint, write = [], frame_type.checkpoint, frame_type.write.fget
+def intermediate_frames(frame_type: type[DataFrame], seen: list[DataFrame]) -> Iterator[None]:
+    """Adds to `seen` every DataFrame checkpointed or written inside, since a result's plan no longer shows them."""
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
 
     def noting(action):
         def noted(frame):
@@ -39,4 +39,4 @@ def intermediate_frames(frame_type: type[DataFrame]) -> Iterator[list[DataFrame]
         return noted
 
     with patch.multiple(frame_type, checkpoint=noting(checkpoint), write=property(noting(write))):
-        yield seen
+        yield

@@ -1,39 +1,82 @@
 """Every job against its SQL: on the sample tables, on awkward tables with hot keys, and on empty tables."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, expected_sql
-from tests.support.plans import intermediate_frames, unscalable_steps
+from tests.support.plans import intermediate_frames, plan_of, unscalable_steps
+from tieout import streaming
 from tieout.catalog import JOBS
+from tieout.session import TASK_ROWS_SETTING
 
 WITH_SQL = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
+class Trial:
+    """Runs jobs on one source and compares them with their SQL. Small jobs leave cores idle, so several run at once."""
+
+    def __init__(self, spark: SparkSession, source: str, names: Iterable[str]):
+        self._spark, self._source = spark, source
+        with ThreadPoolExecutor(1) as streams, ThreadPoolExecutor(4) as batches:
+            self._runs = {
+                name: (streams if name in streaming.__all__ else batches).submit(self._run, name) for name in names
+            }
+
+    def checked_result(self, name: str) -> DataFrame:
+        """What the job returned. Raises its error, or the failed comparison with its SQL."""
+        return self._runs[name].result()
+
+    def _run(self, name: str) -> DataFrame:
+        result = JOBS[name](self._spark, self._source)
+        assert unscalable_steps(result) == []
+        if name in WITH_SQL:
+            assert_matches_sql(result, self._source, expected_sql(JOBS[name]))
+        return result
+
+
+@pytest.fixture(scope="module")
+def steps() -> list[DataFrame]:
+    """What the jobs checkpointed or wrote along the way."""
+    return []
+
+
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
-    return rows.write_tables(tmp_path_factory.mktemp("empty"), {})
+def on_sample(spark, data_dir, steps) -> Trial:
+    with intermediate_frames(type(spark.range(0)), steps):
+        return Trial(spark, str(data_dir / "sf0.01"), JOBS)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_tables) -> Trial:
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "12")
+    return Trial(session, awkward_tables, WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, tmp_path_factory) -> Trial:
+    return Trial(spark, rows.write_tables(tmp_path_factory.mktemp("empty"), {}), JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_sample_tables_and_plans(spark, data_dir, name):
-    source = str(data_dir / "sf0.01")
-    with intermediate_frames(type(spark.range(0))) as steps:
-        result = JOBS[name](spark, source)
-    assert [flaw for frame in (*steps, result) for flaw in unscalable_steps(frame)] == []
-    if name in WITH_SQL:
-        assert_matches_sql(result, source, expected_sql(JOBS[name]))
+def test_sample_tables(on_sample, name):
+    on_sample.checked_result(name)
+
+
+def test_no_intermediate_step_is_unscalable(on_sample, steps):
+    assert steps and [plan_of(frame) for frame in steps if unscalable_steps(frame)] == []
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_hot_keys(spark, awkward_tables, tiny_tasks, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(JOBS[name]))
+def test_awkward_tables_with_hot_keys(on_awkward, name):
+    on_awkward.checked_result(name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_tables, expected_sql(JOBS[name]))
-    else:
-        assert result.collect() == []
+def test_empty_tables(on_empty, name):
+    result = on_empty.checked_result(name)
+    assert name in WITH_SQL or result.collect() == []

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import chain, combinations, product
 from operator import attrgetter
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support import brute_force, rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, query, values
 from tests.support.rows import booking, day, line
 from tieout import codes, investigation
+from tieout.investigation import pairing
 from tieout.matching.transactions import PAIR_IDS
 from tieout.session import TASK_ROWS_SETTING
 from tieout.sources.store import Store
@@ -61,8 +63,7 @@ def possible_pairs(bookings: list, lines: list) -> list[tuple]:
     return [(gap, one, other) for one, other in pairs if (gap := abs(one.dated - other.dated).days) <= 3]
 
 
-@on("sample", "standing_orders")
-def test_nearest_date_pairing_is_the_greedy_one(spark, source):
+def assert_greedy_pairing(spark, source: str) -> None:
     taken, expected = set(), []
     for gap, one, other in sorted(possible_pairs(*brute_force.sides(source, STRAYS))):
         if not taken & {one, other}:
@@ -72,6 +73,22 @@ def test_nearest_date_pairing_is_the_greedy_one(spark, source):
     assert_same_rows(investigation.nearest_date_pairing(spark, source).collect(), expected)
 
 
+@on("sample", "standing_orders")
+def test_nearest_date_pairing_is_the_greedy_one(spark, source):
+    assert_greedy_pairing(spark, source)
+
+
+def test_a_chain_too_long_for_one_task_is_paired_block_by_block(spark, tables_of, tiny_tasks):
+    random = Random(8)
+    source = tables_of(
+        internal_transactions=[booking(key, "", on=day(random.choice([0, 0, 2, 4, 8, 9, 13]))) for key in range(90)],
+        external_transactions=[line(key, "", on=day(random.choice([1, 3, 3, 5, 7, 9, 11]))) for key in range(90)],
+    )
+    with patch.object(pairing, "walk_groups", wraps=pairing.walk_groups) as step:
+        assert_greedy_pairing(spark, source)
+    assert step.call_count > 1
+
+
 @on("sample", "standing_orders")
 def test_maximum_pairing_is_as_large_as_possible(spark, source, target):
     bookings, lines = brute_force.sides(source, STRAYS)

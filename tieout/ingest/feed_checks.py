@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.ingest.feeds import PAYLOAD_FIELDS, open_payloads
 from tieout.operators.frames import union_all
@@ -19,9 +18,8 @@ _FEED_LINE_FIELDS = [f for f in LINES.fields if f.name in STATEMENT_FEED.columns
 def feed_required_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every required value that a feed row lacks. An unreadable payload is reported once, not per key."""
     tables = open_tables(spark, source)
-    readable = F.col("is_readable")
-    in_payload = [rule._replace(broken=readable & rule.broken) for rule in _must_be_sent(PAYLOAD_FIELDS)]
-    in_messages = [*_must_be_sent(_ENVELOPE_FIELDS), rules.Rule("payload", "MISSING", ~readable), *in_payload]
+    in_payload = [rule._replace(broken=f"is_readable AND {rule.broken}") for rule in _must_be_sent(PAYLOAD_FIELDS)]
+    in_messages = [*_must_be_sent(_ENVELOPE_FIELDS), rules.Rule("payload", "MISSING", "NOT is_readable"), *in_payload]
     return _each_once(
         rules.violations(open_payloads(tables[LEDGER_FEED.name]), LEDGER_FEED, in_messages),
         rules.violations(tables[STATEMENT_FEED.name], STATEMENT_FEED, _must_be_sent(_FEED_LINE_FIELDS)),

@@ -11,6 +11,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tieout.codes import INTERNAL
 from tieout.defaults import DATE_TOLERANCE_DAYS
 from tieout.matching.transactions import IS_BOOKING, IS_LINE, strays, with_side_position
+from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.operators.sequential import walk_groups
 from tieout.session import shuffle_partitions, task_rows
@@ -27,6 +29,9 @@ from tieout.sources.tables import Source, Tables, open_tables
 
 _KEY = ("amount", "account_id", "currency_code", "direction")
 _RANGES = "booking_position bigint, line_position bigint, size bigint"
+_RUNS = "side string, block bigint, first_id bigint, day int, position bigint, size bigint, line_position bigint"
+# Runs are small and steps are costly, so a block holds several times the usual rows of a task.
+_BLOCK_FACTOR = 3
 
 
 def nearest_date_pairing(spark: SparkSession, source: Source, max_days: int = DATE_TOLERANCE_DAYS) -> DataFrame:
@@ -37,15 +42,11 @@ def nearest_date_pairing(spark: SparkSession, source: Source, max_days: int = DA
     """
     queued, groups = _queued_strays(open_tables(spark, source))
     days = materialize(_with_surplus(_days(queued), max_days).where("same_day > 0 OR contested > 0"))
-    same_day = days.where("same_day > 0").select(*_KEY, "first_booking", "first_line", "same_day")
-    other_days = walk_groups(
-        _contested_runs(queued, days, groups),
-        [*_KEY, "chain"],
-        ["first_id"],
-        partial(_take_nearest, max_days=max_days),
-        _RANGES,
+    same_day = days.where("same_day > 0").selectExpr(
+        *_KEY, "first_booking AS booking_position", "first_line AS line_position", "same_day AS size"
     )
-    return _pairs(other_days.drop("chain").union(same_day), queued).drop("currency_code")
+    other_days = _pair_runs(_contested_runs(queued, days, groups), groups, max_days)
+    return _pairs(union_all([same_day, *other_days]), queued).drop("currency_code")
 
 
 def maximum_pairing(
@@ -126,17 +127,21 @@ def _with_surplus(days: DataFrame, max_days: int) -> DataFrame:
 
 
 def _contested_runs(queued: DataFrame, days: DataFrame, groups: Groups) -> DataFrame:
-    """The contested transactions as runs: same day, same side and next to each other by id in their chain."""
+    """The contested transactions as runs: those of one day and side with no rival's id between theirs.
+
+    Rivals lie the same number of days before and after what they compete for, so their days are both odd or
+    both even.
+    """
     place_in_surplus = f"position - if({IS_BOOKING}, first_booking, first_line) - same_day"
-    chains = groups.split_by("chain", "side")
-    contested = chains.prepare(
+    rivals = groups.split_by("chain", "side", "is_odd")
+    contested = rivals.prepare(
         queued.join(days.where("contested > 0"), [*_KEY, "day"])
         .where(f"{place_in_surplus} BETWEEN 0 AND contested - 1")
-        .select(*chains.keys, "day", "position", "transaction_id")
+        .selectExpr(*_KEY, "chain", "side", "day & 1 AS is_odd", "day", "position", "transaction_id")
     )
     return (
-        chains.with_position(contested, ["transaction_id"], "id_rank")
-        .groupBy(*chains.keys, "day", F.expr("id_rank - position AS run"))
+        rivals.with_position(contested, ["transaction_id"], "id_rank")
+        .groupBy(*rivals.keys, "day", F.expr("id_rank - position AS run"))
         .agg(
             F.min("transaction_id").alias("first_id"),
             F.min("position").alias("position"),
@@ -145,33 +150,59 @@ def _contested_runs(queued: DataFrame, days: DataFrame, groups: Groups) -> DataF
     )
 
 
-@dataclass
+def _pair_runs(runs: DataFrame, groups: Groups, max_days: int) -> Iterator[DataFrame]:
+    """Paired ranges, in as many steps as it takes to keep every task small.
+
+    Each side of a chain is cut into blocks by id. Nearly always there is just one block, and one step. Otherwise
+    booking block i meets line block j in step i + j, by when each has met all lower blocks of the other side,
+    exactly as in a single walk through the whole chain.
+    """
+    sides = groups.split_by("chain", "side")
+    block = F.expr(f"(run_number - 1) div {_BLOCK_FACTOR * task_rows(runs.sparkSession)}")
+    runs = materialize(sides.with_position(sides.prepare(runs), ["first_id"], "run_number").withColumn("block", block))
+    gaps, last_block = range(1, max_days + 1), runs.agg(F.max("block")).first()[0]
+    steps = [([gap], step) for gap in gaps for step in range(2 * last_block + 1)] if last_block else [(gaps, 0)]
+    for some_gaps, step in steps:
+        meetings = runs.withColumn("meeting", F.expr(f"if({IS_BOOKING}, block, {step} - block)"))
+        walk = partial(_take_nearest, gaps=some_gaps)
+        walked = materialize(walk_groups(meetings, [*_KEY, "chain", "meeting"], ["first_id"], walk, _RUNS))
+        paired, runs = walked.where("line_position > 0"), walked.where("line_position = 0")
+        yield paired.selectExpr(*_KEY, "position AS booking_position", "line_position", "size")
+
+
+@dataclass(slots=True)
 class _Run:
+    side: str
+    block: int
     first_id: int
     day: int
     position: int
     size: int
 
+    def take(self, size: int, line_position: int = 0) -> tuple:
+        """Split off the first `size` transactions as an output row. Line position 0 means still free."""
+        self.position += size
+        self.size -= size
+        return self.side, self.block, self.first_id, self.day, self.position - size, size, line_position
+
 
-def _take_nearest(runs: Iterable, max_days: int) -> Iterator[tuple]:
+def _take_nearest(rows: Iterable, gaps: Iterable[int]) -> Iterator[tuple]:
     """For each gap in turn, bookings in id order take the lowest free lines that many days away."""
+    runs = [_Run(row.side, row.block, row.first_id, row.day, row.position, row.size) for row in rows]
     bookings, lines_of_day = [], defaultdict(deque)
-    for row in runs:
-        queue = bookings if row.side == INTERNAL else lines_of_day[row.day]
-        queue.append(_Run(row.first_id, row.day, row.position, row.size))
-
-    for gap in range(1, max_days + 1):
-        for booking in bookings:
-            queues = (lines_of_day[booking.day - gap], lines_of_day[booking.day + gap])
-            while booking.size and any(queues):
-                queue = min(filter(None, queues), key=lambda lines: lines[0].first_id)
-                size = min(booking.size, queue[0].size)
-                yield booking.position, queue[0].position, size
-                for run in (booking, queue[0]):
-                    run.position += size
-                    run.size -= size
-                if not queue[0].size:
-                    queue.popleft()
+    for run in runs:
+        (bookings if run.side == INTERNAL else lines_of_day[run.day]).append(run)
+
+    for gap, booking in product(gaps, bookings):
+        queues = (lines_of_day[booking.day - gap], lines_of_day[booking.day + gap])
+        while booking.size and any(queues):
+            queue = min(filter(None, queues), key=lambda lines: lines[0].first_id)
+            size = min(booking.size, queue[0].size)
+            yield booking.take(size, queue[0].position)
+            queue[0].take(size)
+            if not queue[0].size:
+                queue.popleft()
+    yield from (run.take(run.size) for run in runs if run.size)
 
 
 def _pairs(ranges: DataFrame, queued: DataFrame) -> DataFrame:

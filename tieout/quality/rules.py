@@ -18,24 +18,24 @@ _TEXT_FORMATS = {MONEY: (parse_amount, "BAD_AMOUNT"), "date": (parse_date, "BAD_
 
 
 class Rule(NamedTuple):
-    """`subject` is a column or a named check. As in SQL, a row passes where `broken` is null."""
+    """`subject` is a column or a named check. As in SQL, a row passes where the condition `broken` is null."""
 
     subject: str
     problem: str
-    broken: Column
+    broken: str
 
 
 def required_rules(fields: Sequence[Field]) -> list[Rule]:
-    return [Rule(f.name, "MISSING", F.expr(f"{f.name} IS NULL")) for f in fields if f.required]
+    return [Rule(f.name, "MISSING", f"{f.name} IS NULL") for f in fields if f.required]
 
 
 def length_rules(fields: Sequence[Field]) -> list[Rule]:
-    limited = [f for f in fields if f.max_length]
-    return [Rule(f.name, "TOO_LONG", F.expr(f"length({f.name}) > {f.max_length}")) for f in limited]
+    return [Rule(f.name, "TOO_LONG", f"length({f.name}) > {f.max_length}") for f in fields if f.max_length]
 
 
 def value_list_rules(fields: Sequence[Field]) -> list[Rule]:
-    return [Rule(f.name, "NOT_LISTED", ~F.col(f.name).isin(*f.allowed)) for f in fields if f.allowed]
+    lists = {f.name: ", ".join(f"'{value}'" for value in f.allowed) for f in fields if f.allowed}
+    return [Rule(name, "NOT_LISTED", f"{name} NOT IN ({listed})") for name, listed in lists.items()]
 
 
 def column_rules(fields: Sequence[Field]) -> list[Rule]:
@@ -43,7 +43,7 @@ def column_rules(fields: Sequence[Field]) -> list[Rule]:
 
 
 def check_rules(table: Table) -> list[Rule]:
-    return [Rule(name, "FAILED", F.expr(f"NOT ({condition})")) for name, condition in table.checks.items()]
+    return [Rule(name, "FAILED", f"NOT ({condition})") for name, condition in table.checks.items()]
 
 
 def with_parsed(texts: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, list[Rule]]:
@@ -51,8 +51,7 @@ def with_parsed(texts: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, l
     formats = {field.name: _TEXT_FORMATS[field.dtype] for field in fields if field.dtype in _TEXT_FORMATS}
     parsed = texts.withColumns({f"_parsed_{name}": parse(F.col(name)) for name, (parse, _) in formats.items()})
     return parsed, [
-        Rule(name, problem, F.expr(f"{name} IS NOT NULL AND _parsed_{name} IS NULL"))
-        for name, (_, problem) in formats.items()
+        Rule(name, problem, f"{name} IS NOT NULL AND _parsed_{name} IS NULL") for name, (_, problem) in formats.items()
     ]
 
 
@@ -64,7 +63,7 @@ def with_parents(rows: DataFrame, table: Table, parents: Tables, row_id: str) ->
         parent_key = TABLES[field.parent].key
         keys = parents[field.parent].selectExpr(f"{parent_key} AS {field.name}", f"true AS {found}")
         rows = look_up(rows, keys, field.name, spread_by=row_id)
-        rules.append(Rule(field.name, "UNKNOWN", F.expr(f"{field.name} IS NOT NULL AND {found} IS NULL")))
+        rules.append(Rule(field.name, "UNKNOWN", f"{field.name} IS NOT NULL AND {found} IS NULL"))
     return rows, rules
 
 
@@ -73,19 +72,19 @@ def reasons(rules: Sequence[Rule], *earlier: str) -> Column:
 
     `earlier` names columns of reasons to put in front.
     """
-    broken = (F.when(rule.broken, f"{rule.subject}: {rule.problem}") for rule in rules)
-    return F.nullif(F.concat_ws("; ", *earlier, *broken), F.lit(""))
+    broken = (f"if({rule.broken}, '{rule.subject}: {rule.problem}', NULL)" for rule in rules)
+    return F.expr(f"nullif(concat_ws('; ', {', '.join([*earlier, *broken])}), '')")
 
 
 def violations(rows: DataFrame, table: Table, rules: Sequence[Rule]) -> DataFrame:
     """One row per row and broken rule: table_name, row_id, column_name, problem and the value as text."""
     columns = set(rows.columns)
 
-    def finding(rule: Rule) -> Column:
+    def finding(rule: Rule) -> str:
         value = rule.subject if rule.subject in columns else "NULL"
         fields = f"'{rule.subject}' AS column_name, '{rule.problem}' AS problem, string({value}) AS value"
-        return F.when(rule.broken, F.expr(f"struct({fields})"))
+        return f"if({rule.broken}, struct({fields}), NULL)"
 
-    findings = F.inline(F.array(*map(finding, rules)))
-    listed = rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), findings)
+    findings = f"inline(array({', '.join(map(finding, rules))}))"
+    listed = rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", findings)
     return listed.where("problem IS NOT NULL")

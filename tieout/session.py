@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The intake streams remember every id, which is too much for the default state store's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
