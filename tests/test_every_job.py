@@ -32,7 +32,6 @@ class Trial:
 
     def _run(self, name: str) -> DataFrame:
         result = JOBS[name](self._spark, self._source)
-        assert unscalable_steps(result) == []
         if name in WITH_SQL:
             assert_matches_sql(result, self._source, expected_sql(JOBS[name]))
         return result
@@ -64,7 +63,7 @@ def on_empty(spark, tmp_path_factory) -> Trial:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_sample_tables(on_sample, name):
-    on_sample.checked_result(name)
+    assert unscalable_steps(on_sample.checked_result(name)) == []
 
 
 def test_no_intermediate_step_is_unscalable(on_sample, steps):
@@ -73,7 +72,7 @@ def test_no_intermediate_step_is_unscalable(on_sample, steps):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_awkward_tables_with_hot_keys(on_awkward, name):
-    on_awkward.checked_result(name)
+    assert unscalable_steps(on_awkward.checked_result(name)) == []
 
 
 @pytest.mark.parametrize("name", JOBS)

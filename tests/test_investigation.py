@@ -13,10 +13,10 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, expected
 from tests.support.rows import booking, day, line
 from tieout import codes, investigation
 from tieout.investigation import pairing
-from tieout.matching.transactions import PAIR_IDS
 from tieout.session import TASK_ROWS_SETTING
 from tieout.sources.store import Store
 from tieout.sql_terms import STRAYS, outstanding
+from tieout.transactions import PAIR_IDS
 
 
 @pytest.fixture(scope="module")

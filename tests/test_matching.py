@@ -11,11 +11,11 @@ from tieout import matching, plans
 from tieout.matching.expected_sql import MATCH_TRANSACTIONS, RUN_RESULTS_WITHOUT_IDS
 from tieout.matching.rules import RULES, MatchRule, match
 from tieout.matching.run import RUN_RESULTS, IncompleteRunError, read_run_results, require_complete
-from tieout.matching.transactions import PAIR_IDS, REFERENCE_KEY, all_transactions
 from tieout.plans.expected_sql import PERIOD_CLOSE
 from tieout.schema import BOOKINGS, LINES, RESULTS, RUNS
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
+from tieout.transactions import PAIR_IDS, REFERENCE_KEY, all_transactions
 
 # Each case: bookings, lines and the outcomes as (booking, line, code).
 CASES = {

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tieout.codes import EXTERNAL, INTERNAL
 from tieout.functions.amounts import total
 from tieout.matching.results import period_days
-from tieout.matching.transactions import all_transactions, by_transaction
 from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.operators.joins import join_summary
 from tieout.schema import ADJUSTMENTS, BOOKINGS, MONEY_TOTAL, RESULTS, RUNS
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import all_transactions, by_transaction
 
 _TIMING = """CASE
     WHEN result_exists IS NULL THEN 'NO_RESULT'

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tieout.defaults import AS_OF
 from tieout.functions.amounts import signed_amount, total
 from tieout.functions.breaks import aging_bucket, days_open, is_open
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, all_transactions
 from tieout.reports.detail import with_transactions
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, all_transactions
 
 
 def account_balance_proof(spark: SparkSession, source: Source) -> DataFrame:

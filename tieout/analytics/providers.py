@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import AGING_THRESHOLD_DAYS
 from tieout.functions.amounts import percent
-from tieout.matching.transactions import PAIR_IDS
 from tieout.reports.detail import coded_results
 from tieout.schema import BOOKINGS, LINES
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import PAIR_IDS
 
 
 def provider_scorecard(spark: SparkSession, source: Source, late_after_days: int = AGING_THRESHOLD_DAYS) -> DataFrame:

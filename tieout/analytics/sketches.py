@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, all_transactions
 from tieout.operators.joins import join_summary
 from tieout.schema import LINES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, all_transactions
 
 # 2^14 buckets or entries give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14

@@ -19,7 +19,7 @@ def total(amount: Column | str) -> Column:
 
 
 def mean_amount(amount: Column | str) -> Column:
-    """Aggregate: the mean to the cent. `round(avg(...))` would round twice, as `avg` keeps six places."""
+    """Aggregate: the mean to the cent. `avg` keeps only six places, which can tip a near half the wrong way."""
     return _to_hundredths(F.sum(amount), F.count(amount)).cast(MONEY)
 
 

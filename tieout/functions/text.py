@@ -41,7 +41,7 @@ def words(text: Column) -> Column:
 
 
 def parse_amount(text: Column) -> Column:
-    """Money from plain digits with at most two decimals; null for anything a cast would round or guess."""
+    """Money from plain digits with at most two decimals; null for anything a cast would cut short or guess at."""
     return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))
 
 

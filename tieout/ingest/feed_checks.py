@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.ingest.feeds import PAYLOAD_FIELDS, open_payloads
-from tieout.operators.frames import union_all
+from tieout.operators.frames import repeated_keys, union_all
 from tieout.quality import rules
-from tieout.reports.duplicates import repeated_keys
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, Field, Table
 from tieout.sources.tables import Source, open_tables
 
@@ -51,7 +50,7 @@ def feed_key_violations(spark: SparkSession, source: Source) -> DataFrame:
         BOOKINGS.key: versions.select(BOOKINGS.key).union(tables.bookings.select(BOOKINGS.key)),
     }
     return union_all(
-        repeated_keys(rows, [key], "row_count").selectExpr(
+        repeated_keys(rows, [key]).selectExpr(
             f"'{key}' AS key_name", f"{key} AS key_value", "row_count"
         )
         for key, rows in occurrences.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.ingest.feeds import accepted, check_feed_lines, check_messages, deliveries, rejected
 from tieout.operators.groups import first_per_group
-from tieout.operators.numbering import next_free_id, numbered
+from tieout.operators.numbering import assign_ids, next_free_id
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
@@ -73,7 +73,7 @@ def statement_feed_load(spark: SparkSession, source: Source, target: str | None
     stored = store.read(LINES.name, f"{STATEMENT_FEED.key} bigint, {LINES.ddl}")
     from_feed = F.col(STATEMENT_FEED.key).isNotNull()
     unseen = accepted(checked).join(stored.where(from_feed), STATEMENT_FEED.key, "left_anti")
-    identified = numbered(unseen, [STATEMENT_FEED.key], LINES.key, next_free_id(stored, LINES.key))
+    identified = assign_ids(unseen, LINES.key, [STATEMENT_FEED.key], start=next_free_id(stored, LINES.key))
     return store.append(LINES.name, identified.selectExpr(*stored.columns)).where(from_feed)
 
 

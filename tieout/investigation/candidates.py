@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import DATE_TOLERANCE_DAYS
 from tieout.functions.text import ascii_upper, is_blank
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, strays
 from tieout.operators.groups import first_per_group
 from tieout.operators.joins import join_summary
 from tieout.operators.neighbours import join_neighbours
 from tieout.operators.similar_text import pairs_within_two_edits
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, strays
 
 
 def wrong_account_candidates(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions, outstanding
 from tieout.operators.components import connected_components
 from tieout.operators.groups import Groups
 from tieout.operators.similar_text import one_edit_links
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions, outstanding
 
 _CASH_KEY = ("amount", "account_id", "currency_code", "business_date")
 _TRANSACTION = ("side", "transaction_id")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import total
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, all_transactions, with_stray_flag
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, all_transactions, with_stray_flag
 
 
 def missing_counterparts(spark: SparkSession, source: Source) -> DataFrame:

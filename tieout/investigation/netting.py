@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tieout import codes
 from tieout.defaults import DATE_TOLERANCE_DAYS
 from tieout.functions.amounts import signed_amount
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, strays
 from tieout.operators.groups import Groups
 from tieout.operators.sequential import walk_groups
 from tieout.schema import BOOKINGS, LINES, MONEY, MONEY_TOTAL
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, strays
 
 _POOL = ("account_id", "currency_code")
 _POOL_DAY = (*_POOL, "settlement_date")

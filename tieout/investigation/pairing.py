@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tieout.codes import INTERNAL
 from tieout.defaults import DATE_TOLERANCE_DAYS
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, strays, with_side_position
 from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.operators.sequential import walk_groups
@@ -26,6 +25,7 @@ from tieout.session import shuffle_partitions, task_rows
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, strays, with_side_position
 
 _KEY = ("amount", "account_id", "currency_code", "direction")
 _RANGES = "booking_position bigint, line_position bigint, size bigint"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions, strays
 from tieout.schema import MONEY, MONEY_TOTAL
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions, strays
 
 
 def partial_settlements(spark: SparkSession, source: Source) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tieout.defaults import DATE_TOLERANCE_DAYS, HOLDOUT_START, REFERENCE_PATTERN
 from tieout.functions.text import ascii_upper
 from tieout.learning.common import SCORE_DECIMALS, report_quality
-from tieout.matching.transactions import IS_BOOKING, IS_LINE, PAIR_IDS, strays
 from tieout.operators.groups import first_per_group
 from tieout.operators.joins import join_summary
 from tieout.operators.neighbours import join_neighbours
@@ -28,6 +27,7 @@ from tieout.schema import BOOKINGS, LINES
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE, PAIR_IDS, strays
 
 _POOL = ("account_id", "currency_code")
 _TRAITS = ("kind", "embedded_reference")

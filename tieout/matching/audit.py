@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tieout.matching.results import join_on_pair
 from tieout.matching.rules import match
-from tieout.matching.transactions import PAIR_IDS, all_transactions
 from tieout.schema import RESULTS
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import PAIR_IDS, all_transactions
 
 
 def recorded_results_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,11 +12,11 @@ from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.breaks import days_open, is_aged, is_open
 from tieout.functions.text import is_blank
 from tieout.matching.results import types_by_code
-from tieout.matching.transactions import EXACT_KEY, IS_BOOKING, PAIR_IDS, all_transactions, by_transaction, pair_by_id
 from tieout.operators.groups import Groups
 from tieout.schema import RESULTS
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import EXACT_KEY, IS_BOOKING, PAIR_IDS, all_transactions, by_transaction, pair_by_id
 
 
 def apply_adjustments(
@@ -38,32 +38,26 @@ def apply_adjustments(
     )
 
 
-def closures(adjustments: DataFrame, results: DataFrame, as_of: date) -> DataFrame:
-    """Per open break, how the latest adjustment made between its opening and `as_of` closes it."""
-    open_breaks = results.where(is_open()).select(RESULTS.key, "break_open_date")
-    return (
+def close_adjusted_breaks(results: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
+    """Close each open break by the latest adjustment dated from its opening to `as_of`, if there is one.
+
+    Adds `closing_adjustment_id`, which is null on the results that stay as they were.
+    """
+    # If the latest adjustment is dated before the opening, so are all the others.
+    latest = (
         adjustments.where(F.col("adjustment_date") <= as_of)
-        .join(open_breaks, RESULTS.key)
-        .where("break_open_date IS NULL OR break_open_date <= adjustment_date")
         .groupBy(RESULTS.key)
         .agg(F.expr("max(struct(adjustment_date, manual_adjustment_id, adjustment_type)) AS latest"))
-        .selectExpr(
-            RESULTS.key,
-            "latest.manual_adjustment_id AS closing_adjustment_id",
-            "latest.adjustment_date AS closing_date",
-            "if(latest.adjustment_type = 'TIMING_DIFFERENCE_CONFIRMED', 'CLOSED_AS_TIMING', 'RESOLVED') "
-            "AS closing_status",
-        )
     )
-
-
-def close_adjusted_breaks(results: DataFrame, adjustments: DataFrame, as_of: date) -> DataFrame:
-    closed = {
-        "break_status": F.coalesce("closing_status", "break_status"),
-        "break_resolved_date": F.coalesce("closing_date", "break_resolved_date"),
+    applies = is_open() & F.expr("break_open_date IS NULL OR break_open_date <= latest.adjustment_date")
+    closed_as = "if(latest.adjustment_type = 'TIMING_DIFFERENCE_CONFIRMED', 'CLOSED_AS_TIMING', 'RESOLVED')"
+    closure = {
+        "break_status": F.expr(f"if(latest IS NULL, break_status, {closed_as})"),
+        "break_resolved_date": F.coalesce("latest.adjustment_date", "break_resolved_date"),
+        "closing_adjustment_id": F.col("latest.manual_adjustment_id"),
     }
-    merged = results.join(closures(adjustments, results, as_of), RESULTS.key, "left")
-    return merged.withColumns(closed).drop("closing_status", "closing_date")
+    adjusted = results.join(latest, RESULTS.key, "left").withColumn("latest", F.when(applies, F.col("latest")))
+    return adjusted.withColumns(closure).drop("latest")
 
 
 def clear_arrived_breaks(

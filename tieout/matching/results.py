@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tieout.defaults import AGING_THRESHOLD_DAYS
 from tieout.functions.breaks import is_open, match_status_of
 from tieout.matching.rules import match_outstanding
-from tieout.matching.transactions import PAIR_IDS
 from tieout.operators.numbering import numbered
 from tieout.schema import MONEY, RESULTS
 from tieout.sources.tables import Tables, apply_defaults
+from tieout.transactions import PAIR_IDS
 
 _COLUMNS = (
     "reconciliation_run_id",

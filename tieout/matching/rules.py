@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import (
+from tieout.operators.groups import Groups
+from tieout.sources.scratch import materialize
+from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import (
     DUPLICATE_KEY,
     EXACT_KEY,
     IS_BOOKING,
@@ -26,9 +29,6 @@ from tieout.matching.transactions import (
     line_up,
     outstanding,
 )
-from tieout.operators.groups import Groups
-from tieout.sources.scratch import materialize
-from tieout.sources.tables import Source, Tables, open_tables
 
 _PAIRING_ORDER = ("amount", "business_date", "transaction_id")
 _OF_LINE = (*_PAIRING_ORDER, "copies")
@@ -95,24 +95,25 @@ def match(
 
     `population` may name a superset of the transactions that is cheaper to scan for hot keys.
     """
-    key_sets = [REFERENCE_KEY, DUPLICATE_KEY, *(rule.key for rule in rules)]
-    by_reference, copies, *by_rule = Groups.of_each(transactions if population is None else population, key_sets)
-    groups = dict(zip(rules, by_rule, strict=True))
-    within_reference = list(takewhile(lambda rule: set(REFERENCE_KEY) <= set(rule.key), rules))
+    within = list(takewhile(lambda rule: set(REFERENCE_KEY) <= set(rule.key), rules))
+    across = rules[len(within) :]
+    key_sets = [REFERENCE_KEY, *(rule.key for rule in across)]
+    by_reference, *across_groups = Groups.of_each(transactions if population is None else population, key_sets)
 
-    transactions = transactions.selectExpr("transaction_id", *DUPLICATE_KEY, "1L AS copies")
-    transactions = transactions.withColumn("has_reference", ~is_blank("matching_reference"))
-    screened = materialize(_pair_couples(transactions, within_reference, by_reference))
+    # References with one transaction a side are decided at once.
+    screened = materialize(_pair_couples(transactions, within, by_reference))
     uncontested = screened.where("NOT is_crowded")
-    crowded = by_reference.gather(screened.where("is_crowded").drop("copies"))
-    crowded = copies.prepare(copies.with_totals(crowded, copies=F.count("*"), first_copy=F.min("transaction_id")))
 
+    # In the other references transactions compete, rule by rule.
+    crowded = _with_copies(screened.where("is_crowded"), by_reference)
     rest = crowded.where("transaction_id = first_copy").drop("first_copy")
-    for rule in within_reference:
-        rest = _apply(rest, rule, groups[rule])
+    for rule, groups in zip(within, by_reference.finer(rest, [rule.key for rule in within]), strict=True):
+        rest = _apply(rest, rule, groups)
+
+    # What is still free goes on to the rules that look across references.
     rest = rest.unionByName(uncontested.where(_IS_FREE))
-    for rule in rules[len(within_reference) :]:
-        rest = _apply(rest, rule, groups[rule])
+    for rule, groups in zip(across, across_groups, strict=True):
+        rest = _apply(rest, rule, groups)
 
     with_duplicates = _expand_duplicates(materialize(_outcomes(rest)), crowded.where("copies > 1"))
     return with_duplicates.unionByName(_outcomes(uncontested.where(f"NOT {_IS_FREE}")).drop("has_copies"))
@@ -124,6 +125,8 @@ def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_refere
     Nothing competes for them, so all rules that look within a reference can be tried in a single pass. The
     line of a pair is dropped. `is_crowded` marks references that have several transactions on one side.
     """
+    transactions = transactions.selectExpr("transaction_id", *DUPLICATE_KEY, "1L AS copies")
+    transactions = transactions.withColumn("has_reference", ~is_blank("matching_reference"))
     compared = {name for rule in rules for name in rule.compared(REFERENCE_KEY)}
     codes = (f"if({rule.condition(REFERENCE_KEY)}, '{rule.code}', NULL)" for rule in rules)
     return (
@@ -138,6 +141,14 @@ def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_refere
     )
 
 
+def _with_copies(transactions: DataFrame, by_reference: Groups) -> DataFrame:
+    """Set `copies` to the size of each transaction's duplicate group, and add the group's `first_copy`."""
+    (duplicates,) = by_reference.finer(transactions, [DUPLICATE_KEY])
+    gathered = by_reference.gather(transactions.drop("copies"))
+    counted = duplicates.with_totals(gathered, copies=F.count("*"), first_copy=F.min("transaction_id"))
+    return by_reference.prepare(counted)
+
+
 def _apply(transactions: DataFrame, rule: MatchRule, groups: Groups) -> DataFrame:
     """Line up the free transactions on the rule's key, and pair those that meet its condition."""
     comparison = _comparison(rule.compared(rule.key))

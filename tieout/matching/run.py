@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from tieout.defaults import AGING_THRESHOLD_DAYS
 from tieout.matching.results import reconcile, with_result_ids
-from tieout.matching.transactions import all_transactions, by_transaction, outstanding
 from tieout.operators.numbering import next_free_id
 from tieout.schema import RESULTS, RUNS
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import all_transactions, by_transaction, outstanding
 
 RUN_RESULTS = "run_results"
 

@@ -1,8 +1,8 @@
-"""Stacking and counting several tables."""
+"""Stacking and counting tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,3 +24,8 @@ def condition_counts(rows: DataFrame, conditions: Mapping[str, Column], label: s
     """One row per condition with the number of rows that meet it, zeros included, from a single scan."""
     counted = rows.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     return counted.unpivot([], list(conditions), label, count)
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their `row_count`."""
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")

@@ -64,8 +64,12 @@ class Groups:
             for index, keys in enumerate(key_sets)
         ]
 
+    def finer(self, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Groups]:
+        """As `of_each`, for key sets that include these keys. Without hot keys here, that needs no scan."""
+        return self.of_each(rows, key_sets) if self.hot else [Groups(tuple(keys), (), tuple(keys)) for keys in key_sets]
+
     def split_by(self, *more_keys: str) -> Groups:
-        """Finer groups. The parts of a hot group are taken for hot."""
+        """These groups cut up by further columns, without a scan. All parts of a hot group are taken for hot."""
         return replace(self, keys=(*self.keys, *more_keys))
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ def next_free_id(rows: DataFrame, key: str) -> int:
     return max(rows.agg(F.max(key)).first()[0] or 0, 0) + 1
 
 
-def assign_ids(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Give an id to each row that has none, above the supplied ids, which are kept."""
+def assign_ids(rows: DataFrame, key: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
+    """Give an id to each row that has none: from `start` or above the supplied ids, which are kept."""
     if key not in rows.columns:
-        return numbered(rows, order_by, key)
+        return numbered(rows, order_by, key, start)
     supplied = F.col(key).isNotNull()
-    generated = numbered(rows.where(~supplied).drop(key), order_by, key, next_free_id(rows, key))
+    generated = numbered(rows.where(~supplied).drop(key), order_by, key, max(start, next_free_id(rows, key)))
     return rows.where(supplied).unionByName(generated)

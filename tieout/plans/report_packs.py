@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open
-from tieout.matching.transactions import IS_BOOKING, IS_LINE
 from tieout.operators.frames import row_counts, union_all
 from tieout.quality.controls import control_summary
 from tieout.quality.integrity import FUND_MISMATCH, blank_reference_rows, fund_mismatch_rows, integrity_summary
@@ -24,6 +23,7 @@ from tieout.session import run_together
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import IS_BOOKING, IS_LINE
 
 Reports = Mapping[str, Callable[[], DataFrame]]
 

@@ -7,9 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import union_all
+from tieout.operators.frames import repeated_keys, union_all
 from tieout.quality import rules
-from tieout.reports.duplicates import repeated_keys
 from tieout.schema import MODEL, TABLES, Field, Table
 from tieout.sources.tables import Source, Tables, open_tables
 
@@ -50,7 +49,7 @@ def model_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Values that occur more than once in the model's nine primary keys and three unique keys."""
     tables = open_tables(spark, source)
     return union_all(
-        repeated_keys(tables[table.name].dropna(subset=key), key, "row_count").select(
+        repeated_keys(tables[table.name].dropna(subset=key), key).select(
             F.lit(table.name).alias("table_name"),
             F.lit(", ".join(key)).alias("key_name"),
             F.concat_ws(", ", *key).alias("key_value"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.breaks import is_aged, is_open
-from tieout.operators.frames import condition_counts, row_counts
+from tieout.operators.frames import condition_counts, repeated_keys, row_counts
 from tieout.reports.detail import reportable_results
-from tieout.reports.duplicates import BOOKING_COPY_KEY, LINE_COPY_KEY, repeated_keys
+from tieout.reports.duplicates import BOOKING_COPY_KEY, LINE_COPY_KEY
 from tieout.sources.tables import Source, open_tables
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
-from tieout.matching.transactions import all_transactions
 from tieout.operators.frames import condition_counts, union_all
 from tieout.schema import BOOKINGS
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import all_transactions
 
 FUND_MISMATCH = "internal_transaction_account_fund_mismatch"
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.breaks import is_closed, is_open, match_status_of
-from tieout.matching.transactions import PAIR_IDS, by_transaction
 from tieout.quality.integrity import issue_counts
 from tieout.reports.detail import coded_results, with_transactions
 from tieout.schema import EXCEPTION_TYPES, RESULTS, RUNS
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import PAIR_IDS, by_transaction
 
 _BOTH_FOUND = "found_booking_id IS NOT NULL AND found_line_id IS NOT NULL"
 _AMOUNT_GAP = "abs(internal_amount - external_amount)"

@@ -81,8 +81,9 @@ def with_transactions(results: DataFrame, tables: Tables) -> DataFrame:
 def detail_view(tables: Tables, as_of: date) -> DataFrame:
     """One row per reportable result, in no order. An id that names nothing shows as null."""
     funds = tables.funds.selectExpr("fund_id", "fund_id AS found_fund_id", "fund_code", "fund_name")
-    owners = tables.accounts.join(funds, "fund_id", "left").selectExpr("*", "account_id AS found_account_id")
-    joined = with_transactions(reportable_results(tables), tables).join(owners, "account_id", "left")
+    accounts = tables.accounts.selectExpr("*", "account_id AS found_account_id")
+    joined = with_transactions(reportable_results(tables), tables)
+    joined = joined.join(accounts, "account_id", "left").join(funds, "fund_id", "left")
     found_ids = {
         BOOKINGS.key: "found_booking_id",
         LINES.key: "found_line_id",

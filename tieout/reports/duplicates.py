@@ -7,18 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.frames import repeated_keys
 from tieout.operators.joins import join_summary
 from tieout.schema import BOOKINGS, LINES
 from tieout.sources.tables import Source, open_tables
 
 # The columns in which copies of a booking, and of a statement line, are equal.
 _MOVEMENT = ("transaction_type", "direction", "currency_code", "amount")
-BOOKING_COPY_KEY = (
-    ("fund_id", "account_id", "transaction_reference", "matching_reference") + (*_MOVEMENT, "settlement_date")
-)
-LINE_COPY_KEY = (
-    ("account_id", "external_reference", "matching_reference", "statement_reference") + (*_MOVEMENT, "value_date")
-)
+_BOOKED_AS = ("fund_id", "account_id", "transaction_reference", "matching_reference")
+_STATED_AS = ("account_id", "external_reference", "matching_reference", "statement_reference")
+BOOKING_COPY_KEY = (*_BOOKED_AS, *_MOVEMENT, "settlement_date")
+LINE_COPY_KEY = (*_STATED_AS, *_MOVEMENT, "value_date")
 
 _ID_RANGE_BITS = 16
 
@@ -35,10 +34,6 @@ def duplicate_external_groups(spark: SparkSession, source: Source) -> DataFrame:
     return groups.orderBy(F.desc("duplicate_count"), "external_reference", *LINE_COPY_KEY)
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], count: str = "duplicate_count") -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias(count)).where(f"{count} > 1")
-
-
 def groups_with_ids(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """Each repeated key with its size and its ids in ascending order.
 

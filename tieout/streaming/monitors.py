@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tieout.analytics.cash import net_movements
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open
-from tieout.matching.lifecycle import closures
-from tieout.matching.transactions import IS_BOOKING, IS_LINE
+from tieout.matching.lifecycle import close_adjusted_breaks
 from tieout.schema import ADJUSTMENTS, RESULTS, RUNS
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, transaction_stream
 from tieout.streaming.sinks import UpsertTable, keep_latest
+from tieout.transactions import IS_BOOKING, IS_LINE
 
 
 def _fund_totals(totals: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def _fund_totals(totals: DataFrame) -> DataFrame:
     return per_day.agg(*(F.sum(name).alias(name) for name in measures))
 
 
-BREAK_STATUSES = UpsertTable("break_statuses", keep_latest([RESULTS.key], ["closing_date", "closing_adjustment_id"]))
+_CLOSURE = ("break_resolved_date", "closing_adjustment_id")
+BREAK_STATUSES = UpsertTable("break_statuses", keep_latest([RESULTS.key], _CLOSURE))
 # One row per fund, currency and day is small enough to be rewritten with every batch.
 DAILY_TOTALS = UpsertTable("daily_control_totals", _fund_totals, fold_every=1)
 
@@ -43,21 +44,23 @@ def stream_break_closure(
     closed and how many remain.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
+    open_breaks = tables.results.where(is_open())
 
     def write(adjustments: DataFrame, batch: int) -> None:
-        BREAK_STATUSES.upsert(store, closures(adjustments, tables.results, as_of), batch)
+        closed = close_adjusted_breaks(open_breaks, adjustments, as_of).where("closing_adjustment_id IS NOT NULL")
+        BREAK_STATUSES.upsert(store, closed.select(RESULTS.key, "break_status", *_CLOSURE), batch)
 
     run_batches(open_stream(tables, ADJUSTMENTS, store, batches), store, BREAK_STATUSES.name, write)
     return (
-        tables.results.where(is_open())
+        open_breaks.select(RESULTS.key, RUNS.key)
         .join(BREAK_STATUSES.read(store), RESULTS.key, "left")
         .groupBy(RUNS.key)
         .agg(
             F.expr("count(*) AS open_before_count"),
-            F.expr("count_if(closing_status = 'CLOSED_AS_TIMING') AS timing_count"),
-            F.expr("count_if(closing_status = 'RESOLVED') AS resolved_count"),
-            F.expr("count_if(closing_status IS NULL) AS still_open_count"),
-            F.expr("max(closing_date) AS last_closed_date"),
+            F.expr("count_if(break_status = 'CLOSED_AS_TIMING') AS timing_count"),
+            F.expr("count_if(break_status = 'RESOLVED') AS resolved_count"),
+            F.expr("count_if(break_status IS NULL) AS still_open_count"),
+            F.expr("max(break_resolved_date) AS last_closed_date"),
         )
     )
 

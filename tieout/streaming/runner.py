@@ -8,11 +8,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tieout.matching.transactions import both_sides
 from tieout.schema import BOOKINGS, LINES, Table
 from tieout.session import run_together
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
+from tieout.transactions import both_sides
 
 DEFAULT_BATCHES = 3
 
