@@ -19,10 +19,11 @@ from tieout.sources.tables import Tables
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folders, output, shown = (options.pop(key) for key in ("job", "source", "output", "show"))
+    settings = dict(options.pop("set"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)
 
-    spark = build_session()
+    spark = build_session(settings=settings)
     result = JOBS[name](spark, Tables(spark, *folders), **options)
     if output:
         result = Store(spark, output).replace(name, result)
@@ -40,6 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--output", help="folder in which to store the returned rows, under the job's name")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: %(default)s)")
+        command.add_argument(
+            "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="override a Spark setting"
+        )
         _add_job_options(command, job)
     return parser
 

@@ -1,5 +1,6 @@
 """What the data quality jobs return, stated in DuckDB SQL."""
 
+from tieout.codes import CODES_BY_MATCH_STATUS
 from tieout.reports import expected_sql as reports
 from tieout.schema import MODEL, TABLES
 from tieout.sql_terms import CLOSED, OPEN, TRANSACTIONS, blank, counts, one_of, union
@@ -114,9 +115,8 @@ INTEGRITY_SUMMARY = counts(
 _RESULTS = "reconciliation_results WHERE"
 _MATCHES = f"{_RESULTS} match_status = 'MATCHED' AND"
 _ONE_SIDED = "(internal_transaction_id IS NULL OR external_transaction_id IS NULL)"
-_MISMATCH_CODES = "(AMOUNT|DATE|CURRENCY|REFERENCE)_MISMATCH"
-_STANDARD_CODES = f"MATCHED|AGED_OPEN_BREAK|(UNMATCHED|DUPLICATE)_(IN|EX)TERNAL|{_MISMATCH_CODES}"
-_STATUS_IN_CODE = "regexp_extract(replace(exception_code, 'AGED', 'UNMATCHED'), 'UNMATCHED|MISMATCH|DUPLICATE|MATCHED')"
+_CODE_GOES_WITH = {status: one_of("exception_code", listed) for status, listed in CODES_BY_MATCH_STATUS.items()}
+_WRONG_STATUS = " OR ".join(f"{listed} AND match_status <> '{status}'" for status, listed in _CODE_GOES_WITH.items())
 
 RESULT_LOGIC_SUMMARY = counts(
     "validation_check",
@@ -129,12 +129,8 @@ RESULT_LOGIC_SUMMARY = counts(
     matched_result_missing_transaction_side=f"{_MATCHES} {_ONE_SIDED}",
     matched_result_has_nonzero_amount_difference=f"{_MATCHES} amount_difference <> 0",
     matched_result_has_nonzero_date_difference=f"{_MATCHES} date_difference_days <> 0",
-    mismatch_result_missing_transaction_side=(
-        f"{_CODED} WHERE regexp_full_match(exception_code, '{_MISMATCH_CODES}') AND {_ONE_SIDED}"
-    ),
-    exception_code_match_status_inconsistency=(
-        f"{_CODED} WHERE regexp_full_match(exception_code, '{_STANDARD_CODES}') AND match_status <> {_STATUS_IN_CODE}"
-    ),
+    mismatch_result_missing_transaction_side=f"{_CODED} WHERE {_CODE_GOES_WITH['MISMATCH']} AND {_ONE_SIDED}",
+    exception_code_match_status_inconsistency=f"{_CODED} WHERE {_WRONG_STATUS}",
     amount_mismatch_difference_incorrect=f"({AMOUNT_DIFFERENCE_ERRORS})",
     date_mismatch_difference_incorrect=f"({DATE_DIFFERENCE_ERRORS})",
     reference_mismatch_status_incorrect=(

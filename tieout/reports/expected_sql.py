@@ -34,8 +34,8 @@ _DETAIL = f"""(
            a.* EXCLUDE (fund_id), f.fund_id, fund_code, fund_name,
            ({TODAY} - break_open_date)::INTEGER AS days_open, 5 AS aging_threshold_days,
            days_open - 5 AS days_over_aging_threshold, {aging_bucket("days_open")} AS aging_bucket,
-           CASE (internal_reference IS NOT NULL)::INTEGER + 2 * (external_reference IS NOT NULL)::INTEGER
-               WHEN 0 THEN 'UNKNOWN' WHEN 1 THEN 'INTERNAL_ONLY' WHEN 2 THEN 'EXTERNAL_ONLY'
+           CASE WHEN coalesce(internal_reference, external_reference) IS NULL THEN 'UNKNOWN'
+               WHEN external_reference IS NULL THEN 'INTERNAL_ONLY' WHEN internal_reference IS NULL THEN 'EXTERNAL_ONLY'
                ELSE if(internal_reference = external_reference, 'EXACT_REFERENCE_MATCH',
                        if(internal_matching_reference = external_matching_reference,
                           'NORMALIZED_REFERENCE_MATCH', 'REFERENCE_MISMATCH')) END AS reference_status

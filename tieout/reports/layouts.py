@@ -1,62 +1,76 @@
 """The columns of each report and CSV extract, in the order in which their readers expect them."""
 
-_RESULT_ID = "reconciliation_result_id"
-_PERIOD = ("period_start_date", "period_end_date")
-_EXCEPTION = ("exception_code", "exception_name", "exception_priority")
-_STATE = ("match_status", "break_status", "break_open_date")
-_OWNER = ("fund_code", "account_number")
-_TRANSACTION_IDS = ("internal_transaction_id", "external_transaction_id")
-_RAW_REFERENCES = ("internal_reference", "external_reference", "reference_status")
-_ALL_REFERENCES = (
-    "internal_reference",
-    "external_reference",
-    "internal_matching_reference",
-    "external_matching_reference",
-    "reference_status",
-)
-_KINDS = ("internal_transaction_type", "external_transaction_type", "internal_direction", "external_direction")
-_CURRENCIES = ("internal_currency", "external_currency")
-_AMOUNTS = ("internal_amount", "external_amount")
-_DIFFERENCES = ("amount_difference", "date_difference_days")
-_AGING = ("aging_threshold_days", "days_over_aging_threshold", "aging_bucket")
-_HEADING = (_RESULT_ID, "run_date")
-_FOLLOW_UP = ("break_status", "notes")
-_URGENCY = ("exception_code", "exception_priority", "break_status")
 
-RUN = ("reconciliation_run_id", "run_date", *_PERIOD, "run_status")
+def _columns(names: str) -> tuple[str, ...]:
+    return tuple(names.split())
 
-DETAIL = (
-    (_RESULT_ID, *RUN, *_EXCEPTION, *_STATE, "break_resolved_date", "days_open")
-    + ("fund_id", "fund_code", "fund_name", "account_id", "account_number", "account_name", "account_type")
-    + (*_TRANSACTION_IDS, *_ALL_REFERENCES, *_KINDS, *_CURRENCIES, *_AMOUNTS)
-    + ("internal_trade_date", "internal_settlement_date", "internal_booking_date")
-    + ("external_value_date", "external_booking_date", *_DIFFERENCES, "notes")
-)
-OPEN_BREAKS = (
-    (*_HEADING, *_PERIOD, *_EXCEPTION, *_STATE, "days_open")
-    + ("fund_code", "fund_name", "account_number", "account_name")
-    + (*_TRANSACTION_IDS, *_ALL_REFERENCES, *_KINDS, *_CURRENCIES, *_AMOUNTS, *_DIFFERENCES, "notes")
-)
-AGED_EXCEPTIONS = (
-    (*_HEADING, *_EXCEPTION, *_STATE, "days_open", *_OWNER)
-    + (*_ALL_REFERENCES, *_CURRENCIES, *_AMOUNTS, "notes", *_AGING)
-)
 
-WORKLIST = (*_HEADING, *_URGENCY, "days_open", *_OWNER, *_RAW_REFERENCES, *_AMOUNTS, "notes")
-ESCALATION_LIST = (
-    (*_HEADING, *_URGENCY, "break_open_date", "days_open", *_AGING) + (*_OWNER, *_RAW_REFERENCES, "notes")
-)
+RUN = _columns("""
+    reconciliation_run_id run_date period_start_date period_end_date run_status
+""")
+
+DETAIL = _columns("""
+    reconciliation_result_id reconciliation_run_id run_date period_start_date period_end_date run_status
+    exception_code exception_name exception_priority match_status break_status break_open_date break_resolved_date
+    days_open fund_id fund_code fund_name account_id account_number account_name account_type
+    internal_transaction_id external_transaction_id internal_reference external_reference
+    internal_matching_reference external_matching_reference reference_status internal_transaction_type
+    external_transaction_type internal_direction external_direction internal_currency external_currency
+    internal_amount external_amount internal_trade_date internal_settlement_date internal_booking_date
+    external_value_date external_booking_date amount_difference date_difference_days notes
+""")
+
+OPEN_BREAKS = _columns("""
+    reconciliation_result_id run_date period_start_date period_end_date exception_code exception_name
+    exception_priority match_status break_status break_open_date days_open fund_code fund_name account_number
+    account_name internal_transaction_id external_transaction_id internal_reference external_reference
+    internal_matching_reference external_matching_reference reference_status internal_transaction_type
+    external_transaction_type internal_direction external_direction internal_currency external_currency
+    internal_amount external_amount amount_difference date_difference_days notes
+""")
+
+AGED_EXCEPTIONS = _columns("""
+    reconciliation_result_id run_date exception_code exception_name exception_priority match_status break_status
+    break_open_date days_open fund_code account_number internal_reference external_reference
+    internal_matching_reference external_matching_reference reference_status internal_currency external_currency
+    internal_amount external_amount notes aging_threshold_days days_over_aging_threshold aging_bucket
+""")
+
+WORKLIST = _columns("""
+    reconciliation_result_id run_date exception_code exception_priority break_status days_open fund_code
+    account_number internal_reference external_reference reference_status internal_amount external_amount notes
+""")
+
+ESCALATION_LIST = _columns("""
+    reconciliation_result_id run_date exception_code exception_priority break_status break_open_date days_open
+    aging_threshold_days days_over_aging_threshold aging_bucket fund_code account_number internal_reference
+    external_reference reference_status notes
+""")
 
 # The list of results that each exception code has to itself.
 BY_CODE = {
-    "MATCHED": (*_HEADING, *_OWNER, *_ALL_REFERENCES, *_AMOUNTS, *_CURRENCIES),
-    "AMOUNT_MISMATCH": (*_HEADING, *_OWNER, *_RAW_REFERENCES, *_AMOUNTS, "amount_difference", *_FOLLOW_UP),
-    "DATE_MISMATCH": (
-        (*_HEADING, *_OWNER, *_RAW_REFERENCES)
-        + ("internal_settlement_date", "external_value_date", "date_difference_days", *_FOLLOW_UP)
-    ),
-    "CURRENCY_MISMATCH": (*_HEADING, *_OWNER, *_RAW_REFERENCES, *_CURRENCIES, *_AMOUNTS, *_FOLLOW_UP),
-    "REFERENCE_MISMATCH": (*_HEADING, *_OWNER, *_ALL_REFERENCES, *_AMOUNTS, *_CURRENCIES, *_FOLLOW_UP),
+    "MATCHED": _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        internal_matching_reference external_matching_reference reference_status internal_amount external_amount
+        internal_currency external_currency
+    """),
+    "AMOUNT_MISMATCH": _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        reference_status internal_amount external_amount amount_difference break_status notes
+    """),
+    "DATE_MISMATCH": _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        reference_status internal_settlement_date external_value_date date_difference_days break_status notes
+    """),
+    "CURRENCY_MISMATCH": _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        reference_status internal_currency external_currency internal_amount external_amount break_status notes
+    """),
+    "REFERENCE_MISMATCH": _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        internal_matching_reference external_matching_reference reference_status internal_amount external_amount
+        internal_currency external_currency break_status notes
+    """),
 }
 
 OPEN_FILE = "open_breaks.csv"
@@ -64,15 +78,24 @@ AGED_FILE = "aged_exceptions.csv"
 MATCHED_FILE = "matched_transactions.csv"
 MONTHLY_FILE = "monthly_summary.csv"
 
-_EXTRACT_CONTEXT = (*_OWNER, *_RAW_REFERENCES, *_AMOUNTS, "notes")
 EXTRACTS = {
-    OPEN_FILE: (*_HEADING, *_EXCEPTION, *_STATE, "days_open", *_EXTRACT_CONTEXT),
-    AGED_FILE: (
-        (*_HEADING, *_EXCEPTION, "break_status", "break_open_date", "days_open", *_AGING) + _EXTRACT_CONTEXT
-    ),
-    MATCHED_FILE: (*BY_CODE["MATCHED"], "match_status", "break_status"),
-    MONTHLY_FILE: (
-        ("reconciliation_month", "total_results", "matched_count", "unmatched_count", "mismatch_count")
-        + ("duplicate_count", "open_break_count", "closed_break_count", "reconciliation_accuracy_pct")
-    ),
+    OPEN_FILE: _columns("""
+        reconciliation_result_id run_date exception_code exception_name exception_priority match_status break_status
+        break_open_date days_open fund_code account_number internal_reference external_reference reference_status
+        internal_amount external_amount notes
+    """),
+    AGED_FILE: _columns("""
+        reconciliation_result_id run_date exception_code exception_name exception_priority break_status
+        break_open_date days_open aging_threshold_days days_over_aging_threshold aging_bucket fund_code
+        account_number internal_reference external_reference reference_status internal_amount external_amount notes
+    """),
+    MATCHED_FILE: _columns("""
+        reconciliation_result_id run_date fund_code account_number internal_reference external_reference
+        internal_matching_reference external_matching_reference reference_status internal_amount external_amount
+        internal_currency external_currency match_status break_status
+    """),
+    MONTHLY_FILE: _columns("""
+        reconciliation_month total_results matched_count unmatched_count mismatch_count duplicate_count
+        open_break_count closed_break_count reconciliation_accuracy_pct
+    """),
 }
