@@ -52,11 +52,12 @@ def run_coverage(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     transactions = all_transactions(tables).withColumn("arrived_on", F.to_date("created_at"))
     tally = (RUNS.key, "side", "arrived_on > run_date AS late")
-    # Periods overlap, so they are joined to daily counts and not to the transactions themselves.
+    # Periods overlap, so they are joined to daily counts and not to the transactions themselves. The hint stops
+    # Spark from broadcasting the days, whose number it takes for that of the runs.
     in_period = (
         transactions.groupBy("side", "business_date", "arrived_on")
         .count()
-        .join(period_days(tables.runs), "business_date")
+        .join(period_days(tables.runs).hint("merge"), "business_date")
         .selectExpr(*tally, "count AS due", "0L AS covered")
     )
     covered = (

@@ -63,6 +63,7 @@ def period_days(runs: DataFrame) -> DataFrame:
 
 def assign_runs(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the run whose period holds each outcome's date; the latest if several do, null if none does."""
+    # At most one row per day of the calendar, however many runs there are.
     latest = F.max(F.struct("run_date", "reconciliation_run_id")).alias("run")
     run_of_day = period_days(runs).groupBy("business_date").agg(latest).select("business_date", "run.*")
     return outcomes.join(run_of_day, "business_date", "left")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.csv_records import stripped_or_null
@@ -22,8 +24,6 @@ _WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": "true"}
 
-_MAX_FILES_TO_BROADCAST = 100_000
-
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves text as it is. Sorted rows give part files that are in order by name."""
@@ -38,12 +38,14 @@ def read_in_order(spark: SparkSession, folder: str, columns: Sequence[str]) -> D
     ordered = materialize(
         records.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _ordinal")
     )
-    files = ordered.groupBy("_file").agg(F.max("_ordinal").alias("_last"), F.count("*").alias("_records"))
-    so_far = Window.partitionBy(F.substring_index("_file", ".", -1)).orderBy(F.length("_file"), "_file")
-    shifts = files.select("_file", (F.sum("_records").over(so_far) - F.col("_last")).alias("_shift"))
-    if len(records.inputFiles()) <= _MAX_FILES_TO_BROADCAST:
-        shifts = F.broadcast(shifts)
-    return ordered.join(shifts, "_file").selectExpr("_ordinal + _shift AS position", *columns)
+    # The writer made at most one file per partition, so there are only as many shifts.
+    files = ordered.groupBy("_file").agg(F.max("_ordinal"), F.count("*")).collect()
+    files.sort(key=lambda file: (len(file[0]), file[0]))
+    last_positions = accumulate(size for _, _, size in files)
+    shifts = {name: position - ordinal for (name, ordinal, _), position in zip(files, last_positions, strict=True)}
+    by_file = pa.table({"_file": pa.array(shifts.keys(), pa.string()), "_shift": pa.array(shifts.values(), pa.int64())})
+    shifted = ordered.join(F.broadcast(spark.createDataFrame(by_file)), "_file")
+    return shifted.selectExpr("_ordinal + _shift AS position", *columns)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
