@@ -128,6 +128,18 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert sorted(map(sorted, brute_force.components(links))) == sorted(map(sorted, brute_force.components(all_links)))
 
 
+def test_one_edit_is_found_at_every_place_of_a_long_text(spark):
+    random, expected, texts = Random(2), [], []
+    for length, place in [(20_000, 19_999), *product((63, 64, 128, 130), (0, 62, 63, 64, 65, 127, 128, 129, 130))]:
+        for cut, put in ((0, "X"), (1, "X"), (2, "XY")):
+            text = "".join(random.choices("abcdef", k=length))
+            edited = text[:place] + put + text[place + cut :]
+            texts += [(text,), (edited,)]
+            expected += [sorted((text, edited))] if len(put) == 1 else []
+    links = values(one_edit_links(spark.createDataFrame(texts, "text string")))
+    assert sorted(map(sorted, links)) == sorted(expected)
+
+
 def test_pairs_within_two_edits_in_small_and_crowded_blocks(spark, tiny_tasks):
     sizes = {"small": 3, "middling": 20, "crowded": 150}
     left = [(block, text) for block, size in sizes.items() for text in random_texts(size, 60) | {"ab" * 40}]

@@ -11,22 +11,23 @@ from tieout.operators.groups import Groups
 from tieout.session import shuffle_partitions
 from tieout.sources.scratch import materialize
 
+_STRETCH = 64
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links that connect all values of the column `text` that are one edit apart. Texts must not hold `*`.
 
     A text's patterns have `*` in place of one character or in one gap. Two texts are one edit apart exactly
-    if they share a pattern, so linking each to the lowest text of its pattern keeps the same texts connected.
+    if they share a pattern, so linking each to the first text of its pattern keeps the same texts connected.
     A pattern fits at most one text per character of the alphabet.
     """
     # A fixed number of partitions, as Spark would size them by the texts and not by their many patterns.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
-    # Even steps put the wildcard into a gap, odd steps over the character after that gap.
-    patterns = texts.selectExpr("text", "explode(sequence(0, 2 * length(text))) AS step").selectExpr(
-        "text", "concat(left(text, step div 2), '*', substr(text, (step + 1) div 2 + 1)) AS pattern"
-    )
-    same_pattern = Window.partitionBy(F.xxhash64("pattern"), "pattern")
-    return patterns.select("text", F.min("text").over(same_pattern).alias("lowest")).where("text <> lowest")
+    distinct = texts.repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
+    texts = materialize(distinct.select(F.monotonically_increasing_id().alias("text_id"), "text"))
+    same_pattern = Window.partitionBy(F.xxhash64("pattern", "context"), "pattern", "context")
+    links = _patterns(texts).select("text_id", F.min("text_id").over(same_pattern).alias("first_id"))
+    named = links.where("text_id <> first_id").join(texts, "text_id").join(texts.toDF("first_id", "first"), "first_id")
+    return named.select("text", "first")
 
 
 def pairs_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -55,6 +56,27 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[st
     return measured.where("edit_distance >= 0")
 
 
+def _patterns(texts: DataFrame) -> DataFrame:
+    """Only the stretch that holds the wildcard is spelled out, so that a long text's patterns stay short.
+
+    `context` is a digest of the rest of the text. The wildcard covers `width` characters: 1, or 0 in a gap.
+    """
+    rest = f"concat(left(text, start), '*', substr(text, start + {_STRETCH} + width))"
+    return (
+        texts.selectExpr("*", f"explode(sequence(0, length(text), {_STRETCH})) AS start")
+        .selectExpr("*", "explode(array(0, 1)) AS width")
+        .selectExpr(
+            "text_id",
+            "width",
+            f"substr(text, start + 1, {_STRETCH} - 1 + width) AS stretch",
+            f"sha2(nullif({rest}, '*'), 256) AS context",
+        )
+        .where("length(stretch) >= width")
+        .selectExpr("*", "explode(sequence(1, length(stretch) - width + 1)) AS place")
+        .selectExpr("text_id", "context", "overlay(stretch, '*', place, width) AS pattern")
+    )
+
+
 def _variant_count(length: Column) -> Column:
     return 1 + (length + 1) / 2 * length
 
