@@ -24,10 +24,10 @@ def test_options_have_the_types_of_the_parameters():
     assert (filters.codes, filters.priorities, filters.statuses) == (["A", "B"], ("High", "Medium"), [])
 
 
-def test_a_job_that_writes_needs_a_target(capsys):
+def test_the_target_and_the_business_date_must_be_given(capsys):
     with pytest.raises(SystemExit):
         parse("period_close")
-    assert "--target" in capsys.readouterr().err
+    assert "required: --target, --as-of" in capsys.readouterr().err
 
 
 def test_a_job_runs_prints_and_stores_its_rows(spark, tables_of, target, capsys):

@@ -15,6 +15,9 @@ from tieout.session import build_session
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
 
+# A scheduled job must never fall back on a scratch folder or on the library's fixed business date.
+_REQUIRED = {"target": "folder that the job writes its tables to", "as_of": "the business date, as yyyy-MM-dd"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -52,8 +55,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         flag = f"--{name.replace('_', '-')}"
-        if name == "target":
-            command.add_argument(flag, required=True, help="folder that the job writes its tables to")
+        if name in _REQUIRED:
+            command.add_argument(flag, required=True, help=_REQUIRED[name], **_reader(hints[name]))
         elif name not in ("spark", "source"):
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reader(hints[name]))
 

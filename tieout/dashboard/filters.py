@@ -61,14 +61,17 @@ def apply_filters(rows: DataFrame, selections: Mapping[str, Selection]) -> DataF
     A filter keeps the rows whose value is selected. If no row has a value it has nothing to offer, and keeps
     them all.
     """
+
+    def in_turn(left: DataFrame, exports: Groups) -> DataFrame:
+        for column, selection in selections.items():
+            value = F.col(column)
+            selected = value.isNotNull() if selection is None else value.isin(list(selection))
+            counted = exports.with_totals(exports.prepare(left), _values=F.count(value))
+            left = counted.where(selected | (F.col("_values") == 0)).drop("_values")
+        return left
+
     rows = materialize(rows)
-    exports = Groups.of(rows, ["export_id"])
-    for step, (column, selection) in enumerate(selections.items()):
-        value = F.col(column)
-        selected = value.isNotNull() if selection is None else value.isin(list(selection))
-        counted = exports.with_totals(exports.prepare(rows) if step else rows, _values=F.count(value))
-        rows = counted.where(selected | (F.col("_values") == 0)).drop("_values")
-    return rows
+    return Groups.of(rows, ["export_id"]).separately(rows, in_turn)
 
 
 def _filtered(records: DataFrame, file_name: str, selections: Sequence[Selection]) -> DataFrame:

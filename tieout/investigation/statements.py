@@ -49,12 +49,16 @@ def unusual_statement_amounts(
     """
     peers = ["account_id", "currency_code", "transaction_type"]
     lines = open_tables(spark, source).lines.select(LINES.key, *peers, "amount")
-    groups = Groups.of(lines, peers)
-    sized = groups.with_totals(lines, line_count=F.count("*")).where(F.col("line_count") >= min_lines)
-    centred = with_median(sized, groups, "amount", LINES.key, "line_count", "median_amount")
-    centred = centred.withColumn("deviation", F.expr("abs(amount - median_amount)"))
+
+    def with_spread(rows: DataFrame, groups: Groups) -> DataFrame:
+        sized = groups.with_totals(rows, line_count=F.count("*")).where(F.col("line_count") >= min_lines)
+        centred = with_median(sized, groups, "amount", LINES.key, "line_count", "median_amount")
+        centred = centred.withColumn("deviation", F.expr("abs(amount - median_amount)"))
+        return with_median(centred, groups, "deviation", LINES.key, "line_count", "median_deviation")
+
     return (
-        with_median(centred, groups, "deviation", LINES.key, "line_count", "median_deviation")
+        Groups.of(lines, peers)
+        .separately(lines, with_spread)
         .where(F.expr("amount - median_amount") > F.col("median_deviation") * deviations)
         .select(LINES.key, *peers, "amount", "median_amount", "median_deviation", "line_count")
     )

@@ -33,7 +33,7 @@ def reconciliation_run(
     Outcomes are placed in runs and classified; breaks that were already open keep their age and escalation.
     Nothing is stored unless every outstanding transaction is in a result. Outcomes dated in no run's period
     are also listed in `outcomes_without_run`. A repeat replaces the earlier results: all of them, or with
-    `only_run` just those of that run.
+    `only_run` just those of that run. `read_run_results` reads them as they then stand.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     results = with_result_ids(reconcile(tables, threshold_days), next_free_id(tables.results, RESULTS.key))

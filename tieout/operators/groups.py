@@ -8,7 +8,7 @@ taken for hot affects only speed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,6 +72,13 @@ class Groups:
         """These groups cut up by further columns, without a scan. All parts of a hot group are taken for hot."""
         return replace(self, keys=(*self.keys, *more_keys))
 
+    def separately(self, rows: DataFrame, calculate: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Run a calculation of several windows apart for hot groups, so that the others still shuffle only once."""
+        if not self.hot:
+            return calculate(rows, self)
+        ordinary, hot = self._split(rows)
+        return calculate(ordinary, replace(self, hot=())).unionByName(calculate(hot.drop("_group"), self))
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Materialize costly rows if there are hot keys, since splitting those off reads the rows again."""
         return materialize(rows) if self.hot else rows
@@ -158,7 +165,8 @@ def _running_in_slices(
     previous: Mapping[str, Column],
 ) -> DataFrame:
     """Cut hot groups into ordered slices, work within each, then carry in what the earlier slices hold."""
-    in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order_by)
+    partitions = shuffle_partitions(rows.sparkSession)
+    in_ranges = rows.repartitionByRange(partitions, *keys, *order_by)
     # Range bounds differ from one evaluation to the next, so the slices are fixed before they are used twice.
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     slices = sliced.groupBy("_group", "_slice").agg(
@@ -174,7 +182,8 @@ def _running_in_slices(
         *((F.sum(name).over(in_order) - F.col(name)).alias(f"_carried_{name}") for name in sums),
         *(F.lag(name).over(in_order).alias(f"_carried_{name}") for name in previous),
     ).where("_continues")
-    within = _running(sliced, ["_slice", *keys], order_by, sums, previous)
+    # Hashing the slice numbers would put several slices into one task and leave others idle.
+    within = _running(sliced.repartitionById(partitions, "_slice"), ["_slice", *keys], order_by, sums, previous)
     return within.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(
         {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in sums}
         | {name: F.coalesce(name, f"_carried_{name}") for name in previous}
