@@ -12,8 +12,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import join_summary
 from tieout.operators.sequential import walk_groups
+from tieout.operators.skew import HotKeys, join_spread
 from tieout.session import task_rows
 from tieout.sources.scratch import materialize
 
@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while links.count() > task_rows(links.sparkSession):
         leaders = materialize(_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
-        from_leader = links.join(leaders.toDF("a", "leader_a"), "a")
-        between_leaders = from_leader.join(leaders.toDF("b", "leader_b"), "b")
+        from_leader = join_spread(links, leaders.toDF("a", "leader_a"), ["a"], "b")
+        between_leaders = HotKeys.of(links, ["b"]).join(from_leader, leaders.toDF("b", "leader_b"), "a")
         links = _distinct_links(between_leaders.selectExpr("leader_a AS a", "leader_b AS b"))
 
     node_type = links.schema["a"].dataType.simpleString()
@@ -37,10 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         return labels
 
     for leaders in reversed(contractions):
-        inherited = leaders.join(labels.toDF("leader", "label"), "leader", "left")
+        inherited = join_spread(leaders, labels.toDF("leader", "label"), ["leader"], "node", "left")
         labels = materialize(inherited.selectExpr("node", "coalesce(label, leader) AS label"))
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return join_summary(labels, lowest, ["label"]).select("node", "component")
+    return join_spread(labels, lowest, ["label"], "node").select("node", "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return any(entry.isDirectory() for entry in _entries(spark, path))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    system, location = file_system(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in the form that it takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def _entries(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or ())
+    system, location = file_system(spark, pattern)
+    return list(system.globStatus(location) or ())

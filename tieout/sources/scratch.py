@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
+from collections.abc import Sequence
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.files import file_system
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
+    """The folder that the session names for checkpoints.
+
+    Only a session that runs in a single process may go without one. It gets a new temporary folder, which is
+    removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="tieout-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -32,3 +43,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Partitions and the order within them are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into Parquet. Unlike a checkpoint it is compressed, and readers prune and filter it."""
+    return Scratch(rows.sparkSession).stage(rows, partition_by)
+
+
+class Scratch:
+    """A new folder for staged tables. Used in a `with` block, it removes them again when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark)
+        self._numbers = count()
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = f"{self._folder}/{next(self._numbers)}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return stored.select(*rows.columns) if partition_by else stored
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        system, own_folder = file_system(self._spark, self._folder)
+        system.delete(own_folder, True)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tieout-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
