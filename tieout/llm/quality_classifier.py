@@ -30,6 +30,7 @@ from tieout.llm.text_features import FEATURES, text_features
 _FIRST_PRIOR = 0.5
 _SCORE_BINS = 1_000
 _PRIOR_RANGE = (0.01, 0.99)
+_PENALTY_PER_TRUSTED_ROW = 4
 _MAX_STEPS = 40
 _TOLERANCE = 1e-4
 
@@ -72,7 +73,8 @@ def fit(examples: DataFrame, prior: float | None = None, penalty: float = 1e-3)
     """Minimise the non-negative risk over a stored table with the columns `features` and `trusted`.
 
     All rows together are the unlabelled corpus, and those where `trusted` is true are known to be good. `prior` is
-    the share of good text, and is estimated unless given. `penalty` weighs the squares of the standardised weights.
+    the share of good text, and is estimated unless given. `penalty` weighs the squares of the standardised weights,
+    and is raised where trusted rows are few.
 
     Rows without features are left out, a null in `trusted` means unlabelled, and repeated rows count each time.
     Without any trusted row nothing can be learnt, and the model gives every text with words 0.5.
@@ -129,9 +131,10 @@ class _Learner:
     """Fits weights on standardised features. The last weight is the bias."""
 
     def __init__(self, examples: DataFrame, penalty: float):
-        self._examples, self._penalty = examples, penalty
+        self._examples = examples
         moments = _sum_over(examples, lambda rows, trusted: [len(rows), trusted.sum(), rows.sum(0), (rows**2).sum(0)])
         self._count, self._trusted_count = moments[:2]
+        self._penalty = penalty + _PENALTY_PER_TRUSTED_ROW / self._trusted_count
         self._mean, squares = moments[2:].reshape(2, -1) / self._count
         self._scale = np.sqrt(np.maximum(squares - self._mean**2, 1e-6))
 

@@ -22,10 +22,11 @@ _BYTE_KINDS = {
     "symbols": b"#*$%&@+",
     "non_ascii": bytes(range(0x80, 0x100)),
 }
-_WORD_MEASURES = ("one_byte_words", "long_words", "commonest_word", "repeated_pairs", "repeated_triples")
+# Kinds of words, each measured as its share of all words.
+_WORD_KINDS = ("one_byte_words", "long_words", "commonest_word", "doubled_words", "repeated_pairs", "repeated_triples")
 _LONG_WORD_BYTES = 20
 
-FEATURES = (*_BYTE_KINDS, *_WORD_MEASURES, "log_words", "log_word_length")
+FEATURES = (*_BYTE_KINDS, *_WORD_KINDS, "log_words", "log_word_length")
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,18 +35,19 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, byte_bounds = utf8_bytes(texts)
     pairs, triples = (window_hashes(words.hashes, range(width)) for width in (2, 3))
     byte_counts = np.zeros((len(texts), 256))
-    word_counts = np.zeros((len(texts), len(_WORD_MEASURES)))
+    word_counts = np.zeros((len(texts), len(_WORD_KINDS)))
     n_words = np.diff(words.bounds)
     word_bytes = np.zeros(len(texts))
     for text in np.flatnonzero(n_words):
         start, end = words.bounds[text : text + 2]
-        lengths = words.lengths[start:end]
+        hashes, lengths = words.hashes[start:end], words.lengths[start:end]
         byte_counts[text] = np.bincount(data[byte_bounds[text] : byte_bounds[text + 1]], minlength=256)
         word_bytes[text] = lengths.sum()
         word_counts[text] = (
             np.count_nonzero(lengths == 1),
             np.count_nonzero(lengths > _LONG_WORD_BYTES),
-            np.unique(words.hashes[start:end], return_counts=True)[1].max() - 1,
+            np.unique(hashes, return_counts=True)[1].max() - 1,
+            np.count_nonzero(hashes[1:] == hashes[:-1]),
             _repeats(pairs[start : max(end - 1, start)]),
             _repeats(triples[start : max(end - 2, start)]),
         )
