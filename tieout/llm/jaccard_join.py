@@ -68,6 +68,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     texts = docs.select(_node(ids_are_keys).alias("node"), task_text().alias("text"))
 
     with Scratch(spark) as scratch, freeing_shuffles(spark):
+        if not ids_are_keys:
+            texts = scratch.stage(texts.distinct())
         census = scratch.stage(take_census(texts, shingle_words))
         documents = census.select(F.inline("sets"))
         classes = documents.where("size > 0").groupBy("fingerprint", "size")
@@ -77,7 +79,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
 
         placed = classes.join(components, "node", "left").selectExpr("fingerprint", "node AS leader", "component")
         large_classes = HotKeys.of_sizes(classes, ["fingerprint"], "copies")
-        members = large_classes.join(documents.where("size > 0"), placed, F.spark_partition_id())
+        members = large_classes.join(documents.where("size > 0"), placed, "node")
         members = members.unionByName(documents.where("size = 0"), allowMissingColumns=True).selectExpr(
             "node",
             "size AS n_shingles",
@@ -110,8 +112,8 @@ def _with_ids(members: DataFrame, docs: DataFrame, ids_are_keys: bool) -> DataFr
         named = members.withColumns({"doc_id": F.col("node"), "first": first})
     else:
         spread_by = F.spark_partition_id()
-        ids = docs.select("doc_id", _node(ids_are_keys).alias("node")).distinct()
-        named = stage(join_spread(members, ids, ["node"], spread_by))
+        ids = stage(docs.select("doc_id", _node(ids_are_keys).alias("node")))
+        named = stage(join_spread(ids, members, ["node"], spread_by))
         firsts = named.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "node")).alias("first"))
         named = join_spread(named, firsts, ["component"], spread_by)
     derived = ("first.doc_id AS component_id", "node = first.node AS is_first")

@@ -9,7 +9,8 @@ the rarest first.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, ranges, sliced, slices_of
 from tieout.llm.words import HashIndex, scramble, split_words, window_hashes
-from tieout.session import task_rows
+from tieout.session import shuffle_partitions, task_rows
 
 # A packed shingle costs far less than a row, so a task takes this many times its usual number of rows.
 _SHINGLES_PER_TASK_ROW = 10
@@ -98,15 +99,22 @@ def shared_tokens(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
             targets, bounds = _runs(routes[order])
             yield targets, lists_of(shingles[order].view(np.int64), bounds), lists_of(nodes[order], bounds)
 
-    def count_bucket(batches):
-        parts = [[batch[name].flatten().to_numpy() for name in ("shingles", "nodes")] for batch in batches]
-        if parts:
-            shingles, nodes = (np.concatenate(column) for column in zip(*parts, strict=True))
-            parts.clear()
+    def count_buckets(batches):
+        for shingles, nodes in _whole_buckets(batches):
             yield from _tokens_by_node(shingles.view(np.uint64), nodes, hot())
 
     packed = map_batches(texts, scatter, "bucket int, shingles array<long>, nodes array<long>")
-    return map_batches(packed.repartitionById(buckets, "bucket"), count_bucket, "node long, tokens array<long>")
+    tasks = min(buckets, shuffle_partitions(spark))
+    in_order = packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+    return map_batches(in_order, count_buckets, "node long, tokens array<long>")
+
+
+def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From rows in the order of their buckets, one bucket's shingles and nodes at a time."""
+    parts = (batch[start:end] for batch in batches for start, end in pairwise(_runs(batch["bucket"].to_numpy())[1]))
+    for _, of_bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+        rows = pa.Table.from_batches(of_bucket)
+        yield pc.list_flatten(rows["shingles"]).to_numpy(), pc.list_flatten(rows["nodes"]).to_numpy()
 
 
 class _HotShingles:
