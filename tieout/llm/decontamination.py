@@ -4,23 +4,26 @@ A spaced seed is a mask that hashes some positions of a stretch of words and ign
 so that wherever the substitutions in a window fall, one of them fits around them. Equal seed hashes on both sides
 are hits, and the windows around each hit are then compared word by word, so the seeds lose no overlap and add none.
 
-The benchmark is the small side, and is sent to the tasks in blocks of bounded size. The corpus is never shuffled.
+The benchmark is the small side, and is sent to the tasks in blocks of bounded size, so no seed is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.corpus import boxed
+from tieout.llm.corpus import boxed, whole_text
 from tieout.llm.tasks import bounds_of, from_text, lists_of, per_worker, ranges, slices_of, task_text
 from tieout.llm.words import HashIndex, Words, normalised_words, window_hashes
+from tieout.operators.frames import union_all
+from tieout.operators.skew import join_lookup
 from tieout.sources.scratch import stage
 
 _OVERLAP_FIELDS = {"item_id": "long", "first_word": "long", "n_words": "long", "substitutions": "long"}
@@ -75,14 +78,17 @@ def with_overlaps(
     null or repeat, and every row of `docs` is judged on its own. An empty benchmark gives empty arrays, and empty
     `docs` an empty table. Other columns pass through, except that one named `overlaps` is replaced.
     """
-    found = docs.withColumn("overlaps", F.array().cast(_OVERLAPS))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            found = stage(found)
-        index = per_worker(docs.sparkSession, lambda items: _SeedIndex(items, seeds), items)
-        in_block = from_text(lambda texts, index=index: index().overlaps(texts), _OVERLAPS)
-        found = found.withColumn("overlaps", F.concat("overlaps", in_block))
-    return found
+    searches = (_search(docs.sparkSession, items, seeds) for items in _blocks(benchmark, block_bytes))
+    found = docs.withColumn("overlaps", next(searches, F.array().cast(_OVERLAPS)))
+    # A worker holds one block at a time, so each further block is searched apart and only its findings are kept.
+    text_digest = F.md5(whole_text())
+    further = [stage(docs.select(text_digest.alias("digest"), F.explode(search).alias("more"))) for search in searches]
+    if not further:
+        return found
+    by_text = stage(union_all(further).distinct().groupBy("digest").agg(F.collect_list("more").alias("more")))
+    joined = join_lookup(boxed(found, digest=text_digest), by_text, ["digest"], F.spark_partition_id(), "left")
+    overlaps = F.sort_array(F.concat("row.overlaps", F.coalesce("more", F.array())))
+    return joined.select(F.col("row").withField("overlaps", overlaps).alias("row")).select("row.*")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -91,6 +97,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     return found.where(F.size("overlaps") == 0).select("row.*")
 
 
+def _search(spark: SparkSession, items: pa.Table, seeds: Seeds) -> Column:
+    index = per_worker(spark, partial(_SeedIndex, seeds=seeds), items)
+    return from_text(lambda texts: index().overlaps(texts), _OVERLAPS)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, fetched a block at a time. Blocks are measured first, and fit but for their longest item."""
     items = benchmark.groupBy(task_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
