@@ -31,6 +31,7 @@ _PARENTS = {
 }
 LEVELS = (*_PARENTS, "root")
 
+_MOST_LISTED_SUSPECTS = 10_000
 _NODES = "file string, position long, digest string"
 _LEAVES = f"{_NODES}, length long, record_id string, target_uri string, readable boolean"
 
@@ -81,12 +82,19 @@ def audit(original: MerkleTree, replica: MerkleTree) -> DataFrame:
     differing = _differences(original.nodes(LEVELS[-2]), replica.nodes(LEVELS[-2]))
     for level in reversed(LEVELS[:-2]):
         suspects = stage(differing.select(F.struct("file", "position").alias("parent")))
-        children = (tree.nodes(level).select("*", _parent(level)) for tree in (original, replica))
+        nearby = _in_files_of(suspects) if _PARENTS[level][0] == "file" else F.lit(True)
+        children = (tree.nodes(level).where(nearby).select("*", _parent(level)) for tree in (original, replica))
         below = (join_lookup(nodes, suspects, ["parent"], "position", "left_semi") for nodes in children)
         differing = _differences(*(nodes.drop("parent") for nodes in below))
     return _findings(differing)
 
 
+def _in_files_of(suspects: DataFrame) -> Column:
+    """While the suspects lie in few files, a condition that lets Parquet skip the nodes of all other files."""
+    files = suspects.select("parent.file").take(_MOST_LISTED_SUSPECTS + 1)
+    return F.col("file").isin({row.file for row in files}) if len(files) <= _MOST_LISTED_SUSPECTS else F.lit(True)
+
+
 def _parent(level: str) -> Column:
     file, position = _PARENTS[level]
     return F.expr(f"struct({file} AS file, {position} AS position) AS parent")
