@@ -52,7 +52,8 @@ def test_every_standard_wording_is_told_from_its_relatives(spark):
 def test_a_reworded_licence_in_a_comment_and_a_mere_mention(spark):
     mit = next(text for name, text in standard_templates() if name == "MIT")
     commented = "\n".join(f" * {line}" for line in mit.replace("AUTHORS", "PEOPLE OF EXAMPLE").splitlines())
-    reworded, mention = scan(spark, [f"Example Ltd. All rights reserved.\n{commented}", "I like the MIT License a lot."])
+    texts = [f"Example Ltd. All rights reserved.\n{commented}", "I like the MIT License a lot."]
+    reworded, mention = scan(spark, texts)
     assert [match[0] for match in reworded] == ["LicenseRef-All-Rights-Reserved", "MIT"]
     assert 0.95 < reworded[1][1] < 1
     assert mention == []

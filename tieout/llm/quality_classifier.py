@@ -29,6 +29,7 @@ from tieout.llm.text_features import FEATURES, text_features
 
 _FIRST_PRIOR = 0.5
 _SCORE_BINS = 1_000
+_BOUND_FAILS = 0.1
 _PRIOR_RANGE = (0.01, 0.99)
 _PENALTY_PER_TRUSTED_ROW = 4
 _MAX_STEPS = 40
@@ -84,24 +85,27 @@ def fit(examples: DataFrame, prior: float | None = None, penalty: float = 1e-3)
     examples = examples.where("features IS NOT NULL").selectExpr("features", "trusted IS TRUE AS trusted")
     if examples.where("trusted").isEmpty():
         return QualityModel((0.0,) * len(FEATURES), 0.0, prior or _FIRST_PRIOR)
-    learner = _Learner(examples, penalty)
-    weights = np.zeros(len(FEATURES) + 1)
-    if prior is None:
-        weights = learner.minimise(weights, _FIRST_PRIOR)
-        prior = estimate_prior(examples, learner.model(weights, _FIRST_PRIOR))
-    return learner.model(learner.minimise(weights, prior), prior)
+    return _Learner(examples, penalty).fit(prior or _estimate_prior(examples, penalty))
 
 
-def estimate_prior(examples: DataFrame, model: QualityModel) -> float:
-    """The share of good text, from any model that ranks junk below most of it.
+def _estimate_prior(examples: DataFrame, penalty: float) -> float:
+    """The share of good text, from provisional models that need only rank junk below most of it.
 
     Above any score, the corpus has at least π times the share that trusted text has, and no more where junk is
-    absent. The cut with the lowest upper confidence bound on that ratio gives the estimate.
+    absent. The cut with the lowest upper confidence bound on that ratio gives the estimate. A model flatters the
+    trusted rows that it was fitted to, so each half of the corpus is scored by a model of the other half.
     """
-    score_bin = F.floor(model.score(F.col("features")) * _SCORE_BINS)
+
+    def score_learnt_from(half: Column) -> Column:
+        rows = examples if examples.where(half & F.col("trusted")).isEmpty() else examples.where(half)
+        return _Learner(rows, penalty).fit(_FIRST_PRIOR).score(F.col("features"))
+
+    first_half = F.xxhash64("features") < 0
+    score = F.when(first_half, score_learnt_from(~first_half)).otherwise(score_learnt_from(first_half))
+    score_bin = F.floor(score * _SCORE_BINS)
     histogram = sorted(examples.groupBy(score_bin).agg(F.count("*"), F.count_if("trusted")).collect(), reverse=True)
     corpus, trusted = np.cumsum([counts for _, *counts in histogram], axis=0).T
-    uncertainty = math.sqrt(1 / corpus[-1]) + math.sqrt(1 / trusted[-1])
+    uncertainty = sum(math.sqrt(math.log(4 / _BOUND_FAILS) / (2 * size)) for size in (corpus[-1], trusted[-1]))
     corpus_share, trusted_share = (corpus / corpus[-1])[trusted > 0], (trusted / trusted[-1])[trusted > 0]
     best = np.argmin((corpus_share + uncertainty) / trusted_share)
     return float(np.clip(corpus_share[best] / trusted_share[best], *_PRIOR_RANGE))
@@ -138,11 +142,13 @@ class _Learner:
         self._mean, squares = moments[2:].reshape(2, -1) / self._count
         self._scale = np.sqrt(np.maximum(squares - self._mean**2, 1e-6))
 
-    def model(self, weights: np.ndarray, prior: float) -> QualityModel:
+    def fit(self, prior: float) -> QualityModel:
+        weights = self._minimise(prior)
         unscaled = weights[:-1] / self._scale
         return QualityModel(tuple(unscaled.tolist()), float(weights[-1] - unscaled @ self._mean), prior)
 
-    def minimise(self, weights: np.ndarray, prior: float) -> np.ndarray:
+    def _minimise(self, prior: float) -> np.ndarray:
+        weights = np.zeros(len(self._mean) + 1)
         risk, stride = self._risk(weights, prior), 1.0
         for _ in range(_MAX_STEPS):
             moved = weights + stride * risk.step()
