@@ -9,7 +9,8 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows, values
 from tieout.schema import BOOKINGS, CURRENCIES
 from tieout.sources.csv_files import csv_writer, read_in_order, read_report_csv
-from tieout.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
+from tieout.sources.files import exists
+from tieout.sources.scratch import CHECKPOINT_SETTING, Scratch, new_folder, shared_folder, stage
 from tieout.sources.store import Store
 from tieout.sources.tables import FILE_FORMATS, Tables, apply_defaults
 
@@ -51,9 +52,18 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
     assert new_folder(cluster).startswith("hdfs:///shared/tieout-")
 
 
-def test_a_cluster_never_gets_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        shared_folder(session_on("yarn", {}))
+        shared_folder(session_on(master, {}))
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.stage(spark.range(3))
+        lasting = stage(passing)
+    assert not any(exists(spark, file) for file in passing.inputFiles())
+    assert sorted(values(lasting)) == [0, 1, 2]
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -39,6 +40,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def warn_unless_skew_is_split(spark: SparkSession) -> None:
+    """Warn if a caller's own session lacks the adaptive settings that foreign-key joins rely on."""
+    adaptive = (setting for setting in RECOMMENDED_SETTINGS if setting.startswith("spark.sql.adaptive."))
+    if lacking := [setting for setting in adaptive if spark.conf.get(setting).lower() != "true"]:
+        warnings.warn(f"A hot key may end up in one task unless you turn on {', '.join(lacking)}.", stacklevel=2)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is not worth splitting over several tasks."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))

@@ -19,6 +19,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return any(entry.isDirectory() for entry in _entries(spark, path))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = file_system(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written. Object stores keep no such time for a folder, so none is given for one."""
+    system, location = file_system(spark, path)
+    status = system.getFileStatus(location)
+    return status.getModificationTime() if status.isFile() else None
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine."""
     system, location = file_system(spark, path)

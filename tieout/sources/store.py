@@ -1,9 +1,12 @@
 """The target folder of a job.
 
-Every write goes to a new folder, `<target>/<table>/<number>-<all|add>-<token>`, and counts only once Spark
-has put its `_SUCCESS` marker there. A table is its newest complete `all` folder plus the `add` folders after
-it. So a stopped job leaves the old table or the new one, a job may replace a table that it is reading, and
-nothing is ever deleted. One job at a time may write to a table.
+Every write goes to a new folder, `<target>/<table>/<number>-<kind>-<token>`, and counts only once Spark has put
+its `_SUCCESS` marker there. A write of the kind `add` adds rows, `all` supersedes all earlier writes, and
+`since<number>` those from that number on. So a stopped job leaves the old table or the new one, a job may replace
+a table that it is reading, and nothing is ever deleted. One job at a time may write to a table.
+
+A write may carry a label at the end of its folder's name. That records, in the same step as the rows, what they
+came from, so that a repeated job can tell whether its work is already done.
 """
 
 from __future__ import annotations
@@ -23,14 +26,15 @@ from tieout.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-_ALL, _ADD = "all", "add"
-_COMPLETE_WRITES = f"[0-9]*-{{{_ALL},{_ADD}}}-*/_SUCCESS"
+_ALL, _ADD, _SINCE = "all", "add", "since"
+_COMPLETE_WRITES = f"[0-9]*-{{{_ALL},{_ADD},{_SINCE}*}}-*/_SUCCESS"
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
     path: str
+    label: str
 
 
 class Store:
@@ -49,9 +53,15 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first. Its other folders are no longer read."""
-        writes = self._writes(name)
-        start = max((index for index, write in enumerate(writes) if write.kind == _ALL), default=0)
-        return [write.path for write in writes[start:]]
+        return [write.path for write in self._current(name)]
+
+    def labels(self, name: str) -> list[str]:
+        """The label of each complete write, superseded or not, oldest first. It is empty where none was given."""
+        return [write.label for write in self._writes(name)]
+
+    def read_labelled(self, name: str, label: str) -> DataFrame:
+        """The rows of the latest write with the label, even if it has been superseded."""
+        return self.spark.read.parquet(max(write for write in self._writes(name) if write.label == label).path)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         paths = self.paths(name)
@@ -60,10 +70,10 @@ class Store:
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None, label: str = ""
     ) -> DataFrame:
         """Make the rows the whole table and return it as read back. `number` is as for `append`."""
-        self._save(name, _ALL, rows.write.format("parquet").partitionBy(*partition_by), number)
+        self._save(name, _ALL, rows.write.format("parquet").partitionBy(*partition_by), number, label)
         stored = self.read(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
@@ -72,11 +82,19 @@ class Store:
         writes = {name: partial(self.replace, name, rows) for name, rows in outputs.items()}
         return run_together(self.spark, writes)
 
-    def append(self, name: str, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, number: int | None = None, label: str = "") -> DataFrame:
         """Add rows and return the whole table. A `number` that is already complete is not written again."""
-        self._save(name, _ADD, rows.write.format("parquet"), number)
+        self._save(name, _ADD, rows.write.format("parquet"), number, label)
         return self.read(name, rows.schema)
 
+    def compact(
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], since: int, number: int
+    ) -> None:
+        """As `append`, but merge the rows with the writes numbered from `since` into one that supersedes those."""
+        if earlier := [write.path for write in self._current(name) if since <= write.number < number]:
+            rows = self.spark.read.schema(rows.schema).parquet(*earlier).unionByName(rows)
+        self._save(name, f"{_SINCE}{since}", merge(rows).write.format("parquet"), number)
+
     def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose key the table lacks and return the whole table."""
         if self.has(name):
@@ -92,20 +110,29 @@ class Store:
         self._save(name, _ALL, writer, None)
         return self.paths(name)[0]
 
-    def _save(self, name: str, kind: str, writer: DataFrameWriter, number: int | None) -> None:
+    def _save(self, name: str, kind: str, writer: DataFrameWriter, number: int | None, label: str = "") -> None:
         complete = [write.number for write in self._writes(name)]
         if number in complete:
             return
         if number is None:
             number = max(complete, default=0) + 1
-        path = f"{self.folder}/{name}/{number:08d}-{kind}-{uuid4().hex[:8]}"
+        path = f"{self.folder}/{name}/{number:08d}-{kind}-{uuid4().hex[:8]}{label and f'-{label}'}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         log.info("Wrote %s", path)
 
+    def _current(self, name: str) -> list[_Write]:
+        current = []
+        for write in self._writes(name):
+            if write.kind != _ADD:
+                since = 0 if write.kind == _ALL else int(write.kind.removeprefix(_SINCE))
+                current = [earlier for earlier in current if earlier.number < since]
+            current.append(write)
+        return current
+
     def _writes(self, name: str) -> list[_Write]:
         writes = []
         for marker in matching_paths(self.spark, f"{self.folder}/{name}/{_COMPLETE_WRITES}"):
             path = marker.rpartition("/")[0]
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            writes.append(_Write(int(number), kind, path))
+            number, kind, _, *label = path.rpartition("/")[2].split("-")
+            writes.append(_Write(int(number), kind, path, "-".join(label)))
         return sorted(writes)

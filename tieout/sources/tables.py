@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout import schema
 from tieout.schema import Table
+from tieout.session import warn_unless_skew_is_split
 from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
-from tieout.sources.files import exists, is_folder
+from tieout.sources.files import exists, modified_at, total_bytes
 from tieout.sources.store import Store
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -33,36 +36,73 @@ class Tables:
         self._folders = [str(folder).rstrip("/") for folder in folders]
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
+        self._pinned: dict[str, list[str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, schema.TABLES[name], *self._locate(name))
+            self._opened[name] = read_table(self.spark, schema.TABLES[name], *self.locate(name))
         return self._opened[name]
 
     def with_defaults(self, table: Table) -> DataFrame:
         """The table with declared defaults in the columns that its source omits."""
         if table.name in self._given:
             return apply_defaults(self._given[table.name], table)
-        return apply_defaults(_read_as_found(self.spark, *self._locate(table.name)), table)
+        return apply_defaults(_read_as_found(self.spark, *self.locate(table.name)), table)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables with some of them swapped for the given DataFrames."""
         changed = Tables(self.spark, *self._folders, **{**self._given, **frames})
-        changed._opened = self._opened
+        changed._opened, changed._pinned = self._opened, self._pinned
+        return changed
+
+    def reopened(self) -> Tables:
+        """These tables as their files are now. Otherwise a table keeps the files that it had when first used."""
+        changed = self.replacing()
+        changed._opened = {}
+        return changed
+
+    def with_stored(self, store: Store, *tables: Table) -> Tables:
+        """These tables, with the given ones as earlier merges have left them in the store, where any has."""
+        stored = {table.name: paths for table in tables if (paths := store.paths(table.name))}
+        changed = Tables(self.spark, *self._folders)
+        changed._given = {name: rows for name, rows in self._given.items() if name not in stored}
+        changed._opened = {name: rows for name, rows in self._opened.items() if name not in stored}
+        changed._pinned = self._pinned | stored
         return changed
 
     def stored_copy(self, table: Table, store: Store) -> DataFrame:
         """The table as an earlier merge left it in the store, or as it is here before the first merge."""
         return store.read(table.name, table.ddl) if store.has(table.name) else self[table.name]
 
-    def landing_folder(self, table: Table) -> str | None:
-        """The folder of Parquet files behind a table, if it is one. New files can be dropped into it."""
-        if table.name in self._given:
-            return None
-        _, (path, *_) = self._locate(table.name)
-        return path if path.endswith(".parquet") and is_folder(self.spark, path) else None
+    def is_given(self, name: str) -> bool:
+        """Whether the table is a DataFrame of the caller's, which has no known files."""
+        return name in self._given
+
+    def locate(self, name: str) -> tuple[str, list[str]]:
+        """The format of a table that is not given, and the files or folders that it consists of."""
+        if name in self._pinned:
+            return "parquet", self._pinned[name]
+        for folder in self._folders:
+            if paths := Store(self.spark, folder).paths(name):
+                return "parquet", paths
+            for file_format in FILE_FORMATS:
+                if exists(self.spark, path := f"{folder}/{name}.{file_format}"):
+                    return file_format, [path]
+        raise FileNotFoundError(f"No table named {name} in {', '.join(self._folders) or 'the given frames'}.")
+
+    def version(self, *names: str) -> str:
+        """A short text that changes when any of the tables does: from their files, or a given DataFrame's rows."""
+        marks = []
+        for name in names:
+            if self.is_given(name):
+                marks.append(self[name].agg(F.expr("sum(CAST(xxhash64(*) AS decimal(20)))")).first()[0])
+            else:
+                _, paths = self.locate(name)
+                marks += sorted(self[name].inputFiles())
+                marks += [(total_bytes(self.spark, path), modified_at(self.spark, path)) for path in paths]
+        return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
 
     @property
     def currencies(self) -> DataFrame:
@@ -100,20 +140,12 @@ class Tables:
     def adjustments(self) -> DataFrame:
         return self[schema.ADJUSTMENTS.name]
 
-    def _locate(self, name: str) -> tuple[str, list[str]]:
-        for folder in self._folders:
-            if paths := Store(self.spark, folder).paths(name):
-                return "parquet", paths
-            for file_format in FILE_FORMATS:
-                if exists(self.spark, path := f"{folder}/{name}.{file_format}"):
-                    return file_format, [path]
-        raise FileNotFoundError(f"No table named {name} in {', '.join(self._folders) or 'the given frames'}.")
-
 
 Source = str | PathLike | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
+    warn_unless_skew_is_split(spark)
     return source if isinstance(source, Tables) else Tables(spark, source)
 
 
