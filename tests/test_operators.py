@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, values
+from tests.support.plans import plan_of
 from tieout.operators.components import connected_components
 from tieout.operators.groups import Groups, first_per_group
 from tieout.operators.joins import join_summary, look_up
 from tieout.operators.neighbours import join_neighbours
 from tieout.operators.numbering import assign_ids, numbered
+from tieout.operators.pruning import covering
 from tieout.operators.sequential import walk_groups
-from tieout.operators.similar_text import one_edit_links, pairs_within_two_edits
+from tieout.operators.similar_text import nearest_within_two_edits, one_edit_links
+from tieout.operators.skew import BROADCAST_BYTES_SETTING, join_lookup, join_spread
 
 
 @pytest.fixture
@@ -57,6 +60,30 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed, tiny_tasks, configure)
     assert len(tasks) >= 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_gives_the_rows_of_a_plain_one(spark, skewed, tiny_tasks, how):
+    other = spark.range(60).selectExpr("id % 50 AS key", "id AS other")
+    assert_same_rows(join_spread(skewed, other, ["key"], "id", how).collect(), skewed.join(other, "key", how).collect())
+
+
+def test_a_lookup_is_broadcast_only_while_small_and_a_hot_key_is_spread_otherwise(spark, skewed, tiny_tasks, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    lookup = spark.range(50).toDF("key")
+    assert "BroadcastHashJoin" in plan_of(join_lookup(skewed, lookup, ["key"], "id"))
+    configure(BROADCAST_BYTES_SETTING, 100)
+    joined = join_lookup(skewed, lookup, ["key"], "id").withColumn("task", F.spark_partition_id())
+    assert "Broadcast" not in plan_of(joined)
+    assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
+
+
+@pytest.mark.parametrize("count", [0, 1, 20, 3_000])
+def test_covering_ranges_hold_every_value_and_few_others(spark, count):
+    wanted = spark.range(count).selectExpr("pmod(xxhash64(id), 100000) - 50000 AS id").distinct()
+    covered = set(values(spark.range(-60_000, 60_000).where(covering(wanted, "id"))))
+    assert set(values(wanted)) <= covered and len(covered) <= (2 * count if count < 100 else 100_000)
+
+
 def test_spark_can_split_a_hot_key_in_a_join_to_its_summary(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -140,7 +167,7 @@ def test_one_edit_is_found_at_every_place_of_a_long_text(spark):
     assert sorted(map(sorted, links)) == sorted(expected)
 
 
-def test_pairs_within_two_edits_in_small_and_crowded_blocks(spark, tiny_tasks):
+def test_the_nearest_texts_within_two_edits_in_small_and_crowded_blocks(spark, tiny_tasks):
     sizes = {"small": 3, "middling": 20, "crowded": 150}
     left = [(block, text) for block, size in sizes.items() for text in random_texts(size, 60) | {"ab" * 40}]
     right = [(block, text) for block, size in sizes.items() for text in random_texts(-size - 1, size) | {"ba" * 40}]
@@ -150,4 +177,7 @@ def test_pairs_within_two_edits_in_small_and_crowded_blocks(spark, tiny_tasks):
         if (distance := brute_force.edit_distance(one, other)) <= 2
     ]
     frames = (spark.createDataFrame(side * 2, "block string, text string") for side in (left, right))
-    assert_same_rows(pairs_within_two_edits(*frames, ["block"]).collect(), expected)
+    by_left = brute_force.grouped(expected, lambda pair: pair[:2])
+    nearest = [pair for pair in expected if pair[3] == min(other[3] for other in by_left[pair[:2]])]
+    assert {pair[3] for pair in nearest if pair[0] == "crowded"} == {0, 1, 2}
+    assert_same_rows(nearest_within_two_edits(*frames, ["block"]).collect(), nearest)

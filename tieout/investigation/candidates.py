@@ -13,10 +13,13 @@ from tieout.functions.text import ascii_upper, is_blank
 from tieout.operators.groups import first_per_group
 from tieout.operators.joins import join_summary
 from tieout.operators.neighbours import join_neighbours
-from tieout.operators.similar_text import pairs_within_two_edits
+from tieout.operators.similar_text import nearest_within_two_edits
 from tieout.sources.tables import Source, open_tables
 from tieout.transactions import IS_BOOKING, IS_LINE, strays
 
+_SAME_BUT_ACCOUNT = ["matching_reference", "currency_code", "direction", "amount"]
+_SAME_CASH = ["account_id", "currency_code", "amount"]
+
 
 def wrong_account_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings whose statement line turned up on another account, a sign of a wrong account mapping.
@@ -24,10 +27,13 @@ def wrong_account_candidates(spark: SparkSession, source: Source) -> DataFrame:
     Candidates are stray lines with the booking's reference, currency, direction and amount. The one nearest
     in date is shown.
     """
-    key = ["matching_reference", "currency_code", "direction", "amount"]
-    referenced = strays(open_tables(spark, source), "account_id", *key).where(~is_blank("matching_reference"))
+    return lines_on_other_accounts(strays(open_tables(spark, source), "account_id", *_SAME_BUT_ACCOUNT))
+
+
+def lines_on_other_accounts(stray: DataFrame) -> DataFrame:
+    referenced = stray.where(~is_blank("matching_reference"))
     offers = referenced.where(IS_LINE).withColumn("distance", F.lit(0))
-    return _with_best_offer(referenced.where(IS_BOOKING), offers, key, "account_id").selectExpr(
+    return _with_best_offer(referenced.where(IS_BOOKING), offers, _SAME_BUT_ACCOUNT, "account_id").selectExpr(
         "transaction_id AS internal_transaction_id",
         "best.transaction_id AS external_transaction_id",
         "matching_reference",
@@ -44,17 +50,17 @@ def reference_typo_candidates(spark: SparkSession, source: Source) -> DataFrame:
     Candidates are stray lines of the booking's account, currency and amount whose reference, trimmed and in
     upper case, is at most two edits from its own. The closest is shown, and of those the nearest in date.
     """
-    block = ["account_id", "currency_code", "amount"]
-    cleaned = (
-        strays(open_tables(spark, source), *block, "matching_reference")
-        .where(~is_blank("matching_reference"))
-        .withColumn("text", ascii_upper(F.trim("matching_reference")))
-    )
+    return lines_with_mistyped_references(strays(open_tables(spark, source), *_SAME_CASH, "matching_reference"))
+
+
+def lines_with_mistyped_references(stray: DataFrame) -> DataFrame:
+    block = _SAME_CASH
+    cleaned = stray.where(~is_blank("matching_reference")).withColumn("text", ascii_upper(F.trim("matching_reference")))
     bookings, lines = cleaned.where(IS_BOOKING), cleaned.where(IS_LINE)
     # Of lines with one reference and date, only the lowest id can win.
     first_lines = first_per_group(lines, [*block, "text", "business_date"], ["transaction_id"])
     offers = (
-        pairs_within_two_edits(bookings, lines, block)
+        nearest_within_two_edits(bookings, lines, block)
         .join(first_lines.withColumnRenamed("text", "right_text"), [*block, "right_text"])
         .withColumnsRenamed({"left_text": "text", "edit_distance": "distance"})
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from itertools import product
 
@@ -21,6 +21,7 @@ from tieout.defaults import DATE_TOLERANCE_DAYS
 from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.operators.sequential import walk_groups
+from tieout.operators.skew import HotKeys, join_lookup
 from tieout.session import shuffle_partitions, task_rows
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
@@ -28,6 +29,7 @@ from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import IS_BOOKING, IS_LINE, strays, with_side_position
 
 _KEY = ("amount", "account_id", "currency_code", "direction")
+_CHAIN = (*_KEY, "chain")
 _RANGES = "booking_position bigint, line_position bigint, size bigint"
 _RUNS = "side string, block bigint, first_id bigint, day int, position bigint, size bigint, line_position bigint"
 # Runs are small and steps are costly, so a block holds several times the usual rows of a task.
@@ -134,8 +136,9 @@ def _contested_runs(queued: DataFrame, days: DataFrame, groups: Groups) -> DataF
     """
     place_in_surplus = f"position - if({IS_BOOKING}, first_booking, first_line) - same_day"
     rivals = groups.split_by("chain", "side", "is_odd")
+    busy_days = HotKeys.of_sizes(days.withColumn("size", F.expr("bookings + lines")), [*_KEY, "day"], "size")
     contested = rivals.prepare(
-        queued.join(days.where("contested > 0"), [*_KEY, "day"])
+        busy_days.join(queued, days.where("contested > 0"), "transaction_id")
         .where(f"{place_in_surplus} BETWEEN 0 AND contested - 1")
         .selectExpr(*_KEY, "chain", "side", "day & 1 AS is_odd", "day", "position", "transaction_id")
     )
@@ -151,23 +154,49 @@ def _contested_runs(queued: DataFrame, days: DataFrame, groups: Groups) -> DataF
 
 
 def _pair_runs(runs: DataFrame, groups: Groups, max_days: int) -> Iterator[DataFrame]:
-    """Paired ranges, in as many steps as it takes to keep every task small.
-
-    Each side of a chain is cut into blocks by id. Nearly always there is just one block, and one step. Otherwise
-    booking block i meets line block j in step i + j, by when each has met all lower blocks of the other side,
-    exactly as in a single walk through the whole chain.
-    """
+    """Paired ranges. Each side of a chain is cut into blocks by id, and a chain of single blocks is walked once."""
     sides = groups.split_by("chain", "side")
     block = F.expr(f"(run_number - 1) div {_BLOCK_FACTOR * task_rows(runs.sparkSession)}")
     runs = materialize(sides.with_position(sides.prepare(runs), ["first_id"], "run_number").withColumn("block", block))
-    gaps, last_block = range(1, max_days + 1), runs.agg(F.max("block")).first()[0]
-    steps = [([gap], step) for gap in gaps for step in range(2 * last_block + 1)] if last_block else [(gaps, 0)]
-    for some_gaps, step in steps:
-        meetings = runs.withColumn("meeting", F.expr(f"if({IS_BOOKING}, block, {step} - block)"))
-        walk = partial(_take_nearest, gaps=some_gaps)
-        walked = materialize(walk_groups(meetings, [*_KEY, "chain", "meeting"], ["first_id"], walk, _RUNS))
-        paired, runs = walked.where("line_position > 0"), walked.where("line_position = 0")
-        yield paired.selectExpr(*_KEY, "position AS booking_position", "line_position", "size")
+    gaps = range(1, max_days + 1)
+    if not runs.where("block > 0").isEmpty():
+        extents = runs.groupBy(*_CHAIN).agg(
+            F.expr(f"max(if({IS_BOOKING}, block, 0)) AS last_booking_block"),
+            F.expr(f"max(if({IS_LINE}, block, 0)) AS last_line_block"),
+        )
+        long_chains = materialize(extents.where("last_booking_block + last_line_block > 0"))
+        last_step = long_chains.agg(F.expr("max(last_booking_block + last_line_block)")).first()[0]
+        yield from _pair_in_steps(join_lookup(runs, long_chains, _CHAIN, "first_id"), gaps, last_step)
+        runs = join_lookup(runs, long_chains, _CHAIN, "first_id", "left_anti")
+    yield _paired(walk_groups(runs, _CHAIN, ["first_id"], partial(_take_nearest, gaps=gaps), _RUNS))
+
+
+def _pair_in_steps(runs: DataFrame, gaps: Iterable[int], last_step: int) -> Iterator[DataFrame]:
+    """Pair chains of several blocks. A step shuffles only the blocks that meet in it.
+
+    Booking block i meets line block j in step i + j, by when each has met all lower blocks of the other side,
+    exactly as in a single walk through the whole chain.
+    """
+    keys = [*_CHAIN, "last_booking_block", "last_line_block"]
+    columns = [*keys, *(field.name for field in fields(_Run))]
+    for gap in gaps:
+        waiting, retired = materialize(runs.select(*columns)), []
+        meeting = waiting.limit(0)
+        for step in range(last_step + 1):
+            meeting = meeting.union(waiting.where(F.col("block") == step))
+            placed = meeting.withColumn("meeting", F.expr(f"if({IS_BOOKING}, block, {step} - block)"))
+            walk = partial(_take_nearest, gaps=[gap])
+            walked = materialize(walk_groups(placed, [*keys, "meeting"], ["first_id"], walk, _RUNS))
+            yield _paired(walked)
+            free = walked.where("line_position = 0").select(*columns)
+            has_met_all = F.expr(f"{step} - block >= if({IS_BOOKING}, last_line_block, last_booking_block)")
+            retired.append(free.where(has_met_all))
+            meeting = free.where(~has_met_all)
+        runs = union_all(retired)
+
+
+def _paired(walked: DataFrame) -> DataFrame:
+    return walked.where("line_position > 0").selectExpr(*_KEY, "position AS booking_position", "line_position", "size")
 
 
 @dataclass(slots=True)

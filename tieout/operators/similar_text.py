@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.session import shuffle_partitions
 from tieout.sources.scratch import materialize
 
 _STRETCH = 64
+_MOST_EDITS = 2
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -30,12 +32,13 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return named.select("text", "first")
 
 
-def pairs_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    """All distinct (`left_text`, `right_text`) of a block at most two edits apart, with `edit_distance`.
+def nearest_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each distinct `left_text` with every `right_text` of its block at the least `edit_distance`, up to two.
 
-    Both inputs have the block's columns and `text`. Texts that close become equal once up to two characters
-    are deleted from each, so in a large block only texts that share such a variant are compared. Where a
-    block offers fewer texts than a text has variants, comparing with those directly is less work.
+    Both inputs have the block's columns and `text`. Texts n edits apart become equal once up to n characters are
+    deleted from each, so in a large block only texts that share such a variant are compared. Serial numbers have
+    hundreds of neighbours at two edits, so each distance is tried only for the texts that found nothing nearer.
+    Where a block offers fewer texts than a text has variants, comparing with those directly is less work.
     """
     sides = left.selectExpr(*block, "text", "false AS is_right").union(right.selectExpr(*block, "text", "true"))
     blocks = Groups.of(sides, block)
@@ -44,16 +47,24 @@ def pairs_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[st
     lefts = texts.where("NOT is_right").withColumnsRenamed({"text": "left_text", "text_id": "left_id"})
     rights = texts.where("is_right").withColumnsRenamed({"text": "right_text", "text_id": "right_id"})
 
-    pair = [*block, "left_text", "right_text"]
+    def within(pairs: DataFrame, edits: int) -> DataFrame:
+        distance = F.levenshtein("left_text", "right_text", threshold=edits).alias("edit_distance")
+        return pairs.select("left_id", *block, "left_text", "right_text", distance).where("edit_distance >= 0")
+
     crowded = F.col("offered") > _variant_count(F.length("left_text"))
-    candidates = lefts.where(~crowded).join(rights, list(block)).select(*pair)
-    if not lefts.where(crowded).isEmpty():
-        # A right text can be reached from a left text that is two characters shorter.
-        crowded_for_some = F.col("offered") > _variant_count(F.greatest(F.length("right_text") - 2, F.lit(0)))
-        sharing = _sharing_a_variant(lefts.where(crowded), rights.where(crowded_for_some), block)
-        candidates = candidates.union(sharing.select(*pair))
-    measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", threshold=2))
-    return measured.where("edit_distance >= 0")
+    direct = within(lefts.where(~crowded).join(rights, list(block)), _MOST_EDITS)
+    rank = F.rank().over(Window.partitionBy("left_id").orderBy("edit_distance"))
+    found = [direct.withColumn("rank", rank).where("rank = 1").drop("rank")]
+
+    waiting = lefts.where(crowded)
+    # A right text can be reached from a left text that is two characters shorter.
+    rights = rights.where(F.col("offered") > _variant_count(F.greatest(F.length("right_text") - 2, F.lit(0))))
+    for edits in range(_MOST_EDITS + 1):
+        if waiting.isEmpty():
+            break
+        found.append(materialize(within(_sharing_a_variant(waiting, rights, block, edits), edits)))
+        waiting = waiting.join(found[-1].select("left_id"), "left_id", "left_anti")
+    return union_all(found).drop("left_id")
 
 
 def _patterns(texts: DataFrame) -> DataFrame:
@@ -81,18 +92,21 @@ def _variant_count(length: Column) -> Column:
     return 1 + (length + 1) / 2 * length
 
 
-def _sharing_a_variant(lefts: DataFrame, rights: DataFrame, block: Sequence[str]) -> DataFrame:
+def _sharing_a_variant(lefts: DataFrame, rights: DataFrame, block: Sequence[str], deletions: int) -> DataFrame:
+    ours, theirs = _variants(lefts, block, "left", deletions), _variants(rights, block, "right", deletions)
     # Spark's size estimates don't allow for exploded rows, so it must not pick a side to broadcast.
-    ids = _variants(lefts, block, "left").join(_variants(rights, block, "right").hint("merge"), "variant")
-    return ids.drop("variant").distinct().join(lefts, "left_id").join(rights, ["right_id", *block])
+    ids = ours.join(theirs.hint("merge"), "variant").drop("variant").distinct()
+    return ids.join(lefts, "left_id").join(rights, ["right_id", *block])
 
 
-def _variants(texts: DataFrame, block: Sequence[str], side: str) -> DataFrame:
-    """A text's id with a hash per distinct way to delete up to two characters. Place 0 deletes nothing."""
+def _variants(texts: DataFrame, block: Sequence[str], side: str, deletions: int) -> DataFrame:
+    """A text's id with a hash per distinct way to delete up to `deletions` characters. Place 0 deletes nothing."""
     text = f"{side}_text"
-    less_one = f"transform(sequence(0, length({text})), j -> if(j = 0, {text}, overlay({text}, '', j, 1)))"
+    first_places = f"sequence(0, length({text}))" if deletions >= 1 else "array(0)"
+    second_places = "sequence(0, greatest(j - 1, 0))" if deletions >= 2 else "array(0)"
+    less_one = f"transform({first_places}, j -> if(j = 0, {text}, overlay({text}, '', j, 1)))"
     less_another = "xxhash64(block_hash, if(i = 0, rest, overlay(rest, '', i, 1)))"
-    variants = f"transform({less_one}, (rest, j) -> transform(sequence(0, greatest(j - 1, 0)), i -> {less_another}))"
+    variants = f"transform({less_one}, (rest, j) -> transform({second_places}, i -> {less_another}))"
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), f"{side}_id")
         .withColumn("block_hash", F.xxhash64(*block))
