@@ -26,6 +26,16 @@ def unscalable_steps(frame: DataFrame) -> list[str]:
     return [name for name, pattern in _UNSCALABLE.items() if re.search(pattern, plan)]
 
 
+def rows_scanned(frame: DataFrame, table: str) -> int:
+    """Run the frame and count the rows that its largest scan of the table read. Adaptive execution must be off."""
+    fresh = frame.select("*")
+    fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan parquet" in leaf.nodeName())
+    of_table = (scan for scan in scans if table in scan.relation().inputFiles()[0])
+    return max(scan.metrics().apply("numOutputRows").value() for scan in of_table)
+
+
 @contextmanager
 def intermediate_frames(frame_type: type[DataFrame], seen: list[DataFrame]) -> Iterator[None]:
     """Adds to `seen` every DataFrame checkpointed or written inside, since a result's plan no longer shows them."""

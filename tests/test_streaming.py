@@ -2,15 +2,20 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import awkward, rows
 from tests.support.compare import assert_matches_sql, expected_sql, values
+from tests.support.plans import rows_scanned
 from tests.support.stops import stopped_after_writing
-from tieout import streaming
+from tieout import ingest, streaming
 from tieout.schema import ADJUSTMENTS, BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED
+from tieout.sources.csv_files import csv_writer
 from tieout.sources.store import Store
+from tieout.sources.tables import Tables
+from tieout.streaming.runner import BATCH_BYTES_SETTING, SourceReplacedError
 from tieout.streaming.sinks import UpsertTable, keep_latest
 
 STREAMED = {table.name for table in (BOOKINGS, LINES, ADJUSTMENTS, LEDGER_FEED, STATEMENT_FEED)}
@@ -75,3 +80,72 @@ def test_folding_keeps_the_table_and_ignores_repeated_batches(spark, target):
         table.upsert(store, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"), batch)
     assert sorted(values(table.read(store))) == [(1, 1), (2, 2), (3, 3), (4, 3)]
     assert len(store.paths("latest")) == 2
+
+
+def test_compaction_works_in_tiers(spark, target):
+    store, table = Store(spark, target), UpsertTable("log", lambda rows: rows, fold_every=2)
+    for batch in range(1, 8):
+        table.upsert(store, spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert [sorted(values(spark.read.parquet(path))) for path in store.paths("log")] == [[1, 2, 3, 4], [5, 6], [7]]
+
+
+@pytest.fixture
+def copies(spark, tables_of):
+    """Copies of one statement line under the given ids."""
+    return lambda *ids: Tables(spark, tables_of(external_transactions=[rows.line(key) for key in ids])).lines
+
+
+def alerts(spark, source, target) -> list[tuple]:
+    return sorted(values(streaming.stream_duplicate_alerts(spark, source, target, batches=1), LINES.key, "copy_no"))
+
+
+@pytest.mark.parametrize("kind", ["store", "csv", "json", "orc"])
+def test_rows_added_between_two_calls_are_taken_in(spark, tmp_path, target, copies, kind):
+    source = str(tmp_path / "source")
+
+    def add(lines):
+        if kind == "store":
+            Store(spark, source).append(LINES.name, lines)
+        else:
+            writer = csv_writer(lines.select(*sorted(lines.columns))) if kind == "csv" else lines.write.format(kind)
+            writer.save(f"{source}/{LINES.name}.{kind}", mode="append")
+
+    add(copies(2, 3))
+    assert alerts(spark, source, target) == [(3, 2)]
+    add(copies(1, 4))
+    assert alerts(spark, source, target) == [(2, 2), (3, 3), (4, 4)]
+
+
+def test_lines_loaded_from_the_feed_reach_a_stream_that_began_on_a_single_file(spark, tables_of, tmp_path, target):
+    source = tables_of(external_transactions=[rows.line(1), rows.line(2)], statement_feed=[rows.feed_line(7)])
+    books = Tables(spark, tmp_path / "books", source)
+    assert alerts(spark, books, target) == [(2, 2)]
+    ingest.statement_feed_load(spark, source, str(tmp_path / "books"))
+    assert alerts(spark, books, target) == [(2, 2), (3, 3)]
+
+
+def test_a_replaced_source_is_refused(spark, tmp_path, target, copies):
+    source = Store(spark, str(tmp_path / "source"))
+    source.replace(LINES.name, copies(1, 2))
+    alerts(spark, source.folder, target)
+    source.replace(LINES.name, copies(1, 2, 3))
+    with pytest.raises(SourceReplacedError):
+        alerts(spark, source.folder, target)
+
+    alerts(spark, Tables(spark, external_transactions=copies(1, 2)), f"{target}-replayed")
+    with pytest.raises(SourceReplacedError):
+        alerts(spark, Tables(spark, external_transactions=copies(2, 3)), f"{target}-replayed")
+
+
+def test_a_batch_reads_the_arrivals_of_its_keys_and_not_the_history(spark, tmp_path, target, configure):
+    configure("parquet.page.row.count.limit", 100)
+    configure(BATCH_BYTES_SETTING, 1)
+    for number in range(9):
+        lines = [rows.line(1_000 * number + key, f"R{key}", on=rows.day(number)) for key in range(1_000)]
+        late_copy = rows.line(-1 - number, f"R{number}", on=rows.day(0))
+        rows.write_file(tmp_path / f"{LINES.name}.parquet" / f"{number}.parquet", LINES.name, [*lines, late_copy])
+    with patch.object(UpsertTable, "upsert", autospec=True, side_effect=UpsertTable.upsert) as upsert:
+        assert alerts(spark, str(tmp_path), target) == [(number, 2) for number in range(9)]
+    *_, last_changes, batch = upsert.call_args.args
+    configure("spark.sql.adaptive.enabled", "false")
+    assert batch == 9 and rows_scanned(last_changes, "arrivals") < 1_500

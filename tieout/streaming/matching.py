@@ -3,6 +3,7 @@
 A late row can change what was said about earlier ones: a lower id takes over a pair, an earlier copy becomes
 the original. So nothing is dropped for being late. Arrivals are kept in a table, and each batch works out
 afresh the keys that it touches. Unlike state kept per key, that stays parallel when one key is very large.
+The table is sorted by date and key, so a batch reads only the pages that can hold its keys.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.text import is_blank
-from tieout.operators.groups import Groups
-from tieout.operators.joins import join_summary
+from tieout.operators.groups import Groups, first_per_group
+from tieout.operators.pruning import clustered, covering
 from tieout.schema import BOOKINGS, LINES
+from tieout.sources.scratch import Scratch
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, transaction_stream
@@ -31,8 +33,8 @@ from tieout.transactions import (
     PAIR_IDS,
     REFERENCE_KEY,
     from_lines,
-    outstanding,
     pair_by_id,
+    settled_ids,
 )
 
 EXACT_PAIRS = UpsertTable("exact_pairs", keep_latest([*EXACT_KEY, "position"], ["batch"]))
@@ -50,10 +52,14 @@ def stream_exact_match(
     tables, store = open_tables(spark, source), Store(spark, target)
 
     def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, EXACT_PAIRS, outstanding(arrivals, tables.results), batch, EXACT_KEY, _pairs)
+        nearby = settled.where(covering(arrivals, "transaction_id"))
+        outstanding = arrivals.join(nearby, ["transaction_id", "side"], "left_anti")
+        _revise(store, EXACT_PAIRS, outstanding, batch, EXACT_KEY, _pairs)
 
     referenced = transaction_stream(tables, store, batches).where(~is_blank("matching_reference"))
-    run_batches(referenced.select("transaction_id", "side", *EXACT_KEY), store, EXACT_PAIRS.name, write)
+    with Scratch(spark) as scratch:
+        settled = scratch.stage(clustered(settled_ids(tables.results), "transaction_id"))
+        run_batches(referenced.select("transaction_id", "side", *EXACT_KEY), store, EXACT_PAIRS.name, write)
     return EXACT_PAIRS.read(store).selectExpr(
         *PAIR_IDS, "account_id", "matching_reference", "currency_code", "amount", "business_date AS match_date"
     )
@@ -76,7 +82,7 @@ def stream_overdue_bookings(
     tables, store = open_tables(spark, source), Store(spark, target)
 
     def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, OVERDUE_ALERTS, arrivals, batch, REFERENCE_KEY, partial(_alerts, batch=batch))
+        _revise(store, OVERDUE_ALERTS, arrivals, batch, REFERENCE_KEY, partial(_alerts, batch=batch), _earliest_lines)
 
     transactions = transaction_stream(tables, store, batches).selectExpr(
         "transaction_id", "side", *REFERENCE_KEY, "created_at", f"business_date + {grace_days} AS deadline_date"
@@ -118,6 +124,12 @@ def _alerts(transactions: DataFrame, groups: Groups, batch: int) -> DataFrame:
     )
 
 
+def _earliest_lines(transactions: DataFrame) -> DataFrame:
+    """All bookings, and of each reference's lines only the one that came first."""
+    first = first_per_group(transactions.where(IS_LINE), REFERENCE_KEY, ["created_at", "transaction_id"])
+    return transactions.where(IS_BOOKING).unionByName(first)
+
+
 def _repeats(lines: DataFrame, groups: Groups) -> DataFrame:
     arrival_order = ["created_at", "transaction_id"]
     copies = groups.with_totals(lines, original_id=F.min_by("transaction_id", F.struct(*arrival_order)))
@@ -139,15 +151,23 @@ def _revise(
     batch: int,
     keys: Sequence[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
+    worth_keeping: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Store a batch of arrivals and upsert what `compute` makes of all rows so far under the same keys."""
-    history = store.append(f"{output.name}_arrivals", arrivals.withColumn("batch", F.lit(batch)), number=batch)
-    latest = history.where(F.col("batch") == batch)
-    if "business_date" in keys:
-        # Lets Parquet statistics skip the files whose rows are all dated before this batch's.
-        history = history.where(F.col("business_date") >= latest.agg(F.min("business_date")).first()[0])
-    groups = Groups.of(history, keys)
-    # Hashes are enough to pick the rows: working out a key afresh that wasn't touched changes nothing.
-    key_hash = F.xxhash64(*keys).alias("key")
-    affected = join_summary(history.select("*", key_hash), latest.select(key_hash).distinct(), ["key"], "left_semi")
+    day = "bigint(unix_date(business_date))" if "business_date" in keys else "0L"
+    place = F.expr(f"shiftleft(coalesce({day}, 0), 40) + shiftrightunsigned(xxhash64({', '.join(keys)}), 24)")
+    arrivals = worth_keeping(arrivals.withColumns({"batch": F.lit(batch), "place": place}))
+    log = UpsertTable(f"{output.name}_arrivals", lambda rows: clustered(worth_keeping(rows), "place"))
+    log.upsert(store, arrivals.sortWithinPartitions("place"), batch)
+
+    history = store.read(log.name, arrivals.schema)
+    # Places are enough to pick the rows: working out a key afresh that wasn't touched changes nothing.
+    touched = history.where(F.col("batch") == batch).select("place", F.xxhash64(*keys).alias("key"))
+    nearby = history.where(covering(touched, "place"))
+    groups = Groups.of(nearby, keys)
+    is_hot = F.xxhash64(*keys).isin(*groups.hot)
+    affected = nearby.where(~is_hot).join(touched.distinct(), "place", "left_semi")
+    if groups.hot:
+        touched_hot = [row.key for row in touched.where(F.col("key").isin(*groups.hot)).distinct().collect()]
+        affected = affected.unionByName(nearby.where(F.xxhash64(*keys).isin(*touched_hot)))
     output.upsert(store, compute(groups.prepare(affected), groups).withColumn("batch", F.lit(batch)), batch)

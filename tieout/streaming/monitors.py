@@ -11,7 +11,9 @@ from tieout.analytics.cash import net_movements
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open
 from tieout.matching.lifecycle import close_adjusted_breaks
+from tieout.operators.pruning import clustered, covering
 from tieout.schema import ADJUSTMENTS, RESULTS, RUNS
+from tieout.sources.scratch import stage
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, transaction_stream
@@ -27,8 +29,7 @@ def _fund_totals(totals: DataFrame) -> DataFrame:
 
 _CLOSURE = ("break_resolved_date", "closing_adjustment_id")
 BREAK_STATUSES = UpsertTable("break_statuses", keep_latest([RESULTS.key], _CLOSURE))
-# One row per fund, currency and day is small enough to be rewritten with every batch.
-DAILY_TOTALS = UpsertTable("daily_control_totals", _fund_totals, fold_every=1)
+DAILY_TOTALS = UpsertTable("daily_control_totals", _fund_totals, is_small=True)
 
 
 def stream_break_closure(
@@ -44,10 +45,12 @@ def stream_break_closure(
     closed and how many remain.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    open_breaks = tables.results.where(is_open())
+    needed = (RESULTS.key, RUNS.key, "break_status", "break_open_date", "break_resolved_date")
+    open_breaks = stage(clustered(tables.results.where(is_open()).select(*needed), RESULTS.key))
 
     def write(adjustments: DataFrame, batch: int) -> None:
-        closed = close_adjusted_breaks(open_breaks, adjustments, as_of).where("closing_adjustment_id IS NOT NULL")
+        nearby = open_breaks.where(covering(adjustments, RESULTS.key))
+        closed = close_adjusted_breaks(nearby, adjustments, as_of).where("closing_adjustment_id IS NOT NULL")
         BREAK_STATUSES.upsert(store, closed.select(RESULTS.key, "break_status", *_CLOSURE), batch)
 
     run_batches(open_stream(tables, ADJUSTMENTS, store, batches), store, BREAK_STATUSES.name, write)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 from math import ceil
@@ -10,24 +11,45 @@ from pyspark.sql import DataFrame
 
 from tieout.schema import BOOKINGS, LINES, Table
 from tieout.session import run_together
+from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
+from tieout.sources.files import file_system, full_uri, is_folder, matching_paths, total_bytes
 from tieout.sources.store import Store
-from tieout.sources.tables import Tables
+from tieout.sources.tables import Tables, apply_defaults
 from tieout.transactions import both_sides
 
 DEFAULT_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.tieout.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 << 30
+
+
+class SourceReplacedError(RuntimeError):
+    """A table that a stream has begun to read has been replaced, and not just added to."""
+
+    def __init__(self, table: Table):
+        super().__init__(f"{table.name} no longer continues what this target has read of it. Take a new target.")
 
 
 def open_stream(tables: Tables, table: Table, store: Store, batches: int) -> DataFrame:
-    """Read a table as a stream that delivers what is there now in about `batches` micro-batches.
+    """Read a table as a stream, in about `batches` micro-batches or as many as `BATCH_BYTES_SETTING` demands.
 
-    A folder of Parquet files is read where it is, and files added later are picked up by the next start.
-    Any other table is first cut into several files in the store, since a file can't span micro-batches.
+    A folder in any format, and the output of another job, is read where it is, and the next start picks up what
+    has been added. A single file or a DataFrame can't span micro-batches, so it is replayed from a copy in the
+    store, to which each start adds the rows that it has gained. `SourceReplacedError` is raised for a table that
+    has been replaced, or has lost rows that were replayed.
     """
-    folder = tables.landing_folder(table) or _cut_into_files(tables[table.name], store, table, batches)
-    files = len(store.spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    reader = store.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max(ceil(files / batches), 1))
+    spark = store.spark
+    file_format, folders = _folders_to_read(tables, table, store, batches)
+    size = sum(total_bytes(spark, folder) for folder in folders)
+    most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    parent, names = folders[0].rpartition("/")[0], [folder.rpartition("/")[2] for folder in folders]
+    pattern = f"{parent}/{{{','.join(names)}}}" if len(folders) > 1 else folders[0]
     # By default Spark ignores a file that is more than a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = spark.readStream.options(maxBytesPerTrigger=min(ceil(size / batches) + 1, most_bytes), maxFileAge="36500d")
+    if file_format != "csv":
+        return reader.schema(table.ddl).option("mode", "FAILFAST").load(pattern, file_format)
+    # The header says which columns there are, and a file whose header differs is an error.
+    header = spark.read.options(**CSV_OPTIONS).csv(folders).schema if size else table.ddl
+    return apply_defaults(reader.schema(header).options(**CSV_OPTIONS, enforceSchema="false").csv(pattern), table)
 
 
 def transaction_stream(tables: Tables, store: Store, batches: int) -> DataFrame:
@@ -62,8 +84,29 @@ def run_batches(stream: DataFrame, store: Store, name: str, write: Callable[[Dat
         write(nothing, 0)
 
 
-def _cut_into_files(rows: DataFrame, store: Store, table: Table, files: int) -> str:
-    name = f"{table.name}_replay"
-    if store.has(name):
-        return store.paths(name)[0]
-    return store.publish(name, rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / files)))
+def _folders_to_read(tables: Tables, table: Table, store: Store, files: int) -> tuple[str, list[str]]:
+    replay = f"{table.name}_replay"
+    if not (store.has(replay) or tables.is_given(table.name)):
+        file_format, paths = tables.locate(table.name)
+        if is_folder(store.spark, paths[0]):
+            _require_same_origin(store, table, full_uri(store.spark, paths[0]))
+            return file_format, paths
+
+    _require_same_origin(store, table, replay)
+    rows = tables.reopened()[table.name].select(*table.columns)
+    if not store.has(replay):
+        store.publish(replay, rows.write.format("parquet").option("maxRecordsPerFile", ceil(rows.count() / files)))
+    elif not store.read(replay).exceptAll(rows).isEmpty():
+        raise SourceReplacedError(table)
+    elif not (gained := rows.exceptAll(store.read(replay))).isEmpty():
+        store.append(replay, gained)
+    return "parquet", store.paths(replay)
+
+
+def _require_same_origin(store: Store, table: Table, origin: str) -> None:
+    """Spark knows files by their paths, so it would take the same rows in another place for new ones."""
+    folder, mark = f"{store.folder}/_origins/{table.name}", hashlib.sha256(origin.encode()).hexdigest()
+    if any(not path.endswith(mark) for path in matching_paths(store.spark, f"{folder}/*")):
+        raise SourceReplacedError(table)
+    system, marker = file_system(store.spark, f"{folder}/{mark}")
+    system.createNewFile(marker)

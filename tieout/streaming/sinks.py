@@ -16,20 +16,27 @@ from tieout.sources.store import Store
 class UpsertTable:
     """A keyed table to which each batch adds only its changed rows.
 
-    `merge` reduces the rows of any number of batches to one per key. It is applied on reading, and to the
-    stored rows every `fold_every` batches, so most batches cost in proportion to their changes, not the table.
+    `merge` reduces the rows of any consecutive batches to one per key. It is applied on reading, and to compact
+    the table in tiers: with `fold_every` at 8, every 8th batch merges the last 8, every 64th the last 64, and so
+    on. Both the number of folders and the number of times that a row is rewritten grow only logarithmically.
+    A table that `is_small` is instead merged whole with every batch, so that it can be read as it is stored.
     """
 
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 16
+    fold_every: int = 8
+    is_small: bool = False
 
     def upsert(self, store: Store, changes: DataFrame, batch: int) -> None:
-        if batch and batch % self.fold_every == 0 and store.has(self.name):
-            everything = store.read(self.name, changes.schema).unionByName(changes)
-            store.replace(self.name, self.merge(everything), number=batch)
-        else:
+        folded = 1
+        while batch and batch % (folded * self.fold_every) == 0:
+            folded *= self.fold_every
+        if self.is_small:
+            store.compact(self.name, changes, self.merge, since=0, number=batch)
+        elif folded == 1:
             store.append(self.name, changes, number=batch)
+        else:
+            store.compact(self.name, changes, self.merge, since=batch - folded + 1, number=batch)
 
     def read(self, store: Store) -> DataFrame:
         return self.merge(store.read(self.name))
