@@ -7,6 +7,7 @@ table shares one key. The malformed and corrupted text is made up for the tests.
 import csv
 import io
 import json
+from collections.abc import Callable
 from datetime import date, timedelta
 from random import Random
 
@@ -50,6 +51,8 @@ def tables(seed: int, size: int = 450) -> dict[str, list[dict]]:
         "ledger_feed": _redelivered(random, [_message(random, key, size) for key in range(size)]),
         "statement_feed": _redelivered(random, [_feed_line(random, key) for key in range(size)]),
         "report_extracts": [record for export in range(30) for record in _export(random, export)],
+        "staged_internal_transactions": _staged(random, _booking, size),
+        "staged_external_transactions": _staged(random, _line, size),
     }
 
 
@@ -116,6 +119,13 @@ def _line(random: Random, key: int) -> dict:
     return {**row, "external_reference": _mostly(random, row["external_reference"], [' "x", y ', ""])}
 
 
+def _staged(random: Random, make: Callable[[Random, int], dict], size: int) -> list[dict]:
+    versions = [make(random, _mostly(random, random.randrange(size + 50), [7], 1 / 3)) for _ in range(size)]
+    for version in random.sample(versions, size // 5):
+        version[random.choice(list(version))] = None
+    return rows.staged(*versions)
+
+
 def _break_day(random: Random) -> date | None:
     near_today = [AS_OF - timedelta(days=age) for age in (-2, 0, 5, 6, 10, 11, 29, 30, 31, 90, 91, 400)]
     return random.choice([None, day(-3), day(-2), day(6), day(7), *near_today])

@@ -165,6 +165,11 @@ def feed_line(feed_line_id, **values):
     return {"feed_line_id": feed_line_id, "received_at": ARRIVAL, **sent, **values}
 
 
+def staged(*versions):
+    """Bookings or lines as staged rows, delivered in this order."""
+    return [{"staged_row_id": number, **version} for number, version in enumerate(versions)]
+
+
 def extract(export_id, file_name, *records):
     return [
         {"export_id": export_id, "file_name": file_name, "line_no": number, "line_text": text}

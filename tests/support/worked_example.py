@@ -1,4 +1,7 @@
-"""A made-up month and a day of business with every kind of outcome, and its results as recorded by hand."""
+"""A published example: a month and a day of business with every kind of outcome, and its results as recorded by hand.
+
+Its figures are the targets that the worked-example tests assert.
+"""
 
 from datetime import date
 

@@ -111,7 +111,8 @@ def test_a_restart_writes_nothing_twice_and_one_run_can_be_replaced_alone(spark,
     matching.reconciliation_run(
         spark, tables_of(reconciliation_runs=runs, internal_transactions=after), target, only_run=1
     )
-    assert sorted(values(read_run_results(Store(spark, target)), *columns)) == [(2, 2, 2), (5, 1, 1), (6, 1, 3)]
+    stored = sorted(values(read_run_results(Store(spark, target)), *columns))
+    assert stored == [(2, 2, 2), (3, 1, 1), (4, 1, 3), (5, 2, 4)]
 
 
 def test_results_that_miss_a_transaction_are_refused(spark, tables_of):

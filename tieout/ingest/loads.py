@@ -21,7 +21,7 @@ def ledger_feed_load(spark: SparkSession, source: Source, target: str | None = N
     `ledger_feed_quarantine` with their payload and reasons.
     """
     store = Store(spark, target)
-    versions = _valid_versions(open_tables(spark, source), store)
+    versions = valid_versions(open_tables(spark, source), store)
     return store.append_new("booking_versions", versions, LEDGER_FEED.key)
 
 
@@ -32,14 +32,16 @@ def ledger_upsert(spark: SparkSession, source: Source, target: str | None = None
     merged ledger, where `action` tells whether this merge INSERTED, UPDATED or KEPT a booking.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    merged = merge_versions(tables.stored_copy(BOOKINGS, store), _valid_versions(tables, store))
+    merged = merge_versions(tables.stored_copy(BOOKINGS, store), valid_versions(tables, store))
     return store.replace(BOOKINGS.name, merged)
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, [BOOKINGS.key], [F.desc("created_at"), F.desc(LEDGER_FEED.key)])
+
+
 def merge_versions(bookings: DataFrame, versions: DataFrame) -> DataFrame:
-    newest_first = [F.desc("created_at"), F.desc(LEDGER_FEED.key)]
-    latest = first_per_group(versions, [BOOKINGS.key], newest_first)
-    sent = latest.selectExpr(BOOKINGS.key, "struct(*) AS sent")
+    sent = latest_versions(versions).selectExpr(BOOKINGS.key, "struct(*) AS sent")
     stored = bookings.selectExpr(BOOKINGS.key, "struct(*) AS stored")
     action = (
         "CASE WHEN stored IS NULL THEN 'INSERTED' WHEN sent.created_at >= stored.created_at THEN 'UPDATED' "
@@ -77,7 +79,8 @@ def statement_feed_load(spark: SparkSession, source: Source, target: str | None
     return store.append(LINES.name, identified.selectExpr(*stored.columns)).where(from_feed)
 
 
-def _valid_versions(tables: Tables, store: Store) -> DataFrame:
+def valid_versions(tables: Tables, store: Store) -> DataFrame:
+    """The feed's valid messages as typed bookings. The others are added to the store's quarantine."""
     checked = materialize(check_messages(deliveries(tables, LEDGER_FEED), tables))
     store.append_new("ledger_feed_quarantine", rejected(checked), LEDGER_FEED.key)
     return accepted(checked)

@@ -1,6 +1,7 @@
 """Pairing bookings with statement lines, and following each break until it is closed."""
 
 from tieout.matching.audit import recorded_results_audit
+from tieout.matching.corrections import reopen_changed_matches, resolve_breaks
 from tieout.matching.lifecycle import apply_adjustments, clear_arrived_breaks, flag_aged_breaks
 from tieout.matching.rules import match_transactions
 from tieout.matching.run import reconciliation_run
@@ -12,4 +13,6 @@ __all__ = [
     "match_transactions",
     "reconciliation_run",
     "recorded_results_audit",
+    "reopen_changed_matches",
+    "resolve_breaks",
 ]

@@ -1,6 +1,8 @@
 """What the matching jobs return, stated in DuckDB SQL."""
 
-from tieout.sql_terms import OPEN, TODAY, TRANSACTIONS, blank, outstanding, union
+from tieout.ingest.expected_sql import LEDGER_FEED_LOAD, LEDGER_UPSERT
+from tieout.schema import BOOKINGS, LINES, TABLES, Table
+from tieout.sql_terms import OPEN, TODAY, TRANSACTIONS, blank, one_of, outstanding, reading, union
 
 _MOVEMENT = "account_id, matching_reference, transaction_type, direction, currency_code"
 EXACT_FIELDS = f"{_MOVEMENT}, amount, dated"
@@ -148,3 +150,84 @@ LEFT JOIN {_outcomes(TRANSACTIONS)} c ON {_same_ids("r", "c")}
 GROUP BY 1, 2, 3, 4
 HAVING count(*) FILTER (c.exception_code = t.exception_code
     OR t.exception_code = 'AGED_OPEN_BREAK' AND c.exception_code LIKE 'UNMATCHED%') = 0"""
+
+
+def _with_staged(table: Table) -> str:
+    valid = [f"{field.name} IS NOT NULL" for field in table.fields if field.required]
+    valid += [f"length({field.name}) <= {field.max_length} IS NOT FALSE" for field in table.fields if field.max_length]
+    valid += [one_of(field.name, field.allowed) for field in table.fields if field.allowed]
+    valid += [f"{key.name} IN (SELECT {TABLES[key.parent].key} FROM {key.parent})" for key in table.foreign_keys]
+    return f"""(
+    SELECT * EXCLUDE (staged_row_id) FROM (
+        SELECT * FROM staged_{table.name} WHERE amount >= 0 AND {" AND ".join(valid)}
+        UNION ALL SELECT NULL, * FROM {table.name})
+    QUALIFY row_number() OVER (PARTITION BY {table.key} ORDER BY staged_row_id DESC NULLS LAST) = 1)"""
+
+
+def _equal(booking: str, *columns: str) -> str:
+    return " AND ".join(f"{booking}.{name} = l.{name.replace('settlement', 'value')}" for name in columns)
+
+
+def _agrees(booking: str) -> str:
+    compared = (*_MOVEMENT.split(", "), "amount", "settlement_date")
+    return f"({_equal(booking, *compared)} AND NOT {blank('l.matching_reference')})"
+
+
+def on_updated(sql: str) -> str:
+    """The statement over the transactions that `RESOLVED_STATE` defines."""
+    return reading(sql, internal_transactions="updated_bookings", external_transactions="updated_lines")
+
+
+RESOLVED_STATE = f"""
+updated_bookings AS MATERIALIZED {_with_staged(BOOKINGS)},
+updated_lines AS MATERIALIZED {_with_staged(LINES)},
+resolutions AS (
+    SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id, 'ARRIVED' AS resolution
+    FROM ({on_updated(CLEAR_ARRIVED_BREAKS)})
+    UNION ALL
+    SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id, 'CORRECTED'
+    FROM reconciliation_results JOIN updated_bookings b USING (internal_transaction_id)
+    JOIN updated_lines l USING (external_transaction_id)
+    WHERE {OPEN} AND match_status = 'MISMATCH' AND {_agrees("b")}),
+resolved AS MATERIALIZED (
+    SELECT r.* REPLACE (
+               coalesce(n.internal_transaction_id, r.internal_transaction_id) AS internal_transaction_id,
+               coalesce(n.external_transaction_id, r.external_transaction_id) AS external_transaction_id,
+               if(resolution IS NULL, break_status, 'RESOLVED') AS break_status,
+               if(resolution IS NULL, break_resolved_date, greatest({TODAY}, break_open_date)) AS break_resolved_date),
+           resolution
+    FROM reconciliation_results r LEFT JOIN resolutions n USING (reconciliation_result_id))"""
+
+RESOLVE_BREAKS = f"WITH {RESOLVED_STATE} SELECT * EXCLUDE (reconciliation_run_id, created_at) FROM resolved"
+
+_CHANGED_FIELDS = ", ".join(
+    f"if(b.{name} <> was.{name}, '{name}', NULL)"
+    for name in sorted([*_MOVEMENT.split(", "), "amount", "settlement_date"])
+)
+
+REOPEN_CHANGED_MATCHES = f"""
+WITH winners AS (
+    SELECT internal_transaction_id, first(message_id ORDER BY created_at DESC, message_id DESC) AS message_id
+    FROM ({LEDGER_FEED_LOAD}) GROUP BY ALL),
+overturned AS (
+    SELECT reconciliation_result_id, internal_transaction_id AS booking_id, external_transaction_id AS line_id,
+           message_id, concat_ws(',', {_CHANGED_FIELDS}) AS changed_fields,
+           (b.amount::DECIMAL(19, 2) - l.amount)::DECIMAL(19, 2) AS difference,
+           abs(b.settlement_date - l.value_date)::INTEGER AS days,
+           CASE WHEN {_REFERENCED} AND {_equal("b", *_MOVEMENT.split(", "))}
+                THEN [if(b.amount <> l.amount, 'AMOUNT_MISMATCH', 'DATE_MISMATCH')]
+                WHEN {_equal("b", "account_id", "matching_reference")} AND b.currency_code <> l.currency_code
+                THEN ['CURRENCY_MISMATCH']
+                WHEN {_equal("b", "account_id", "transaction_type", "currency_code", "amount", "settlement_date")}
+                     AND b.matching_reference <> l.matching_reference THEN ['REFERENCE_MISMATCH']
+                ELSE ['UNMATCHED_INTERNAL', 'UNMATCHED_EXTERNAL'] END AS codes
+    FROM reconciliation_results JOIN internal_transactions was USING (internal_transaction_id)
+    JOIN ({LEDGER_UPSERT}) b USING (internal_transaction_id) JOIN winners USING (internal_transaction_id)
+    JOIN external_transactions l USING (external_transaction_id)
+    WHERE match_status = 'MATCHED' AND {_agrees("was")} AND NOT {_agrees("b")})
+SELECT reconciliation_result_id AS overturned_result_id, code AS exception_code,
+       if(code = 'UNMATCHED_EXTERNAL', NULL, booking_id) AS internal_transaction_id,
+       if(code = 'UNMATCHED_INTERNAL', NULL, line_id) AS external_transaction_id, message_id, changed_fields,
+       if(len(codes) = 1, difference, NULL) AS amount_difference,
+       if(len(codes) = 1, days, NULL) AS date_difference_days, 'OPEN' AS break_status, {TODAY} AS break_open_date
+FROM (SELECT *, unnest(codes) AS code FROM overturned)"""

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import AGING_THRESHOLD_DAYS
 from tieout.functions.breaks import is_open, match_status_of
+from tieout.functions.text import is_blank
 from tieout.matching.rules import match_outstanding
-from tieout.operators.numbering import numbered
+from tieout.operators.frames import union_all
+from tieout.operators.numbering import next_free_id, numbered
 from tieout.schema import MONEY, RESULTS
-from tieout.sources.tables import Tables, apply_defaults
+from tieout.sources.store import Store
+from tieout.sources.tables import Tables
 from tieout.transactions import PAIR_IDS
 
+REPLACED_RESULTS = "replaced_results"
+OVERTURNED_RESULTS = "overturned_results"
+
+# What a break takes over from the open results that it replaces, besides its age and escalation.
+CARRIED = ("prior_count", "notes_result_id", "notes")
 _COLUMNS = (
     "reconciliation_run_id",
     *PAIR_IDS,
@@ -26,6 +34,7 @@ _COLUMNS = (
     "break_open_date",
     "amount_difference",
     "date_difference_days",
+    *CARRIED,
 )
 
 
@@ -37,19 +46,30 @@ def reconcile(tables: Tables, threshold_days: int = AGING_THRESHOLD_DAYS) -> Dat
     return aged.join(types_by_code(tables.exception_types), "exception_code", "left").selectExpr(*_COLUMNS)
 
 
+def next_result_id(tables: Tables, store: Store) -> int:
+    """An id above those of all results, past ones included, and above any that an adjustment names."""
+    past = (store.read(name) for name in (REPLACED_RESULTS, OVERTURNED_RESULTS) if store.has(name))
+    in_use = union_all(rows.select(RESULTS.key) for rows in (tables.results, tables.adjustments, *past))
+    return next_free_id(in_use, RESULTS.key)
+
+
 def with_result_ids(results: DataFrame, first_id: int) -> DataFrame:
     """Number new results run by run. The same results always get the same ids."""
     order = ["reconciliation_run_id", *PAIR_IDS, "exception_code"]
     return numbered(results, order, RESULTS.key, first_id)
 
 
-def as_model_rows(results: DataFrame, recorded_on: date) -> DataFrame:
-    """New results in the layout of the results table. A difference too wide for its column is left null."""
-    recorded = {
+def as_model_rows(results: DataFrame, recorded_on: date, *further: str) -> DataFrame:
+    """New results in the layout of the results table, followed by the `further` columns.
+
+    A difference too wide for its column is left null, so callers keep such differences elsewhere.
+    """
+    values = {name: F.col(name) for name in results.columns} | {
         "amount_difference": F.col("amount_difference").try_cast(MONEY),
         "created_at": F.lit(recorded_on),
     }
-    return apply_defaults(results.withColumns(recorded), RESULTS)
+    declared = (values.get(field.name, F.lit(None)).cast(field.dtype).alias(field.name) for field in RESULTS.fields)
+    return results.select(*declared, *further)
 
 
 def period_days(runs: DataFrame) -> DataFrame:
@@ -70,20 +90,26 @@ def assign_runs(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def carry_forward(outcomes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Open each break. One that is already open keeps the day it was first seen, and its escalation."""
+    """Open each break. One that is already open keeps the day it was first seen, its escalation and latest notes."""
+    noted = F.when(~is_blank("notes"), F.struct("created_at", RESULTS.key, "notes"))
     priors = (
         stored.where(is_open())
         .groupBy(*PAIR_IDS)
         .agg(
             F.expr("min(break_open_date) AS first_seen"),
             F.expr("bool_or(break_status = 'ESCALATED') AS escalated"),
+            F.count("*").alias("priors"),
+            F.max(noted).alias("noted"),
         )
     )
     return join_on_pair(outcomes, priors).selectExpr(
-        "* EXCEPT (first_seen, escalated)",
+        "* EXCEPT (first_seen, escalated, priors, noted)",
         "CASE WHEN match_status = 'MATCHED' THEN 'NOT_APPLICABLE' WHEN escalated THEN 'ESCALATED' "
         "ELSE 'OPEN' END AS break_status",
         "if(match_status = 'MATCHED', NULL, coalesce(first_seen, run_date)) AS break_open_date",
+        "coalesce(priors, 0) AS prior_count",
+        f"if(match_status = 'MATCHED', NULL, noted.{RESULTS.key}) AS notes_result_id",
+        "if(match_status = 'MATCHED', NULL, noted.notes) AS notes",
     )
 
 

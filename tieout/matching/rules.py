@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
 from tieout.operators.groups import Groups
+from tieout.operators.skew import HotKeys
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import (
@@ -79,6 +80,20 @@ def match_transactions(spark: SparkSession, source: Source) -> DataFrame:
     return match_outstanding(open_tables(spark, source)).drop("business_date")
 
 
+def code_of_pair(booking: str, line: str, rules: Sequence[MatchRule] = RULES) -> Column:
+    """The code under which two transactions, given as struct columns, would pair if they were alone; else null."""
+    codes = []
+    for rule in rules:
+        conditions = [f"{booking}.{name} = {line}.{name}" for name in rule.key]
+        if rule.differs:
+            conditions.append(f"{booking}.{rule.differs} <> {line}.{rule.differs}")
+        applies = F.expr(" AND ".join(conditions))
+        if "matching_reference" in rule.key:
+            applies &= ~is_blank(f"{booking}.matching_reference")
+        codes.append(F.when(applies, rule.code))
+    return F.coalesce(*codes)
+
+
 def match_outstanding(tables: Tables) -> DataFrame:
     transactions = all_transactions(tables)
     return match(outstanding(transactions, tables.results), population=transactions)
@@ -115,7 +130,7 @@ def match(
     for rule, groups in zip(across, across_groups, strict=True):
         rest = _apply(rest, rule, groups)
 
-    with_duplicates = _expand_duplicates(materialize(_outcomes(rest)), crowded.where("copies > 1"))
+    with_duplicates = _expand_duplicates(materialize(_outcomes(rest)), crowded.where("copies > 1"), by_reference)
     return with_duplicates.unionByName(_outcomes(uncontested.where(f"NOT {_IS_FREE}")).drop("has_copies"))
 
 
@@ -184,17 +199,17 @@ def _outcomes(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _expand_duplicates(outcomes: DataFrame, members: DataFrame) -> DataFrame:
+def _expand_duplicates(outcomes: DataFrame, members: DataFrame, by_reference: Groups) -> DataFrame:
     """Replace each outcome that involves a duplicate group by a row per member of that group."""
     of_first_copies = by_transaction(outcomes.where("has_copies"), *PAIR_IDS, *_MEASURES)
-    duplicates = (
-        members.selectExpr("side", "first_copy AS transaction_id", "transaction_id AS member_id")
-        .join(of_first_copies, ["transaction_id", "side"])
-        .selectExpr(
-            f"if({IS_BOOKING}, member_id, internal_transaction_id) AS internal_transaction_id",
-            f"if({IS_LINE}, member_id, external_transaction_id) AS external_transaction_id",
-            "concat('DUPLICATE_', side) AS exception_code",
-            *_MEASURES,
-        )
+    members = members.selectExpr("side", "first_copy AS transaction_id", "transaction_id AS member_id")
+    group = ("transaction_id", "side")
+    # Only a hot reference can hold a hot group of copies.
+    large_groups = HotKeys.of(members, group) if by_reference.hot else HotKeys(group, {})
+    duplicates = large_groups.join(members, of_first_copies, "member_id").selectExpr(
+        f"if({IS_BOOKING}, member_id, internal_transaction_id) AS internal_transaction_id",
+        f"if({IS_LINE}, member_id, external_transaction_id) AS external_transaction_id",
+        "concat('DUPLICATE_', side) AS exception_code",
+        *_MEASURES,
     )
     return outcomes.where("NOT has_copies").drop("has_copies").unionByName(duplicates)

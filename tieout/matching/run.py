@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tieout.defaults import AGING_THRESHOLD_DAYS
-from tieout.matching.results import reconcile, with_result_ids
+from tieout.matching.results import CARRIED, reconcile, with_result_ids
 from tieout.operators.numbering import next_free_id
-from tieout.schema import RESULTS, RUNS
+from tieout.schema import BOOKINGS, LINES, RESULTS, RUNS
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import all_transactions, by_transaction, outstanding
 
 RUN_RESULTS = "run_results"
+_SCHEMA = """reconciliation_result_id bigint, reconciliation_run_id bigint, internal_transaction_id bigint,
+    external_transaction_id bigint, exception_code string, exception_type_id bigint, exception_priority string,
+    match_status string, break_status string, break_open_date date, amount_difference decimal(19,2),
+    date_difference_days int"""
 
 
 class IncompleteRunError(RuntimeError):
@@ -32,15 +35,18 @@ def reconciliation_run(
 
     Outcomes are placed in runs and classified; breaks that were already open keep their age and escalation.
     Nothing is stored unless every outstanding transaction is in a result. Outcomes dated in no run's period
-    are also listed in `outcomes_without_run`. A repeat replaces the earlier results: all of them, or with
-    `only_run` just those of that run. `read_run_results` reads them as they then stand.
+    are also listed in `outcomes_without_run`. A repeat replaces all earlier results.
+
+    With `only_run` it replaces just that run's. The other runs keep their results and the transactions in them,
+    and all remaining transactions are matched afresh; an outcome dated in another run is added to that run.
+    `read_run_results` reads the results as they then stand.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    results = with_result_ids(reconcile(tables, threshold_days), next_free_id(tables.results, RESULTS.key))
-    require_complete(results, tables)
-    if only_run is not None:
-        return _replace_run(store, results, only_run)
-    stored = store.replace(RUN_RESULTS, results, partition_by=[RUNS.key])
+    if only_run is None:
+        results = _new_results(tables, tables.results, threshold_days)
+        stored = store.replace(RUN_RESULTS, results, partition_by=[RUNS.key])
+    else:
+        stored = _replace_run(tables, store, only_run, threshold_days)
     store.replace("outcomes_without_run", stored.where(F.col(RUNS.key).isNull()))
     return stored
 
@@ -52,24 +58,37 @@ def require_complete(results: DataFrame, tables: Tables) -> None:
         raise IncompleteRunError(f"{missed} outstanding transactions are in no result.")
 
 
-def read_run_results(store: Store, schema: StructType | None = None) -> DataFrame:
-    """The stored results, with each run that was replaced alone as it was last replaced."""
-    results = store.read(RUN_RESULTS, schema)
-    replaced = _replaced_runs(store)
-    for run_id in replaced.names():
-        other_runs = results.where(~F.col(RUNS.key).eqNullSafe(int(run_id)))
-        results = replaced.read(run_id, schema).unionByName(other_runs)
+def read_run_results(store: Store) -> DataFrame:
+    """The stored results, with all replacements of single runs applied in their order."""
+    results = store.read(RUN_RESULTS, _SCHEMA)
+    replacements = _replacements(store)
+    for name in replacements.names():
+        other_runs = results.where(~F.col(RUNS.key).eqNullSafe(int(name.partition("_run_")[2])))
+        results = replacements.read(name, _SCHEMA).unionByName(other_runs)
+    return results
+
+
+def _new_results(tables: Tables, ids_in_use: DataFrame, threshold_days: int) -> DataFrame:
+    results = with_result_ids(reconcile(tables, threshold_days).drop(*CARRIED), next_free_id(ids_in_use, RESULTS.key))
+    require_complete(results, tables)
     return results
 
 
-def _replace_run(store: Store, results: DataFrame, run_id: int) -> DataFrame:
-    """Swap one run's results. They get new ids, since the run may have outgrown its range of them."""
-    ids_in_use = read_run_results(store, results.schema).select(RESULTS.key).union(results.select(RESULTS.key))
-    of_run = results.where(F.col(RUNS.key) == run_id).drop(RESULTS.key)
-    _replaced_runs(store).replace(str(run_id), with_result_ids(of_run, next_free_id(ids_in_use, RESULTS.key)))
-    return read_run_results(store, results.schema)
+def _replace_run(tables: Tables, store: Store, run_id: int, threshold_days: int) -> DataFrame:
+    """Every outstanding transaction is either held by another run or in the new results, and never both."""
+    before = read_run_results(store)
+    held = before.where(~F.col(RUNS.key).eqNullSafe(run_id))
+    free = {
+        side.name: tables[side.name].join(held.select(side.key).distinct(), side.key, "left_anti")
+        for side in (BOOKINGS, LINES)
+    }
+    ids_in_use = before.select(RESULTS.key).union(tables.results.select(RESULTS.key))
+    results = _new_results(tables.replacing(**free), ids_in_use, threshold_days)
+    replacements = _replacements(store)
+    replacements.replace(f"{len(replacements.names()):06d}_run_{run_id}", results)
+    return read_run_results(store)
 
 
-def _replaced_runs(store: Store) -> Store:
+def _replacements(store: Store) -> Store:
     """Single runs are kept inside the full set that they amend, so the next full set supersedes them too."""
     return Store(store.spark, f"{store.paths(RUN_RESULTS)[0]}/_replaced_runs")

@@ -1,51 +1,159 @@
-"""The period close."""
+"""Closing the books, and keeping that safe to repeat.
+
+A close always builds on the results as they stand in the target, and publishes them in one write that is labelled
+with its date and the version of its inputs. From those labels a later call knows where it stands:
+
+- The close was stopped before publishing: it carries on after its last finished stage, unless an input has changed.
+- It is published and nothing has changed since: only its reports are written again.
+- An input or the results have changed since: it is done again on top of them.
+- A close of a later date is published: nothing is written. It returns what it reported then, or is refused.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.defaults import AS_OF
-from tieout.functions.breaks import is_open
+from tieout.functions.breaks import days_open, is_open
+from tieout.ingest.staged import merge_staged_transactions
+from tieout.matching.corrections import resolve_open_breaks
 from tieout.matching.lifecycle import close_adjusted_breaks
-from tieout.matching.results import as_model_rows, reconcile, with_result_ids
-from tieout.operators.numbering import next_free_id
+from tieout.matching.results import REPLACED_RESULTS, as_model_rows, next_result_id, reconcile, with_result_ids
 from tieout.quality.result_logic import result_logic_summary
-from tieout.reports.summaries import monthly_summary
-from tieout.schema import RESULTS
+from tieout.reports.listings import open_breaks_worklist
+from tieout.reports.summaries import exception_summary, monthly_summary
+from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, MONEY, RESULTS, RUNS, STAGED
+from tieout.session import run_together
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
+from tieout.transactions import PAIR_IDS
+
+log = logging.getLogger(__name__)
+
+_INPUTS = [table.name for table in (BOOKINGS, LINES, RUNS, EXCEPTION_TYPES, ADJUSTMENTS)]
+# Stored beside the declared columns of each new result.
+_PROVENANCE = ("exception_code", "prior_count", "notes_result_id")
+
+
+class SupersededCloseError(RuntimeError):
+    """The books have been closed for a later date."""
 
 
 def period_close(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Close the books: apply adjustments, reconcile what is outstanding, validate and report monthly accuracy.
 
-    Breaks still open after the adjustments are replaced by new results and kept in `replaced_results`. The
-    target gets the final `reconciliation_results`, their `result_logic_summary` and the `monthly_summary`,
-    which is returned.
+    Breaks still open after the adjustments are replaced by new results, which keep their age, escalation and
+    latest notes, and are filed in `replaced_results`. The target gets the final `reconciliation_results`, their
+    `result_logic_summary` and the `monthly_summary`, which is returned. A close may be repeated or restarted: it
+    applies no stage twice, is done afresh if its inputs have changed, and never undoes a later close.
+    """
+    close = _Close("period", Store(spark, target), as_of)
+    reports = {job.__name__: partial(job, spark) for job in (result_logic_summary, monthly_summary)}
+    tables = open_tables(spark, source).reopened()
+    return close.run(tables, lambda current: current.results.where(is_open()), reports)["monthly_summary"]
+
+
+def break_lifecycle(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Resolve breaks by arrival, correction and adjustment, reconcile the rest, and hand over what remains.
 
-    A close is known by its target and `as_of`. Its two costly stages are stored under that date as they
-    finish, so starting it again carries on after the last finished one and never applies a stage twice.
+    This is `resolve_breaks` followed by `period_close`, published as one, and as safe to repeat. The target also
+    gets the `open_breaks_worklist`, `exception_summary` and `result_logic_summary` of the final table. Returns the
+    `remaining_breaks` with their age, the number of open results that each replaced and the latest of their notes.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    stages = Store(spark, f"{store.folder}/close_{as_of.isoformat()}")
+    tables, store = open_tables(spark, source).reopened(), Store(spark, target)
+    close = _Close("lifecycle", store, as_of)
+    if not close.later_dates():
+        merge_staged_transactions(tables, store)
+    reports = {
+        "remaining_breaks": lambda _: _remaining_breaks(store.read(RESULTS.name), as_of),
+        "open_breaks_worklist": partial(open_breaks_worklist, spark, as_of=as_of),
+        "exception_summary": partial(exception_summary, spark),
+        "result_logic_summary": partial(result_logic_summary, spark),
+    }
+    written = close.run(tables.with_stored(store, *STAGED), partial(resolve_open_breaks, as_of=as_of), reports)
+    return written["remaining_breaks"]
+
+
+@dataclass(frozen=True)
+class _Close:
+    kind: str
+    store: Store
+    as_of: date
+
+    def later_dates(self) -> list[date]:
+        labels = (label.split(".") for label in self.store.labels(RESULTS.name) if label.startswith("close."))
+        return [day for _, text, *_ in labels if (day := date.fromisoformat(text)) > self.as_of]
+
+    def run(
+        self,
+        tables: Tables,
+        open_breaks: Callable[[Tables], DataFrame],
+        reports: Mapping[str, Callable[[Tables], DataFrame]],
+    ) -> dict[str, DataFrame]:
+        """Publish the close and its reports. `open_breaks` gives the open results, and may resolve some of them."""
+        store, label = self.store, f"close.{self.as_of:%Y%m%d}.{self.kind}.{tables.version(*_INPUTS)}"
+        if later := self.later_dates():
+            if not all(label in store.labels(name) for name in reports):
+                raise SupersededCloseError(
+                    f"The books are closed as of {max(later)}, and were not closed as of {self.as_of} on these inputs."
+                )
+            log.warning("The close of %s stands. Returning what was reported on %s.", max(later), self.as_of)
+            return {name: store.read_labelled(name, label) for name in reports}
+
+        if store.labels(RESULTS.name)[-1:] != [label]:
+            self._publish(tables.with_stored(store, RESULTS), open_breaks, label)
+        closed = tables.with_stored(store, RESULTS)
+
+        def write(name: str) -> DataFrame:
+            return store.replace(name, reports[name](closed), label=label)
+
+        return run_together(store.spark, {name: partial(write, name) for name in reports})
+
+    def _publish(self, tables: Tables, open_breaks: Callable[[Tables], DataFrame], label: str) -> None:
+        """The two stages hold only the results that change; all others go straight into the final table."""
+        store, as_of = self.store, self.as_of
+        stages = Store(store.spark, f"{store.folder}/_stages/{label}.{tables.version(RESULTS.name)}")
+        settled = tables.results.where(~is_open()).select(*RESULTS.columns)
+        adjusted = stages.once(
+            "adjusted", lambda: close_adjusted_breaks(open_breaks(tables), tables.adjustments, as_of)
+        ).select(*RESULTS.columns)
+        before = tables.replacing(reconciliation_results=settled.union(adjusted))
+        new = stages.once("reconciled", lambda: with_result_ids(reconcile(before), next_result_id(tables, store)))
 
-    adjusted = stages.once("adjusted", lambda: close_adjusted_breaks(tables.results, tables.adjustments, as_of))
-    adjusted = adjusted.select(*RESULTS.columns)
-    new = stages.once("reconciled", lambda: _new_results(tables.replacing(reconciliation_results=adjusted), as_of))
+        history = adjusted.where(is_open()).withColumn("replaced_on", F.lit(as_of))
+        records = {
+            "history": partial(store.append_new, REPLACED_RESULTS, history, RESULTS.key),
+            "wide differences": partial(_report_wide_differences, store, new),
+        }
+        run_together(store.spark, records)
+        kept, added = settled.union(adjusted.where(~is_open())), as_model_rows(new, as_of, *_PROVENANCE)
+        store.replace(RESULTS.name, kept.unionByName(added, allowMissingColumns=True), label=label)
 
-    history = adjusted.where(is_open()).withColumn("replaced_on", F.lit(as_of))
-    store.append("replaced_results", history, number=int(f"{as_of:%Y%m%d}"))
-    final = store.replace(RESULTS.name, adjusted.where(~is_open()).unionByName(new))
 
-    closed = tables.replacing(reconciliation_results=final)
-    reports = {report.__name__: report(spark, closed) for report in (result_logic_summary, monthly_summary)}
-    return store.replace_each(reports)["monthly_summary"]
+def _report_wide_differences(store: Store, new: DataFrame) -> None:
+    too_wide = new.where(f"amount_difference IS NOT NULL AND try_cast(amount_difference AS {MONEY}) IS NULL")
+    if count := too_wide.count():
+        store.append_new("wide_differences", too_wide.select(RESULTS.key, *PAIR_IDS, "amount_difference"), RESULTS.key)
+        log.warning("%d amount differences do not fit the results table. They are in wide_differences.", count)
 
 
-def _new_results(tables: Tables, as_of: date) -> DataFrame:
-    # An adjustment that names a missing result must not come to name a new one.
-    ids_in_use = tables.results.select(RESULTS.key).union(tables.adjustments.select(RESULTS.key))
-    return as_model_rows(with_result_ids(reconcile(tables), next_free_id(ids_in_use, RESULTS.key)), as_of)
+def _remaining_breaks(results: DataFrame, as_of: date) -> DataFrame:
+    return results.where(is_open()).select(
+        *PAIR_IDS,
+        "exception_code",
+        RUNS.key,
+        "match_status",
+        "break_status",
+        "break_open_date",
+        days_open(as_of).alias("days_open"),
+        "prior_count",
+        "notes_result_id",
+        "notes",
+    )

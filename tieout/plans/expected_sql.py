@@ -1,11 +1,11 @@
 """What the end-to-end jobs return, stated in DuckDB SQL."""
 
 from tieout.dashboard.expected_sql import is_urgent, stripped
-from tieout.matching.expected_sql import ADJUSTED_RESULTS, new_results
+from tieout.matching.expected_sql import ADJUSTED_RESULTS, RESOLVED_STATE, new_results, on_updated
 from tieout.quality import expected_sql as quality
 from tieout.reports import expected_sql as reports
 from tieout.schema import MODEL, TABLES, Table
-from tieout.sql_terms import OPEN, counts, union
+from tieout.sql_terms import OPEN, TODAY, blank, counts, reading, union
 
 
 def _fates(table: Table) -> str:
@@ -43,6 +43,21 @@ closed AS (
     SELECT reconciliation_run_id, exception_type_id, match_status, break_status FROM ({new_results("adjusted")}))
 {reports.by_month("closed")}"""
 
+BREAK_LIFECYCLE = f"""
+WITH {RESOLVED_STATE},
+adjusted AS MATERIALIZED {reading(ADJUSTED_RESULTS, reconciliation_results="resolved")},
+priors AS (
+    SELECT internal_transaction_id AS booking_id, external_transaction_id AS line_id, count(*) AS prior_count,
+           first({{'id': reconciliation_result_id, 'text': notes}}
+                 ORDER BY created_at DESC, reconciliation_result_id DESC) FILTER (NOT {blank("notes")}) AS noted
+    FROM adjusted WHERE {OPEN} GROUP BY ALL)
+SELECT internal_transaction_id, external_transaction_id, exception_code, reconciliation_run_id, match_status,
+       break_status, break_open_date, ({TODAY} - break_open_date)::INTEGER AS days_open,
+       coalesce(prior_count, 0) AS prior_count, noted.id AS notes_result_id, noted.text AS notes
+FROM ({on_updated(new_results("adjusted"))}) LEFT JOIN priors
+  ON booking_id IS NOT DISTINCT FROM internal_transaction_id AND line_id IS NOT DISTINCT FROM external_transaction_id
+WHERE {OPEN}"""
+
 _WORKLISTS = {
     "open_breaks_worklist": f"({reports.OPEN_BREAKS_WORKLIST})",
     "aged_by_severity": f"({reports.AGED_BY_SEVERITY})",

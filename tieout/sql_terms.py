@@ -4,6 +4,7 @@ Each job package has such a module. It states in plain DuckDB SQL what the packa
 regard for scale, in a constant named after each job. The tests compare the two; no job runs this SQL.
 """
 
+import re
 from collections.abc import Iterable
 
 OPEN = "break_status IN ('OPEN', 'ESCALATED')"
@@ -36,6 +37,11 @@ def outstanding(results: str = "reconciliation_results") -> str:
         UNION ALL SELECT 'EXTERNAL', external_transaction_id FROM {results} WHERE NOT {OPEN}) USING (side, id))"""
 
 
+def reading(sql: str, **replacements: str) -> str:
+    """The statement with other tables, such as common table expressions, in place of the named ones."""
+    return re.sub(rf"\b({'|'.join(replacements)})\b", lambda name: replacements[name[0]], sql)
+
+
 def blank(text: str) -> str:
     return f"(coalesce(trim({text}, ' '), '') = '')"
 
