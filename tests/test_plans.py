@@ -1,7 +1,9 @@
 """Scans read only what a job needs."""
 
 import re
+from datetime import date
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def test_the_status_filter_reaches_the_scan_and_unused_columns_are_pruned(spark,
 def test_a_check_reads_only_its_own_columns(spark, awkward_tables, configure):
     found = scans(quality.check_rule_violations(spark, awkward_tables), configure)
     assert found["internal_transactions"].endswith("struct<internal_transaction_id:bigint,amount:decimal(18,2)>")
+
+
+def test_the_age_bound_reaches_the_scan(spark, awkward_tables, configure):
+    found = scans(reports.aged_exceptions(spark, awkward_tables, as_of=date(2026, 6, 29)), configure)
+    assert "LessThan(break_open_date,2026-06-24)" in found["reconciliation_results"]
+
+
+def test_a_session_that_would_leave_skew_unsplit_is_warned_of(spark, awkward_tables, configure):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    with pytest.warns(UserWarning, match="skewJoin"):
+        reports.open_breaks(spark, awkward_tables)

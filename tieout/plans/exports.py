@@ -45,7 +45,8 @@ def export_report_extracts(
     def read_back(file_name: str) -> DataFrame:
         layout = EXTRACTS[file_name]
         cells = (name if name in layout else f"CAST(NULL AS string) AS {name}" for name in _PROOF_CELLS)
-        records = read_in_order(spark, folders[file_name], layout)
+        wanted = [layout[0], *(name for name in _PROOF_CELLS if name in layout)]
+        records = read_in_order(spark, folders[file_name], layout, wanted)
         return records.selectExpr(f"'{file_name}' AS file_name", "position", f"{layout[0]} AS first_cell", *cells)
 
     return union_all(run_together(spark, {name: partial(read_back, name) for name in folders}).values())

@@ -1,6 +1,6 @@
 """Views, summaries and worklists over the stored results."""
 
-from tieout.reports.duplicates import duplicate_external_groups, duplicate_internal_groups
+from tieout.reports.duplicates import duplicate_external_groups, duplicate_internal_groups, duplicate_review
 from tieout.reports.listings import (
     aged_by_severity,
     aged_exceptions,
@@ -24,6 +24,7 @@ __all__ = [
     "date_mismatches",
     "duplicate_external_groups",
     "duplicate_internal_groups",
+    "duplicate_review",
     "exception_summary",
     "matched_transactions",
     "monthly_summary",

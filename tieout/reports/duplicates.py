@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.text import is_blank
 from tieout.operators.frames import repeated_keys
-from tieout.operators.joins import join_summary
+from tieout.operators.groups import Groups
+from tieout.operators.skew import join_lookup
 from tieout.schema import BOOKINGS, LINES
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import DUPLICATE_KEY, EXACT_KEY, IS_BOOKING, all_transactions
 
 # The columns in which copies of a booking, and of a statement line, are equal.
 _MOVEMENT = ("transaction_type", "direction", "currency_code", "amount")
@@ -34,14 +38,50 @@ def duplicate_external_groups(spark: SparkSession, source: Source) -> DataFrame:
     return groups.orderBy(F.desc("duplicate_count"), "external_reference", *LINE_COPY_KEY)
 
 
+def duplicate_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell for every duplicated booking and line whether the other side confirms it or it is a surplus copy.
+
+    One row per member of a duplicate group, however large. The lowest id is the ORIGINAL and names the group. A
+    later copy is CONFIRMED if the other side has at least as many exactly matching transactions, else SURPLUS.
+    """
+    transactions = all_transactions(open_tables(spark, source)).select("transaction_id", *DUPLICATE_KEY)
+    verdict = "if(copy_no = 1, 'ORIGINAL', if(copy_no <= counterpart_count, 'CONFIRMED', 'SURPLUS'))"
+    members = Groups.of(transactions, EXACT_KEY).separately(transactions, _numbered_copies)
+    return members.selectExpr(
+        "side",
+        "transaction_id",
+        "group_id",
+        "account_id",
+        "currency_code",
+        "amount",
+        "duplicate_count",
+        "copy_no",
+        "counterpart_count",
+        f"{verdict} AS verdict",
+    )
+
+
+def _numbered_copies(transactions: DataFrame, alike: Groups) -> DataFrame:
+    """Copies match each other exactly, so their groups lie within those of `alike`, which hold both sides."""
+    counted = alike.with_totals(transactions, alike=F.count("*"), bookings=F.expr(f"count_if({IS_BOOKING})"))
+    own_side = F.expr(f"if({IS_BOOKING}, bookings, alike - bookings)")
+    counterparts = F.when(is_blank("matching_reference"), 0).otherwise(F.col("alike") - own_side)
+    suspects = counted.where(own_side > 1).withColumn("counterpart_count", counterparts)
+
+    (copies,) = alike.finer(transactions, [DUPLICATE_KEY])
+    sized = copies.with_totals(copies.prepare(suspects), duplicate_count=F.count("*"), group_id=F.min("transaction_id"))
+    return copies.with_position(copies.prepare(sized.where("duplicate_count > 1")), ["transaction_id"], "copy_no")
+
+
 def groups_with_ids(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """Each repeated key with its size and its ids in ascending order.
 
-    The list is one value however large the group is. It is put together from pieces that are sorted and
-    formatted in parallel, one per range of ids, so the last task holds no more than the finished text.
+    The list is one value, which Spark limits to 2 GB; `duplicate_review` has no such limit. It is put together
+    from pieces that are sorted and formatted in parallel, so the last task holds no more than the finished text.
     """
     hashed = rows.withColumn("fingerprint", F.xxhash64(*key))
-    suspects = join_summary(hashed, repeated_keys(hashed, ["fingerprint"]), ["fingerprint"], "left_semi")
+    repeated = materialize(repeated_keys(hashed, ["fingerprint"]).select("fingerprint"))
+    suspects = join_lookup(hashed, repeated, ["fingerprint"], id_column, "left_semi")
     pieces = suspects.groupBy(*key, F.shiftright(id_column, _ID_RANGE_BITS).alias("id_range")).agg(
         F.count("*").alias("size"),
         F.expr(f"array_join(CAST(sort_array(collect_list({id_column})) AS array<string>), ', ') AS ids"),

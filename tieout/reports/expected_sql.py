@@ -1,7 +1,7 @@
 """What the reports return, stated in DuckDB SQL."""
 
 from tieout.reports import layouts
-from tieout.sql_terms import CLOSED, OPEN, TODAY, aging_bucket, percent, union
+from tieout.sql_terms import CLOSED, OPEN, TODAY, TRANSACTIONS, aging_bucket, blank, percent, union
 
 
 def reportable(results: str = "reconciliation_results") -> str:
@@ -102,6 +102,17 @@ DUPLICATE_EXTERNAL_GROUPS = _duplicate_groups(
     "external", f"account_id, external_reference, matching_reference, statement_reference, {_MOVEMENT}, value_date"
 )
 
+DUPLICATE_REVIEW = f"""
+SELECT side, id AS transaction_id, min(id) OVER copies AS group_id, account_id, currency_code, amount,
+       count(*) OVER copies AS duplicate_count, row_number() OVER (copies ORDER BY id) AS copy_no,
+       if({blank("matching_reference")}, 0, count(*) OVER alike - count(*) OVER own_side) AS counterpart_count,
+       if(copy_no = 1, 'ORIGINAL', if(copy_no <= counterpart_count, 'CONFIRMED', 'SURPLUS')) AS verdict
+FROM {TRANSACTIONS}
+WINDOW alike AS (PARTITION BY account_id, matching_reference, {_MOVEMENT}, dated),
+       own_side AS (PARTITION BY account_id, matching_reference, {_MOVEMENT}, dated, side),
+       copies AS (PARTITION BY account_id, matching_reference, {_MOVEMENT}, dated, side, raw_reference, origin)
+QUALIFY duplicate_count > 1"""
+
 PUBLISH_REPORTING_VIEWS = union(
     f"SELECT '{name}' AS view_name, count(*) AS row_count, {width} AS column_count FROM ({rows})"
     for name, rows, width in (

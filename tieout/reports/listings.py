@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
-from tieout.functions.breaks import aging_bucket, is_open, priority_rank
+from tieout.functions.breaks import aging_bucket, is_aged, is_open, priority_rank
 from tieout.operators.numbering import numbered
 from tieout.reports import layouts
 from tieout.reports.detail import detail_view
@@ -64,7 +64,7 @@ def aged_exceptions(
     spark: SparkSession, source: Source, as_of: date = AS_OF, threshold_days: int = AGING_THRESHOLD_DAYS
 ) -> DataFrame:
     """Breaks that have been open for longer than the threshold, with their aging bucket."""
-    return aged_view(_detail(spark, source, as_of), threshold_days)
+    return aged_view(_aged_detail(spark, source, as_of, threshold_days), threshold_days)
 
 
 def open_breaks_worklist(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -76,7 +76,7 @@ def aged_by_severity(
     spark: SparkSession, source: Source, as_of: date = AS_OF, threshold_days: int = AGING_THRESHOLD_DAYS
 ) -> DataFrame:
     """The numbered escalation list of all aged breaks, longest overdue first."""
-    return escalation_list(_detail(spark, source, as_of), threshold_days)
+    return escalation_list(_aged_detail(spark, source, as_of, threshold_days), threshold_days)
 
 
 def matched_transactions(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,3 +106,7 @@ def reference_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 def _detail(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     return detail_view(open_tables(spark, source), as_of)
+
+
+def _aged_detail(spark: SparkSession, source: Source, as_of: date, threshold_days: int) -> DataFrame:
+    return _detail(spark, source, as_of).where(is_aged(as_of, threshold_days))

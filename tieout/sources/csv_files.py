@@ -30,13 +30,17 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
-def read_in_order(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records that `csv_writer` wrote, as unchanged text, with their `position` over all part files."""
+def read_in_order(spark: SparkSession, folder: str, columns: Sequence[str], wanted: Sequence[str] = ()) -> DataFrame:
+    """The records that `csv_writer` wrote, as unchanged text, with their `position` over all part files.
+
+    Of the files' `columns`, only those that are `wanted` are read; by default all.
+    """
+    wanted = wanted or columns
     reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
     records = reader.options(**READ_OPTIONS, lineSep="\n", enforceSchema="false").csv(folder)
     # One task reads a whole part file, so the file's records get consecutive ordinals.
     ordered = materialize(
-        records.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _ordinal")
+        records.selectExpr(*wanted, "_metadata.file_name AS _file", "monotonically_increasing_id() AS _ordinal")
     )
     # The writer made at most one file per partition, so there are only as many shifts.
     files = ordered.groupBy("_file").agg(F.max("_ordinal"), F.count("*")).collect()
@@ -45,7 +49,7 @@ def read_in_order(spark: SparkSession, folder: str, columns: Sequence[str]) -> D
     shifts = {name: position - ordinal for (name, ordinal, _), position in zip(files, last_positions, strict=True)}
     by_file = pa.table({"_file": pa.array(shifts.keys(), pa.string()), "_shift": pa.array(shifts.values(), pa.int64())})
     shifted = ordered.join(F.broadcast(spark.createDataFrame(by_file)), "_file")
-    return shifted.selectExpr("_ordinal + _shift AS position", *columns)
+    return shifted.selectExpr("_ordinal + _shift AS position", *wanted)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
