@@ -78,15 +78,18 @@ def test_nearest_date_pairing_is_the_greedy_one(spark, source):
     assert_greedy_pairing(spark, source)
 
 
-def test_a_chain_too_long_for_one_task_is_paired_block_by_block(spark, tables_of, tiny_tasks):
+def test_a_chain_too_long_for_one_task_is_paired_block_by_block_and_others_at_once(spark, tables_of, tiny_tasks):
     random = Random(8)
+    bookings = [booking(key, "", on=day(random.choice([0, 0, 2, 4, 8, 9, 13]))) for key in range(90)]
+    lines = [line(key, "", on=day(random.choice([1, 3, 3, 5, 7, 9, 11]))) for key in range(90)]
     source = tables_of(
-        internal_transactions=[booking(key, "", on=day(random.choice([0, 0, 2, 4, 8, 9, 13]))) for key in range(90)],
-        external_transactions=[line(key, "", on=day(random.choice([1, 3, 3, 5, 7, 9, 11]))) for key in range(90)],
+        internal_transactions=[*bookings, booking(100, "", 7)], external_transactions=[*lines, line(100, "", 7, day(3))]
     )
     with patch.object(pairing, "walk_groups", wraps=pairing.walk_groups) as step:
         assert_greedy_pairing(spark, source)
-    assert step.call_count > 1
+    walked = [values(call.args[0], "amount", "side", "block") for call in step.call_args_list]
+    assert len(walked) > 4 and {block for *_, block in walked[0]} == {0}
+    assert sum((7, "INTERNAL", 0) in runs for runs in walked) == 1
 
 
 @on("sample", "standing_orders")
@@ -161,12 +164,12 @@ def test_receipts_are_netted_against_payments(spark, tables_of):
         ],
         external_transactions=[line(1, "x", 40, day(1), direction="OUT"), line(2, "y", 100, day(2))],
     )
-    nets = investigation.netting_subset_search(spark, source)
+    nets = investigation.netted_batches(spark, source)
     assert sorted(values(nets, *PAIR_IDS, "net_amount")) == [(1, 1, -40), (2, 1, -40), (3, 1, -40)]
 
 
 def all_nets(bookings: list, lines: list) -> set[tuple[int, frozenset]]:
-    """Every line with every set of bookings that could explain it."""
+    """Every line with every choice of whole batches that could explain it."""
 
     def cash(transaction):
         return {"IN": transaction.amount, "OUT": -transaction.amount}.get(transaction.direction)
@@ -189,7 +192,7 @@ def all_nets(bookings: list, lines: list) -> set[tuple[int, frozenset]]:
 @on("sample", "standing_orders")
 def test_nets_add_up_share_nothing_and_leave_none_unfound(spark, source):
     possible = all_nets(*brute_force.sides(source, STRAYS))
-    used = values(investigation.netting_subset_search(spark, source), *PAIR_IDS)
+    used = values(investigation.netted_batches(spark, source), *PAIR_IDS)
     found = {line_id: frozenset(one for one, other in used if other == line_id) for _, line_id in used}
     used_bookings = set().union(*found.values())
     assert found and set(found.items()) <= possible and len(used_bookings) == len(used)

@@ -5,9 +5,10 @@ other side of the same account.
 """
 
 from tieout.investigation.candidates import reference_typo_candidates, tolerance_candidates, wrong_account_candidates
+from tieout.investigation.causes import open_break_causes
 from tieout.investigation.clusters import counterparty_clusters, investigation_cases
 from tieout.investigation.completeness import missing_counterparts, statement_gaps
-from tieout.investigation.netting import netting_subset_search
+from tieout.investigation.netting import netted_batches
 from tieout.investigation.pairing import maximum_pairing, nearest_date_pairing
 from tieout.investigation.settlements import batched_payouts, partial_settlements
 from tieout.investigation.statements import repeated_statement_imports, unusual_statement_amounts
@@ -19,7 +20,8 @@ __all__ = [
     "maximum_pairing",
     "missing_counterparts",
     "nearest_date_pairing",
-    "netting_subset_search",
+    "netted_batches",
+    "open_break_causes",
     "partial_settlements",
     "reference_typo_candidates",
     "repeated_statement_imports",

@@ -1,6 +1,6 @@
 """What the investigation jobs return, stated in DuckDB SQL that simply tries all pairs."""
 
-from tieout.sql_terms import STRAYS, TRANSACTIONS, blank
+from tieout.sql_terms import OPEN, STRAYS, TRANSACTIONS, blank
 
 _STRAYS = f"""strays AS MATERIALIZED {STRAYS},
 b AS (SELECT * FROM strays WHERE side = 'INTERNAL'), l AS (SELECT * FROM strays WHERE side = 'EXTERNAL')"""
@@ -105,3 +105,37 @@ SELECT external_transaction_id, account_id, currency_code, transaction_type, amo
        spread::DECIMAL(19, 2) AS median_deviation, line_count
 FROM external_transactions JOIN spreads USING (account_id, currency_code, transaction_type)
 WHERE amount > median_amount + 10 * spread"""
+
+OPEN_BREAK_CAUSES = f"""
+WITH pairs(cause, booking_id, line_id) AS MATERIALIZED (
+    SELECT 'WRONG_ACCOUNT', internal_transaction_id, external_transaction_id FROM ({WRONG_ACCOUNT_CANDIDATES})
+    UNION ALL
+    SELECT 'MISTYPED_REFERENCE', internal_transaction_id, external_transaction_id FROM ({REFERENCE_TYPO_CANDIDATES})
+    UNION ALL
+    SELECT 'PARTIAL_SETTLEMENT', internal_transaction_id, external_transaction_id
+    FROM internal_transactions
+    JOIN external_transactions USING (account_id, matching_reference, currency_code, direction)
+    WHERE internal_transaction_id IN (SELECT internal_transaction_id FROM ({PARTIAL_SETTLEMENTS}))
+    UNION ALL
+    SELECT 'BATCHED_PAYOUT', s.id, external_transaction_id
+    FROM (SELECT external_transaction_id, settlement_date AS dated FROM ({BATCHED_PAYOUTS}))
+    JOIN external_transactions USING (external_transaction_id)
+    JOIN {STRAYS} s USING (account_id, transaction_type, direction, currency_code, dated) WHERE s.side = 'INTERNAL'
+    UNION ALL
+    SELECT 'MISSING_STATEMENT', internal_transaction_id, NULL
+    FROM internal_transactions JOIN ({STATEMENT_GAPS}) USING (account_id)
+    WHERE settlement_date BETWEEN first_date AND last_date
+    UNION ALL
+    SELECT 'REPEATED_IMPORT', NULL, external_transaction_id
+    FROM external_transactions JOIN ({REPEATED_STATEMENT_IMPORTS}) USING (account_id)
+    WHERE statement_reference IN (first_statement, second_statement)),
+evidence AS (
+    SELECT reconciliation_result_id, cause, 'INTERNAL' AS side
+    FROM reconciliation_results JOIN pairs ON booking_id = internal_transaction_id
+    UNION
+    SELECT reconciliation_result_id, cause, 'EXTERNAL'
+    FROM reconciliation_results JOIN pairs ON line_id = external_transaction_id)
+SELECT reconciliation_result_id, coalesce(cause, 'UNEXPLAINED') AS cause,
+       if(count(side) = 2, 'BOTH', min(side)) AS evidence_side, exception_code
+FROM reconciliation_results LEFT JOIN exception_types USING (exception_type_id)
+LEFT JOIN evidence USING (reconciliation_result_id) WHERE {OPEN} GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Statement lines that settle several bookings at once, receipts net of payments."""
+"""Statement lines that settle several batches of bookings at once, receipts net of payments."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tieout.defaults import DATE_TOLERANCE_DAYS
 from tieout.functions.amounts import signed_amount
 from tieout.operators.groups import Groups
 from tieout.operators.sequential import walk_groups
+from tieout.operators.skew import join_spread
 from tieout.schema import BOOKINGS, LINES, MONEY, MONEY_TOTAL
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, open_tables
@@ -30,13 +31,13 @@ _ALL_SUBSETS = f"""aggregate(
         subset.batches | part.batches AS batches, subset.net + part.net AS net, subset.size + part.size AS size))))"""
 
 
-def netting_subset_search(spark: SparkSession, source: Source, max_days: int = DATE_TOLERANCE_DAYS) -> DataFrame:
-    """Explain stray lines as the exact net of several stray bookings, using no booking or line twice.
+def netted_batches(spark: SparkSession, source: Source, max_days: int = DATE_TOLERANCE_DAYS) -> DataFrame:
+    """Explain stray lines as the exact net of whole batches of one day, using no batch or line twice.
 
-    Providers net by kind of business, so a net is all of an account's stray bookings of one settlement date
-    in some subset of the transaction types: their receipts, their payments or both. Every such net is tried,
-    with any number of bookings, against the lines of the next `max_days`. Arbitrary subsets of single bookings
-    are not nets in this sense: among a few dozen bookings, one of them meets almost any amount by chance.
+    A batch is all of an account's stray bookings of one settlement date, type and direction. A net takes the
+    receipts, the payments or both of any choice of types, and every such net is tried against the lines of the
+    next `max_days`. This is no search over single bookings: among a few dozen of those, some subset meets almost
+    any amount by chance. An account has at most 3,072 nets a day, however many bookings it has.
 
     Where explanations compete, the shorter delay wins, then the one with more bookings. One row per booking
     used; the `signed_amount`s of a line's bookings add up to its `net_amount`.
@@ -62,7 +63,7 @@ def netting_subset_search(spark: SparkSession, source: Source, max_days: int = D
     queued_lines = Groups.of(lines, _EQUAL_LINES).with_position(lines, [LINES.key])
     explained = materialize(chosen.join(queued_lines, [*_EQUAL_LINES, "position"]))
     return (
-        bookings.join(explained, list(_POOL_DAY))
+        join_spread(bookings, explained, _POOL_DAY, BOOKINGS.key)
         .where("(batches & batch) <> 0")
         .select(LINES.key, BOOKINGS.key, *_POOL_DAY, "value_date", "signed_amount", "net_amount", "booking_count")
     )

@@ -6,18 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
+from tieout.operators.skew import join_spread
 from tieout.schema import MONEY, MONEY_TOTAL
 from tieout.sources.tables import Source, open_tables
 from tieout.transactions import IS_BOOKING, IS_LINE, REFERENCE_KEY, all_transactions, strays
 
+INSTALMENT_KEY = (*REFERENCE_KEY, "currency_code", "direction")
+BATCH_KEY = ("account_id", "currency_code", "transaction_type", "direction")
+_PAYOUT_DAYS = 2
+
 
 def partial_settlements(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings that were paid in several smaller lines under their reference, and what remains to be paid."""
+    return instalment_groups(all_transactions(open_tables(spark, source))).selectExpr(
+        "internal_transaction_id",
+        "account_id",
+        "currency_code",
+        "line_count",
+        "booked_amount",
+        "settled_amount",
+        "booked_amount - settled_amount AS remaining_amount",
+        "first_value_date",
+        "last_value_date",
+        "CASE WHEN settled_amount < booked_amount THEN 'SHORT' WHEN settled_amount > booked_amount "
+        "THEN 'OVER' ELSE 'FULL' END AS settlement_state",
+    )
+
+
+def instalment_groups(transactions: DataFrame) -> DataFrame:
+    """One row per `INSTALMENT_KEY` that has one booking and several lines, each smaller than the booking."""
     of_bookings, of_lines = f"FILTER (WHERE {IS_BOOKING})", f"FILTER (WHERE {IS_LINE})"
     return (
-        all_transactions(open_tables(spark, source))
-        .where(~is_blank("matching_reference"))
-        .groupBy(*REFERENCE_KEY, "currency_code", "direction")
+        transactions.where(~is_blank("matching_reference"))
+        .groupBy(*INSTALMENT_KEY)
         .agg(
             F.expr(f"count(*) {of_bookings} AS booking_count"),
             F.expr(f"max(transaction_id) {of_bookings} AS internal_transaction_id"),
@@ -29,33 +50,32 @@ def partial_settlements(spark: SparkSession, source: Source) -> DataFrame:
             F.expr(f"max(business_date) {of_lines} AS last_value_date"),
         )
         .where("booking_count = 1 AND line_count >= 2 AND largest_line < booked_amount")
-        .selectExpr(
-            "internal_transaction_id",
-            "account_id",
-            "currency_code",
-            "line_count",
-            "booked_amount",
-            "settled_amount",
-            "booked_amount - settled_amount AS remaining_amount",
-            "first_value_date",
-            "last_value_date",
-            "CASE WHEN settled_amount < booked_amount THEN 'SHORT' WHEN settled_amount > booked_amount "
-            "THEN 'OVER' ELSE 'FULL' END AS settlement_state",
-        )
     )
 
 
-def batched_payouts(spark: SparkSession, source: Source, max_days: int = 2) -> DataFrame:
+def batched_payouts(spark: SparkSession, source: Source, max_days: int = _PAYOUT_DAYS) -> DataFrame:
     """Single stray lines that pay all of a day's stray bookings of one type and direction in one sum.
 
     The line may come up to `max_days` after the bookings. Every fitting combination of a batch and a line is
     listed, even where they compete.
     """
-    kind = ["account_id", "currency_code", "transaction_type", "direction"]
-    stray = strays(open_tables(spark, source), *kind, "amount")
+    return payouts(strays(open_tables(spark, source), *BATCH_KEY, "amount"), max_days).selectExpr(
+        "transaction_id AS external_transaction_id",
+        "settlement_date",
+        "account_id",
+        "currency_code",
+        "business_date AS value_date",
+        "amount",
+        "booking_count",
+        "first_booking_id",
+    )
+
+
+def payouts(stray: DataFrame, max_days: int = _PAYOUT_DAYS) -> DataFrame:
+    """Each stray line beside each batch that it pays, which is known by `BATCH_KEY` and `settlement_date`."""
     batches = (
         stray.where(IS_BOOKING)
-        .groupBy(*kind, F.col("business_date").alias("settlement_date"))
+        .groupBy(*BATCH_KEY, F.col("business_date").alias("settlement_date"))
         .agg(
             F.sum("amount").try_cast(MONEY).alias("amount"),
             F.count("*").alias("booking_count"),
@@ -64,17 +84,4 @@ def batched_payouts(spark: SparkSession, source: Source, max_days: int = 2) -> D
         .where("booking_count >= 2")
         .selectExpr("*", f"explode(sequence(settlement_date, settlement_date + {max_days})) AS business_date")
     )
-    return (
-        stray.where(IS_LINE)
-        .join(batches, [*kind, "amount", "business_date"])
-        .selectExpr(
-            "transaction_id AS external_transaction_id",
-            "settlement_date",
-            "account_id",
-            "currency_code",
-            "business_date AS value_date",
-            "amount",
-            "booking_count",
-            "first_booking_id",
-        )
-    )
+    return join_spread(stray.where(IS_LINE), batches, [*BATCH_KEY, "amount", "business_date"], "transaction_id")
