@@ -124,6 +124,17 @@ def test_only_earlier_reasons_teach_and_case_does_not_matter(spark, tables_of):
     assert clear_cases == expected and unseen in expected
 
 
+def test_a_rare_category_among_very_many_still_moves_the_score(spark, tables_of):
+    systems = [f"system {number}" for number in range(1_100)] * 4 + ["faulty"] * 3
+    bookings = [booking(key, source_system=system) for key, system in enumerate(systems)]
+    broken = [system == "faulty" or key % 7 == 0 for key, system in enumerate(systems)]
+    results = [result(key, "DATE_MISMATCH" if fails else "MATCHED", key, key) for key, fails in enumerate(broken)]
+    bookings += [booking(-1, on=LATER, source_system="faulty"), booking(-2, on=LATER, source_system="unseen")]
+    source = tables_of(internal_transactions=bookings, reconciliation_results=results)
+    chances = dict(values(learning.break_risk_model(spark, source), BOOKINGS.key, "break_probability"))
+    assert chances[-1] > 0.5 > 2 * chances[-2]
+
+
 def test_models_answer_without_anything_to_learn_from(spark, tables_of):
     source = tables_of(
         internal_transactions=[booking(1, "a", on=LATER, account_id=99, transaction_type="new")],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.defaults import HOLDOUT_START
-from tieout.learning.common import SCORE_DECIMALS, categories, on_categories, report_quality
+from tieout.learning.common import SCORE_DECIMALS, categories, fit_on_categories, report_quality
 from tieout.schema import BOOKINGS
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
@@ -70,7 +70,7 @@ def _with_chance(bookings: DataFrame, training: DataFrame) -> DataFrame:
     if not 0 < broken < labelled:
         return bookings.withColumn("chance", F.lit((broken + 1) / (labelled + 2)))
     regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-4)
-    scored = on_categories(regression).fit(training).transform(bookings)
+    scored = fit_on_categories(regression, training).transform(bookings)
     return scored.withColumn("chance", vector_to_array("probability")[1])
 
 

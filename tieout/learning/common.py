@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from tieout.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-_MAX_CATEGORIES = 1_000
+_FEATURES_PER_CATEGORY = 256
+_MOST_FEATURES = 1 << 20
 
 # Scores keep this many decimals. Further ones depend on the order in which tasks happen to finish.
 SCORE_DECIMALS = 6
@@ -26,10 +27,12 @@ def categories(*expressions: str) -> Column:
     return F.expr(f"array({', '.join(tokens)}) AS categories")
 
 
-def on_categories(model: Estimator) -> Pipeline:
-    """Feed a model an indicator per category. Categories that it did not see in training have no effect."""
-    indicators = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_MAX_CATEGORIES)
-    return Pipeline(stages=[indicators, model])
+def fit_on_categories(model: Estimator, training: DataFrame) -> PipelineModel:
+    """Fit a model on an indicator per category. Categories are hashed, so each one counts however many there are."""
+    count = training.select(F.explode("categories")).distinct().count()
+    features = min(_FEATURES_PER_CATEGORY * count, _MOST_FEATURES)
+    indicators = HashingTF(inputCol="categories", outputCol="features", numFeatures=features)
+    return Pipeline(stages=[indicators, model]).fit(training)
 
 
 def report_quality(store: Store, name: str, held_out: DataFrame, measures: Mapping[str, Column]) -> None:

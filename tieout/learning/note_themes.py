@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3)
 
     A theme is a phrase that stands for at least `min_breaks` breaks. A root cause goes with particular
     exception codes, whereas case numbers and stock replies go with all of them alike, so each note is put
-    under the phrase that tells most about the code. Every break with a note is counted under exactly one
-    theme, with the code that is commonest there and an example.
+    under the phrase that tells most about the code, provided that it tells more than chance would. Every break
+    with a note is counted under exactly one theme, with the code that is commonest there and an example.
     """
     noted = coded_results(open_tables(spark, source)).where(F.expr("match_status <> 'MATCHED'") & ~is_blank("notes"))
     # Notes that differ only in case and numbers are read once.
@@ -40,7 +42,9 @@ def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3)
         .withColumn("wording_id", F.monotonically_increasing_id())
     )
     phrases = materialize(_phrases(wordings.repartition(shuffle_partitions(spark), "wording_id")))
-    telling = _phrase_scores(phrases, wordings).where(F.col("support") >= min_breaks)
+    recurring = materialize(_phrase_scores(phrases, wordings).where(F.col("support") >= min_breaks))
+    by_chance = _chance_information(recurring.count(), wordings.select("exception_code").distinct().count())
+    telling = recurring.where(F.col("information") >= by_chance)
     best = (
         join_summary(phrases, telling, ["phrase"])
         .groupBy("wording_id")
@@ -62,6 +66,19 @@ def break_note_themes(spark: SparkSession, source: Source, min_breaks: int = 3)
     )
 
 
+def _chance_information(phrases: int, codes: int) -> float:
+    """The information that one of so many phrases reaches by chance.
+
+    Twice a phrase's information is chi-squared if it has nothing to do with the code. The quantile is
+    approximated as by Wilson and Hilferty.
+    """
+    if phrases < 2 or codes < 2:
+        return 0.0
+    freedom = codes - 1
+    variance = 2 / (9 * freedom)
+    return freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(1 - 1 / phrases) ** 3 / 2
+
+
 def _by_theme_and_code(notes: DataFrame) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("breaks", "open_breaks"))
     return notes.groupBy("theme", "exception_code").agg(*counts, F.min("example").alias("example"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.defaults import HOLDOUT_START
 from tieout.functions.breaks import days_to_close
-from tieout.learning.common import SCORE_DECIMALS, categories, on_categories, report_quality
+from tieout.learning.common import SCORE_DECIMALS, categories, fit_on_categories, report_quality
 from tieout.reports.detail import with_transactions
 from tieout.schema import EXCEPTION_TYPES, RESULTS
 from tieout.sources.scratch import materialize
@@ -48,8 +48,8 @@ def resolution_time_model(
     if shortest == longest:
         predicted = later.withColumn("days", F.lit(median))
     else:
-        regression = LinearRegression(weightCol="count", regParam=0.01, solver="normal")
-        model = on_categories(regression).fit(training.withColumn("label", F.log1p("actual_days")))
+        regression = LinearRegression(weightCol="count", regParam=0.01, solver="l-bfgs", maxIter=50, tol=1e-4)
+        model = fit_on_categories(regression, training.withColumn("label", F.log1p("actual_days")))
         within_seen = F.expr(f"least(greatest(expm1(prediction), {shortest}), {longest})")
         predicted = model.transform(later).withColumn("days", within_seen)
 
