@@ -125,8 +125,7 @@ def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> Da
 
     Every order puts a document's unshared shingles first, so `prefix` is what is left of the prefix after them.
     """
-    of_representatives = shared.join(classes.select("node", "size"), "node")
-    sets = of_representatives.groupBy("node", "size").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
+    sets = shared.join(classes.select("node", "size"), "node")
     least_overlap = F.expr(f"({ratio.numerator} * size + {ratio.denominator - 1}) DIV {ratio.denominator}")
     linkable = sets.withColumn("prefix", (F.size("tokens") - least_overlap + 1).cast("int")).where("prefix > 0")
     return linkable.withColumn("tokens", F.sort_array("tokens"))

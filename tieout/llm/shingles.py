@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, ranges, sliced, slices_of
+from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, ranges, sliced
 from tieout.llm.words import HashIndex, scramble, split_words, window_hashes
 from tieout.session import shuffle_partitions, task_rows
 
@@ -28,7 +28,7 @@ _SHINGLES_PER_TASK_ROW = 10
 _MOST_HOT_SHINGLES = 1 << 20
 _FREQUENCY_STEPS_PER_DOUBLING = 3
 _TOKEN_HASH_BITS = 56
-_OUTPUT_TOKENS = 1 << 18
+_PACKED = "bucket int, values array<long>, nodes array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -75,7 +75,7 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
-    """Rows of a `node` and some of its `tokens`: together, all its shingles that occur in another document too.
+    """Each `node` that shares any shingle with another, and the `tokens` of all those shingles in no order.
 
     Shingles are counted in buckets of bounded size. A hot one, which would swamp its bucket, is spread over all
     buckets instead and takes its frequency from the census.
@@ -94,27 +94,42 @@ def shared_tokens(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
             routes = shingles.copy()
             hot_ones, _ = hot().index.find(shingles)
             routes[hot_ones] = scramble(nodes[hot_ones].view(np.uint64))
-            routes = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(routes, kind="stable")
-            targets, bounds = _runs(routes[order])
-            yield targets, lists_of(shingles[order].view(np.int64), bounds), lists_of(nodes[order], bounds)
+            yield _packed(shingles, nodes, routes, buckets)
 
-    def count_buckets(batches):
+    def count(batches):
         for shingles, nodes in _whole_buckets(batches):
-            yield from _tokens_by_node(shingles.view(np.uint64), nodes, hot())
+            shared, tokens = _tokens(shingles.view(np.uint64), hot())
+            yield _packed(tokens, nodes[shared], scramble(nodes[shared].view(np.uint64)), buckets)
+
+    def gather(batches):
+        for tokens, nodes in _whole_buckets(batches):
+            order = np.argsort(nodes, kind="stable")
+            owners, bounds = _runs(nodes[order])
+            yield owners, lists_of(tokens[order], bounds)
+
+    def shuffled(packed: DataFrame) -> DataFrame:
+        tasks = min(buckets, shuffle_partitions(spark))
+        return packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+
+    by_shingle = shuffled(map_batches(texts, scatter, _PACKED))
+    by_node = shuffled(map_batches(by_shingle, count, _PACKED))
+    return map_batches(by_node, gather, "node long, tokens array<long>")
+
 
-    packed = map_batches(texts, scatter, "bucket int, shingles array<long>, nodes array<long>")
-    tasks = min(buckets, shuffle_partitions(spark))
-    in_order = packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-    return map_batches(in_order, count_buckets, "node long, tokens array<long>")
+def _packed(values: np.ndarray, nodes: np.ndarray, routes: np.ndarray, buckets: int) -> tuple:
+    """One row per bucket, with the values and nodes whose hashes in `routes` lead there."""
+    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    used, bounds = _runs(targets[order])
+    return used, lists_of(values[order].view(np.int64), bounds), lists_of(nodes[order], bounds)
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From rows in the order of their buckets, one bucket's shingles and nodes at a time."""
+    """From packed rows in the order of their buckets, one bucket's values and nodes at a time."""
     parts = (batch[start:end] for batch in batches for start, end in pairwise(_runs(batch["bucket"].to_numpy())[1]))
     for _, of_bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
         rows = pa.Table.from_batches(of_bucket)
-        yield pc.list_flatten(rows["shingles"]).to_numpy(), pc.list_flatten(rows["nodes"]).to_numpy()
+        yield pc.list_flatten(rows["values"]).to_numpy(), pc.list_flatten(rows["nodes"]).to_numpy()
 
 
 class _HotShingles:
@@ -130,22 +145,17 @@ def _hot_shingles(census: DataFrame, above: int) -> tuple[np.ndarray, np.ndarray
     return found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
 
 
-def _tokens_by_node(shingles: np.ndarray, nodes: np.ndarray, hot: _HotShingles) -> Iterator[tuple]:
+def _tokens(shingles: np.ndarray, hot: _HotShingles) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a bucket's shared shingles, and their tokens."""
     distinct, bounds = _runs(np.sort(shingles))
     frequencies = np.diff(bounds)
     hot_ones, places = hot.index.find(distinct)
     frequencies[hot_ones] = hot.frequencies[places]
     shared = frequencies > 1
     steps = (np.log2(frequencies[shared]) * _FREQUENCY_STEPS_PER_DOUBLING).astype(np.uint64)
-    tokens = (steps << _TOKEN_HASH_BITS | distinct[shared] >> 64 - _TOKEN_HASH_BITS).view(np.int64)
-
-    kept, places = HashIndex(distinct[shared]).find(shingles)
-    order = np.argsort(nodes[kept], kind="stable")
-    owners, bounds = _runs(nodes[kept[order]])
-    tokens = tokens[places[order]]
-    for part in slices_of(np.diff(bounds), _OUTPUT_TOKENS):
-        cuts = bounds[part.start : part.stop + 1]
-        yield owners[part], lists_of(tokens[cuts[0] : cuts[-1]], cuts - cuts[0])
+    tokens = steps << _TOKEN_HASH_BITS | distinct[shared] >> 64 - _TOKEN_HASH_BITS
+    positions, places = HashIndex(distinct[shared]).find(shingles)
+    return positions, tokens[places]
 
 
 def _run_starts(in_order: np.ndarray) -> np.ndarray:
