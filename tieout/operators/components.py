@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from tieout.operators.sequential import walk_groups
 from tieout.operators.skew import HotKeys, join_spread
 from tieout.session import task_rows
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns, each `node` linked to another and its `component`'s lowest node."""
-    links = _distinct_links(links.toDF("a", "b"))
+    links = materialize(_distinct_links(links.toDF("a", "b")))
     contractions = []
+    # The steps are staged, because a checkpoint would keep Spark's size estimates and every step multiplies those.
     while links.count() > task_rows(links.sparkSession):
-        leaders = materialize(_leaders(links, seed=len(contractions)))
+        leaders = stage(_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
         from_leader = join_spread(links, leaders.toDF("a", "leader_a"), ["a"], "b")
         between_leaders = HotKeys.of(links, ["b"]).join(from_leader, leaders.toDF("b", "leader_b"), "a")
-        links = _distinct_links(between_leaders.selectExpr("leader_a AS a", "leader_b AS b"))
+        links = stage(_distinct_links(between_leaders.selectExpr("leader_a AS a", "leader_b AS b")))
 
     node_type = links.schema["a"].dataType.simpleString()
     remainder = links.withColumn("_remainder", F.lit(0))
@@ -38,13 +39,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     for leaders in reversed(contractions):
         inherited = join_spread(leaders, labels.toDF("leader", "label"), ["leader"], "node", "left")
-        labels = materialize(inherited.selectExpr("node", "coalesce(label, leader) AS label"))
+        labels = stage(inherited.selectExpr("node", "coalesce(label, leader) AS label"))
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return join_spread(labels, lowest, ["label"], "node").select("node", "component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
 from tieout.session import shuffle_partitions
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, stage
 
 _STRETCH = 64
 _MOST_EDITS = 2
@@ -43,7 +43,8 @@ def nearest_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[
     sides = left.selectExpr(*block, "text", "false AS is_right").union(right.selectExpr(*block, "text", "true"))
     blocks = Groups.of(sides, block)
     counted = blocks.with_totals(blocks.prepare(sides.distinct()), offered=F.count_if("is_right"))
-    texts = materialize(counted.where("offered > 0").withColumn("text_id", F.monotonically_increasing_id()))
+    # A checkpoint would keep Spark's size estimates, which each of the joins below multiplies.
+    texts = stage(counted.where("offered > 0").withColumn("text_id", F.monotonically_increasing_id()))
     lefts = texts.where("NOT is_right").withColumnsRenamed({"text": "left_text", "text_id": "left_id"})
     rights = texts.where("is_right").withColumnsRenamed({"text": "right_text", "text_id": "right_id"})
 
@@ -62,7 +63,7 @@ def nearest_within_two_edits(left: DataFrame, right: DataFrame, block: Sequence[
     for edits in range(_MOST_EDITS + 1):
         if waiting.isEmpty():
             break
-        found.append(materialize(within(_sharing_a_variant(waiting, rights, block, edits), edits)))
+        found.append(stage(within(_sharing_a_variant(waiting, rights, block, edits), edits)))
         waiting = waiting.join(found[-1].select("left_id"), "left_id", "left_anti")
     return union_all(found).drop("left_id")
 
