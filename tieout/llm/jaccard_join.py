@@ -74,7 +74,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
         documents = census.select(F.inline("sets"))
         classes = documents.where("size > 0").groupBy("fingerprint", "size")
         classes = scratch.stage(classes.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-        sets = scratch.stage(_linkable_sets(shared_tokens(texts, census, shingle_words), classes, ratio))
+        sets = scratch.stage(_linkable_sets(shared_tokens(texts, census, classes, shingle_words), ratio))
         links, components = _Linker(sets, ratio, orders, scratch).connect()
 
         placed = classes.join(components, "node", "left").selectExpr("fingerprint", "node AS leader", "component")
@@ -120,12 +120,11 @@ def _with_ids(members: DataFrame, docs: DataFrame, ids_are_keys: bool) -> DataFr
     return named.selectExpr("doc_id", "node", "n_shingles", "representative", *derived)
 
 
-def _linkable_sets(shared: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFrame:
+def _linkable_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The representatives that share enough shingles to link at all: `node`, `size`, sorted `tokens`, `prefix`.
 
     Every order puts a document's unshared shingles first, so `prefix` is what is left of the prefix after them.
     """
-    sets = shared.join(classes.select("node", "size"), "node")
     least_overlap = F.expr(f"({ratio.numerator} * size + {ratio.denominator - 1}) DIV {ratio.denominator}")
     linkable = sets.withColumn("prefix", (F.size("tokens") - least_overlap + 1).cast("int")).where("prefix > 0")
     return linkable.withColumn("tokens", F.sort_array("tokens"))
@@ -219,8 +218,8 @@ class _Linker:
         hot_a, hot_b = (HotKeys.of(candidates, [end], _HEAVY_ROW) for end in "ab")
         involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         prefixes = (_prefix_under(order) for order in range(1, self.orders))
-        sets = self.sets.join(involved, "node", "left_semi").withColumn("prefixes", F.array(*prefixes))
-        sets = self.scratch.stage(sets)
+        sets = join_lookup(self.sets, self.scratch.stage(involved), ["node"], "node", "left_semi")
+        sets = self.scratch.stage(sets.withColumn("prefixes", F.array(*prefixes)))
 
         def with_both(pairs: DataFrame, value: Column) -> DataFrame:
             with_a = hot_a.join(pairs, sets.select(F.col("node").alias("a"), value.alias("of_a")), "b")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, ranges, sliced
+from tieout.llm.tasks import lists_of, map_batches, per_worker, ranges, sliced
 from tieout.llm.words import HashIndex, scramble, split_words, window_hashes
 from tieout.session import shuffle_partitions, task_rows
 
 # A packed shingle costs far less than a row, so a task takes this many times its usual number of rows.
 _SHINGLES_PER_TASK_ROW = 10
 _MOST_HOT_SHINGLES = 1 << 20
+# Above its hash, a token has seven bits for the logarithm of its frequency. It is never negative.
 _FREQUENCY_STEPS_PER_DOUBLING = 3
 _TOKEN_HASH_BITS = 56
 _PACKED = "bucket int, values array<long>, nodes array<long>"
@@ -74,8 +75,8 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def shared_tokens(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
-    """Each `node` that shares any shingle with another, and the `tokens` of all those shingles in no order.
+def shared_tokens(texts: DataFrame, census: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """For each `node` and positive `size` in `wanted`, the `tokens` of its shingles that other documents have too.
 
     Shingles are counted in buckets of bounded size. A hot one, which would swamp its bucket, is spread over all
     buckets instead and takes its frequency from the census.
@@ -101,19 +102,23 @@ def shared_tokens(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
             shared, tokens = _tokens(shingles.view(np.uint64), hot())
             yield _packed(tokens, nodes[shared], scramble(nodes[shared].view(np.uint64)), buckets)
 
+    def announce(batches):
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            yield _packed(-batch["size"].to_numpy(), nodes, scramble(nodes.view(np.uint64)), buckets)
+
     def gather(batches):
-        for tokens, nodes in _whole_buckets(batches):
-            order = np.argsort(nodes, kind="stable")
-            owners, bounds = _runs(nodes[order])
-            yield owners, lists_of(tokens[order], bounds)
+        return starmap(_tokens_by_node, _whole_buckets(batches))
 
     def shuffled(packed: DataFrame) -> DataFrame:
         tasks = min(buckets, shuffle_partitions(spark))
         return packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
 
     by_shingle = shuffled(map_batches(texts, scatter, _PACKED))
-    by_node = shuffled(map_batches(by_shingle, count, _PACKED))
-    return map_batches(by_node, gather, "node long, tokens array<long>")
+    # The wanted nodes travel with the tokens, marked by negative sizes, which saves shuffling those for a join.
+    announced = map_batches(wanted.select("node", "size"), announce, _PACKED)
+    by_node = shuffled(map_batches(by_shingle, count, _PACKED).union(announced))
+    return map_batches(by_node, gather, "node long, size long, tokens array<long>")
 
 
 def _packed(values: np.ndarray, nodes: np.ndarray, routes: np.ndarray, buckets: int) -> tuple:
@@ -158,6 +163,15 @@ def _tokens(shingles: np.ndarray, hot: _HotShingles) -> tuple[np.ndarray, np.nda
     return positions, tokens[places]
 
 
+def _tokens_by_node(values: np.ndarray, nodes: np.ndarray) -> tuple:
+    is_size = values < 0
+    order = np.argsort(nodes[is_size])
+    wanted, sizes = nodes[is_size][order], -values[is_size][order]
+    theirs = np.flatnonzero(~is_size & pc.is_in(nodes, pa.array(wanted)).to_numpy(zero_copy_only=False))
+    theirs = theirs[np.argsort(nodes[theirs], kind="stable")]
+    return wanted, sizes, lists_of(values[theirs], np.append(np.searchsorted(nodes[theirs], wanted), len(theirs)))
+
+
 def _run_starts(in_order: np.ndarray) -> np.ndarray:
     differs = np.ones(len(in_order), bool)
     differs[1:] = in_order[1:] != in_order[:-1]
