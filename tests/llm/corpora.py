@@ -54,7 +54,7 @@ def odd_rows() -> list[tuple]:
         (7, prose(70, "other"), "de", "web"),
         (None, prose(90, "nameless"), "fr", "books"),
         (None, None, None, None),
-        (-8, "Ünïcödé 日本語 🙂 \x00 it's <|endoftext|> 3.14", "xx", "books"),
+        (-8, "Ünïcödé 日本語\u00a0🙂 \x00 it's <|endoftext|> 3.14", "xx", "books"),
     ]
 
 

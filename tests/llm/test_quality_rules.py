@@ -31,7 +31,7 @@ def with_symbols(seed: int, every: int) -> str:
 
 def test_counts_of_tangled_texts(spark):
     random = Random(1)
-    pieces = ["a ", "b ", "🙂 ", "a b ", "\n", "\r\n", " ", " ", "<#>", "\x0b"]
+    pieces = ["a ", "b ", "🙂 ", "a b ", "\n", "\r\n", " ", "\u00a0", "<#>", "\x0b"]
     rows = [(key, "".join(random.choices(pieces, k=random.randrange(40)))) for key in range(300)]
     expected = [(key, *counts_by_hand(text)) for key, text in rows]
     assert_same_rows(values(assess(documents(spark, rows)), "doc_id", *COUNTS, "base_failed"), expected)

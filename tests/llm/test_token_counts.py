@@ -14,7 +14,7 @@ from tieout.llm.corpus import read_table
 from tieout.llm.token_counts import TokenCounter, merged_length, with_token_counts
 from tieout.llm.tokenizing import tokenizer_file
 
-TRICKY = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'", "the", "é", "12", "!"]
+TRICKY = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "'", "the", "é", "12", "!"]
 
 
 @pytest.fixture(scope="module")

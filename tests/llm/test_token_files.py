@@ -22,7 +22,7 @@ from tieout.llm.token_planes import encode_chunk, read_chunk
 from tieout.llm.tokenizing import tokenizer_file
 
 END = 2
-TRICKY = [" ", "  ", "\n", " ", " ", "́", "'s", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [" ", "  ", "\n", "\u00a0", "\u2003", "\u0301", "'s", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from tieout.llm.tasks import slices_of
 from tieout.llm.tokenizing import WordCache, spaced_words
 from tieout.llm.words import HashIndex, Words, normalised_words, split_words
 
-PIECES = ["a", "B", "é", "7", " ", "\n", "\t", ".", "\x00", " ", "’", "。", "🙂", "abcdefgh", "z" * 70]
+PIECES = ["a", "B", "é", "7", " ", "\n", "\t", ".", "\x00", "\u00a0", "’", "。", "🙂", "abcdefgh", "z" * 70]
 texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=6)
 
 
