@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import is_blank
 from tieout.operators.groups import Groups
 from tieout.operators.skew import HotKeys
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, stage
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import (
     DUPLICATE_KEY,
@@ -115,30 +115,30 @@ def match(
     key_sets = [REFERENCE_KEY, *(rule.key for rule in across)]
     by_reference, *across_groups = Groups.of_each(transactions if population is None else population, key_sets)
 
-    # References with one transaction a side are decided at once.
-    screened = materialize(_pair_couples(transactions, within, by_reference))
-    uncontested = screened.where("NOT is_crowded")
+    # References with one transaction a side are decided at once. Each later step reads only its own lot.
+    screened = stage(_pair_couples(transactions, within, by_reference), partition_by=["lot"])
+    decided, free, crowded = (screened.where(F.col("lot") == lot).drop("lot") for lot in ("decided", "free", "crowded"))
 
     # In the other references transactions compete, rule by rule.
-    crowded = _with_copies(screened.where("is_crowded"), by_reference)
+    crowded = _with_copies(crowded, by_reference)
     rest = crowded.where("transaction_id = first_copy").drop("first_copy")
     for rule, groups in zip(within, by_reference.finer(rest, [rule.key for rule in within]), strict=True):
         rest = _apply(rest, rule, groups)
 
     # What is still free goes on to the rules that look across references.
-    rest = rest.unionByName(uncontested.where(_IS_FREE))
+    rest = rest.unionByName(free)
     for rule, groups in zip(across, across_groups, strict=True):
         rest = _apply(rest, rule, groups)
 
     with_duplicates = _expand_duplicates(materialize(_outcomes(rest)), crowded.where("copies > 1"), by_reference)
-    return with_duplicates.unionByName(_outcomes(uncontested.where(f"NOT {_IS_FREE}")).drop("has_copies"))
+    return with_duplicates.unionByName(_outcomes(decided).drop("has_copies"))
 
 
 def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_reference: Groups) -> DataFrame:
     """Decide the references that have just one booking and one line, which are the great majority.
 
     Nothing competes for them, so all rules that look within a reference can be tried in a single pass. The
-    line of a pair is dropped. `is_crowded` marks references that have several transactions on one side.
+    line of a pair is dropped. The `lot` of a reference with several transactions on one side is "crowded".
     """
     transactions = transactions.selectExpr("transaction_id", *DUPLICATE_KEY, "1L AS copies")
     transactions = transactions.withColumn("has_reference", ~is_blank("matching_reference"))
@@ -150,7 +150,7 @@ def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_refere
             *transactions.columns,
             f"coalesce({', '.join([*codes, 'string(NULL)'])}) AS code",
             *(f"its_{name} AS line_{name}" for name in _OF_LINE),
-            "greatest(bookings, lines) > 1 AS is_crowded",
+            f"if(greatest(bookings, lines) > 1, 'crowded', if({_IS_FREE}, 'free', 'decided')) AS lot",
         )
         .where(f"{IS_BOOKING} OR {_IS_FREE}")
     )
