@@ -34,6 +34,7 @@ from tieout.transactions import (
 _PAIRING_ORDER = ("amount", "business_date", "transaction_id")
 _OF_LINE = (*_PAIRING_ORDER, "copies")
 _IS_FREE = "code IS NULL"
+_ONLY_FOR_PAIRING = set(DUPLICATE_KEY) - {"side", *_PAIRING_ORDER}
 _MEASURES = ("amount_difference", "date_difference_days", "business_date")
 
 
@@ -138,7 +139,8 @@ def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_refere
     """Decide the references that have just one booking and one line, which are the great majority.
 
     Nothing competes for them, so all rules that look within a reference can be tried in a single pass. The
-    line of a pair is dropped. The `lot` of a reference with several transactions on one side is "crowded".
+    line of a pair is dropped, and so are its booking's keys. The `lot` of a reference with several transactions
+    on one side is "crowded".
     """
     transactions = transactions.selectExpr("transaction_id", *DUPLICATE_KEY, "1L AS copies")
     transactions = transactions.withColumn("has_reference", ~is_blank("matching_reference"))
@@ -153,6 +155,7 @@ def _pair_couples(transactions: DataFrame, rules: Sequence[MatchRule], by_refere
             f"if(greatest(bookings, lines) > 1, 'crowded', if({_IS_FREE}, 'free', 'decided')) AS lot",
         )
         .where(f"{IS_BOOKING} OR {_IS_FREE}")
+        .withColumns({name: F.expr(f"if({_IS_FREE}, {name}, NULL)") for name in _ONLY_FOR_PAIRING})
     )
 
 
