@@ -11,9 +11,7 @@ from tieout.session import TASK_ROWS_SETTING, build_session
 # Nearly all of a test's time goes into planning and compiling, so the session is tuned for that and not for rows.
 _FOR_MANY_TINY_QUERIES = {
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "10",
     "spark.ui.retainedStages": "10",

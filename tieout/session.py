@@ -31,6 +31,11 @@ RECOMMENDED_SETTINGS = {
     ),
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close or a micro-batch generates hundreds of classes. These let the next one find them already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution prints the whole plan for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
