@@ -63,6 +63,16 @@ def test_a_single_file_is_replayed_in_batches_and_only_once(spark, tables_of, ta
     assert values(store.read("unreadable_messages"), "message_id", "payload") == [(3, "timeout")]
 
 
+def test_a_storm_of_one_id_is_thinned_out_by_several_tasks(spark, tmp_path, target):
+    for number in range(8):
+        feed = [rows.message(key, 1, rows.payload()) for key in (*[100] * 50, number)]
+        rows.write_file(tmp_path / f"{LEDGER_FEED.name}.parquet" / f"{number}.parquet", LEDGER_FEED.name, feed)
+    state = streaming.stream_ledger_state(spark, str(tmp_path), target, batches=1)
+    assert values(state, "message_id", "version_count") == [(100, 9)]
+    in_lanes = spark.read.load(f"{target}/_progress/ledger_state", "statestore", operatorId=1)
+    assert len(set(values(in_lanes.where("key.message_id = 100"), "partition_id"))) > 1
+
+
 def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, target):
     tables = awkward.tables(seed=6)
     source = deliver(tmp_path / "landing", tables)

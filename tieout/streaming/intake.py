@@ -24,6 +24,14 @@ ACCEPTED_LINES = "accepted_lines"
 QUARANTINED_LINES = "quarantined_lines"
 UNREADABLE_MESSAGES = "unreadable_messages"
 
+_LANES = 1_024
+
+
+def _first_deliveries(feed: DataFrame, key: str) -> DataFrame:
+    """Each id once. Repeats are first dropped within lanes, so a storm of one id is spread over many tasks."""
+    in_lanes = feed.withColumn("_lane", F.spark_partition_id() % _LANES).dropDuplicates([key, "_lane"])
+    return in_lanes.drop("_lane").dropDuplicates([key])
+
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     own_columns = ("message_id", "sent_at", "account_id", "transaction_status", "amount_text")
@@ -53,7 +61,7 @@ def stream_statement_intake(
         outputs = {ACCEPTED_LINES: accepted(checked), QUARANTINED_LINES: rejected(checked)}
         run_together(spark, {name: partial(store.append, name, rows, batch) for name, rows in outputs.items()})
 
-    first_deliveries = open_stream(tables, STATEMENT_FEED, store, batches).dropDuplicates([line_id])
+    first_deliveries = _first_deliveries(open_stream(tables, STATEMENT_FEED, store, batches), line_id)
     run_batches(first_deliveries, store, "statement_intake", write)
 
     taken = store.read(ACCEPTED_LINES).selectExpr(
@@ -82,7 +90,7 @@ def stream_ledger_state(
         }
         run_together(spark, writes)
 
-    first_deliveries = open_stream(tables, LEDGER_FEED, store, batches).dropDuplicates([LEDGER_FEED.key])
+    first_deliveries = _first_deliveries(open_stream(tables, LEDGER_FEED, store, batches), LEDGER_FEED.key)
     wanted = (*LEDGER_FEED.columns, "is_readable", "transaction_status", "amount AS amount_text")
     run_batches(open_payloads(first_deliveries).selectExpr(*wanted), store, "ledger_state", write)
     return CURRENT_VERSIONS.read(store)
