@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_matches_sql, expected_sql, values
 from tests.support.plans import plan_of, unscalable_steps
-from tieout import quality, reports
+from tieout import plans, quality, reports
+from tieout.schema import BOOKINGS, LINES
+from tieout.sources.store import Store
+from tieout.sources.tables import Tables
 
 
 def scans(frame, configure) -> dict[str, str]:
@@ -45,6 +49,29 @@ def test_the_age_bound_reaches_the_scan(spark, awkward_tables, configure):
     assert "LessThan(break_open_date,2026-06-24)" in found["reconciliation_results"]
 
 
+def test_listings_do_not_shuffle_transactions_that_are_in_buckets(spark, awkward_tables, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain, target = Tables(spark, awkward_tables), str(tmp_path / "the fund's books")
+    written = dict(values(plans.bucket_transactions(spark, plain, target, buckets=3)))
+    assert written == {BOOKINGS.name: plain.bookings.count(), LINES.name: plain.lines.count()}
+
+    job = reports.reconciliation_detail
+    bucketed = job(spark, Tables(spark, target, awkward_tables))
+    assert plan_of(job(spark, plain)).count("Exchange hashpartitioning(_parent_key") == 2
+    assert plan_of(bucketed).count("Exchange hashpartitioning(_parent_key") == 0
+    assert_matches_sql(bucketed, awkward_tables, expected_sql(job))
+    assert not spark.catalog.listTables(pattern="tieout_*")
+
+
+def test_rows_added_to_a_table_in_buckets_are_read_and_bucketed_next_time(spark, awkward_tables, target):
+    lines = Tables(spark, awkward_tables).lines
+    plans.bucket_transactions(spark, awkward_tables, target, buckets=2)
+    Store(spark, target).append(LINES.name, lines.limit(1).withColumn(LINES.key, F.lit(-77).cast("long")))
+    assert Tables(spark, target).lines.count() == lines.count() + 1
+    assert (LINES.name, lines.count() + 1) in values(plans.bucket_transactions(spark, awkward_tables, target, 5))
+    assert Tables(spark, target).lines.where(F.col(LINES.key) == -77).count() == 1
+
+
 def test_a_session_that_would_leave_skew_unsplit_is_warned_of(spark, awkward_tables, configure):
     configure("spark.sql.adaptive.skewJoin.enabled", "false")
     with pytest.warns(UserWarning, match="skewJoin"):

@@ -2,12 +2,14 @@
 
 from tieout.plans.close import break_lifecycle, period_close
 from tieout.plans.exports import dashboard_refresh, export_report_extracts
+from tieout.plans.layout import bucket_transactions
 from tieout.plans.refresh import model_full_refresh
 from tieout.plans.report_packs import analysis_report_pack, validation_suite
 
 __all__ = [
     "analysis_report_pack",
     "break_lifecycle",
+    "bucket_transactions",
     "dashboard_refresh",
     "export_report_extracts",
     "model_full_refresh",

@@ -117,3 +117,8 @@ SELECT count(*) FILTER ({OPEN}) AS open_breaks, count(*) FILTER ({OPEN} AND days
        count(*) FILTER (exception_code = 'MATCHED') AS matched_transactions,
        count(DISTINCT date_trunc('month', period_end_date)) AS months_reported
 FROM ({reports.RECONCILIATION_DETAIL})"""
+
+BUCKET_TRANSACTIONS = """
+SELECT 'internal_transactions' AS table_name, count(*) AS row_count FROM internal_transactions
+UNION ALL SELECT 'external_transactions', count(*) FROM external_transactions
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout.session import run_together
+from tieout.sources.buckets import bucket_label, save_buckets
 from tieout.sources.files import matching_paths
 from tieout.sources.scratch import new_folder
 
@@ -77,6 +78,11 @@ class Store:
         stored = self.read(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
+    def replace_in_buckets(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
+        """Make the rows the whole table, as one sorted file per bucket of its declared key."""
+        writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+        self._save(name, _ALL, writer, None, bucket_label(buckets), partial(save_buckets, self.spark))
+
     def replace_each(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time and return them as read back."""
         writes = {name: partial(self.replace, name, rows) for name, rows in outputs.items()}
@@ -110,14 +116,22 @@ class Store:
         self._save(name, _ALL, writer, None)
         return self.paths(name)[0]
 
-    def _save(self, name: str, kind: str, writer: DataFrameWriter, number: int | None, label: str = "") -> None:
+    def _save(
+        self,
+        name: str,
+        kind: str,
+        writer: DataFrameWriter,
+        number: int | None,
+        label: str = "",
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save,
+    ) -> None:
         complete = [write.number for write in self._writes(name)]
         if number in complete:
             return
         if number is None:
             number = max(complete, default=0) + 1
         path = f"{self.folder}/{name}/{number:08d}-{kind}-{uuid4().hex[:8]}{label and f'-{label}'}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), path)
         log.info("Wrote %s", path)
 
     def _current(self, name: str) -> list[_Write]:

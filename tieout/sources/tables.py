@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tieout import schema
 from tieout.schema import Table
 from tieout.session import warn_unless_skew_is_split
+from tieout.sources.buckets import bucket_count, read_buckets
 from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
 from tieout.sources.files import exists, modified_at, total_bytes
 from tieout.sources.store import Store
@@ -76,6 +77,12 @@ class Tables:
         """The table as an earlier merge left it in the store, or as it is here before the first merge."""
         return store.read(table.name, table.ddl) if store.has(table.name) else self[table.name]
 
+    def copy_to_rewrite(self, table: Table, store: Store) -> DataFrame:
+        """As `stored_copy`. Stored lines also keep their `feed_line_id`, without which they would be loaded again."""
+        if table is schema.LINES and store.has(table.name):
+            return store.read(table.name, f"{schema.STATEMENT_FEED.key} bigint, {table.ddl}")
+        return self.stored_copy(table, store)
+
     def is_given(self, name: str) -> bool:
         """Whether the table is a DataFrame of the caller's, which has no known files."""
         return name in self._given
@@ -153,6 +160,8 @@ def read_table(spark: SparkSession, table: Table, file_format: str, paths: list[
     """Scan files as a declared table. Columns are found by name in every format."""
     if file_format == "csv":
         return apply_defaults(_read_as_found(spark, file_format, paths), table)
+    if len(paths) == 1 and bucket_count(paths[0]):
+        return read_buckets(spark, table, paths[0])
     return spark.read.schema(table.ddl).option("mode", "FAILFAST").load(paths, file_format)
 
 
