@@ -72,7 +72,7 @@ def statement_feed_load(spark: SparkSession, source: Source, target: str | None
 
     if not store.has(LINES.name):
         store.replace(LINES.name, tables.lines)
-    stored = store.read(LINES.name, f"{STATEMENT_FEED.key} bigint, {LINES.ddl}")
+    stored = tables.copy_to_rewrite(LINES, store)
     from_feed = F.col(STATEMENT_FEED.key).isNotNull()
     unseen = accepted(checked).join(stored.where(from_feed), STATEMENT_FEED.key, "left_anti")
     identified = assign_ids(unseen, LINES.key, [STATEMENT_FEED.key], start=next_free_id(stored, LINES.key))

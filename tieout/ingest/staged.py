@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.groups import first_per_group
 from tieout.quality import rules
-from tieout.schema import STAGED, STAGED_ROW_ID, Table
+from tieout.schema import STAGED, STAGED_ROW_ID, STATEMENT_FEED, Table
 from tieout.session import run_together
 from tieout.sources.scratch import materialize
 from tieout.sources.store import Store
@@ -38,8 +38,11 @@ def _merge(tables: Tables, store: Store, table: Table) -> None:
 
     valid = checked.where("reasons IS NULL")
     latest = first_per_group(valid, [table.key], [F.desc(STAGED_ROW_ID)]).select(*table.columns)
-    unchanged = tables.stored_copy(table, store).join(valid.select(table.key).distinct(), table.key, "left_anti")
-    store.replace(table.name, unchanged.select(*table.columns).unionByName(latest), label=delivery)
+    stored = tables.copy_to_rewrite(table, store)
+    if STATEMENT_FEED.key in stored.columns:
+        latest = latest.join(stored.select(table.key, STATEMENT_FEED.key).dropna(), table.key, "left")
+    unchanged = stored.join(valid.select(table.key).distinct(), table.key, "left_anti")
+    store.replace(table.name, unchanged.select(*latest.columns).union(latest), label=delivery)
 
 
 def _with_reasons(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
