@@ -61,6 +61,16 @@ def test_families_of_edited_texts(spark, seed, threshold, width):
         assert jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= float(threshold)
 
 
+def test_all_links_between_different_texts(spark):
+    rows = [*families(6), *((1_000 + key, f"{prose(100, 'shared')} {prose(2, key)}") for key in range(30))]
+    joined = jaccard_join(documents(spark, rows), all_links=True)
+    sets = {key: shingles(text) for key, text in rows}
+    representatives = sorted(set(values(joined.members, "representative")))
+    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(representatives, 2))
+    assert_same_rows(joined.links.collect(), [pair for pair in pairs if pair[2] >= 0.75])
+    assert_same_rows(values(joined.members, "doc_id", "n_shingles", "component_id"), by_brute_force(rows))
+
+
 def test_hot_shingles_and_hot_groups_take_the_split_paths(spark, no_broadcasts, steps):
     rows = [*families(4)[:40], *((1_000 + copy, prose(12, "copied")) for copy in range(30))]
     assert_same_rows(members(documents(spark, rows)), by_brute_force(rows))

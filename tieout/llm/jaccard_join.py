@@ -40,8 +40,9 @@ class JaccardJoin:
     """The outcome of `jaccard_join`. Documents are named by `node`, which is `doc_id` where that is a proper key.
 
     `members` has one row per document: `doc_id`, `node`, `n_shingles`, the `representative` of all documents with
-    the same set, the smallest `component_id` that links reach, and whether it `is_first` there. `links` has the
-    verified pairs of representatives `a` and `b` that connect the components, with their `jaccard` similarity.
+    the same set, the smallest `component_id` that links reach, and whether it `is_first` there. `links` has
+    verified pairs of representatives `a` and `b` with their `jaccard` similarity: all of them if `all_links` was
+    asked for, else enough to connect the components.
     """
 
     members: DataFrame
@@ -49,11 +50,14 @@ class JaccardJoin:
     ids_are_keys: bool
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, orders: int = 3) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, orders: int = 3, all_links: bool = False
+) -> JaccardJoin:
     """Link documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Shingles are as `shingles.shingle_sets` defines them, and are compared by their hashes. `orders` is the
-    number of global orders to filter by, and affects only speed.
+    number of global orders to filter by, and affects only speed. `all_links` also lists the links within a
+    component that add nothing to it. The members are the same, but n near copies can have n² / 2 such links.
 
     A null, empty or blank text has no shingles and links with nothing; long texts are used whole. A similarity
     exactly at the threshold links. Rows whose ids are null or repeat are still separate documents, told apart by
@@ -75,7 +79,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
         classes = documents.where("size > 0").groupBy("fingerprint", "size")
         classes = scratch.stage(classes.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
         sets = scratch.stage(_linkable_sets(shared_tokens(texts, census, classes, shingle_words), ratio))
-        links, components = _Linker(sets, ratio, orders, scratch).connect()
+        links, components = _Linker(sets, ratio, orders, scratch).connect(use_pivots=not all_links)
 
         placed = classes.join(components, "node", "left").selectExpr("fingerprint", "node AS leader", "component")
         large_classes = HotKeys.of_sizes(classes, ["fingerprint"], "copies")
@@ -139,11 +143,11 @@ class _Linker:
     orders: int
     scratch: Scratch
 
-    def connect(self) -> tuple[DataFrame, DataFrame]:
-        """The verified links, and each linked `node` with its `component`."""
+    def connect(self, use_pivots: bool) -> tuple[DataFrame, DataFrame]:
+        """The verified links, and each linked `node` with its `component`. Without pivots, no link is skipped."""
         postings, count, pairs = self._unsettled(self._postings())
         links, affordable, pairs_before = [], count, float("inf")
-        while affordable < pairs < _WORTH_ANOTHER_PIVOT * pairs_before:
+        while use_pivots and affordable < pairs < _WORTH_ANOTHER_PIVOT * pairs_before:
             links.append(self._verified(self._pivot_pairs(postings)))
             labels = connected_components(union_all(links).select("a", "b"))
             # A pivot has now met all others in its list, and leaves it.
