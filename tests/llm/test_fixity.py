@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import values
-from tieout.llm.fixity import LEVELS, MerkleTree, audit
+from tieout.llm.fixity import LEVELS, MerkleTree, audit, lost_records
 from tieout.llm.warc import read_records, scan_records, write_warc
 
 CAPTURED_AT = datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -107,6 +107,20 @@ def test_lost_cut_and_added_files_against_comparing_all_records(spark, archive,
     assert set(expected.values()) == {"missing", "extra", "changed"}
 
 
+def test_bytes_cut_out_of_a_record_lose_that_one_and_only_move_the_rest(spark, archive, original, tmp_path):
+    copy = shutil.copytree(archive, tmp_path / "copy")
+    record = original.nodes("record").where("position > 0").orderBy("file", "position").first()
+    stored = bytearray((copy / record.file).read_bytes())
+    del stored[record.position + 100 : record.position + 107]
+    (copy / record.file).write_bytes(stored)
+
+    findings = audit(original, tree_of(spark, copy, tmp_path))
+    assert findings.count() > 10
+    lost = values(lost_records(findings), "file", "offset", "length", "record_id", "copies")
+    assert lost == [(record.file, record.position, record.length, record.record_id, 1)]
+    assert lost_records(audit(original, original)).collect() == []
+
+
 def test_an_empty_archive_has_no_root(spark, no_docs, original, tmp_path):
     write_warc(as_pages(no_docs), str(tmp_path / "empty"), CAPTURED_AT)
     empty = tree_of(spark, tmp_path / "empty", tmp_path)

@@ -72,8 +72,8 @@ def audit(original: MerkleTree, replica: MerkleTree) -> DataFrame:
 
     `finding` is `changed` where both have bytes there, `missing` where only the original has a record starting
     there, and `extra` where only the replica has. Inserting or removing bytes moves all later records of a file,
-    which are then missing and extra. `record_id` and `target_uri` come from whichever side can be read, and are
-    null if neither can. Each side's length, digest and readability follow.
+    which are then missing and extra; `lost_records` sees through that. `record_id` and `target_uri` come from
+    whichever side can be read, and are null if neither can. Each side's length, digest and readability follow.
     """
     if original.root() == replica.root():
         no_leaves = original.nodes(LEVELS[0]).limit(0)
@@ -89,6 +89,19 @@ def audit(original: MerkleTree, replica: MerkleTree) -> DataFrame:
     return _findings(differing)
 
 
+def lost_records(findings: DataFrame) -> DataFrame:
+    """Of the findings of `audit`, the records to restore: those that the replica has not merely moved elsewhere.
+
+    One row per `digest`, with the number of `copies` that the replica lacks and the first place to fetch one from in
+    the original: `file`, `offset`, `length`, `record_id` and `target_uri`. No findings give no rows.
+    """
+    place = "struct(file, offset, original_length AS length, record_id, target_uri)"
+    sides = f"stack(2, original_digest, 1, {place}, replica_digest, -1, NULL) AS (digest, copies, place)"
+    stored = findings.selectExpr(sides).where("digest IS NOT NULL")
+    balances = stored.groupBy("digest").agg(F.sum("copies").alias("copies"), F.min("place").alias("place"))
+    return balances.where("copies > 0").select("digest", "copies", "place.*")
+
+
 def _in_files_of(suspects: DataFrame) -> Column:
     """While the suspects lie in few files, a condition that lets Parquet skip the nodes of all other files."""
     files = suspects.select("parent.file").take(_MOST_LISTED_SUSPECTS + 1)
