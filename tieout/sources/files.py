@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,6 +35,17 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return status.getModificationTime() if status.isFile() else None
 
 
+def file_marks(rows: DataFrame, paths: Iterable[str]) -> list:
+    """For rows read from the paths, what tells one state of their files from another: names, sizes and times."""
+    spark = rows.sparkSession
+    return [*sorted(rows.inputFiles()), *((total_bytes(spark, path), modified_at(spark, path)) for path in paths)]
+
+
+def version_of(marks: list) -> str:
+    """A short text that changes when any of the marks does."""
+    return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine."""
     system, location = file_system(spark, path)

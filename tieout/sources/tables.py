@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tieout.schema import Table
 from tieout.session import warn_unless_skew_is_split
 from tieout.sources.buckets import bucket_count, read_buckets
 from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
-from tieout.sources.files import exists, modified_at, total_bytes
+from tieout.sources.files import exists, file_marks, version_of
 from tieout.sources.store import Store
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -107,9 +106,8 @@ class Tables:
                 marks.append(self[name].agg(F.expr("sum(CAST(xxhash64(*) AS decimal(20)))")).first()[0])
             else:
                 _, paths = self.locate(name)
-                marks += sorted(self[name].inputFiles())
-                marks += [(total_bytes(self.spark, path), modified_at(self.spark, path)) for path in paths]
-        return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
+                marks += file_marks(self[name], paths)
+        return version_of(marks)
 
     @property
     def currencies(self) -> DataFrame:
