@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.sources.files import file_marks, version_of
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_table_path(folder, name))
+
+
+def tables_version(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A short text that changes when the files of any of the tables do."""
+    return version_of([file_marks(read_table(spark, folder, name), [_table_path(folder, name)]) for name in names])
 
 
 def whole_text() -> Column:
@@ -35,3 +42,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     Catalyst would otherwise inline it into the lambdas of array functions and compute it once per element.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def _table_path(folder: str, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
