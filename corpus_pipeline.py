@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.llm.corpus import read_table
+from tieout.llm.corpus import read_table, tables_version
 from tieout.llm.decontamination import decontaminate
 from tieout.llm.jaccard_join import drop_near_duplicates
 from tieout.llm.quality_rules import keep_good
@@ -62,15 +62,22 @@ STAGES = [
     ("sharding", shard),
 ]
 
+# The tables that a stage reads besides the documents that it is given.
+_FURTHER_INPUTS = {"decontamination": ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents` and return the last one's table.
 
-    Each stage is stored under its name in `target`, by default a new folder in the shared checkpoint folder. A
-    stopped run carries on after its last complete stage when given the same target, so take a new one for new input.
+    Each stage is stored under its name in `target`, by default a new folder in the shared checkpoint folder, and is
+    labelled with the version of the tables that it depends on. Given the same target, a stopped run carries on after
+    its last complete stage. Changed documents go through all stages again; a changed benchmark spares the first two.
     """
     store = Store(spark, target)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, inputs = read_table(spark, sf_dir, "documents"), tables_version(spark, sf_dir, ["documents"])
     for name, apply in STAGES:
-        docs = store.read(name) if store.has(name) else store.replace(name, apply(spark, docs, sf_dir))
+        if name in _FURTHER_INPUTS:
+            inputs += f".{tables_version(spark, sf_dir, _FURTHER_INPUTS[name])}"
+        is_current = store.labels(name)[-1:] == [inputs]
+        docs = store.read(name) if is_current else store.replace(name, apply(spark, docs, sf_dir), label=inputs)
     return docs
