@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, alone and together. The junk and the benchmark are made up for the test."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -49,6 +50,26 @@ def test_each_stage_takes_effect_and_a_stopped_run_carries_on(spark, folder, tar
     assert len(set(values(shards, "shard", "slot"))) == 90
 
 
+def test_a_repeated_run_redoes_the_stages_whose_input_has_changed(spark, tmp_path, target, monkeypatch):
+    names, applied = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def note(name, spark, docs, folder):
+        applied.append(name)
+        return docs
+
+    def run_after_adding(**tables):
+        for table, key in tables.items():
+            documents(spark, [(key, "text")]).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        applied.clear()
+        return sorted(values(corpus_pipeline.run(spark, str(tmp_path), target), "doc_id")), applied
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(note, name)) for name in names])
+    assert run_after_adding(documents=1, benchmark=1) == ([1], names)
+    assert run_after_adding() == ([1], [])
+    assert run_after_adding(benchmark=2) == ([1], names[2:])
+    assert run_after_adding(documents=2) == ([1, 2], names)
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_and_empty_tables(spark, folder, odd_docs, no_docs, name, apply):
     result = apply(spark, odd_docs, folder)
