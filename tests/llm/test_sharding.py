@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_columns_passed_through, assert_no_python, documents, odd_rows
 from tests.support.compare import assert_same_rows, values
-from tieout.llm import queries
+from tests.support.plans import plan_of
+from tieout.llm import queries, sharding
 from tieout.llm.corpus import read_table
 from tieout.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
@@ -35,7 +36,9 @@ def test_all_orders_are_equally_likely(spark):
     assert len(counts) == 24 and 880 < min(counts) and max(counts) < 1_120
 
 
-def test_placement_depends_on_the_seed_and_not_on_partitions(spark, steps):
+def test_placement_depends_on_the_seed_and_not_on_partitions(spark, steps, monkeypatch):
+    # Thousands of tiny buckets span several blocks, and need not have a thousand tasks for that.
+    monkeypatch.setattr(sharding, "_BUCKETS_PER_TASK", 500)
     docs = documents(spark, ((key, f"text {key}") for key in range(10_003)))
 
     def order(rows, seed):
@@ -50,6 +53,19 @@ def test_placement_depends_on_the_seed_and_not_on_partitions(spark, steps):
     assert 4_500 < sum(key for *_, key in first[:1_000]) / 1_000 < 5_500
 
 
+def test_a_larger_corpus_gets_more_tasks_and_each_writes_one_stretch(spark, target):
+    docs = documents(spark, ((key, "x" * 739) for key in range(16_000)))
+    placed = shuffle_into_shards(docs, 3, bucket_bytes=100_000)
+    loads = Counter(values(placed.select(F.spark_partition_id().alias("task")), "task"))
+    assert len(loads) == 20 and max(loads.values()) < 900
+    assert plan_of(placed).count("Exchange shufflepartitionidpassthrough") == 2
+    assert "Exchange hashpartitioning(task" not in plan_of(placed)
+
+    write_shards(docs, target, 3, bucket_bytes=100_000)
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in Path(target).glob("shard=*/*.parquet")]
+    assert len(slots) <= 22 and all(own == list(range(own[0], own[-1] + 1)) for own in slots)
+
+
 def test_copies_of_one_row_are_spread_over_all_shards(spark, tiny_tasks):
     rows = [(0, "the same")] * 400 + [(key, "another") for key in range(1, 801)]
     placed = values(shuffle_into_shards(documents(spark, rows), 4), "shard", "slot", "doc_id")

@@ -2,8 +2,11 @@
 
 The first pass scatters records by a seeded hash into buckets that fit in memory. The second gives each bucket a
 Fisher-Yates shuffle. The buckets end to end are a uniform permutation of the corpus, and the shards are consecutive
-stretches of it. Only DataFrame functions are used, and nothing depends on the order in which rows arrive, so a task
-that is run again places every record as before.
+stretches of it. A task takes a few neighbouring buckets, so its load does not grow with the corpus, and it writes
+one unbroken stretch instead of a sliver of every shard.
+
+Only DataFrame functions are used, and nothing depends on the order in which rows arrive, so a task that is run again
+places every record as before.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from tieout.sources.scratch import Scratch, stage
 
 # What a record is taken to need in memory beyond its texts. It also bounds the number of records in a bucket.
 _RECORD_OVERHEAD_BYTES = 256
+_BUCKETS_PER_TASK = 8
 _BUCKETS_PER_BLOCK = 4096
+_BUCKET_IN_TASK = ["task", "bucket"]
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -29,9 +34,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     The placement depends only on the rows' contents and the arguments, not on partitioning or the cluster.
 
     Nulls and empty texts are values like any other, and a text longer than a bucket is still placed whole. Every
-    copy of a repeated row is kept and placed independently of the others. With fewer rows than shards some shards
-    stay empty, and an empty table gives an empty one. All columns pass through, whatever they are named, except
-    that `shard` and `slot` are replaced.
+    copy of a repeated row is kept and placed independently of the others, for which the table is shuffled once more.
+    With fewer rows than shards some shards stay empty, and an empty table gives an empty one. All columns pass
+    through, whatever they are named, except that `shard` and `slot` are replaced.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive.")
@@ -41,19 +46,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
         totals = census.agg(F.sum("copies"), F.expr("sum(bytes * copies)"), F.max("copies")).first()
         count, size, most_copies = (total or 0 for total in totals)
         buckets = max(shards, math.ceil(size / bucket_bytes))
-        bucket = F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets))
+        bucket = _never_null(F.pmod(F.xxhash64(F.lit(seed), "digest", "copy"), F.lit(buckets)))
         sizes = stage(_each_copy(census, most_copies).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size")))
 
     if most_copies > 1:
         records = records.groupBy("digest").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
-    in_bucket = Window.partitionBy("bucket").orderBy("digest.high", "digest.low", "copy")
-    scattered = _each_copy(records, most_copies).withColumn("bucket", bucket)
-    numbered = scattered.select("bucket", "row", (F.row_number().over(in_bucket) - 1).alias("number"))
+    in_bucket = Window.partitionBy(*_BUCKET_IN_TASK).orderBy("digest.high", "digest.low", "copy")
+    scattered = _dealt_to_tasks(_each_copy(records, most_copies).withColumn("bucket", bucket), buckets)
+    numbered = scattered.select(*_BUCKET_IN_TASK, "row", (F.row_number().over(in_bucket) - 1).alias("number"))
 
     places = fisher_yates(F.col("size").cast("int"), F.xxhash64(F.lit(seed), "bucket"))
-    shuffles = _with_starts(sizes).repartition("bucket").select("bucket", "start", places.alias("places"))
+    shuffles = _dealt_to_tasks(_with_starts(sizes), buckets).select(*_BUCKET_IN_TASK, "start", places.alias("places"))
     # Together the permutations grow with the corpus, so they must not be broadcast.
-    placed = numbered.join(shuffles.hint("merge"), "bucket").selectExpr("row", "start + places[number] AS position")
+    with_places = numbered.join(shuffles.hint("merge"), _BUCKET_IN_TASK)
+    placed = with_places.selectExpr("row", "start + places[number] AS position")
     sharded = placed.withColumn("shard", F.expr(f"CAST(position * {shards} DIV {max(count, 1)} AS int)"))
     slot = F.expr(f"position - (shard * {count}L + {shards - 1}) DIV {shards}")
     return sharded.select("row.*", "shard", slot.alias("slot")).sortWithinPartitions("shard", "slot")
@@ -125,6 +131,18 @@ def _each_copy(counted: DataFrame, most_copies: int) -> DataFrame:
     return runs.withColumn("copy", F.expr(f"explode(sequence(run, least(run + {step}, copies) - 1))"))
 
 
+def _dealt_to_tasks(rows: DataFrame, buckets: int) -> DataFrame:
+    """Partition rows by runs of their `bucket`, numbered as `task`. A larger corpus gets more tasks, not larger ones."""
+    tasks = min(buckets, max(shuffle_partitions(rows.sparkSession), math.ceil(buckets / _BUCKETS_PER_TASK)))
+    task = _never_null(F.expr(f"CAST(bucket * {tasks} DIV {buckets} AS int)"))
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
+def _never_null(number: Column) -> Column:
+    """Catalyst tests a join key for null unless it cannot be, and would hash every record again to do so."""
+    return F.coalesce(number, F.lit(0))
+
+
 def _with_starts(sizes: DataFrame) -> DataFrame:
     """Add the number of records before each bucket, summing within blocks of buckets and then across the blocks."""
     in_blocks = sizes.withColumn("block", F.expr(f"bucket DIV {_BUCKETS_PER_BLOCK}"))
