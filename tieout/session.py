@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -61,6 +62,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int, per_task: int) -> int:
+    """The number of shuffle partitions, or more if those would each get over `per_task` of a measured `size`."""
+    return max(shuffle_partitions(spark), math.ceil(size / per_task))
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
