@@ -27,7 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         **_FOR_MANY_TINY_QUERIES,
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
