@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from tieout.llm.corpus import boxed, let
-from tieout.session import freeing_shuffles, shuffle_partitions, task_rows
+from tieout.session import freeing_shuffles, shuffle_partitions, task_rows, tasks_for
 from tieout.sources.scratch import Scratch, stage
 
 # What a record is taken to need in memory beyond its texts. It also bounds the number of records in a bucket.
@@ -132,8 +132,8 @@ def _each_copy(counted: DataFrame, most_copies: int) -> DataFrame:
 
 
 def _dealt_to_tasks(rows: DataFrame, buckets: int) -> DataFrame:
-    """Partition rows by runs of their `bucket`, numbered as `task`. A larger corpus gets more tasks, not larger ones."""
-    tasks = min(buckets, max(shuffle_partitions(rows.sparkSession), math.ceil(buckets / _BUCKETS_PER_TASK)))
+    """Partition rows by runs of `bucket`, numbered as `task`. A larger corpus gets more tasks, not larger ones."""
+    tasks = min(buckets, tasks_for(rows.sparkSession, buckets, _BUCKETS_PER_TASK))
     task = _never_null(F.expr(f"CAST(bucket * {tasks} DIV {buckets} AS int)"))
     return rows.withColumn("task", task).repartitionById(tasks, "task")
 

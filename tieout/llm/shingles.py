@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tieout.llm.tasks import lists_of, map_batches, per_worker, ranges, sliced
 from tieout.llm.words import HashIndex, scramble, split_words, window_hashes
-from tieout.session import shuffle_partitions, task_rows
+from tieout.session import task_rows, tasks_for
 
 # A packed shingle costs far less than a row, so a task takes this many times its usual number of rows.
 _SHINGLES_PER_TASK_ROW = 10
+_BUCKETS_PER_TASK = 8
 _MOST_HOT_SHINGLES = 1 << 20
 # Above its hash, a token has seven bits for the logarithm of its frequency. It is never negative.
 _FREQUENCY_STEPS_PER_DOUBLING = 3
@@ -111,7 +112,7 @@ def shared_tokens(texts: DataFrame, census: DataFrame, wanted: DataFrame, width:
         return starmap(_tokens_by_node, _whole_buckets(batches))
 
     def shuffled(packed: DataFrame) -> DataFrame:
-        tasks = min(buckets, shuffle_partitions(spark))
+        tasks = min(buckets, tasks_for(spark, buckets, _BUCKETS_PER_TASK))
         return packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
 
     by_shingle = shuffled(map_batches(texts, scatter, _PACKED))
