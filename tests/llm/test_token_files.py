@@ -113,3 +113,11 @@ def test_the_sample(spark, sample, library_ids):
     exported = queries.token_export(spark, sample)
     assert_same_rows(exported.collect(), expected)
     assert exported.schema.simpleString() == "struct<doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint>"
+
+
+def test_a_larger_corpus_gets_more_files(spark, path, library_ids, target):
+    rows = [(key, f"text {key:05d}") for key in range(300)]
+    write_tokens(documents(spark, rows), target, path, END, file_text_bytes=250)
+    assert len(list(Path(target, "data").iterdir())) == 12
+    stored = sorted(values(read_tokens(spark, target), "start", "doc_id", "ids"))
+    assert [(key, tuple(ids)) for _, key, ids in stored] == [(key, library_ids(text)) for key, text in rows]

@@ -12,6 +12,7 @@ therefore leave a stray file, but never a wrong or repeated token.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby, pairwise
 from os import PathLike
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, sliced, slices_of, task_text
 from tieout.llm.token_planes import ID_TYPE, PLANE_BITS, encode_chunk, read_chunk
 from tieout.llm.tokenizing import SLICE_BYTES, WordCache, spaced_words
-from tieout.session import freeing_shuffles
+from tieout.session import freeing_shuffles, shuffle_partitions
 from tieout.sources.files import full_uri
 
 # Token positions in the index count from the start of their file.
@@ -51,18 +52,20 @@ def write_tokens(
     block_ids: int = 1 << 18,
     planes: str = "byte",
     level: int = 1,
+    file_text_bytes: int = 256 << 20,
 ) -> None:
     """Encode every whole `text`, append `end_id`, and write the ids to a new folder by ascending `doc_id`.
 
     Ids are cut into blocks of `block_ids`, whatever documents they belong to; only a file's last block is shorter.
-    `planes` is "byte" or "bit", and `level` is zstandard's. There is at most one file per shuffle partition.
+    `planes` is "byte" or "bit", and `level` is zstandard's. Each file is one task's work. There is at most one per
+    shuffle partition, unless it takes more to keep their average under `file_text_bytes` of text.
 
     A null or empty text is just the end id, and a long one runs on through as many blocks as it needs. Null ids
     come first. Rows with the same id are all written, in the order of their texts' hashes. An empty table gives
     a folder without data files. Columns other than `doc_id` and `text` are ignored.
     """
-    if planes not in PLANE_BITS or block_ids < 1 or end_id < 0:
-        raise ValueError("planes must be 'byte' or 'bit', block_ids positive and end_id not negative.")
+    if planes not in PLANE_BITS or min(block_ids, file_text_bytes) < 1 or end_id < 0:
+        raise ValueError("planes must be 'byte' or 'bit', both sizes positive and end_id not negative.")
     spark = docs.sparkSession
     encoder = per_worker(spark, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
     data_uri = full_uri(spark, f"{folder}/data")
@@ -94,7 +97,8 @@ def write_tokens(
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("origin"),
     )
-    in_order = keyed.repartitionByRange("doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
+    in_ranges = _in_ranges(keyed, ["doc_id", "text_hash", "origin"], file_text_bytes)
+    in_order = in_ranges.sortWithinPartitions("doc_id", "text_hash")
     with freeing_shuffles(spark):
         map_batches(in_order.select("doc_id", "text"), write_file, _CHUNKS).write.parquet(f"{folder}/chunks")
 
@@ -186,6 +190,14 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _in_ranges(rows: DataFrame, keys: list[str], text_bytes: int) -> DataFrame:
+    """Ranges of the keys with about `text_bytes` at most. Adaptive execution merges small ones, but splits none."""
+    needed = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / text_bytes)
+    if needed > shuffle_partitions(rows.sparkSession):
+        return rows.repartitionByRange(needed, *keys)
+    return rows.repartitionByRange(*keys)
+
+
 def _blocks(
     encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], block_ids: int
 ) -> Iterator[tuple[int, np.ndarray, pa.StructArray]]:
