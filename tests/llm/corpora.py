@@ -40,6 +40,10 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(filled, SCHEMA)).coalesce(3)
 
 
+def as_pages(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("*", "concat('https://example.org/', doc_id) AS url", "text AS html")
+
+
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty, blank and very long texts, repeated rows and a repeated id."""
     return [

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import as_pages, documents, odd_rows, prose
 from tests.support.compare import values
 from tieout.llm.fixity import LEVELS, MerkleTree, audit, lost_records
 from tieout.llm.warc import read_records, scan_records, write_warc
@@ -19,10 +19,6 @@ from tieout.llm.warc import read_records, scan_records, write_warc
 CAPTURED_AT = datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)
 
 
-def as_pages(docs):
-    return docs.selectExpr("*", "concat('https://example.org/', doc_id) AS url", "text AS html")
-
-
 def tree_of(spark, archive: Path, tmp_path: Path) -> MerkleTree:
     return MerkleTree.build(spark, str(archive), str(tmp_path / f"tree of {archive.name}"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.tasks import map_batches
 from tieout.sources.files import file_system, full_uri
+from tieout.sources.scratch import Scratch
 
 RECORDS = "file string, offset long, length long, digest string, record_id string, target_uri string, readable boolean"
 
@@ -49,9 +50,12 @@ class Record(NamedTuple):
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 1 << 30, level: int = 1) -> None:
     """Write pages (`url`, `html`) to a new folder as WARC 1.1 resource records, each a gzip member of its own.
 
-    A task starts a new file after `file_bytes`. It writes under a hidden name and renames the file when it is
-    complete, so a task that is run again replaces its own files. A null body is empty, a page without a URL is
-    filed as `about:blank`, repeated pages are all written, and further columns are ignored.
+    A task starts a new file after `file_bytes`. Files are written under hidden names, and only those of the attempts
+    that Spark accepted are then renamed. A task that is run again may get its rows in another order and cut them
+    into other files, but the archive still has every page once.
+
+    A null body is empty, a page without a URL is filed as `about:blank`, and long pages are written whole. Repeated
+    pages are all written, an empty table gives an empty folder, and further columns are ignored.
     """
     spark = pages.sparkSession
     system, location = file_system(spark, folder)
@@ -67,17 +71,27 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
         records = (_resource(f"{part}/{n}", url.as_py(), date, body.as_py()) for n, (url, body) in enumerate(rows))
         members = (zlib.compress(record, level, _GZIP_FORMAT) for record in records)
         for number, first in zip(count(), members):
-            name, unfinished = f"pages-{part:06d}-{number:04d}.warc.gz", f"{path}/.{uuid4().hex}"
-            with files.open_output_stream(unfinished, buffer_size=_BUFFER_BYTES) as file:
+            hidden = f".{uuid4().hex}"
+            with files.open_output_stream(f"{path}/{hidden}", buffer_size=_BUFFER_BYTES) as file:
                 file.write(first)
                 while file.tell() < file_bytes and (member := next(members, None)):
                     file.write(member)
-            files.move(unfinished, f"{path}/{name}")
-            yield [[name]]
+            yield [hidden], [f"pages-{part:06d}-{number:04d}.warc.gz"]
+
+    def rename_files(batches):
+        files, path = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for hidden, name in zip(batch["hidden"].to_pylist(), batch["file"].to_pylist(), strict=True):
+                # An earlier attempt of this task may have got this far.
+                if not files.get_file_info(f"{path}/{name}").is_file:
+                    files.move(f"{path}/{hidden}", f"{path}/{name}")
+            yield [batch["file"]]
 
     url = F.coalesce(F.nullif(F.make_valid_utf8(F.col("url").cast("string")), F.lit("")), F.lit("about:blank"))
     bodies = pages.select(url.alias("url"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("body"))
-    map_batches(bodies, write_files, "file string").write.format("noop").mode("append").save()
+    with Scratch(spark) as scratch:
+        accepted = scratch.stage(map_batches(bodies, write_files, "hidden string, file string"))
+        map_batches(accepted, rename_files, "file string").write.format("noop").mode("append").save()
 
 
 def scan_records(spark: SparkSession, folder: str) -> DataFrame:
