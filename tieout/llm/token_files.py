@@ -187,7 +187,8 @@ class Encoder:
         return pa.array([np.array(self._ids(text), np.int32) for text in texts], pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # Unlike `encode`, this does not work out where in the text each token lies.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _in_ranges(rows: DataFrame, keys: list[str], text_bytes: int) -> DataFrame:
