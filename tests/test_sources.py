@@ -11,7 +11,7 @@ from tieout.schema import BOOKINGS, CURRENCIES
 from tieout.sources.csv_files import csv_writer, read_in_order, read_report_csv
 from tieout.sources.files import exists
 from tieout.sources.scratch import CHECKPOINT_SETTING, Scratch, new_folder, shared_folder, stage
-from tieout.sources.store import Store
+from tieout.sources.store import Store, file_of_row
 from tieout.sources.tables import FILE_FORMATS, Tables, apply_defaults
 
 
@@ -110,3 +110,27 @@ def test_a_report_is_stripped_and_may_be_missing_or_empty(spark, tmp_path):
     assert (padded.columns, values(padded)) == (["a.b", "c"], [("1", None)])
     for name in ("empty.csv", "missing.csv"):
         assert values(read_report_csv(spark, str(tmp_path / name)).agg(F.count("*"))) == [0]
+
+
+def test_writes_that_belong_together_count_all_at_once_or_not_at_all(spark, target):
+    store = Store(spark, target)
+    store.replace("a", spark.range(1))
+    with pytest.raises(ZeroDivisionError), store.together() as pending:
+        pending.append("a", spark.range(7, 8))
+        pending.replace("b", spark.range(2))
+        raise ZeroDivisionError
+    with store.together() as pending:
+        pending.append("a", spark.range(1, 2))
+        pending.replace("c", spark.range(3))
+        assert pending.names() == ["a", "c"] and store.names() == ["a"] and values(store.read("a")) == [0]
+    assert store.names() == ["a", "c"] and sorted(values(store.read("a"))) == [0, 1] and store.revision() == 1
+
+
+def test_a_patch_supersedes_only_the_files_that_it_names(spark, target):
+    store = Store(spark, target)
+    store.replace("a", spark.range(6, numPartitions=3))
+    origin = store.origin("a")
+    for wanted, put in ((2, spark.range(20, 22, numPartitions=2)), (21, spark.range(30, 31))):
+        store.patch("a", values(store.read("a").where(f"id = {wanted}").select(file_of_row())), put)
+    assert sorted(values(store.read("a"))) == [0, 1, 4, 5, 20, 30] and store.origin("a") == origin
+    assert values(store.replace("a", spark.range(1))) == [0] and store.origin("a") != origin

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,19 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return status.getModificationTime() if status.isFile() else None
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = file_system(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Make a small file that does not exist yet."""
+    system, location = file_system(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def file_marks(rows: DataFrame, paths: Iterable[str]) -> list:
     """For rows read from the paths, what tells one state of their files from another: names, sizes and times."""
     spark = rows.sparkSession

@@ -1,9 +1,12 @@
 """The target folder of a job.
 
 Every write goes to a new folder, `<target>/<table>/<number>-<kind>-<token>`, and counts only once Spark has put
-its `_SUCCESS` marker there. A write of the kind `add` adds rows, `all` supersedes all earlier writes, and
-`since<number>` those from that number on. So a stopped job leaves the old table or the new one, a job may replace
-a table that it is reading, and nothing is ever deleted. One job at a time may write to a table.
+its `_SUCCESS` marker there. A write of the kind `add` adds rows, `all` supersedes all earlier writes,
+`since<number>` those from that number on, and `patch` the single files that it lists. So a stopped job leaves the old
+table or the new one, a job may replace a table that it is reading, and nothing is ever deleted. One job at a time may
+write to a table.
+
+Writes that belong together name their group in their token, and count only once `_published` has a file of that name.
 
 A write may carry a label at the end of its folder's name. That records, in the same step as the rows, what they
 came from, so that a repeated job can tell whether its work is already done.
@@ -12,23 +15,26 @@ came from, so that a repeated job can tell whether its work is already done.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cache, partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.session import run_together
 from tieout.sources.buckets import bucket_label, save_buckets
-from tieout.sources.files import matching_paths
+from tieout.sources.files import matching_paths, read_text, write_text
 from tieout.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-_ALL, _ADD, _SINCE = "all", "add", "since"
-_COMPLETE_WRITES = f"[0-9]*-{{{_ALL},{_ADD},{_SINCE}*}}-*/_SUCCESS"
+_ALL, _ADD, _SINCE, _PATCH = "all", "add", "since", "patch"
+_COMPLETE_WRITES = f"[0-9]*-{{{_ALL},{_ADD},{_SINCE}*,{_PATCH}}}-*/_SUCCESS"
+_SUPERSEDED = "_SUPERSEDED"
 
 
 class _Write(NamedTuple):
@@ -38,23 +44,63 @@ class _Write(NamedTuple):
     label: str
 
 
+def file_of_row() -> Column:
+    """In a scan of a stored table, each row's file as `Store.patch` takes it."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def is_patch(path: str) -> bool:
+    """Whether one of a table's paths is the folder of a write that changed earlier rows."""
+    return path.rpartition("/")[2].split("-")[1:2] == [_PATCH]
+
+
 class Store:
     """Named tables under one folder. Without a folder, a new one in the shared checkpoint folder is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or new_folder(spark)).rstrip("/")
+        self._group = ""
+
+    @contextmanager
+    def together(self) -> Iterator[Store]:
+        """A view of this store whose writes only it can see, until the block ends without an error. Then all count."""
+        if self._group:
+            yield self
+            return
+        pending = Store(self.spark, self.folder)
+        pending._group = uuid4().hex[:12]
+        yield pending
+        write_text(self.spark, f"{self.folder}/_published/{pending._group}")
+
+    def revision(self) -> int:
+        """How many groups of writes have been published."""
+        return len(self._published_groups())
 
     def names(self) -> list[str]:
         markers = matching_paths(self.spark, f"{self.folder}/*/{_COMPLETE_WRITES}")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        return sorted(filter(self.has, {marker.split("/")[-3] for marker in markers}))
 
     def has(self, name: str) -> bool:
         return bool(self._writes(name))
 
     def paths(self, name: str) -> list[str]:
-        """The folders that make up the table now, oldest first. Its other folders are no longer read."""
-        return [write.path for write in self._current(name)]
+        """What makes up the table now, oldest first: folders, and of a patched one the files that remain."""
+        current = self._current(name)
+        lists = (read_text(self.spark, f"{write.path}/{_SUPERSEDED}") for write in current if write.kind == _PATCH)
+        superseded = {tuple(file.split("/")) for listed in lists for file in listed.splitlines()}
+        patched, paths = {folder for folder, _ in superseded}, []
+        for write in current:
+            if write.path.rpartition("/")[2] in patched:
+                files = matching_paths(self.spark, f"{write.path}/part-*")
+                paths += sorted(path for path in files if tuple(path.split("/")[-2:]) not in superseded)
+            else:
+                paths.append(write.path)
+        return paths
+
+    def origin(self, name: str) -> str:
+        """The folder with which the table began. It stays the same until the table is replaced whole."""
+        return self._current(name)[0].path
 
     def labels(self, name: str) -> list[str]:
         """The label of each complete write, superseded or not, oldest first. It is empty where none was given."""
@@ -101,6 +147,16 @@ class Store:
             rows = self.spark.read.schema(rows.schema).parquet(*earlier).unionByName(rows)
         self._save(name, f"{_SINCE}{since}", merge(rows).write.format("parquet"), number)
 
+    def patch(self, name: str, files: Sequence[str], rows: DataFrame, label: str = "") -> None:
+        """Put the rows in place of some of the table's files, which are named as by `file_of_row`."""
+        with self.together() as pending:
+            pending._save(name, _PATCH if files else _ADD, rows.write.format("parquet"), None, label)
+            if files:
+                write_text(self.spark, f"{pending._writes(name)[-1].path}/{_SUPERSEDED}", "\n".join(files))
+
+    def read_files(self, name: str, files: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}/{file}" for file in files))
+
     def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose key the table lacks and return the whole table."""
         if self.has(name):
@@ -130,23 +186,29 @@ class Store:
             return
         if number is None:
             number = max(complete, default=0) + 1
-        path = f"{self.folder}/{name}/{number:08d}-{kind}-{uuid4().hex[:8]}{label and f'-{label}'}"
+        token = f"{uuid4().hex[:8]}{self._group and f'.{self._group}'}"
+        path = f"{self.folder}/{name}/{number:08d}-{kind}-{token}{label and f'-{label}'}"
         save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), path)
         log.info("Wrote %s", path)
 
     def _current(self, name: str) -> list[_Write]:
         current = []
         for write in self._writes(name):
-            if write.kind != _ADD:
+            if write.kind not in (_ADD, _PATCH):
                 since = 0 if write.kind == _ALL else int(write.kind.removeprefix(_SINCE))
                 current = [earlier for earlier in current if earlier.number < since]
             current.append(write)
         return current
 
     def _writes(self, name: str) -> list[_Write]:
-        writes = []
+        writes, published = [], cache(self._published_groups)
         for marker in matching_paths(self.spark, f"{self.folder}/{name}/{_COMPLETE_WRITES}"):
             path = marker.rpartition("/")[0]
-            number, kind, _, *label = path.rpartition("/")[2].split("-")
-            writes.append(_Write(int(number), kind, path, "-".join(label)))
+            number, kind, token, *label = path.rpartition("/")[2].split("-")
+            group = token.partition(".")[2]
+            if group in ("", self._group) or group in published():
+                writes.append(_Write(int(number), kind, path, "-".join(label)))
         return sorted(writes)
+
+    def _published_groups(self) -> set[str]:
+        return {path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.folder}/_published/*")}

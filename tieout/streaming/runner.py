@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Callable
 from functools import partial
 from math import ceil
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from tieout.schema import BOOKINGS, LINES, Table
 from tieout.session import run_together
 from tieout.sources.csv_files import READ_OPTIONS as CSV_OPTIONS
 from tieout.sources.files import file_system, full_uri, is_folder, matching_paths, total_bytes
-from tieout.sources.store import Store
+from tieout.sources.store import Store, is_patch
 from tieout.sources.tables import Tables, apply_defaults
 from tieout.transactions import both_sides
 
@@ -41,7 +42,8 @@ def open_stream(tables: Tables, table: Table, store: Store, batches: int) -> Dat
     file_format, folders = _folders_to_read(tables, table, store, batches)
     size = sum(total_bytes(spark, folder) for folder in folders)
     most_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
-    parent, names = folders[0].rpartition("/")[0], [folder.rpartition("/")[2] for folder in folders]
+    parent = commonprefix(folders).rpartition("/")[0]
+    names = [folder.removeprefix(f"{parent}/") for folder in folders]
     pattern = f"{parent}/{{{','.join(names)}}}" if len(folders) > 1 else folders[0]
     # By default Spark ignores a file that is more than a week older than the newest one it has seen.
     reader = spark.readStream.options(maxBytesPerTrigger=min(ceil(size / batches) + 1, most_bytes), maxFileAge="36500d")
@@ -88,8 +90,9 @@ def _folders_to_read(tables: Tables, table: Table, store: Store, files: int) ->
     replay = f"{table.name}_replay"
     if not (store.has(replay) or tables.is_given(table.name)):
         file_format, paths = tables.locate(table.name)
-        if is_folder(store.spark, paths[0]):
-            _require_same_origin(store, table, full_uri(store.spark, paths[0]))
+        if len(paths) > 1 or is_folder(store.spark, paths[0]):
+            origins = (full_uri(store.spark, path) for path in (paths[0], *filter(is_patch, paths)))
+            _require_same_origin(store, table, " ".join(origins))
             return file_format, paths
 
     _require_same_origin(store, table, replay)
