@@ -9,8 +9,7 @@ the rarest first.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise, starmap
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.packing import by_bucket, entries_per_bucket, packed, packed_columns, run_starts, runs_of, whole_buckets
 from tieout.llm.tasks import lists_of, map_batches, per_worker, ranges, sliced
 from tieout.llm.words import HashIndex, scramble, split_words, window_hashes
-from tieout.session import task_rows, tasks_for
 
-# A packed shingle costs far less than a row, so a task takes this many times its usual number of rows.
-_SHINGLES_PER_TASK_ROW = 10
-_BUCKETS_PER_TASK = 8
 _MOST_HOT_SHINGLES = 1 << 20
 # Above its hash, a token has seven bits for the logarithm of its frequency. It is never negative.
 _FREQUENCY_STEPS_PER_DOUBLING = 3
 _TOKEN_HASH_BITS = 56
-_PACKED = "bucket int, values array<long>, nodes array<long>"
+_PACKED = packed_columns("values", "nodes")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -46,7 +42,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = window_hashes(padded, range(width))
     ends = starts + np.maximum(counts - width + 1, np.minimum(counts, 1))
     in_order = (np.sort(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
-    return [hashes[_run_starts(hashes)] for hashes in in_order]
+    return [hashes[run_starts(hashes)] for hashes in in_order]
 
 
 def take_census(texts: DataFrame, width: int) -> DataFrame:
@@ -84,7 +80,7 @@ def shared_tokens(texts: DataFrame, census: DataFrame, wanted: DataFrame, width:
     """
     spark = texts.sparkSession
     total = census.select(F.explode("sets.size").alias("size")).agg(F.sum("size")).first()[0] or 0
-    per_bucket = _SHINGLES_PER_TASK_ROW * task_rows(spark)
+    per_bucket = entries_per_bucket(spark)
     buckets = max(math.ceil(total / per_bucket), 1)
     hot = per_worker(spark, _HotShingles, *_hot_shingles(census, max(total // _MOST_HOT_SHINGLES, per_bucket // 1000)))
 
@@ -96,48 +92,28 @@ def shared_tokens(texts: DataFrame, census: DataFrame, wanted: DataFrame, width:
             routes = shingles.copy()
             hot_ones, _ = hot().index.find(shingles)
             routes[hot_ones] = scramble(nodes[hot_ones].view(np.uint64))
-            yield _packed(shingles, nodes, routes, buckets)
+            yield packed(routes, buckets, shingles, nodes)
 
     def count(batches):
-        for shingles, nodes in _whole_buckets(batches):
+        for shingles, nodes in whole_buckets(batches):
             shared, tokens = _tokens(shingles.view(np.uint64), hot())
-            yield _packed(tokens, nodes[shared], scramble(nodes[shared].view(np.uint64)), buckets)
+            yield packed(scramble(nodes[shared].view(np.uint64)), buckets, tokens, nodes[shared])
 
     def announce(batches):
         for batch in batches:
             nodes = batch["node"].to_numpy()
-            yield _packed(-batch["size"].to_numpy(), nodes, scramble(nodes.view(np.uint64)), buckets)
+            yield packed(scramble(nodes.view(np.uint64)), buckets, -batch["size"].to_numpy(), nodes)
 
     def gather(batches):
-        return starmap(_tokens_by_node, _whole_buckets(batches))
+        return starmap(_tokens_by_node, whole_buckets(batches))
 
-    def shuffled(packed: DataFrame) -> DataFrame:
-        tasks = min(buckets, tasks_for(spark, buckets, _BUCKETS_PER_TASK))
-        return packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-
-    by_shingle = shuffled(map_batches(texts, scatter, _PACKED))
+    by_shingle = by_bucket(map_batches(texts, scatter, _PACKED), buckets)
     # The wanted nodes travel with the tokens, marked by negative sizes, which saves shuffling those for a join.
     announced = map_batches(wanted.select("node", "size"), announce, _PACKED)
-    by_node = shuffled(map_batches(by_shingle, count, _PACKED).union(announced))
+    by_node = by_bucket(map_batches(by_shingle, count, _PACKED).union(announced), buckets)
     return map_batches(by_node, gather, "node long, size long, tokens array<long>")
 
 
-def _packed(values: np.ndarray, nodes: np.ndarray, routes: np.ndarray, buckets: int) -> tuple:
-    """One row per bucket, with the values and nodes whose hashes in `routes` lead there."""
-    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    used, bounds = _runs(targets[order])
-    return used, lists_of(values[order].view(np.int64), bounds), lists_of(nodes[order], bounds)
-
-
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From packed rows in the order of their buckets, one bucket's values and nodes at a time."""
-    parts = (batch[start:end] for batch in batches for start, end in pairwise(_runs(batch["bucket"].to_numpy())[1]))
-    for _, of_bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
-        rows = pa.Table.from_batches(of_bucket)
-        yield pc.list_flatten(rows["values"]).to_numpy(), pc.list_flatten(rows["nodes"]).to_numpy()
-
-
 class _HotShingles:
     def __init__(self, shingles: np.ndarray, frequencies: np.ndarray):
         order = np.argsort(shingles)
@@ -153,7 +129,7 @@ def _hot_shingles(census: DataFrame, above: int) -> tuple[np.ndarray, np.ndarray
 
 def _tokens(shingles: np.ndarray, hot: _HotShingles) -> tuple[np.ndarray, np.ndarray]:
     """The positions of a bucket's shared shingles, and their tokens."""
-    distinct, bounds = _runs(np.sort(shingles))
+    distinct, bounds = runs_of(np.sort(shingles))
     frequencies = np.diff(bounds)
     hot_ones, places = hot.index.find(distinct)
     frequencies[hot_ones] = hot.frequencies[places]
@@ -171,15 +147,3 @@ def _tokens_by_node(values: np.ndarray, nodes: np.ndarray) -> tuple:
     theirs = np.flatnonzero(~is_size & pc.is_in(nodes, pa.array(wanted)).to_numpy(zero_copy_only=False))
     theirs = theirs[np.argsort(nodes[theirs], kind="stable")]
     return wanted, sizes, lists_of(values[theirs], np.append(np.searchsorted(nodes[theirs], wanted), len(theirs)))
-
-
-def _run_starts(in_order: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(in_order), bool)
-    differs[1:] = in_order[1:] != in_order[:-1]
-    return differs
-
-
-def _runs(in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a sorted array and the bounds of their runs."""
-    starts = np.flatnonzero(_run_starts(in_order))
-    return in_order[starts], np.append(starts, len(in_order))

@@ -39,9 +39,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """Stream each partition through `compute`, which yields lists of arrays for the DDL string `columns`."""
-    schema = StructType.fromDDL(columns)
-    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    arrow_schema = to_arrow_schema(schema, prefers_large_types=large_types)
+    schema, arrow_schema = _schemas(rows.sparkSession, columns)
 
     def compute_partition(batches):
         for arrays in compute(batches):
@@ -51,6 +49,25 @@ def map_batches(
     return rows.mapInArrow(compute_partition, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], Sequence],
+    columns: str,
+) -> DataFrame:
+    """Give `compute` both sides' rows of each key that both have, which must be few. It returns arrays as above."""
+    schema, arrow_schema = _schemas(left.sparkSession, columns)
+
+    def compute_group(of_left, of_right):
+        if not (len(of_left) and len(of_right)):
+            return arrow_schema.empty_table()
+        return pa.table(list(compute(of_left, of_right)), schema=arrow_schema)
+
+    _ship_code()
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compute_group, schema)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """Broadcast the arguments, and return a function that gives tasks their worker's one `build(*arguments)`."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})
@@ -96,6 +113,12 @@ def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _schemas(spark: SparkSession, columns: str) -> tuple[StructType, pa.Schema]:
+    schema = StructType.fromDDL(columns)
+    large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    return schema, to_arrow_schema(schema, prefers_large_types=large_types)
+
+
 def _ship_code() -> None:
     """Make this package's code travel with each task, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(tieout)

@@ -31,7 +31,7 @@ class Words(NamedTuple):
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without copying them, and the bounds of each text within them."""
     _, offsets, data = texts.buffers()
-    offset_type = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offset_type = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, offset_type, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
