@@ -12,6 +12,7 @@ from tieout.llm.jaccard_join import jaccard_join
 from tieout.llm.licenses import with_licenses
 from tieout.llm.mixing import Mix, plan_mix
 from tieout.llm.sharding import write_shards
+from tieout.llm.suffix_dedup import with_repeats_removed
 from tieout.llm.token_counts import with_token_counts
 from tieout.llm.token_files import read_tokens, write_tokens
 from tieout.llm.token_planes import ID_TYPE
@@ -114,3 +115,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.fit(stage(examples.select("features", "trusted")))
     scored = measured.select("doc_id", "held_out", model.score(F.col("features")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM_SCORE).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes repeat earlier text, in how many spans, and a digest of the others."""
+    size = F.octet_length(whole_text()).cast("long")
+    return with_repeats_removed(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
