@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem
 from tieout.llm.tasks import bounds_of
 from tieout.llm.words import utf8_bytes
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 18
 _SYMBOLS = 256
 
 

@@ -5,8 +5,8 @@ short `fragments`, and Spark deals those out by anchor, which brings all equal w
 
 1. Anchors are counted. A fragment whose anchor is in no other cannot take part in a repeat, and is not indexed.
 2. Copies of a fragment are combined into the earliest, and the fragments of a crowded anchor are split further.
-3. Each task indexes its collections with `collection_bwt`. Suffixes that have a whole window in common are
-   neighbours there, and the earliest of them is that window's first occurrence.
+3. Each task indexes those that still share an anchor with `collection_bwt`. Suffixes that have a whole window in
+   common are neighbours there, and the earliest of them is that window's first occurrence.
 4. A document loses the bytes of each of its windows that is not a first occurrence.
 
 Hashes only route fragments. What is equal is decided on the bytes, so no collision can change the result.
@@ -37,7 +37,7 @@ from tieout.session import freeing_shuffles, task_rows, tasks_for
 from tieout.sources.files import full_uri
 from tieout.sources.scratch import Scratch, new_folder, stage
 
-COLLECTION_BYTES = 2 << 20
+COLLECTION_BYTES = 4 << 20
 
 _FRAGMENTS = "anchor long, text binary, lead int, node long, start int"
 _FRAGMENTS_AT_ONCE = 20_000
@@ -221,19 +221,33 @@ def _first_windows(shared: DataFrame, window: int, folder_uri: str, collection_b
 
     def search(batches):
         for collection in _collections(batches, collection_bytes):
-            in_order = collection.sort_by([("node", "ascending"), ("start", "ascending")])
-            index = build_index(in_order["text"].combine_chunks(), folder_uri)
-            contents = np.cumsum(index.common_prefixes < window)[index.suffix_rows(window)]
-            firsts = np.sort(np.unique(contents, return_index=True)[1])
-            counts = index.lengths - window + 1
-            starts = ranges(in_order["start"].to_numpy(), counts)[firsts]
-            yield _joined_runs(np.repeat(in_order["node"].to_numpy(), counts)[firsts], starts, starts + 1)
+            sizes = np.diff(runs_of(collection["anchor"].to_numpy())[1])
+            is_alone = np.repeat(sizes == 1, sizes)
+            yield _all_windows(collection.filter(is_alone), window)
+            yield _earliest_in_index(collection.filter(~is_alone), window, folder_uri)
 
     tasks = tasks_for(shared.sparkSession, shared.count(), task_rows(shared.sparkSession))
     dealt = shared.drop("lead").repartition(tasks, "anchor").sortWithinPartitions("anchor")
     return map_batches(dealt, search, "node long, run long").groupBy("node").agg(F.collect_list("run").alias("firsts"))
 
 
+def _all_windows(collection: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+    starts = collection["start"].to_numpy().astype(np.int64)
+    ends = starts + pc.binary_length(collection["text"]).to_numpy() - window + 1
+    return collection["node"].to_numpy(), starts << _END_BITS | ends
+
+
+def _earliest_in_index(collection: pa.Table, window: int, folder_uri: str) -> tuple[np.ndarray, np.ndarray]:
+    """Of each stretch of suffixes whose common prefixes are at least a window long, the one that starts earliest."""
+    in_order = collection.sort_by([("node", "ascending"), ("start", "ascending")])
+    index = build_index(in_order["text"].combine_chunks(), folder_uri)
+    stretches = np.cumsum(index.common_prefixes < window)[index.suffix_rows(window)]
+    firsts = np.sort(np.unique(stretches, return_index=True)[1])
+    counts = index.lengths - window + 1
+    starts = ranges(in_order["start"].to_numpy(), counts)[firsts]
+    return _joined_runs(np.repeat(in_order["node"].to_numpy(), counts)[firsts], starts, starts + 1)
+
+
 def _collections(batches: Iterable[pa.RecordBatch], collection_bytes: int) -> Iterator[pa.Table]:
     """Fragments that come in the order of their anchors, in tables of about that size which part no anchor."""
     held, size = [], 0
