@@ -9,6 +9,7 @@ import io
 import json
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 from random import Random
 
 from tests.support import rows
@@ -53,6 +54,8 @@ def tables(seed: int, size: int = 450) -> dict[str, list[dict]]:
         "report_extracts": [record for export in range(30) for record in _export(random, export)],
         "staged_internal_transactions": _staged(random, _booking, size),
         "staged_external_transactions": _staged(random, _line, size),
+        "staged_accounts": _staged(random, _account, size // 5),
+        "staged_reconciliation_results": _staged(random, partial(_result, size=size), size),
     }
 
 
@@ -119,6 +122,10 @@ def _line(random: Random, key: int) -> dict:
     return {**row, "external_reference": _mostly(random, row["external_reference"], [' "x", y ', ""])}
 
 
+def _account(random: Random, key: int) -> dict:
+    return rows.account(key, fund_id=_mostly(random, 1, [2, 99]), account_number=f"A{_mostly(random, key, [1, 20])}")
+
+
 def _staged(random: Random, make: Callable[[Random, int], dict], size: int) -> list[dict]:
     versions = [make(random, _mostly(random, random.randrange(size + 50), [7], 1 / 3)) for _ in range(size)]
     for version in random.sample(versions, size // 5):

@@ -166,7 +166,7 @@ def feed_line(feed_line_id, **values):
 
 
 def staged(*versions):
-    """Bookings or lines as staged rows, delivered in this order."""
+    """Rows of a model table as staged rows, delivered in this order."""
     return [{"staged_row_id": number, **version} for number, version in enumerate(versions)]
 
 

@@ -20,6 +20,7 @@ def test_options_have_the_types_of_the_parameters():
     assert parse("open_breaks --as-of 2026-01-31").as_of == date(2026, 1, 31)
     assert parse("tolerance_candidates --max-share 0.02").max_share == Decimal("0.02")
     assert parse("reconciliation_run --target out --only-run 7").only_run == 7
+    assert parse("ledger_upsert --target out --strict").strict and not parse("ledger_upsert --target out").strict
     filters = parse("extract_filter_open_breaks --codes A B --statuses")
     assert (filters.codes, filters.priorities, filters.statuses) == (["A", "B"], ("High", "Medium"), [])
 

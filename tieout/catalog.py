@@ -1,7 +1,31 @@
 """Every job by name."""
 
-from tieout import analytics, dashboard, ingest, investigation, learning, matching, plans, quality, reports, streaming
+from tieout import (
+    analytics,
+    dashboard,
+    history,
+    ingest,
+    investigation,
+    learning,
+    matching,
+    plans,
+    quality,
+    reports,
+    streaming,
+)
 
-PACKAGES = (ingest, matching, reports, quality, dashboard, investigation, analytics, learning, streaming, plans)
+PACKAGES = (
+    ingest,
+    matching,
+    history,
+    reports,
+    quality,
+    dashboard,
+    investigation,
+    analytics,
+    learning,
+    streaming,
+    plans,
+)
 
 JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}

@@ -65,6 +65,8 @@ def _reader(hint: Any) -> dict[str, Any]:
     """How argparse turns text into a value of the hinted type."""
     if isinstance(hint, UnionType):
         (hint,) = set(get_args(hint)) - {NoneType}
+    if hint is bool:
+        return {"action": "store_true"}
     if get_origin(hint) is Sequence:
         return {"nargs": "*"}
     return {"type": date.fromisoformat if hint is date else hint}

@@ -1,6 +1,7 @@
 """What the feed jobs return, stated in DuckDB SQL."""
 
 from tieout import codes
+from tieout.schema import STAGED, TABLES, Table
 from tieout.sql_terms import blank, is_day, one_of, union
 
 _EMBEDDED = "'TXN-[0-9]{4}-[0-9]+'"
@@ -131,3 +132,56 @@ FROM (SELECT 'message_id' AS key_name, message_id AS key_value FROM ledger_feed
       UNION ALL SELECT 'internal_transaction_id', internal_transaction_id FROM internal_transactions
       UNION ALL SELECT 'internal_transaction_id', internal_transaction_id FROM (SELECT DISTINCT * FROM ledger_feed))
 GROUP BY ALL HAVING count(*) > 1"""
+
+
+def _faults(table: Table) -> dict[str, str]:
+    """For each kind of constraint but keys, whether a row breaks one."""
+    fields = table.fields
+    demands = {
+        "null": [f"{field.name} IS NOT NULL" for field in fields if field.required],
+        "length": [f"length({field.name}) <= {field.max_length}" for field in fields if field.max_length],
+        "check": [*(one_of(field.name, field.allowed) for field in fields if field.allowed), *table.checks.values()],
+        "foreign_key": [
+            f"({key.name} IS NULL OR {key.name} IN (SELECT {TABLES[key.parent].key} FROM {key.parent}))"
+            for key in table.foreign_keys
+        ],
+    }
+    return {kind: f"(({' AND '.join(['true', *listed])}) IS FALSE)" for kind, listed in demands.items()}
+
+
+def is_valid(table: Table) -> str:
+    return f"NOT ({' OR '.join(_faults(table).values())})"
+
+
+def _clashes(table: Table, offer: str) -> str:
+    """Whether another row of the table or the offer has a unique key of the row `o`."""
+    others = f"(SELECT * FROM {table.name} UNION ALL BY NAME SELECT * FROM {offer}) other"
+    taken = (
+        f"""EXISTS (SELECT 1 FROM {others} WHERE other.{table.key} <> o.{table.key}
+                    AND {" AND ".join(f"other.{name} = o.{name}" for name in unique)})"""
+        for unique in table.unique
+    )
+    return f"({' OR '.join(['false', *taken])})"
+
+
+def _attempt(table: Table, attempt: str, offer: str) -> str:
+    repeats = f"{table.key} IN (SELECT {table.key} FROM {offer} GROUP BY ALL HAVING count(*) > 1)"
+    faults = _faults(table) | {"key": f"({repeats} OR {_clashes(table, offer)})"}
+    return f"""SELECT '{table.name}' AS table_name, '{attempt}' AS attempt, count(*) AS rows_offered,
+        {", ".join(f"count(*) FILTER (is_{kind}) AS {kind}_count" for kind in faults)},
+        {" + ".join(f"{kind}_count" for kind in faults)} = 0 AS published,
+        (SELECT count(*) FROM {table.name}) + if(published, count(*) FILTER (is_new), 0) AS rows_stored
+    FROM (SELECT {", ".join(f"{fault} AS is_{kind}" for kind, fault in faults.items())},
+                 {table.key} NOT IN (SELECT {table.key} FROM {table.name}) AS is_new
+          FROM {offer} o)"""
+
+
+def _clean(table: Table) -> str:
+    latest = f"""(SELECT * FROM staged_{table.name} WHERE {is_valid(table)}
+                  QUALIFY row_number() OVER (PARTITION BY {table.key} ORDER BY staged_row_id DESC) = 1)"""
+    return f"(SELECT * FROM {latest} o WHERE NOT {_clashes(table, latest)})"
+
+
+STRICT_WRITE = union(
+    _attempt(table, *offer) for table in STAGED for offer in (("ALL", STAGED[table].name), ("CLEAN", _clean(table)))
+)

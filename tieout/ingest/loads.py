@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import JUST_AFTER, Books
 from tieout.ingest.feeds import accepted, check_feed_lines, check_messages, deliveries, rejected
 from tieout.operators.groups import first_per_group
 from tieout.operators.numbering import assign_ids, next_free_id
+from tieout.operators.skew import join_lookup
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED
-from tieout.sources.scratch import materialize
-from tieout.sources.store import Store
-from tieout.sources.tables import Source, Tables, open_tables
+from tieout.sources.scratch import materialize, stage
+from tieout.sources.tables import Source
 
 
 def ledger_feed_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -20,67 +21,78 @@ def ledger_feed_load(spark: SparkSession, source: Source, target: str | None = N
     Every valid version of a booking is kept in `booking_versions`, which is returned. Other messages go to
     `ledger_feed_quarantine` with their payload and reasons.
     """
-    store = Store(spark, target)
-    versions = valid_versions(open_tables(spark, source), store)
-    return store.append_new("booking_versions", versions, LEDGER_FEED.key)
+    books = Books.open(spark, source, target)
+    return books.store.append_new("booking_versions", valid_versions(books), LEDGER_FEED.key)
 
 
-def ledger_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def ledger_upsert(spark: SparkSession, source: Source, target: str | None = None, strict: bool = False) -> DataFrame:
     """Merge new and corrected bookings from the feed into a stored copy of the ledger.
 
-    The latest valid version of a booking wins, unless it was sent before the stored row arrived. Returns the
-    merged ledger, where `action` tells whether this merge INSERTED, UPDATED or KEPT a booking.
+    The latest valid version of a booking wins, unless it was sent before the stored row arrived or before a message
+    that is already merged. No message is merged twice, so a repeat undoes no later correction. Returns the merged
+    ledger, where `action` tells whether the feed INSERTED, UPDATED or KEPT a booking. With `strict`, the merged rows
+    are held against the constraints once more before they are published.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    merged = merge_versions(tables.stored_copy(BOOKINGS, store), valid_versions(tables, store))
-    return store.replace(BOOKINGS.name, merged)
-
-
-def latest_versions(versions: DataFrame) -> DataFrame:
-    return first_per_group(versions, [BOOKINGS.key], [F.desc("created_at"), F.desc(LEDGER_FEED.key)])
-
-
-def merge_versions(bookings: DataFrame, versions: DataFrame) -> DataFrame:
-    sent = latest_versions(versions).selectExpr(BOOKINGS.key, "struct(*) AS sent")
-    stored = bookings.selectExpr(BOOKINGS.key, "struct(*) AS stored")
-    action = (
-        "CASE WHEN stored IS NULL THEN 'INSERTED' WHEN sent.created_at >= stored.created_at THEN 'UPDATED' "
-        "ELSE 'KEPT' END"
-    )
-    replaceable = [name for name in BOOKINGS.columns if name not in (BOOKINGS.key, "created_at")]
-    return (
-        stored.join(sent, BOOKINGS.key, "full")
-        .withColumn("action", F.expr(action))
-        .selectExpr(
-            BOOKINGS.key,
-            *(f"if(action = 'KEPT', stored.{name}, sent.{name}) AS {name}" for name in replaceable),
-            "if(action = 'INSERTED', sent.created_at, stored.created_at) AS created_at",
-            "action",
-        )
+    with Books.open(spark, source, target).changing(strict) as books:
+        actions = merge_feed(books)
+    ledger = join_lookup(books.current(BOOKINGS), actions, [BOOKINGS.key], BOOKINGS.key, "left")
+    return ledger.fillna("KEPT", "action")
+
+
+def merge_feed(books: Books) -> DataFrame:
+    """Do the merge of `ledger_upsert`. Returns the `action` on each booking that holds its winning message."""
+    winners = stage(winning_messages(valid_versions(books)))
+    changes = stage(as_changes(books.beside_current(BOOKINGS, winners)))
+    books.apply(BOOKINGS, changes.where("applies"))
+    in_force = changes.where("applies OR message = last_message AND NOT was_corrected")
+    return in_force.selectExpr(BOOKINGS.key, "if(was IS NULL, 'INSERTED', 'UPDATED') AS action")
+
+
+def winning_messages(versions: DataFrame) -> DataFrame:
+    """Each booking's latest `message`, and the row that was `sent` in it."""
+    latest = first_per_group(versions, [BOOKINGS.key], [F.desc("created_at"), F.desc(LEDGER_FEED.key)])
+    message = F.expr(f"struct(created_at AS sent_at, {LEDGER_FEED.key}) AS message")
+    return latest.select(BOOKINGS.key, message, F.struct(*BOOKINGS.columns).alias("sent"))
+
+
+def as_changes(winners: DataFrame) -> DataFrame:
+    """Winning messages with the columns of `Books.beside_current` as changes, and whether each of those `applies`."""
+    is_newer = "(sent.created_at >= was.created_at AND message > last_message) IS NOT FALSE"
+    after_last = f"if(was_corrected OR stood > sent.created_at, stood {JUST_AFTER}, NULL)"
+    return winners.withColumns(
+        {
+            "applies": F.expr(is_newer),
+            "now": F.col("sent").withField("created_at", F.coalesce("was.created_at", "sent.created_at")),
+            "in_force_from": F.expr(f"greatest(sent.created_at, {after_last})"),
+        }
     )
 
 
-def statement_feed_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def statement_feed_load(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Validate new statement lines, give them ids and append them to a stored copy of the lines.
 
     Each appended line keeps its `feed_line_id`, by which a later load knows it. Invalid rows go to
-    `statement_feed_quarantine` with their reasons. Returns the lines that came from the feed.
+    `statement_feed_quarantine` with their reasons. Returns the lines that came from the feed. `strict` is as for
+    `ledger_upsert`.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    checked = materialize(check_feed_lines(deliveries(tables, STATEMENT_FEED), tables))
-    store.append_new("statement_feed_quarantine", rejected(checked), STATEMENT_FEED.key)
-
-    if not store.has(LINES.name):
-        store.replace(LINES.name, tables.lines)
-    stored = tables.copy_to_rewrite(LINES, store)
-    from_feed = F.col(STATEMENT_FEED.key).isNotNull()
-    unseen = accepted(checked).join(stored.where(from_feed), STATEMENT_FEED.key, "left_anti")
-    identified = assign_ids(unseen, LINES.key, [STATEMENT_FEED.key], start=next_free_id(stored, LINES.key))
-    return store.append(LINES.name, identified.selectExpr(*stored.columns)).where(from_feed)
-
-
-def valid_versions(tables: Tables, store: Store) -> DataFrame:
-    """The feed's valid messages as typed bookings. The others are added to the store's quarantine."""
-    checked = materialize(check_messages(deliveries(tables, LEDGER_FEED), tables))
-    store.append_new("ledger_feed_quarantine", rejected(checked), LEDGER_FEED.key)
+    with Books.open(spark, source, target).changing(strict) as books:
+        tables, store = books.source, books.store
+        checked = materialize(check_feed_lines(deliveries(tables, STATEMENT_FEED), tables))
+        store.append_new("statement_feed_quarantine", rejected(checked), STATEMENT_FEED.key)
+
+        if not store.has(LINES.name):
+            store.replace(LINES.name, tables.lines)
+        stored = tables.copy_to_rewrite(LINES, store)
+        from_feed = F.col(STATEMENT_FEED.key).isNotNull()
+        unseen = accepted(checked).join(stored.where(from_feed), STATEMENT_FEED.key, "left_anti")
+        identified = assign_ids(unseen, LINES.key, [STATEMENT_FEED.key], start=next_free_id(stored, LINES.key))
+        return store.append(LINES.name, identified.selectExpr(*stored.columns)).where(from_feed)
+
+
+def valid_versions(books: Books) -> DataFrame:
+    """The feed's valid messages as typed bookings. The others are added to the target's quarantine."""
+    checked = materialize(check_messages(deliveries(books.source, LEDGER_FEED), books.source))
+    books.store.append_new("ledger_feed_quarantine", rejected(checked), LEDGER_FEED.key)
     return accepted(checked)

@@ -1,51 +1,60 @@
-"""Late and corrected transactions that source systems have delivered typed, but unchecked."""
+"""Late and corrected rows that source systems have delivered typed, but unchecked."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.books import Books, quarantine_name, taken_name
 from tieout.operators.groups import first_per_group
+from tieout.operators.pruning import covering
 from tieout.quality import rules
-from tieout.schema import STAGED, STAGED_ROW_ID, STATEMENT_FEED, Table
+from tieout.schema import STAGED, STAGED_ROW_ID, TRANSACTIONS, Table
 from tieout.session import run_together
-from tieout.sources.scratch import materialize
-from tieout.sources.store import Store
+from tieout.sources.scratch import stage
 from tieout.sources.tables import Tables
 
 
-def merge_staged_transactions(tables: Tables, store: Store) -> None:
-    """Merge the staged bookings and lines into stored copies of both tables.
+def merge_staged_transactions(books: Books, as_of: date, delivery: Tables | None = None) -> None:
+    """Merge the staged bookings and lines of the source, or of `delivery`, into stored copies of both tables.
 
     Per id, the valid row that was delivered last replaces the stored one or is added. Invalid rows go to
-    `staged_<table>_quarantine` with their reasons. A delivery is merged only once, so a repeat cannot undo a
-    correction that came after it.
+    `staged_<table>_quarantine` with their reasons. Each row is taken only once, whatever else has changed by the next
+    merge, so a repeat cannot undo a later correction. A row is known by its `staged_row_id` and its values.
     """
-    run_together(store.spark, {table.name: partial(_merge, tables, store, table) for table in STAGED})
+    with books.changing() as pending:
+        merge = partial(_merge, pending, delivery or books.source, as_of)
+        run_together(books.store.spark, {table.name: partial(merge, table) for table in TRANSACTIONS})
 
 
-def _merge(tables: Tables, store: Store, table: Table) -> None:
-    staged = STAGED[table]
-    delivery = f"staged.{tables.version(staged.name, *(key.parent for key in table.foreign_keys))}"
-    if delivery in store.labels(table.name):
-        return
-    checked = materialize(_with_reasons(tables[staged.name], table, tables))
-    quarantine = f"{staged.name}_quarantine"
-    if delivery not in store.labels(quarantine):
-        store.append(quarantine, checked.where("reasons IS NOT NULL"), label=delivery)
-
-    valid = checked.where("reasons IS NULL")
-    latest = first_per_group(valid, [table.key], [F.desc(STAGED_ROW_ID)]).select(*table.columns)
-    stored = tables.copy_to_rewrite(table, store)
-    if STATEMENT_FEED.key in stored.columns:
-        latest = latest.join(stored.select(table.key, STATEMENT_FEED.key).dropna(), table.key, "left")
-    unchanged = stored.join(valid.select(table.key).distinct(), table.key, "left_anti")
-    store.replace(table.name, unchanged.select(*latest.columns).union(latest), label=delivery)
-
-
-def _with_reasons(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    linked, key_rules = rules.with_parents(rows, table, parents, row_id=STAGED_ROW_ID)
+def with_reasons(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Add the `reasons` why a staged row is invalid, or null."""
+    linked, key_rules = rules.with_parents(staged, table, parents, row_id=STAGED_ROW_ID)
     broken = rules.reasons([*rules.column_rules(table.fields), *rules.check_rules(table), *key_rules])
-    return linked.select(STAGED_ROW_ID, *table.columns, broken.alias("reasons"))
+    return linked.select(*staged.columns, broken.alias("reasons"))
+
+
+def latest_valid(checked: DataFrame, table: Table) -> DataFrame:
+    latest = first_per_group(checked.where("reasons IS NULL"), [table.key], [F.desc(STAGED_ROW_ID)])
+    return latest.select(*table.columns)
+
+
+def _merge(books: Books, delivery: Tables, as_of: date, table: Table) -> None:
+    store, identity = books.store, [STAGED_ROW_ID, "fingerprint"]
+    rows = delivery[STAGED[table].name].select(*STAGED[table].columns)
+    rows = rows.withColumn("fingerprint", F.xxhash64(F.to_json(F.struct(*table.columns))))
+    if store.has(taken_name(table)):
+        rows = rows.join(store.read(taken_name(table)).where(covering(rows, STAGED_ROW_ID)), identity, "left_anti")
+    checked = stage(with_reasons(rows, table, books.source))
+    if store.has(table.name) and checked.isEmpty():
+        return
+    invalid = checked.where("reasons IS NOT NULL").drop("fingerprint")
+    writes = {
+        "taken": partial(store.append, taken_name(table), checked.select(*identity)),
+        "invalid": partial(store.append, quarantine_name(table), invalid),
+        "valid": partial(books.correct, table, latest_valid(checked, table), as_of),
+    }
+    run_together(store.spark, writes)

@@ -7,44 +7,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import Books
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open, match_status_of
-from tieout.ingest.loads import latest_versions, merge_versions, valid_versions
+from tieout.ingest.loads import merge_feed
 from tieout.ingest.staged import merge_staged_transactions
 from tieout.matching.lifecycle import cleared_breaks
+from tieout.matching.overturns import overturned_matches
 from tieout.matching.results import OVERTURNED_RESULTS, as_model_rows, next_result_id, types_by_code, with_result_ids
 from tieout.matching.rules import code_of_pair
+from tieout.operators.pruning import KeySet
 from tieout.operators.skew import join_spread
-from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, RESULTS, RUNS, STAGED
+from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, RESULTS, RUNS
 from tieout.sources.scratch import materialize
-from tieout.sources.store import Store
-from tieout.sources.tables import Source, Tables, open_tables
-from tieout.transactions import PAIR_IDS, from_bookings, from_lines
-
-# The columns of a booking that decide whether a line matches it, by their names as a transaction.
-_COMPARED = {
-    "account_id": "account_id",
-    "amount": "amount",
-    "currency_code": "currency_code",
-    "direction": "direction",
-    "matching_reference": "matching_reference",
-    "settlement_date": "business_date",
-    "transaction_type": "transaction_type",
-}
-
-
-def resolve_breaks(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+from tieout.sources.tables import Source, Tables
+from tieout.transactions import COMPARED, PAIR_IDS, from_bookings, from_lines
+
+
+def resolve_breaks(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
+) -> DataFrame:
     """Take in late and corrected transactions, and mark the breaks that they resolve in the stored results.
 
     The staged bookings and lines are merged into the target first. Returns every result as it is then stored,
-    where `resolution` tells whether this merge resolved it because its other side ARRIVED or was CORRECTED.
+    where `resolution` tells whether this merge resolved it because its other side ARRIVED or was CORRECTED. With
+    `strict`, all of it is refused if a result that it changes would break a constraint.
     """
-    tables, store = open_tables(spark, source).reopened(), Store(spark, target)
-    merge_staged_transactions(tables, store)
-    updated = tables.with_stored(store, RESULTS, *STAGED)
-    others = updated.results.where(~is_open())
-    merged = others.unionByName(resolve_open_breaks(updated, as_of), allowMissingColumns=True)
-    return store.replace(RESULTS.name, merged).drop(RUNS.key, "created_at")
+    with Books.open(spark, source, target).changing(strict) as books:
+        merge_staged_transactions(books, as_of)
+        updated = books.tables
+        others = updated.results.where(~is_open())
+        merged = others.unionByName(resolve_open_breaks(updated, as_of), allowMissingColumns=True)
+        return books.store.replace(RESULTS.name, merged).drop(RUNS.key, "created_at")
 
 
 def resolve_open_breaks(tables: Tables, as_of: date) -> DataFrame:
@@ -73,54 +67,41 @@ def resolve_open_breaks(tables: Tables, as_of: date) -> DataFrame:
 
 
 def reopen_changed_matches(
-    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
 ) -> DataFrame:
-    """Merge the ledger feed, and reopen as breaks the recorded matches that its corrections have made untrue.
+    """Merge the ledger feed, and reopen as breaks the recorded matches that corrections have made untrue.
 
-    Each such match is replaced in the stored results by what the rules now make of its pair: a mismatch, or two
-    unmatched sides. It is kept in `overturned_results`. Returns the breaks reopened on `as_of`, from
-    `reopened_breaks`, each with the message and the fields that changed its booking.
+    That includes the corrections that any earlier job has merged into the target. Each such match is replaced in the
+    stored results by what the rules now make of its pair: a mismatch, or two unmatched sides. It is kept in
+    `overturned_results`. Returns those of the `reopened_breaks` of `as_of` that the results still hold as open, each
+    with the message and the fields that changed its booking. `strict` is as for `resolve_breaks`.
     """
-    store = Store(spark, target)
-    tables = open_tables(spark, source).with_stored(store, RESULTS, BOOKINGS, LINES)
-    versions = valid_versions(tables, store)
-    ledger = merge_versions(tables.bookings, versions)
-    overturned = materialize(_overturned(tables, latest_versions(versions)))
-    breaks = _as_breaks(overturned, as_of)
-
-    # The ledger is written last, so that a stopped job still finds what its matches were made with.
-    store.append_new(OVERTURNED_RESULTS, overturned.select(*RESULTS.columns), RESULTS.key)
-    reopened = store.append_new("reopened_breaks", breaks.drop(RUNS.key), "overturned_result_id")
-    typed = breaks.join(types_by_code(tables.exception_types), "exception_code", "left")
-    new = with_result_ids(typed, next_result_id(tables, store))
-    new = as_model_rows(new.withColumn("match_status", match_status_of(F.col("exception_code"))), as_of)
-    standing = tables.results.join(overturned, RESULTS.key, "left_anti")
-    store.replace(RESULTS.name, standing.unionByName(new))
-    store.replace(BOOKINGS.name, ledger)
-    return reopened.where(F.col("break_open_date") == as_of)
-
-
-def _overturned(tables: Tables, sent: DataFrame) -> DataFrame:
-    """The matches whose `line` agrees with the booking as it `was`, but not with the `booking` as it was sent."""
-    stored = _as_struct(from_bookings(tables.bookings), BOOKINGS.key, "was")
-    changes = (
-        _as_struct(from_bookings(sent), BOOKINGS.key, "booking")
-        .join(sent.select(BOOKINGS.key, LEDGER_FEED.key), BOOKINGS.key)
-        .join(stored, BOOKINGS.key)
-        .where("booking.created_at >= was.created_at")
-        .where(" OR ".join(f"booking.{name} <> was.{name}" for name in _COMPARED.values()))
-    )
-    matches = tables.results.where("match_status = 'MATCHED'").dropna(subset=PAIR_IDS)
-    changed = materialize(join_spread(matches, changes, [BOOKINGS.key], RESULTS.key))
-    with_line = _with_side(changed, from_lines(tables.lines), LINES.key, "line")
-    return with_line.where(code_of_pair("was", "line") == "MATCHED")
+    with Books.open(spark, source, target).changing(strict) as books:
+        merge_feed(books)
+        tables, store, overturned = books.tables, books.store, overturned_matches(books)
+        breaks = _as_breaks(overturned, as_of)
+        typed = breaks.join(types_by_code(tables.exception_types), "exception_code", "left")
+        new = with_result_ids(typed, next_result_id(tables, store))
+        rows = as_model_rows(new.withColumn("match_status", match_status_of(F.col("exception_code"))), as_of)
+        store.append(OVERTURNED_RESULTS, overturned.select(*RESULTS.columns))
+        reopened = store.append("reopened_breaks", new.select(RESULTS.key, *breaks.drop(RUNS.key).columns))
+        books.update(RESULTS, rows, overturned)
+
+    of_the_day = reopened.where(F.col("break_open_date") == as_of)
+    standing = KeySet.of(of_the_day, [RESULTS.key]).within(books.current(RESULTS).where(is_open()))
+    return of_the_day.join(standing, RESULTS.key, "left_semi").drop(RESULTS.key)
 
 
 def _as_breaks(overturned: DataFrame, as_of: date) -> DataFrame:
     codes = "if(code IS NULL, array('UNMATCHED_INTERNAL', 'UNMATCHED_EXTERNAL'), array(code))"
-    changed = ", ".join(f"if(booking.{name} <> was.{name}, '{column}', NULL)" for column, name in _COMPARED.items())
+    changed = ", ".join(f"if(booking.{name} <> was.{name}, '{name}', NULL)" for name in COMPARED)
+    as_transactions = {
+        side: F.col(side).withField("business_date", F.col(side)[dated]).withField("reference_hash", F.lit(0))
+        for side, dated in (("booking", "settlement_date"), ("line", "value_date"))
+    }
     return (
-        overturned.withColumn("code", code_of_pair("booking", "line"))
+        overturned.withColumns(as_transactions)
+        .withColumn("code", code_of_pair("booking", "line"))
         .withColumn("exception_code", F.expr(f"explode({codes})"))
         .selectExpr(
             f"{RESULTS.key} AS overturned_result_id",

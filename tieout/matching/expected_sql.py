@@ -1,8 +1,8 @@
 """What the matching jobs return, stated in DuckDB SQL."""
 
-from tieout.ingest.expected_sql import LEDGER_FEED_LOAD, LEDGER_UPSERT
-from tieout.schema import BOOKINGS, LINES, TABLES, Table
-from tieout.sql_terms import OPEN, TODAY, TRANSACTIONS, blank, one_of, outstanding, reading, union
+from tieout.ingest.expected_sql import LEDGER_FEED_LOAD, LEDGER_UPSERT, is_valid
+from tieout.schema import BOOKINGS, LINES, Table
+from tieout.sql_terms import OPEN, TODAY, TRANSACTIONS, blank, outstanding, reading, union
 
 _MOVEMENT = "account_id, matching_reference, transaction_type, direction, currency_code"
 EXACT_FIELDS = f"{_MOVEMENT}, amount, dated"
@@ -153,13 +153,9 @@ HAVING count(*) FILTER (c.exception_code = t.exception_code
 
 
 def _with_staged(table: Table) -> str:
-    valid = [f"{field.name} IS NOT NULL" for field in table.fields if field.required]
-    valid += [f"length({field.name}) <= {field.max_length} IS NOT FALSE" for field in table.fields if field.max_length]
-    valid += [one_of(field.name, field.allowed) for field in table.fields if field.allowed]
-    valid += [f"{key.name} IN (SELECT {TABLES[key.parent].key} FROM {key.parent})" for key in table.foreign_keys]
     return f"""(
     SELECT * EXCLUDE (staged_row_id) FROM (
-        SELECT * FROM staged_{table.name} WHERE amount >= 0 AND {" AND ".join(valid)}
+        SELECT * FROM staged_{table.name} WHERE {is_valid(table)}
         UNION ALL SELECT NULL, * FROM {table.name})
     QUALIFY row_number() OVER (PARTITION BY {table.key} ORDER BY staged_row_id DESC NULLS LAST) = 1)"""
 
@@ -168,19 +164,22 @@ def _equal(booking: str, *columns: str) -> str:
     return " AND ".join(f"{booking}.{name} = l.{name.replace('settlement', 'value')}" for name in columns)
 
 
-def _agrees(booking: str) -> str:
+def agrees(booking: str) -> str:
+    """Whether the booking with this alias matches the line `l` exactly."""
     compared = (*_MOVEMENT.split(", "), "amount", "settlement_date")
     return f"({_equal(booking, *compared)} AND NOT {blank('l.matching_reference')})"
 
 
 def on_updated(sql: str) -> str:
-    """The statement over the transactions that `RESOLVED_STATE` defines."""
+    """The statement over the transactions that `UPDATED_TRANSACTIONS` defines."""
     return reading(sql, internal_transactions="updated_bookings", external_transactions="updated_lines")
 
 
-RESOLVED_STATE = f"""
+UPDATED_TRANSACTIONS = f"""
 updated_bookings AS MATERIALIZED {_with_staged(BOOKINGS)},
-updated_lines AS MATERIALIZED {_with_staged(LINES)},
+updated_lines AS MATERIALIZED {_with_staged(LINES)}"""
+
+RESOLVED_STATE = f"""{UPDATED_TRANSACTIONS},
 resolutions AS (
     SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id, 'ARRIVED' AS resolution
     FROM ({on_updated(CLEAR_ARRIVED_BREAKS)})
@@ -188,7 +187,7 @@ resolutions AS (
     SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id, 'CORRECTED'
     FROM reconciliation_results JOIN updated_bookings b USING (internal_transaction_id)
     JOIN updated_lines l USING (external_transaction_id)
-    WHERE {OPEN} AND match_status = 'MISMATCH' AND {_agrees("b")}),
+    WHERE {OPEN} AND match_status = 'MISMATCH' AND {agrees("b")}),
 resolved AS MATERIALIZED (
     SELECT r.* REPLACE (
                coalesce(n.internal_transaction_id, r.internal_transaction_id) AS internal_transaction_id,
@@ -224,7 +223,7 @@ overturned AS (
     FROM reconciliation_results JOIN internal_transactions was USING (internal_transaction_id)
     JOIN ({LEDGER_UPSERT}) b USING (internal_transaction_id) JOIN winners USING (internal_transaction_id)
     JOIN external_transactions l USING (external_transaction_id)
-    WHERE match_status = 'MATCHED' AND {_agrees("was")} AND NOT {_agrees("b")})
+    WHERE match_status = 'MATCHED' AND {agrees("was")} AND NOT {agrees("b")})
 SELECT reconciliation_result_id AS overturned_result_id, code AS exception_code,
        if(code = 'UNMATCHED_EXTERNAL', NULL, booking_id) AS internal_transaction_id,
        if(code = 'UNMATCHED_INTERNAL', NULL, line_id) AS external_transaction_id, message_id, changed_fields,

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import Books
 from tieout.codes import EXTERNAL, INTERNAL
 from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.breaks import days_open, is_aged, is_open
@@ -14,21 +15,22 @@ from tieout.functions.text import is_blank
 from tieout.matching.results import types_by_code
 from tieout.operators.groups import Groups
 from tieout.schema import RESULTS
-from tieout.sources.store import Store
-from tieout.sources.tables import Source, Tables, open_tables
+from tieout.sources.tables import Source, Tables
 from tieout.transactions import EXACT_KEY, IS_BOOKING, PAIR_IDS, all_transactions, by_transaction, pair_by_id
 
 
 def apply_adjustments(
-    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
 ) -> DataFrame:
     """Merge analysts' adjustments into a stored copy of the results, closing the breaks that they settle.
 
-    Returns every result with its statuses and dates, and the adjustment that closed it in this merge.
+    Returns every result with its statuses and dates, and the adjustment that closed it in this merge. With `strict`,
+    the merge is refused if a result that it changes would break a constraint.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    merged = close_adjusted_breaks(tables.stored_copy(RESULTS, store), tables.adjustments, as_of)
-    return store.replace(RESULTS.name, merged).select(
+    with Books.open(spark, source, target).changing(strict) as books:
+        merged = close_adjusted_breaks(books.current(RESULTS), books.source.adjustments, as_of)
+        stored = books.store.replace(RESULTS.name, merged)
+    return stored.select(
         RESULTS.key,
         "match_status",
         "break_status",
@@ -68,7 +70,8 @@ def clear_arrived_breaks(
     An arrival is a transaction that no result names. It must match the waiting one exactly, and it clears
     only one. The resolved breaks are written to `cleared_breaks`.
     """
-    return Store(spark, target).replace("cleared_breaks", cleared_breaks(open_tables(spark, source), as_of))
+    books = Books.open(spark, source, target)
+    return books.store.replace("cleared_breaks", cleared_breaks(books.tables, as_of))
 
 
 def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
@@ -103,18 +106,20 @@ def flag_aged_breaks(
     target: str | None = None,
     as_of: date = AS_OF,
     threshold_days: int = AGING_THRESHOLD_DAYS,
+    strict: bool = False,
 ) -> DataFrame:
     """The nightly sweep: relabel unmatched breaks that have stayed open too long as AGED_OPEN_BREAK.
 
     The new type is merged into a stored copy of the results. The relabelled breaks are returned and kept in
-    `newly_aged_breaks`. If the code is not among the exception types, the stored results keep their type.
+    `newly_aged_breaks`. If the code is not among the exception types, the stored results keep their type. `strict` is
+    as for `apply_adjustments`.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
-    results = tables.stored_copy(RESULTS, store)
-    aged = store.replace("newly_aged_breaks", newly_aged(results, tables.exception_types, as_of, threshold_days))
-    merged = results.join(aged.selectExpr(RESULTS.key, "exception_type_id AS aged_type_id"), RESULTS.key, "left")
-    relabelled = merged.withColumn("exception_type_id", F.coalesce("aged_type_id", "exception_type_id"))
-    store.replace(RESULTS.name, relabelled.drop("aged_type_id"))
+    with Books.open(spark, source, target).changing(strict) as books:
+        results, types = books.current(RESULTS), books.source.exception_types
+        aged = books.store.replace("newly_aged_breaks", newly_aged(results, types, as_of, threshold_days))
+        merged = results.join(aged.selectExpr(RESULTS.key, "exception_type_id AS aged_type_id"), RESULTS.key, "left")
+        relabelled = merged.withColumn("exception_type_id", F.coalesce("aged_type_id", "exception_type_id"))
+        books.store.replace(RESULTS.name, relabelled.drop("aged_type_id"))
     return aged
 
 

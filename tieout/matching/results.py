@@ -40,17 +40,27 @@ _COLUMNS = (
 
 def reconcile(tables: Tables, threshold_days: int = AGING_THRESHOLD_DAYS) -> DataFrame:
     """New results, still without ids, for all outstanding transactions."""
-    placed = assign_runs(match_outstanding(tables), tables.runs)
+    return as_results(match_outstanding(tables), tables.results, tables, threshold_days)
+
+
+def as_results(
+    outcomes: DataFrame, stored: DataFrame, tables: Tables, threshold_days: int = AGING_THRESHOLD_DAYS
+) -> DataFrame:
+    """The matcher's outcomes placed in runs, classified, aged and with what they take over from `stored` results."""
+    placed = assign_runs(outcomes, tables.runs)
     classified = placed.withColumn("match_status", match_status_of(F.col("exception_code")))
-    aged = age_at_run_date(carry_forward(classified, tables.results), threshold_days)
+    aged = age_at_run_date(carry_forward(classified, stored), threshold_days)
     return aged.join(types_by_code(tables.exception_types), "exception_code", "left").selectExpr(*_COLUMNS)
 
 
-def next_result_id(tables: Tables, store: Store) -> int:
-    """An id above those of all results, past ones included, and above any that an adjustment names."""
+def next_result_id(tables: Tables, store: Store, at_least: int = 1) -> int:
+    """An id above those of all results, past ones included, and above any that an adjustment names.
+
+    Ids below `at_least` are not read.
+    """
     past = (store.read(name) for name in (REPLACED_RESULTS, OVERTURNED_RESULTS) if store.has(name))
     in_use = union_all(rows.select(RESULTS.key) for rows in (tables.results, tables.adjustments, *past))
-    return next_free_id(in_use, RESULTS.key)
+    return max(next_free_id(in_use.where(F.col(RESULTS.key) >= at_least), RESULTS.key), at_least)
 
 
 def with_result_ids(results: DataFrame, first_id: int) -> DataFrame:

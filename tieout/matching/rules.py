@@ -60,15 +60,15 @@ class MatchRule:
         return {*self.key, self.differs} - {*grouped_by, None}
 
 
-_SAME_MOVEMENT = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code")
-_SAME_CASH = ("amount", "account_id", "transaction_type", "currency_code", "business_date")
+SAME_MOVEMENT = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code")
+SAME_CASH = ("amount", "account_id", "transaction_type", "currency_code", "business_date")
 
 RULES = (
     MatchRule("MATCHED", EXACT_KEY),
-    MatchRule("AMOUNT_MISMATCH", _SAME_MOVEMENT, differs="amount"),
-    MatchRule("DATE_MISMATCH", (*_SAME_MOVEMENT, "amount"), differs="business_date"),
+    MatchRule("AMOUNT_MISMATCH", SAME_MOVEMENT, differs="amount"),
+    MatchRule("DATE_MISMATCH", (*SAME_MOVEMENT, "amount"), differs="business_date"),
     MatchRule("CURRENCY_MISMATCH", REFERENCE_KEY, differs="currency_code"),
-    MatchRule("REFERENCE_MISMATCH", _SAME_CASH, differs="matching_reference"),
+    MatchRule("REFERENCE_MISMATCH", SAME_CASH, differs="matching_reference"),
 )
 
 

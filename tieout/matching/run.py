@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import Books
 from tieout.defaults import AGING_THRESHOLD_DAYS
 from tieout.matching.results import CARRIED, reconcile, with_result_ids
 from tieout.operators.numbering import next_free_id
 from tieout.schema import BOOKINGS, LINES, RESULTS, RUNS
 from tieout.sources.store import Store
-from tieout.sources.tables import Source, Tables, open_tables
+from tieout.sources.tables import Source, Tables
 from tieout.transactions import all_transactions, by_transaction, outstanding
 
 RUN_RESULTS = "run_results"
@@ -41,7 +42,8 @@ def reconciliation_run(
     and all remaining transactions are matched afresh; an outcome dated in another run is added to that run.
     `read_run_results` reads the results as they then stand.
     """
-    tables, store = open_tables(spark, source), Store(spark, target)
+    books = Books.open(spark, source, target)
+    tables, store = books.tables, books.store
     if only_run is None:
         results = _new_results(tables, tables.results, threshold_days)
         stored = store.replace(RUN_RESULTS, results, partition_by=[RUNS.key])

@@ -2,18 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tieout.operators.skew import broadcast_bytes, join_spread, row_bytes
 
 _CELL_BITS = 13
 _MOST_RANGES = 128
 
 
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in order of the column, so that each file and page written from them spans few of its values."""
-    return rows.repartitionByRange(column).sortWithinPartitions(column)
+@dataclass(frozen=True)
+class KeySet:
+    """Some values of key columns, for picking rows from tables that are far larger.
+
+    Scans skip the pages that lie outside the values of the first column, if that is an integer. A handful of ids need
+    nothing but that condition. Other `keys` are joined, and broadcast if their measured `size` allows it.
+    """
+
+    columns: list[str]
+    nearby: Column
+    keys: DataFrame | None = None
+    size: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> KeySet:
+        """The keys of rows that are cheap to read again. A key with a null in it is in no set."""
+        keys, first = rows.select(*columns).dropna(), columns[0]
+        is_integer = isinstance(keys.schema[first].dataType, IntegralType)
+        if not (some := keys.take(_MOST_RANGES + 1)):
+            return cls(keys.columns, F.lit(False))
+        if is_integer and len(columns) == 1 and len(some) <= _MOST_RANGES:
+            return cls(keys.columns, F.expr(_any_of([f"{first} = {value}L" for (value,) in sorted(set(some))])))
+        size, low, high = keys.agg(F.sum(row_bytes()), F.min(first), F.max(first)).first()
+        nearby = _covering(keys, first, low, high) if is_integer else F.lit(True)
+        return cls(keys.columns, nearby, keys, size)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        nearby = rows.where(self.nearby)
+        return nearby if self.keys is None else self._join(nearby, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self.nearby.eqNullSafe(True)) if self.keys is None else self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.size <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(self.keys), self.columns, how).select(*rows.columns)
+        return join_spread(rows, self.keys.distinct(), self.columns, F.spark_partition_id(), how).select(*rows.columns)
+
+
+def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in order, so that each file and page written from them spans few values."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def covering(rows: DataFrame, column: str) -> Column:
@@ -21,7 +65,10 @@ def covering(rows: DataFrame, column: str) -> Column:
 
     It is a bounded number of ranges, split at the widest gaps. Parquet skips every page that lies outside them.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return _covering(rows, column, *rows.agg(F.min(column), F.max(column)).first())
+
+
+def _covering(rows: DataFrame, column: str, low: int | None, high: int | None) -> Column:
     if low is None:
         return F.lit(False)
     cell = F.shiftright(column, max((high - low).bit_length() - _CELL_BITS, 0))

@@ -68,7 +68,7 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join a stored table that is usually small: broadcast once it is measured to be, else as `join_spread` does."""
-    if fits_broadcast(lookup):
+    if (lookup.agg(F.sum(row_bytes())).first()[0] or 0) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_spread(rows, lookup, keys, spread_by, how)
 
@@ -77,6 +77,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    measured = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return measured <= broadcast_bytes(rows.sparkSession)
+def row_bytes() -> Column:
+    """A generous measure of a row's size."""
+    return F.octet_length(F.to_json(F.struct("*")))

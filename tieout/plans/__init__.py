@@ -2,6 +2,7 @@
 
 from tieout.plans.close import break_lifecycle, period_close
 from tieout.plans.exports import dashboard_refresh, export_report_extracts
+from tieout.plans.incremental import incremental_close
 from tieout.plans.layout import bucket_transactions
 from tieout.plans.refresh import model_full_refresh
 from tieout.plans.report_packs import analysis_report_pack, validation_suite
@@ -12,6 +13,7 @@ __all__ = [
     "bucket_transactions",
     "dashboard_refresh",
     "export_report_extracts",
+    "incremental_close",
     "model_full_refresh",
     "period_close",
     "validation_suite",

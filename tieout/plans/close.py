@@ -1,6 +1,6 @@
 """Closing the books, and keeping that safe to repeat.
 
-A close always builds on the results as they stand in the target, and publishes them in one write that is labelled
+A close always builds on the tables as they stand in the target, and publishes its results in a write that is labelled
 with its date and the version of its inputs. From those labels a later call knows where it stands:
 
 - The close was stopped before publishing: it carries on after its last finished stage, unless an input has changed.
@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import Books
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import days_open, is_open
 from tieout.ingest.staged import merge_staged_transactions
@@ -29,96 +30,118 @@ from tieout.matching.results import REPLACED_RESULTS, as_model_rows, next_result
 from tieout.quality.result_logic import result_logic_summary
 from tieout.reports.listings import open_breaks_worklist
 from tieout.reports.summaries import exception_summary, monthly_summary
-from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, MONEY, RESULTS, RUNS, STAGED
+from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, MONEY, RESULTS, RUNS
 from tieout.session import run_together
 from tieout.sources.store import Store
-from tieout.sources.tables import Source, Tables, open_tables
+from tieout.sources.tables import Source, Tables
 from tieout.transactions import PAIR_IDS
 
 log = logging.getLogger(__name__)
 
-_INPUTS = [table.name for table in (BOOKINGS, LINES, RUNS, EXCEPTION_TYPES, ADJUSTMENTS)]
+WIDE_DIFFERENCES = "wide_differences"
 # Stored beside the declared columns of each new result.
-_PROVENANCE = ("exception_code", "prior_count", "notes_result_id")
+PROVENANCE = ("exception_code", "prior_count", "notes_result_id")
+
+_MATCHED_INPUTS = [table.name for table in (BOOKINGS, LINES, RUNS, EXCEPTION_TYPES)]
 
 
 class SupersededCloseError(RuntimeError):
     """The books have been closed for a later date."""
 
 
-def period_close(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def period_close(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
+) -> DataFrame:
     """Close the books: apply adjustments, reconcile what is outstanding, validate and report monthly accuracy.
 
     Breaks still open after the adjustments are replaced by new results, which keep their age, escalation and
     latest notes, and are filed in `replaced_results`. The target gets the final `reconciliation_results`, their
     `result_logic_summary` and the `monthly_summary`, which is returned. A close may be repeated or restarted: it
-    applies no stage twice, is done afresh if its inputs have changed, and never undoes a later close.
+    applies no stage twice, is done afresh if its inputs have changed, and never undoes a later close. With `strict`, it
+    is refused if a result that it adds or changes would break a constraint, as one that falls in no run does.
     """
-    close = _Close("period", Store(spark, target), as_of)
+    close = Close("period", Books.open(spark, source, target), as_of, strict)
     reports = {job.__name__: partial(job, spark) for job in (result_logic_summary, monthly_summary)}
-    tables = open_tables(spark, source).reopened()
-    return close.run(tables, lambda current: current.results.where(is_open()), reports)["monthly_summary"]
+    return close.run(lambda current: current.results.where(is_open()), reports)["monthly_summary"]
 
 
-def break_lifecycle(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def break_lifecycle(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
+) -> DataFrame:
     """Resolve breaks by arrival, correction and adjustment, reconcile the rest, and hand over what remains.
 
-    This is `resolve_breaks` followed by `period_close`, published as one, and as safe to repeat. The target also
-    gets the `open_breaks_worklist`, `exception_summary` and `result_logic_summary` of the final table. Returns the
-    `remaining_breaks` with their age, the number of open results that each replaced and the latest of their notes.
+    This is `resolve_breaks` followed by `period_close`, with the results published once, and as safe to repeat. The
+    target also gets the `open_breaks_worklist`, `exception_summary` and `result_logic_summary` of the final table.
+    Returns the `remaining_breaks` with their age, the number of open results that each replaced and their latest notes.
     """
-    tables, store = open_tables(spark, source).reopened(), Store(spark, target)
-    close = _Close("lifecycle", store, as_of)
+    books = Books.open(spark, source, target)
+    close = Close("lifecycle", books, as_of, strict)
     if not close.later_dates():
-        merge_staged_transactions(tables, store)
+        merge_staged_transactions(books, as_of)
     reports = {
-        "remaining_breaks": lambda _: _remaining_breaks(store.read(RESULTS.name), as_of),
+        "remaining_breaks": lambda _: _remaining_breaks(books.store.read(RESULTS.name), as_of),
         "open_breaks_worklist": partial(open_breaks_worklist, spark, as_of=as_of),
         "exception_summary": partial(exception_summary, spark),
         "result_logic_summary": partial(result_logic_summary, spark),
     }
-    written = close.run(tables.with_stored(store, *STAGED), partial(resolve_open_breaks, as_of=as_of), reports)
-    return written["remaining_breaks"]
+    return close.run(partial(resolve_open_breaks, as_of=as_of), reports)["remaining_breaks"]
 
 
 @dataclass(frozen=True)
-class _Close:
+class Close:
+    """One close of some kind, and where it stands among those that the target has seen."""
+
     kind: str
-    store: Store
+    books: Books
     as_of: date
+    strict: bool = False
+
+    def label(self) -> str:
+        tables = self.books.tables
+        versions = f"{tables.version(ADJUSTMENTS.name)}.{tables.version(*_MATCHED_INPUTS)}"
+        return f"close.{self.as_of:%Y%m%d}.{self.kind}.{versions}"
+
+    def dates(self) -> list[date]:
+        labels = self.books.store.labels(RESULTS.name)
+        return [date.fromisoformat(label.split(".")[1]) for label in labels if label.startswith("close.")]
 
     def later_dates(self) -> list[date]:
-        labels = (label.split(".") for label in self.store.labels(RESULTS.name) if label.startswith("close."))
-        return [day for _, text, *_ in labels if (day := date.fromisoformat(text)) > self.as_of]
+        return [day for day in self.dates() if day > self.as_of]
+
+    def require_latest(self) -> None:
+        if later := self.later_dates():
+            raise SupersededCloseError(
+                f"The books are closed as of {max(later)}, and were not closed as of {self.as_of} on these inputs."
+            )
+
+    def is_undisturbed(self) -> bool:
+        """Whether the results are as a close left them, and nothing that it matched has changed since."""
+        last = "".join(self.books.store.labels(RESULTS.name)[-1:])
+        return last.startswith("close.") and last.endswith(self.books.tables.version(*_MATCHED_INPUTS))
 
     def run(
-        self,
-        tables: Tables,
-        open_breaks: Callable[[Tables], DataFrame],
-        reports: Mapping[str, Callable[[Tables], DataFrame]],
+        self, open_breaks: Callable[[Tables], DataFrame], reports: Mapping[str, Callable[[Tables], DataFrame]]
     ) -> dict[str, DataFrame]:
         """Publish the close and its reports. `open_breaks` gives the open results, and may resolve some of them."""
-        store, label = self.store, f"close.{self.as_of:%Y%m%d}.{self.kind}.{tables.version(*_INPUTS)}"
-        if later := self.later_dates():
-            if not all(label in store.labels(name) for name in reports):
-                raise SupersededCloseError(
-                    f"The books are closed as of {max(later)}, and were not closed as of {self.as_of} on these inputs."
-                )
+        store, label = self.books.store, self.label()
+        if (later := self.later_dates()) and all(label in store.labels(name) for name in reports):
             log.warning("The close of %s stands. Returning what was reported on %s.", max(later), self.as_of)
             return {name: store.read_labelled(name, label) for name in reports}
+        self.require_latest()
 
         if store.labels(RESULTS.name)[-1:] != [label]:
-            self._publish(tables.with_stored(store, RESULTS), open_breaks, label)
-        closed = tables.with_stored(store, RESULTS)
+            with self.books.changing(self.strict) as pending:
+                self._publish(pending, open_breaks, label)
+        closed = self.books.tables
 
         def write(name: str) -> DataFrame:
             return store.replace(name, reports[name](closed), label=label)
 
         return run_together(store.spark, {name: partial(write, name) for name in reports})
 
-    def _publish(self, tables: Tables, open_breaks: Callable[[Tables], DataFrame], label: str) -> None:
+    def _publish(self, books: Books, open_breaks: Callable[[Tables], DataFrame], label: str) -> None:
         """The two stages hold only the results that change; all others go straight into the final table."""
-        store, as_of = self.store, self.as_of
+        tables, store, as_of = books.tables, books.store, self.as_of
         stages = Store(store.spark, f"{store.folder}/_stages/{label}.{tables.version(RESULTS.name)}")
         settled = tables.results.where(~is_open()).select(*RESULTS.columns)
         adjusted = stages.once(
@@ -128,19 +151,21 @@ class _Close:
         new = stages.once("reconciled", lambda: with_result_ids(reconcile(before), next_result_id(tables, store)))
 
         history = adjusted.where(is_open()).withColumn("replaced_on", F.lit(as_of))
-        records = {
-            "history": partial(store.append_new, REPLACED_RESULTS, history, RESULTS.key),
-            "wide differences": partial(_report_wide_differences, store, new),
+        kept, added = settled.union(adjusted.where(~is_open())), as_model_rows(new, as_of, *PROVENANCE)
+        # Open results get files of their own, so that replacing some of them later rewrites no settled ones.
+        final = kept.unionByName(added.where(~is_open()).union(added.where(is_open())), allowMissingColumns=True)
+        writes = {
+            "history": partial(store.append, REPLACED_RESULTS, history),
+            "wide differences": partial(report_wide_differences, store, new),
+            "results": partial(store.replace, RESULTS.name, final, label=label),
         }
-        run_together(store.spark, records)
-        kept, added = settled.union(adjusted.where(~is_open())), as_model_rows(new, as_of, *_PROVENANCE)
-        store.replace(RESULTS.name, kept.unionByName(added, allowMissingColumns=True), label=label)
+        run_together(store.spark, writes)
 
 
-def _report_wide_differences(store: Store, new: DataFrame) -> None:
+def report_wide_differences(store: Store, new: DataFrame) -> None:
     too_wide = new.where(f"amount_difference IS NOT NULL AND try_cast(amount_difference AS {MONEY}) IS NULL")
     if count := too_wide.count():
-        store.append_new("wide_differences", too_wide.select(RESULTS.key, *PAIR_IDS, "amount_difference"), RESULTS.key)
+        store.append(WIDE_DIFFERENCES, too_wide.select(RESULTS.key, *PAIR_IDS, "amount_difference"))
         log.warning("%d amount differences do not fit the results table. They are in wide_differences.", count)
 
 

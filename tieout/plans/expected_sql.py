@@ -1,7 +1,14 @@
 """What the end-to-end jobs return, stated in DuckDB SQL."""
 
 from tieout.dashboard.expected_sql import is_urgent, stripped
-from tieout.matching.expected_sql import ADJUSTED_RESULTS, RESOLVED_STATE, new_results, on_updated
+from tieout.matching.expected_sql import (
+    ADJUSTED_RESULTS,
+    RESOLVED_STATE,
+    UPDATED_TRANSACTIONS,
+    agrees,
+    new_results,
+    on_updated,
+)
 from tieout.quality import expected_sql as quality
 from tieout.reports import expected_sql as reports
 from tieout.schema import MODEL, TABLES, Table
@@ -58,6 +65,28 @@ FROM ({on_updated(new_results("adjusted"))}) LEFT JOIN priors
   ON booking_id IS NOT DISTINCT FROM internal_transaction_id AND line_id IS NOT DISTINCT FROM external_transaction_id
 WHERE {OPEN}"""
 
+_PAIR_AGREES = f"""EXISTS (
+    SELECT 1 FROM internal_transactions b, external_transactions l
+    WHERE b.internal_transaction_id = r.internal_transaction_id
+      AND l.external_transaction_id = r.external_transaction_id AND {agrees("b")})"""
+
+INCREMENTAL_CLOSE = f"""
+WITH adjusted AS MATERIALIZED {ADJUSTED_RESULTS},
+old_table AS MATERIALIZED (
+    SELECT r.*, exception_code FROM adjusted r LEFT JOIN exception_types USING (exception_type_id) WHERE NOT {OPEN}
+    UNION ALL BY NAME SELECT * FROM ({new_results("adjusted")})),
+{UPDATED_TRANSACTIONS},
+remaining AS MATERIALIZED (
+    SELECT * FROM old_table r
+    WHERE NOT (match_status = 'MATCHED' AND {_PAIR_AGREES} AND NOT {on_updated(_PAIR_AGREES)})),
+new_table AS (
+    SELECT * FROM remaining WHERE NOT {OPEN} UNION ALL BY NAME SELECT * FROM ({on_updated(new_results("remaining"))}))
+SELECT internal_transaction_id, external_transaction_id, exception_code, reconciliation_run_id, match_status,
+       break_status, break_open_date, amount_difference, date_difference_days,
+       count(*) FILTER (is_old) AS count_before, count(*) FILTER (NOT is_old) AS count_after
+FROM (SELECT *, true AS is_old FROM old_table UNION ALL BY NAME SELECT *, false AS is_old FROM new_table)
+GROUP BY ALL HAVING count_before <> count_after"""
+
 _WORKLISTS = {
     "open_breaks_worklist": f"({reports.OPEN_BREAKS_WORKLIST})",
     "aged_by_severity": f"({reports.AGED_BY_SEVERITY})",

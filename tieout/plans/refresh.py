@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.books import Books
 from tieout.operators.frames import union_all
 from tieout.quality import rules
 from tieout.schema import MODEL, Table
@@ -24,6 +25,7 @@ def model_full_refresh(spark: SparkSession, source: Source, target: str | None =
     source omits take their defaults. A stopped refresh is simply started again. Returns the counts per table.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
+    Books(tables, store).forget_merges()
     loaded: dict[str, DataFrame] = {}
     tallies = []
     while waiting := [table for table in MODEL if table.name not in loaded]:

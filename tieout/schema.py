@@ -1,4 +1,4 @@
-"""Declarations of the nine model tables, the three raw inputs and the staged transactions.
+"""Declarations of the nine model tables, the three raw inputs and the staged tables.
 
 Files enforce no constraints, so each is declared here once. Readers take their schemas from these
 declarations, and the loaders and data quality jobs take their rules from them.
@@ -240,14 +240,16 @@ REPORT_EXTRACTS = Table(
     (Field("export_id", "bigint"), Field("file_name"), Field("line_no", "int"), Field("line_text")),
 )
 
-# Whole versions of bookings and lines in which nothing has been checked. A higher row id was delivered later.
+TRANSACTIONS = (BOOKINGS, LINES)
+
+# Whole versions of rows in which nothing has been checked. A higher row id was delivered later.
 STAGED_ROW_ID = "staged_row_id"
 STAGED = {
     table: Table(
         f"staged_{table.name}",
         (Field(STAGED_ROW_ID, "bigint"), *(Field(own.name, own.dtype, required=False) for own in table.fields)),
     )
-    for table in (BOOKINGS, LINES)
+    for table in (ACCOUNTS, *TRANSACTIONS, RESULTS)
 }
 
 # Every table comes after the tables it points to.

@@ -116,6 +116,9 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no complete table named {name}.")
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.read(name, schema) if self.has(name) else self.spark.createDataFrame([], schema).where("false")
+
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None, label: str = ""
     ) -> DataFrame:

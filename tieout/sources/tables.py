@@ -72,15 +72,21 @@ class Tables:
         changed._pinned = self._pinned | stored
         return changed
 
-    def stored_copy(self, table: Table, store: Store) -> DataFrame:
-        """The table as an earlier merge left it in the store, or as it is here before the first merge."""
-        return store.read(table.name, table.ddl) if store.has(table.name) else self[table.name]
-
     def copy_to_rewrite(self, table: Table, store: Store) -> DataFrame:
-        """As `stored_copy`. Stored lines also keep their `feed_line_id`, without which they would be loaded again."""
-        if table is schema.LINES and store.has(table.name):
-            return store.read(table.name, f"{schema.STATEMENT_FEED.key} bigint, {table.ddl}")
-        return self.stored_copy(table, store)
+        """The table as an earlier merge left it in the store, or as it is here before the first merge.
+
+        Stored lines also keep their `feed_line_id`, without which they would be loaded again.
+        """
+        if not store.has(table.name):
+            return self[table.name]
+        feed_id = f"{schema.STATEMENT_FEED.key} bigint, " if table is schema.LINES else ""
+        return store.read(table.name, feed_id + table.ddl)
+
+    def has(self, name: str) -> bool:
+        try:
+            return self.is_given(name) or bool(self.locate(name))
+        except FileNotFoundError:
+            return False
 
     def is_given(self, name: str) -> bool:
         """Whether the table is a DataFrame of the caller's, which has no known files."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,17 @@ REFERENCE_KEY = ("reference_hash", "account_id", "matching_reference")
 EXACT_KEY = (*REFERENCE_KEY, "transaction_type", "direction", "currency_code", "amount", "business_date")
 DUPLICATE_KEY = (*EXACT_KEY, "side", "raw_reference", "origin")
 
+# The columns of a booking that decide whether a line matches it, each with the line's column that it must equal.
+COMPARED = {
+    "account_id": "account_id",
+    "amount": "amount",
+    "currency_code": "currency_code",
+    "direction": "direction",
+    "matching_reference": "matching_reference",
+    "settlement_date": "value_date",
+    "transaction_type": "transaction_type",
+}
+
 _SHARED = (
     "xxhash64(account_id, matching_reference) AS reference_hash",
     "account_id",
@@ -37,6 +50,13 @@ _SHARED = (
 )
 
 
+def agree(booking: Column | str, line: Column | str) -> Column:
+    """Whether a booking and a line, each a struct with its own `COMPARED` columns, match exactly. Never null."""
+    booking, line = (F.col(side) if isinstance(side, str) else side for side in (booking, line))
+    equal = reduce(and_, (booking[ours] == line[theirs] for ours, theirs in COMPARED.items()))
+    return F.coalesce(equal & ~is_blank(booking["matching_reference"]), F.lit(False))
+
+
 def from_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings as transactions: dated by settlement, with their fund as `origin`."""
     return bookings.selectExpr(
