@@ -1,6 +1,6 @@
 """What the investigation jobs return, stated in DuckDB SQL that simply tries all pairs."""
 
-from tieout.sql_terms import OPEN, STRAYS, TRANSACTIONS, blank
+from tieout.sql_terms import OPEN, STRAYS, TRANSACTIONS, blank, outstanding
 
 _STRAYS = f"""strays AS MATERIALIZED {STRAYS},
 b AS (SELECT * FROM strays WHERE side = 'INTERNAL'), l AS (SELECT * FROM strays WHERE side = 'EXTERNAL')"""
@@ -139,3 +139,82 @@ SELECT reconciliation_result_id, coalesce(cause, 'UNEXPLAINED') AS cause,
        if(count(side) = 2, 'BOTH', min(side)) AS evidence_side, exception_code
 FROM reconciliation_results LEFT JOIN exception_types USING (exception_type_id)
 LEFT JOIN evidence USING (reconciliation_result_id) WHERE {OPEN} GROUP BY ALL"""
+
+_DAY = "account_id, transaction_type, direction, currency_code, dated"
+
+SLIPPED_REFERENCES = f"""
+WITH remaining AS (
+    SELECT * FROM {TRANSACTIONS} WHERE NOT {blank("matching_reference")}
+    QUALIFY count(DISTINCT side) OVER (PARTITION BY {_DAY}, matching_reference, amount) = 1),
+bookings AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY {_DAY} ORDER BY matching_reference, id) AS place,
+           count(*) OVER (PARTITION BY {_DAY}, matching_reference) AS holders
+    FROM remaining WHERE side = 'INTERNAL'),
+named AS (
+    SELECT {_DAY}, l.id AS line_id, l.amount, b.id AS named_booking_id, place AS named_place
+    FROM remaining l JOIN bookings b USING ({_DAY}, matching_reference) WHERE l.side = 'EXTERNAL' AND holders = 1),
+slips AS (
+    SELECT {_DAY}, id, place, named_booking_id, named_place - place AS slip_offset, min(line_id) AS line_id
+    FROM bookings JOIN named USING ({_DAY}, amount) GROUP BY ALL),
+series AS (SELECT *, place - row_number() OVER (PARTITION BY {_DAY}, slip_offset ORDER BY place) AS run FROM slips),
+runs AS (
+    SELECT id AS internal_transaction_id, line_id AS external_transaction_id, named_booking_id, account_id, slip_offset,
+           min_by(id, place) OVER whole AS first_booking_id, count(*) OVER whole AS run_length
+    FROM series WINDOW whole AS (PARTITION BY {_DAY}, slip_offset, run))
+SELECT * FROM runs WHERE run_length > 1
+QUALIFY row_number() OVER (
+    PARTITION BY internal_transaction_id ORDER BY run_length DESC, abs(slip_offset), slip_offset DESC) = 1"""
+
+_POOL = "account_id, currency_code, direction"
+
+OLDEST_FIRST_ALLOCATION = f"""
+WITH queued AS MATERIALIZED (
+    SELECT *, sum(amount) OVER (PARTITION BY side, {_POOL} ORDER BY dated, id) AS upto
+    FROM {STRAYS} SEMI JOIN {outstanding()} USING (side, id) WHERE amount > 0),
+paid AS MATERIALIZED (
+    SELECT b.id AS internal_transaction_id, l.id AS external_transaction_id, {_POOL}, 'ALLOCATED' AS state,
+           least(b.upto, l.upto) - greatest(b.upto - b.amount, l.upto - l.amount) AS amount,
+           (l.dated - b.dated)::INTEGER AS days_late
+    FROM queued b JOIN queued l USING ({_POOL})
+    WHERE b.side = 'INTERNAL' AND l.side = 'EXTERNAL' AND b.upto - b.amount < l.upto AND l.upto - l.amount < b.upto),
+used AS (
+    SELECT 'INTERNAL' AS side, internal_transaction_id AS id, sum(amount) AS used FROM paid GROUP BY ALL
+    UNION ALL SELECT 'EXTERNAL', external_transaction_id, sum(amount) FROM paid GROUP BY ALL)
+SELECT * FROM paid
+UNION ALL
+SELECT if(side = 'INTERNAL', id, NULL), if(side = 'EXTERNAL', id, NULL), {_POOL},
+       if(side = 'INTERNAL', 'UNPAID', 'UNAPPLIED'), amount - coalesce(used, 0) AS remainder, NULL
+FROM queued LEFT JOIN used USING (side, id) WHERE remainder > 0"""
+
+DATE_BREAK_CAUSES = """
+WITH daily AS (
+    SELECT statement_source, currency_code, value_date AS day, count(*) AS lines
+    FROM external_transactions GROUP BY ALL),
+days AS (
+    SELECT DISTINCT statement_source, currency_code,
+           unnest(generate_series(date_trunc('month', day), last_day(day), INTERVAL 1 DAY))::DATE AS day
+    FROM daily),
+closures AS (
+    SELECT statement_source, currency_code, day FROM days LEFT JOIN daily USING (statement_source, currency_code, day)
+    WHERE isodow(day) <= 5
+    QUALIFY 5 * coalesce(lines, 0) < median(coalesce(lines, 0)) OVER (
+        PARTITION BY statement_source, currency_code, date_trunc('month', day))),
+breaks AS (
+    SELECT reconciliation_result_id, statement_source, l.currency_code, settlement_date, value_date,
+           least(settlement_date, value_date) AS earlier, greatest(settlement_date, value_date) AS later
+    FROM reconciliation_results JOIN exception_types USING (exception_type_id)
+    JOIN internal_transactions USING (internal_transaction_id)
+    JOIN external_transactions l USING (external_transaction_id)
+    WHERE exception_code = 'DATE_MISMATCH'),
+counted AS (
+    SELECT * EXCLUDE (earlier, later), (value_date - settlement_date)::INTEGER AS calendar_days,
+           len([day FOR day IN range(earlier, later, INTERVAL 1 DAY) IF isodow(day) > 5])::INTEGER AS weekend_days,
+           (SELECT count(*) FROM closures c
+            WHERE c.statement_source = b.statement_source AND c.currency_code = b.currency_code
+              AND day >= earlier AND day < later)::INTEGER AS closure_days
+    FROM breaks b)
+SELECT *, abs(calendar_days) - weekend_days - closure_days AS business_days,
+       CASE WHEN calendar_days = 0 THEN 'NO_GAP' WHEN calendar_days < 0 THEN 'EARLY'
+            WHEN business_days > 1 THEN 'DELAY' WHEN business_days = 1 THEN 'CUT_OFF'
+            WHEN closure_days > 0 THEN 'CLOSURE' ELSE 'WEEKEND' END AS cause
+FROM counted"""
