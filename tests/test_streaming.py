@@ -1,5 +1,6 @@
 """Streams must end at the batch answer, whatever the order of arrival and wherever they were stopped."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -11,10 +12,11 @@ from tests.support.compare import assert_matches_sql, expected_sql, values
 from tests.support.plans import rows_scanned
 from tests.support.stops import stopped_after_writing
 from tieout import ingest, streaming
-from tieout.schema import ADJUSTMENTS, BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED
+from tieout.schema import ADJUSTMENTS, BOOKINGS, LEDGER_FEED, LINES, STATEMENT_FEED, TABLES
 from tieout.sources.csv_files import csv_writer
-from tieout.sources.store import Store
+from tieout.sources.store import Store, file_of_row
 from tieout.sources.tables import Tables
+from tieout.streaming.overdue import SHARING_BOOKINGS
 from tieout.streaming.runner import BATCH_BYTES_SETTING, SourceReplacedError
 from tieout.streaming.sinks import UpsertTable, keep_latest
 
@@ -159,3 +161,34 @@ def test_a_batch_reads_the_arrivals_of_its_keys_and_not_the_history(spark, tmp_p
     *_, last_changes, batch = upsert.call_args.args
     configure("spark.sql.adaptive.enabled", "false")
     assert batch == 9 and rows_scanned(last_changes, "arrivals") < 1_500
+
+
+def test_a_patched_table_is_streamed_in_place_until_it_is_patched_again(spark, tmp_path, target, copies):
+    source = Store(spark, str(tmp_path / "source"))
+
+    def swap(old_id: int, new_id: int) -> None:
+        files = values(source.read(LINES.name).where(f"{LINES.key} = {old_id}").select(file_of_row()))
+        source.patch(LINES.name, files, copies(new_id))
+
+    source.replace(LINES.name, copies(1).union(copies(2)).union(copies(3)))
+    swap(2, 4)
+    assert alerts(spark, source.folder, target) == [(3, 2), (4, 3)]
+    swap(3, 5)
+    with pytest.raises(SourceReplacedError):
+        alerts(spark, source.folder, target)
+
+
+def test_overdue_alerts_keep_only_waiting_bookings_of_shared_references(spark, tmp_path, target, configure):
+    configure(BATCH_BYTES_SETTING, 1)
+    source, late = deliver(tmp_path, {name: [] for name in TABLES}, 0), datetime(2026, 3, 1)
+    deliveries = [
+        ([rows.booking(1, "alone"), rows.booking(-2, "both"), rows.booking(3, "never")], [rows.line(1, "early")]),
+        ([rows.booking(4, "both"), rows.booking(5, "early")], [rows.line(2, "both", created_at=late)]),
+        ([rows.booking(6, "never")], [rows.line(3, "alone", created_at=late), rows.line(4, "both")]),
+    ]
+    for number, sides in enumerate(deliveries):
+        for table, arrivals in zip((BOOKINGS, LINES), sides, strict=True):
+            rows.write_file(tmp_path / f"{table.name}.parquet" / f"{number}.parquet", table.name, arrivals)
+    overdue = streaming.stream_overdue_bookings(spark, source, target)
+    assert dict(values(overdue, BOOKINGS.key, "alert_state")) == {1: "CONFIRMED_LATE", 3: "WAITING", 6: "WAITING"}
+    assert sorted(values(SHARING_BOOKINGS.read(Store(spark, target)), "transaction_id")) == [3, 6]

@@ -5,8 +5,9 @@ Neither arrival order, batch sizes nor a restart changes the result.
 """
 
 from tieout.streaming.intake import stream_ledger_state, stream_statement_intake
-from tieout.streaming.matching import stream_duplicate_alerts, stream_exact_match, stream_overdue_bookings
+from tieout.streaming.matching import stream_duplicate_alerts, stream_exact_match
 from tieout.streaming.monitors import stream_break_closure, stream_daily_control_totals
+from tieout.streaming.overdue import stream_overdue_bookings
 
 __all__ = [
     "stream_break_closure",

@@ -9,36 +9,22 @@ The table is sorted by date and key, so a batch reads only the pages that can ho
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.text import is_blank
-from tieout.operators.groups import Groups, first_per_group
+from tieout.operators.groups import Groups
 from tieout.operators.pruning import clustered, covering
-from tieout.schema import BOOKINGS, LINES
+from tieout.schema import LINES
 from tieout.sources.scratch import Scratch
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, transaction_stream
 from tieout.streaming.sinks import UpsertTable, keep_latest
-from tieout.transactions import (
-    DUPLICATE_KEY,
-    EXACT_KEY,
-    IS_BOOKING,
-    IS_LINE,
-    PAIR_IDS,
-    REFERENCE_KEY,
-    from_lines,
-    pair_by_id,
-    settled_ids,
-)
+from tieout.transactions import DUPLICATE_KEY, EXACT_KEY, IS_BOOKING, PAIR_IDS, from_lines, pair_by_id, settled_ids
 
 EXACT_PAIRS = UpsertTable("exact_pairs", keep_latest([*EXACT_KEY, "position"], ["batch"]))
-OVERDUE_ALERTS = UpsertTable("overdue_alerts", keep_latest([BOOKINGS.key], ["batch"]))
 DUPLICATE_ALERTS = UpsertTable("duplicate_alerts", keep_latest([LINES.key], ["batch"]))
 
 
@@ -65,33 +51,6 @@ def stream_exact_match(
     )
 
 
-def stream_overdue_bookings(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    batches: int = DEFAULT_BATCHES,
-    as_of: date = AS_OF,
-    grace_days: int = AGING_THRESHOLD_DAYS,
-) -> DataFrame:
-    """Alert on bookings that no statement line confirmed within `grace_days` of settlement.
-
-    A line confirms every booking with its account and reference. A booking is WAITING in `overdue_alerts` until
-    such a line comes, and then CLEARED or CONFIRMED_LATE. Returns the alerts whose deadline was before `as_of`,
-    so a later date brings up new ones even if nothing has arrived.
-    """
-    tables, store = open_tables(spark, source), Store(spark, target)
-
-    def write(arrivals: DataFrame, batch: int) -> None:
-        _revise(store, OVERDUE_ALERTS, arrivals, batch, REFERENCE_KEY, partial(_alerts, batch=batch), _earliest_lines)
-
-    transactions = transaction_stream(tables, store, batches).selectExpr(
-        "transaction_id", "side", *REFERENCE_KEY, "created_at", f"business_date + {grace_days} AS deadline_date"
-    )
-    run_batches(transactions, store, OVERDUE_ALERTS.name, write)
-    due = OVERDUE_ALERTS.read(store).where(F.col("deadline_date") < as_of)
-    return due.where("alert_state <> 'CLEARED'").drop("batch")
-
-
 def stream_duplicate_alerts(
     spark: SparkSession, source: Source, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -109,27 +68,6 @@ def _pairs(transactions: DataFrame, groups: Groups) -> DataFrame:
     return pair_by_id(transactions, groups).where(IS_BOOKING).select(*PAIR_IDS, *EXACT_KEY, "position")
 
 
-def _alerts(transactions: DataFrame, groups: Groups, batch: int) -> DataFrame:
-    """The state of each booking, except those that are confirmed in time already as they arrive."""
-    confirmed_at = F.when(F.expr(IS_LINE) & ~is_blank("matching_reference"), F.col("created_at"))
-    state = (
-        "CASE WHEN first_line_at IS NULL THEN 'WAITING' "
-        "WHEN to_date(first_line_at) > deadline_date THEN 'CONFIRMED_LATE' ELSE 'CLEARED' END"
-    )
-    return (
-        groups.with_totals(transactions, first_line_at=F.min(confirmed_at))
-        .withColumn("alert_state", F.expr(state))
-        .where(f"{IS_BOOKING} AND (alert_state <> 'CLEARED' OR batch < {batch})")
-        .selectExpr(f"transaction_id AS {BOOKINGS.key}", "account_id", "deadline_date", "first_line_at", "alert_state")
-    )
-
-
-def _earliest_lines(transactions: DataFrame) -> DataFrame:
-    """All bookings, and of each reference's lines only the one that came first."""
-    first = first_per_group(transactions.where(IS_LINE), REFERENCE_KEY, ["created_at", "transaction_id"])
-    return transactions.where(IS_BOOKING).unionByName(first)
-
-
 def _repeats(lines: DataFrame, groups: Groups) -> DataFrame:
     arrival_order = ["created_at", "transaction_id"]
     copies = groups.with_totals(lines, original_id=F.min_by("transaction_id", F.struct(*arrival_order)))
@@ -151,13 +89,12 @@ def _revise(
     batch: int,
     keys: Sequence[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
-    worth_keeping: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Store a batch of arrivals and upsert what `compute` makes of all rows so far under the same keys."""
-    day = "bigint(unix_date(business_date))" if "business_date" in keys else "0L"
+    day = "bigint(unix_date(business_date))"
     place = F.expr(f"shiftleft(coalesce({day}, 0), 40) + shiftrightunsigned(xxhash64({', '.join(keys)}), 24)")
-    arrivals = worth_keeping(arrivals.withColumns({"batch": F.lit(batch), "place": place}))
-    log = UpsertTable(f"{output.name}_arrivals", lambda rows: clustered(worth_keeping(rows), "place"))
+    arrivals = arrivals.withColumns({"batch": F.lit(batch), "place": place})
+    log = UpsertTable(f"{output.name}_arrivals", lambda rows: clustered(rows, "place"))
     log.upsert(store, arrivals.sortWithinPartitions("place"), batch)
 
     history = store.read(log.name, arrivals.schema)

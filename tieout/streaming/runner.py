@@ -60,7 +60,9 @@ def transaction_stream(tables: Tables, store: Store, batches: int) -> DataFrame:
     return both_sides(*run_together(store.spark, sides).values())
 
 
-def run_batches(stream: DataFrame, store: Store, name: str, write: Callable[[DataFrame, int], None]) -> None:
+def run_batches(
+    stream: DataFrame, store: Store, name: str, write: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
     """Pass everything that has arrived to `write(rows, batch_number)`, then stop.
 
     Progress is kept in the store under `name`, so the next call carries on from there. A batch that was cut
@@ -77,6 +79,7 @@ def run_batches(stream: DataFrame, store: Store, name: str, write: Callable[[Dat
 
     (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.folder}/_progress/{name}")
         .trigger(availableNow=True)
         .start()
