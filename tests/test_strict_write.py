@@ -39,7 +39,7 @@ def test_a_refused_or_stopped_write_leaves_the_old_table(spark, tables_of, targe
         "account_name: MISSING": account(3, account_name=None),
         "account_number: TOO_LONG; account_type: NOT_LISTED": account(4, account_number="é" * 101, account_type="cash"),
         "fund_id: UNKNOWN": account(5, fund_id=9),
-        "fund_id and account_number: TAKEN": account(6, account_number="A2"),
+        "fund_id and account_number: TAKEN": account(6, fund_id=2, account_number="A2"),
         "account_id: MISSING": account(None, account_number="A1"),
     }
     sound = [account(1, account_name="Renamed"), account(8, account_number="é" * 100)]
