@@ -22,15 +22,24 @@ def overlaps(docs, items, **options) -> dict:
     return {key: [tuple(overlap) for overlap in listed] for key, listed in values(found, "doc_id", "overlaps")}
 
 
-def covered_by_brute_force(text: list[str], items: list[list[str]]) -> set[int]:
-    covered = set()
-    for item in (item for item in items if len(item) >= 8):
-        size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for start in range(len(text) - size + 1):
-            for item_start in range(len(item) - size + 1):
-                if sum(text[start + step] != item[item_start + step] for step in range(size)) <= allowed:
-                    covered.update(range(start, start + size))
-    return covered
+def by_brute_force(text: list[str], items: list[list[str]]) -> list[tuple]:
+    found, last_end = [], -1
+    for start in range(len(text)):
+        close = []
+        for key, item in enumerate(items):
+            size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+            if start + size <= len(text) and (size >= 4 or size == len(text)):
+                for item_start in range(len(item) - size + 1):
+                    differing = sum(text[start + step] != item[item_start + step] for step in range(size))
+                    close += [(differing, key, start + size)] * (differing <= allowed)
+        if close:
+            differing, key, end = min(close)
+            if found and found[-1][0] == key and start <= last_end:
+                _, start, _, earlier = found.pop()
+                differing = min(differing, earlier)
+            found.append((key, start, end - start, differing))
+            last_end = end
+    return found
 
 
 def test_two_substitutions_are_found_wherever_they_fall_and_three_never(spark):
@@ -45,13 +54,31 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_never(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_texts_over_a_tiny_vocabulary(spark, block_bytes):
     random = Random(3)
-    items = [random.choices("aaabbbc", k=size) for size in (5, 8, 9, 12, 13, 14, 20, 30, 30)]
-    texts = [random.choices("aaabbbc", k=random.randrange(50)) for _ in range(150)]
+    items = [random.choices("aaabbbc", k=size) for size in (30, 2, 5, 8, 9, 12, 13, 14, 20, 30)]
+    texts = [*(random.choices("aaabbbc", k=random.randrange(50)) for _ in range(150)), *items]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = overlaps(docs, enumerate(map(" ".join, items)), block_bytes=block_bytes)
-    covered = [{first + step for _, first, size, _ in found[key] for step in range(size)} for key in range(len(texts))]
-    assert covered == [covered_by_brute_force(text, items) for text in texts]
-    assert 20 < sum(map(bool, covered)) < 130
+    assert found == {key: by_brute_force(text, items) for key, text in enumerate(texts)}
+    assert 20 < sum(map(bool, found.values())) < 130
+
+
+def test_items_that_share_a_prompt_are_joined_without_pairing_them_all(spark):
+    random, prompt = Random(4), words(11, "prompt")
+    items = [prompt + random.choices("abcdefgh", k=5) for _ in range(120)]
+    texts = [[*prompt[random.randrange(4) :], *random.choices("abcdefghij", k=6)] for _ in range(40)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = overlaps(docs, enumerate(map(" ".join, items)))
+    assert found == {key: by_brute_force(text, items) for key, text in enumerate(texts)}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "一列火车以每小时六十公里的速度行驶，三小时后它一共行驶了多少公里？"
+    items = [(1, "What is the capital city of Burkina?"), (2, chinese), (3, "Yes.")]
+    texts = [items[0][1], f"问：{chinese.replace('六', '八')}答：二百四十", "yes", "He said yes."]
+    docs = documents(spark, enumerate(texts))
+    expected = {0: [(1, 0, 7, 0)], 1: [(2, 1, 31, 0)], 2: [(3, 0, 1, 0)], 3: []}
+    assert overlaps(docs, items) == expected
+    assert overlaps(docs, items, seeds=Seeds(min_words=1)) == expected | {3: [(3, 2, 1, 0)]}
 
 
 def test_case_punctuation_ties_and_neighbouring_texts(spark):
@@ -75,6 +102,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert_columns_passed_through(kept)
     assert decontaminate(odd_docs, benchmark(spark, [])).count() == len(odd_rows())
     assert decontaminate(no_docs, items).collect() == []
+    both_ways = [with_overlaps(odd_docs, items, block_bytes=size).collect() for size in (0, 1 << 20)]
+    assert sorted(both_ways[0], key=str) == sorted(both_ways[1], key=str)
 
 
 def test_the_sample_is_searched_without_a_shuffle(spark, sample):

@@ -1,94 +1,56 @@
 """Finding benchmark passages in training text, even where some words were replaced.
 
-A spaced seed is a mask that hashes some positions of a stretch of words and ignores the others. The masks are chosen
-so that wherever the substitutions in a window fall, one of them fits around them. Equal seed hashes on both sides
-are hits, and the windows around each hit are then compared word by word, so the seeds lose no overlap and add none.
-
-The benchmark is the small side, and is sent to the tasks in blocks of bounded size, so no seed is shuffled.
+Equal hashes of spaced `seeds` on both sides are hits, and the windows around each hit are then compared word by word,
+so the seeds lose no overlap and add none. A benchmark that is measured to be small is sent to the tasks, so that
+nothing is shuffled. Any other goes through `seed_join`, which finds the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import combinations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import boxed, whole_text
+from tieout.llm.seed_join import MOST_WINDOWS_PER_SEED, overlaps_by_join
+from tieout.llm.seeds import OVERLAPS, Seeds, stretches
 from tieout.llm.tasks import bounds_of, from_text, lists_of, per_worker, ranges, slices_of, task_text
 from tieout.llm.words import HashIndex, Words, normalised_words, window_hashes
-from tieout.operators.frames import union_all
 from tieout.operators.skew import join_lookup
 from tieout.sources.scratch import stage
 
-_OVERLAP_FIELDS = {"item_id": "long", "first_word": "long", "n_words": "long", "substitutions": "long"}
-_OVERLAPS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _OVERLAP_FIELDS.items())}>>"
 _HITS_AT_ONCE = 50_000
 _NO_MATCH = np.iinfo(np.int64).max
 
 
-@dataclass(frozen=True)
-class Seeds:
-    """What counts as an overlap, and the masks that find it. A 0 in a mask is an ignored position.
-
-    An overlap is `window` consecutive words of a document and of an item that differ in at most `substitutions`
-    places. A shorter item must occur whole and unchanged, and one of fewer than `min_words` is too common a phrase
-    to prove anything.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    min_words: int = 8
-    masks: Sequence[str] = ("11110111", "1110110011", "11010010111")
-
-    def __post_init__(self):
-        if not all(mask.startswith("1") and mask.endswith("1") and len(mask) <= self.window for mask in self.masks):
-            raise ValueError("A mask must begin and end with 1 and fit into the window.")
-        if not min(map(len, self.masks)) <= self.min_words <= self.window:
-            raise ValueError("min_words must lie between the shortest mask and the window.")
-        placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"These masks would miss substitutions at the positions {replaced}.")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        return [[offset for offset, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
-
-
 def with_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Add `overlaps`: the stretches of each `text` that overlap an item of `benchmark` (`item_id`, `text`).
 
-    Case and punctuation are ignored. A stretch has its `first_word` from 0, its `n_words`, the `item_id` and the
-    fewest `substitutions` in any of its windows. Where items of a block match the same window, it names the closest,
-    then the lowest id. Each `block_bytes` of the benchmark cost one pass over the corpus.
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. A stretch has its
+    `first_word` from 0, its `n_words`, the `item_id` and the fewest `substitutions` in any of its windows. Where items
+    match the same window, it names the closest, then the lowest id, then the longest. A benchmark is sent to the tasks
+    if it has at most `block_bytes` and no crowded seed, which affects only speed.
 
-    A null, empty or too short text overlaps nothing, on either side, and long ones are searched whole. Ids may be
-    null or repeat, and every row of `docs` is judged on its own. An empty benchmark gives empty arrays, and empty
-    `docs` an empty table. Other columns pass through, except that one named `overlaps` is replaced.
+    A null or empty text overlaps nothing, on either side, and long ones are searched whole. Ids may be null or repeat,
+    and every row of `docs` is judged on its own. An empty benchmark gives empty arrays, and empty `docs` an empty
+    table. Other columns pass through, except that one named `overlaps` is replaced.
     """
-    searches = (_search(docs.sparkSession, items, seeds) for items in _blocks(benchmark, block_bytes))
-    found = docs.withColumn("overlaps", next(searches, F.array().cast(_OVERLAPS)))
-    # A worker holds one block at a time, so each further block is searched apart and only its findings are kept.
-    text_digest = F.md5(whole_text())
-    further = [stage(docs.select(text_digest.alias("digest"), F.explode(search).alias("more"))) for search in searches]
-    if not further:
-        return found
-    by_text = stage(union_all(further).distinct().groupBy("digest").agg(F.collect_list("more").alias("more")))
-    joined = join_lookup(boxed(found, digest=text_digest), by_text, ["digest"], F.spark_partition_id(), "left")
-    overlaps = F.sort_array(F.concat("row.overlaps", F.coalesce("more", F.array())))
-    return joined.select(F.col("row").withField("overlaps", overlaps).alias("row")).select("row.*")
+    items = stage(benchmark.groupBy(task_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id")))
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= block_bytes:
+        block = items.toArrow()
+        if _SeedIndex(block, seeds).most_hits <= MOST_WINDOWS_PER_SEED:
+            index = per_worker(docs.sparkSession, _SeedIndex, block, seeds)
+            return docs.withColumn("overlaps", from_text(lambda texts: index().overlaps(texts), OVERLAPS))
+
+    digest = F.sha2(whole_text(), 256)
+    by_text = overlaps_by_join(docs.select(digest.alias("digest"), task_text().alias("text")), items, seeds)
+    joined = join_lookup(boxed(docs, digest=digest), by_text, ["digest"], F.spark_partition_id(), "left")
+    return joined.select(F.inline(F.array(F.col("row").withField("overlaps", F.coalesce("overlaps", F.array())))))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
@@ -97,90 +59,59 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     return found.where(F.size("overlaps") == 0).select("row.*")
 
 
-def _search(spark: SparkSession, items: pa.Table, seeds: Seeds) -> Column:
-    index = per_worker(spark, partial(_SeedIndex, seeds=seeds), items)
-    return from_text(lambda texts: index().overlaps(texts), _OVERLAPS)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, fetched a block at a time. Blocks are measured first, and fit but for their longest item."""
-    items = benchmark.groupBy(task_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    items = stage(items.withColumns({"bytes": F.octet_length("text"), "hash": F.xxhash64("text")}))
-    count = 1
-    while True:
-        block = F.pmod("hash", F.lit(count))
-        sizes = dict(items.groupBy(block).agg(F.sum("bytes") - F.max("bytes")).collect())
-        if max(sizes.values(), default=0) <= block_bytes:
-            break
-        count = max(count + 1, count * max(sizes.values()) // block_bytes)
-    for number in sorted(sizes):
-        yield items.where(block == number).select("item_id", "text").toArrow().sort_by("item_id")
-
-
 class _SeedIndex:
-    """The seed hashes of a block of items, as the build side of a hash join."""
+    """The seed hashes of all items, as the build side of a hash join. A short item is its own only seed."""
 
     def __init__(self, items: pa.Table, seeds: Seeds):
+        lengths = np.diff(normalised_words(items["text"].combine_chunks()).bounds)
+        items = items.append_column("size", [lengths]).sort_by([("item_id", "ascending"), ("size", "descending")])
         self._seeds = seeds
         self._item_ids = items["item_id"].combine_chunks()
         self._words = normalised_words(items["text"].combine_chunks())
         sizes = np.diff(self._words.bounds)
         self._window_of = np.minimum(sizes, seeds.window)
-        self._allowed = np.where(sizes >= seeds.window, seeds.substitutions, 0)
-        self._tables = []
-        for offsets in seeds.offsets:
-            fitting = np.where(sizes >= seeds.min_words, np.maximum(sizes - offsets[-1], 0), 0)
-            positions = ranges(self._words.bounds[:-1], fitting)
-            hashes = window_hashes(self._words.hashes, offsets)[positions]
-            distinct, counts = np.unique(hashes, return_counts=True)
-            by_hash = positions[np.argsort(hashes)].astype(np.int32)
-            self._tables.append((offsets, HashIndex(distinct), bounds_of(counts).astype(np.int32), by_hash))
+        self._tables, self.most_hits = [], 0
+        for size in np.unique(self._window_of[sizes > 0]).tolist():
+            for offsets in seeds.masks_for(size):
+                positions = ranges(self._words.bounds[:-1], (sizes - offsets[-1]) * (self._window_of == size))
+                hashes = window_hashes(self._words.hashes, offsets)[positions]
+                distinct, counts = np.unique(hashes, return_counts=True)
+                by_hash = positions[np.argsort(hashes)].astype(np.int32)
+                self._tables.append((size, offsets, HashIndex(distinct), bounds_of(counts).astype(np.int32), by_hash))
+                self.most_hits = max(self.most_hits, counts.max())
 
     def overlaps(self, texts: pa.Array) -> pa.Array:
         words = normalised_words(texts)
         # For the window at each word, its best match as `substitutions * items + item`.
         best = np.full(len(words.hashes), _NO_MATCH)
-        for span, in_text, in_item in self._hits(words):
-            for lead in range(self._seeds.window - span + 1):
-                np.minimum.at(best, *self._matches(words, in_text, in_item, lead))
-        return self._stretches(words, best)
-
-    def _hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The span of a mask and positions in the texts and in the items at which it hashes alike, some at a time."""
-        for offsets, index, bounds, by_hash in self._tables:
+        for size, span, in_text, in_item in self._hits(words):
+            for lead in range(size - span + 1):
+                np.minimum.at(best, *self._matches(words, in_text, in_item, lead, size))
+        starts = np.flatnonzero(best != _NO_MATCH)
+        (substitutions, item), text = np.divmod(best[starts], len(self._item_ids)), words.text_of(starts)
+        matched = (starts - words.bounds[text], self._window_of[item], substitutions, self._item_ids.take(item))
+        overlaps, text = stretches(text, *matched)
+        return lists_of(overlaps, np.searchsorted(text, np.arange(len(words.bounds))))
+
+    def _hits(self, words: Words) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """A window's size, a mask's span, and some positions in the texts and in the items at which it hashes alike."""
+        for size, offsets, index, bounds, by_hash in self._tables:
             in_text, seed = index.find(window_hashes(words.hashes, offsets))
             counts = bounds[seed + 1] - bounds[seed]
             for part in slices_of(counts, _HITS_AT_ONCE):
                 in_item = by_hash[ranges(bounds[seed[part]], counts[part])]
-                yield offsets[-1] + 1, np.repeat(in_text[part], counts[part]), in_item
+                yield size, offsets[-1] + 1, np.repeat(in_text[part], counts[part]), in_item
 
-    def _matches(self, words: Words, in_text: np.ndarray, in_item: np.ndarray, lead: int) -> tuple[np.ndarray, ...]:
+    def _matches(
+        self, words: Words, in_text: np.ndarray, in_item: np.ndarray, lead: int, size: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Compare the windows that begin `lead` words before the hits. Returns the close ones' starts and matches."""
         text, item = words.text_of(in_text), self._words.text_of(in_item)
-        start, item_start, size = in_text - lead, in_item - lead, self._window_of[item]
-        fits = (start >= words.bounds[text]) & (start + size <= words.bounds[text + 1])
+        start, item_start = in_text - lead, in_item - lead
+        fits = self._seeds.fits(start, size, words.bounds[text], words.bounds[text + 1])
         fits &= (item_start >= self._words.bounds[item]) & (item_start + size <= self._words.bounds[item + 1])
-        start, item_start, size, item = start[fits], item_start[fits], size[fits], item[fits]
-        steps = np.arange(self._seeds.window)
-        ours = words.hashes.take(start[:, None] + steps, mode="clip")
-        theirs = self._words.hashes.take(item_start[:, None] + steps, mode="clip")
-        substitutions = ((ours != theirs) & (steps < size[:, None])).sum(axis=1)
-        close = substitutions <= self._allowed[item]
+        start, item_start, item, steps = start[fits], item_start[fits], item[fits], np.arange(size)
+        ours, theirs = words.hashes[start[:, None] + steps], self._words.hashes[item_start[:, None] + steps]
+        substitutions = (ours != theirs).sum(axis=1)
+        close = substitutions <= (self._seeds.substitutions if size == self._seeds.window else 0)
         return start[close], (substitutions * len(self._item_ids) + item)[close]
-
-    def _stretches(self, words: Words, best: np.ndarray) -> pa.Array:
-        """Merge matched windows that touch and name the same item."""
-        starts = np.flatnonzero(best != _NO_MATCH)
-        substitutions, item = np.divmod(best[starts], len(self._item_ids))
-        text, ends = words.text_of(starts), starts + self._window_of[item]
-        begins = np.ones(len(starts), bool)
-        begins[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (starts[1:] > ends[:-1])
-        first = np.flatnonzero(begins)
-        fields = [
-            self._item_ids.take(item[first]),
-            starts[first] - words.bounds[text[first]],
-            np.maximum.reduceat(ends, first) - starts[first],
-            np.minimum.reduceat(substitutions, first),
-        ]
-        stretches = pa.StructArray.from_arrays(fields, list(_OVERLAP_FIELDS))
-        return lists_of(stretches, np.searchsorted(text[first], np.arange(len(words.bounds))))

@@ -14,6 +14,18 @@ _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
 
+# Code points, each span up to before its end. Signs: Latin-1, then general, CJK and full-width punctuation.
+_SIGNS = ((0x80, 0xC0), (0x2000, 0x2080), (0x3000, 0x3040), (0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF5B, 0xFF66))
+# Scripts without spaces: Thai to Burmese, Khmer, kana and Han, then half-width kana and the rarer Han.
+_UNSPACED = (
+    (0xE00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+
 
 class Words(NamedTuple):
     """The words of several texts, laid end to end. Those of text `i` are `bounds[i]:bounds[i + 1]`."""
@@ -47,18 +59,18 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def normalised_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case.
+    """The runs of letters and digits, in lower case. In scripts that have no spaces, each character is a word.
 
     Beyond ASCII, everything counts as a letter except the signs of Latin-1 and general and CJK punctuation.
     """
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     in_word = _between(data, ord("a"), ord("z")) | _between(data, ord("0"), ord("9")) | (data >= 0x80)
-    leads = np.flatnonzero((data == 0xC2) | _between(data, 0xE2, 0xE3))
-    first_two = data[leads].astype(np.int64) << 8 | data[leads + 1]
-    # In UTF-8: U+0080 to U+00BF, then U+2000 to U+207F and U+3000 to U+303F.
-    for signs, width in ((first_two < 0xC300, 2), (np.isin(first_two, (0xE280, 0xE281, 0xE380)), 3)):
-        in_word[leads[signs, None] + np.arange(width)] = False
-    return _words(data, bounds, in_word)
+    leads = np.flatnonzero((data == 0xC2) | (data >= 0xE0))
+    widths, points = _characters(data, leads)
+    is_sign, stands_alone = (np.searchsorted(np.ravel(spans), points, "right") % 2 > 0 for spans in (_SIGNS, _UNSPACED))
+    for offset in range(3):
+        in_word[leads[is_sign & (widths > offset)] + offset] = False
+    return _words(data, bounds, in_word, np.concatenate([leads[stands_alone], (leads + widths)[stands_alone]]))
 
 
 def window_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
@@ -101,10 +113,19 @@ def _between(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return (data >= low) & (data <= high)
 
 
-def _words(data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray) -> Words:
+def _characters(data: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The widths and code points of the characters of several bytes that begin at `leads`."""
+    widths = 2 + (data[leads] >= 0xE0).astype(np.int64) + (data[leads] >= 0xF0)
+    points = data[leads] & 0x7F >> widths
+    for offset in range(1, 4):
+        points = np.where(widths > offset, points << 6 | data.take(leads + offset, mode="clip") & 0x3F, points)
+    return widths, points
+
+
+def _words(data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray, cuts: np.ndarray | None = None) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[text_bounds] = False
+    continues[text_bounds if cuts is None else np.concatenate([text_bounds, cuts])] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
     return Words(_hashes(data, starts, lengths), np.searchsorted(starts, text_bounds), data, starts, lengths)
