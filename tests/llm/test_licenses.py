@@ -44,13 +44,13 @@ def test_the_size_bounds_lose_no_match(spark, threshold):
 
 
 def test_every_standard_wording_is_told_from_its_relatives(spark):
-    names, wordings = zip(*standard_templates(), strict=True)
+    names, wordings, _ = zip(*standard_templates(), strict=True)
     found = scan(spark, [f"{prose(40, 1)}. {wording}\n{prose(40, 2)}" for wording in wordings])
     assert [[match[:3] for match in matches] for matches in found] == [[(name, 1.0, 40)] for name in names]
 
 
 def test_a_reworded_licence_in_a_comment_and_a_mere_mention(spark):
-    mit = next(text for name, text in standard_templates() if name == "MIT")
+    mit = next(text for name, text, _ in standard_templates() if name == "MIT")
     commented = "\n".join(f" * {line}" for line in mit.replace("AUTHORS", "PEOPLE OF EXAMPLE").splitlines())
     texts = [f"Example Ltd. All rights reserved.\n{commented}", "I like the MIT License a lot."]
     reworded, mention = scan(spark, texts)
@@ -59,6 +59,27 @@ def test_a_reworded_licence_in_a_comment_and_a_mere_mention(spark):
     assert mention == []
 
 
+def test_a_wrong_name_or_version_and_a_denial_match_nothing(spark):
+    whole = {name: text for name, text, _ in standard_templates() if len(text) > 5_000}
+    named = {
+        "This work is licensed under the Eclipse Public License, version 2.0.": ["EPL-2.0"],
+        "This work is licensed under the Example Public License, version 2.0.": [],
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+        "This work is licensed under the GNU General Public License, version 2.1.": [],
+        "This program is licensed under the GNU General Public License, version 2.0.": ["GPL-2.0"],
+        "This work is licensed under CC BY-NC-SA 2.5.": [],
+        "This work is not licensed under the MIT License.": [],
+        "This work is no longer licensed under the Mozilla Public License, version 2.0.": [],
+        "// SPDX-License-Identifier: MIT\nint main": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0": [],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        whole["LGPL-2.0"].replace("software", "programs", 9): ["LGPL-2.0"],
+        whole["LGPL-3.0"].replace("LESSER", "AFFERO").replace("29 June", "19 November"): ["AGPL-3.0"],
+    }
+    assert [[match[0] for match in matches] for matches in scan(spark, named)] == list(named.values())
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     scanned = with_licenses(odd_docs.selectExpr("*", "'stale' AS licenses"))
     assert values(scanned, "licenses") == [[]] * len(odd_rows())

@@ -1,21 +1,47 @@
 """The licence texts and notices that a scan looks for unless it is given others, by SPDX identifier."""
 
-# The names by which one-sentence notices refer to a licence.
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """One wording of a licence. Related licences differ in a word or two, which any measure of likeness forgives.
+
+    So a passage must also meet the `condition`, if there is one: a regular expression that is matched against the start
+    of its words, in lower case and with a space after each.
+    """
+
+    license: str
+    text: str
+    condition: str = ""
+
+
+# The names by which one-sentence notices refer to a licence. What stands in braces may not be reworded.
 _NAMES = {
-    "MIT": ("the MIT License",),
-    "ISC": ("the ISC License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "GFDL-1.3": ("the GNU Free Documentation License, version 1.3",),
-    "CC0-1.0": ("CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"),
+    "MIT": ("the {MIT License}",),
+    "ISC": ("the {ISC License}",),
+    "Apache-2.0": ("the {Apache} License, Version {2.0}", "the {Apache 2.0} License"),
+    "BSD-2-Clause": ("the {BSD 2-Clause License}",),
+    "BSD-3-Clause": ("the {BSD 3-Clause License}",),
+    "EPL-1.0": ("the {Eclipse Public} License, version {1.0}",),
+    "EPL-2.0": ("the {Eclipse Public} License, version {2.0}",),
+    "MPL-1.1": ("the {Mozilla Public} License, version {1.1}",),
+    "MPL-2.0": ("the {Mozilla Public} License, version {2.0}",),
+    "GPL-1.0": ("the {GNU General Public} License, version {1}",),
+    "GPL-2.0": ("the {GNU General Public} License, version {2}",),
+    "GPL-3.0": ("the {GNU General Public} License, version {3}",),
+    "LGPL-2.0": ("the GNU {Library General Public} License, version {2}",),
+    "LGPL-2.1": ("the GNU {Lesser General Public} License, version {2.1}",),
+    "LGPL-3.0": ("the GNU {Lesser General Public} License, version {3}",),
+    "AGPL-3.0": ("the GNU {Affero General Public} License, version {3}",),
+    "GFDL-1.2": ("the GNU {Free Documentation} License, version {1.2}",),
+    "GFDL-1.3": ("the GNU {Free Documentation} License, version {1.3}",),
+    "CC0-1.0": ("{CC0 1.0}", "the Creative Commons {CC0 1.0} Universal Public Domain Dedication"),
 }
+_NOT_DENIED = r"(?!.*\b(not|never|no longer|cannot|neither|nor|\w+n t) )"
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
 # The Creative Commons licences: the elements of their codes, and their versions.
@@ -23,6 +49,26 @@ _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives
 _CC_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
+# The titles of the long licences. The texts of those that `license_texts` holds are templates as a whole.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Artistic-1.0-Perl": "The Artistic License. Preamble",
+    "CC0-1.0": "Creative Commons Legal Code. CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
 # The standard wording of the short licences, and of the headers that the long ones prescribe.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -87,30 +133,70 @@ This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
 as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
-_TEXTS = (
-    ("MIT", _MIT),
-    ("ISC", _ISC),
-    ("BSD-2-Clause", _BSD.format(third_clause="")),
-    ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format(name="GNU General Public License", version="2")),
-    ("GPL-3.0", _GNU_HEADER.format(name="GNU General Public License", version="3")),
-    ("LGPL-2.1", _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1")),
-    ("LGPL-3.0", _GNU_HEADER.format(name="GNU Lesser General Public License", version="3")),
-    ("AGPL-3.0", _GNU_HEADER.format(name="GNU Affero General Public License", version="3")),
-    ("MPL-2.0", _MOZILLA_HEADER),
-    ("Unlicense", _UNLICENSE),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-)
-
-
-def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one of its wordings: its text or header, and notices made from its names."""
-    names = dict(_NAMES)
+_GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+
+def standard_templates() -> list[Template]:
+    """Each licence's text, title or header, the notices made from its names, and its SPDX tags."""
+    names, titles = dict(_NAMES), dict(_TITLES)
     for code in _CC_CODES:
         elements = "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
         for version, scope in _CC_VERSIONS.items():
-            spelled_out = f"a Creative Commons {elements} {version} {scope} License"
-            names[f"CC-{code}-{version}"] = (f"CC {code} {version}", spelled_out)
-    notices = [(spdx, f"{opening} {name}.") for spdx in names for name in names[spdx] for opening in _OPENINGS]
-    return [*_TEXTS, *notices]
+            spelled_out = f"a Creative Commons {{{elements} {version}}} {scope} License"
+            names[f"CC-{code}-{version}"] = (f"{{CC {code} {version}}}", spelled_out)
+            titles[f"CC-{code}-{version}"] = f"{elements} {version} {scope}"
+
+    templates = [*_short_texts(), *(_exactly(*title) for title in titles.items())]
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name):
+        spdx = file.name.removesuffix(".txt")
+        templates.append(Template(spdx, file.read_text("utf-8"), _holding(titles[spdx])))
+    for spdx, name in ((spdx, name) for spdx in names for name in names[spdx]):
+        condition = _NOT_DENIED + _holding(*re.findall("{(.*?)}", name))
+        templates += (Template(spdx, re.sub("[{}]", "", f"{opening} {name}."), condition) for opening in _OPENINGS)
+    for spdx in sorted({template.license for template in templates if not template.license.startswith("LicenseRef")}):
+        endings = ("", "-only", "-or-later") if re.match("[AL]?GPL|GFDL", spdx) else ("",)
+        templates += (_exactly(spdx, f"SPDX-License-Identifier: {spdx}{ending}") for ending in endings)
+    return templates
+
+
+def _short_texts() -> list[Template]:
+    gnu_headers = (
+        Template(spdx, _GNU_HEADER.format(name=name, version=version), _holding(f"of the {name}", f"version {version}"))
+        for spdx, (name, version) in _GNU_LICENSES.items()
+    )
+    return [
+        Template("MIT", _MIT, _holding("permission notice")),
+        Template("ISC", _ISC, _holding("permission notice")),
+        Template("BSD-2-Clause", _BSD.format(third_clause=""), r"(?!.*\b(endorse|advertising) )"),
+        Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE), r"(?!.*\badvertising ).*\bendorse "),
+        Template("Apache-2.0", _APACHE_HEADER, _holding("Apache License", "2.0")),
+        *gnu_headers,
+        Template("MPL-2.0", _MOZILLA_HEADER, _holding("Mozilla Public", "2.0")),
+        Template("Unlicense", _UNLICENSE),
+        Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", _NOT_DENIED),
+    ]
+
+
+def _exactly(spdx: str, text: str) -> Template:
+    return Template(spdx, text, f"{_spaced(text)}$")
+
+
+def _holding(*phrases: str) -> str:
+    """The condition that all the phrases occur. A version must not be part of a longer one."""
+    patterns = []
+    for phrase in phrases:
+        before = r"(?<!\b\d )" if phrase[0].isdigit() else ""
+        after = "(?![1-9] )" if phrase.split()[-1].isdigit() and len(phrase.split()[-1]) == 1 else ""
+        patterns.append(rf"(?=.*?\b{before}{_spaced(phrase)}{after})")
+    return "".join(patterns)
+
+
+def _spaced(phrase: str) -> str:
+    return "".join(f"{word} " for word in re.findall("[a-z0-9]+", phrase.lower()))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tieout.llm.license_templates import standard_templates
+from tieout.llm.license_templates import Template, standard_templates
 from tieout.llm.tasks import bounds_of, from_text, per_worker, ranges
 from tieout.llm.words import HashIndex, Words, normalised_words, window_hashes
 
@@ -36,11 +36,11 @@ class Match(NamedTuple):
 
 
 def with_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
+    docs: DataFrame, templates: Sequence[Template | tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
     """Add `licenses`: the passages of each `text` that match a template with a Dice of `threshold` or more.
 
-    `templates` are pairs of a licence's name and one of its wordings, by default `standard_templates()`. Case,
+    `templates` give a licence's name, a wording and any condition, by default as `standard_templates()`. Case,
     punctuation and layout are ignored, and a bigram counts as often as it occurs. Matches are listed in the order
     of the text, with their `license`, `dice`, `first_word` from 0 and `n_words`. Of overlapping matches the one
     with the most words net of differences stays, then the first by position and by name.
@@ -49,20 +49,21 @@ def with_licenses(
     repeated rows stay and an empty table gives an empty one. Other columns pass through, null or not, except that
     one named `licenses` is replaced.
     """
-    templates = standard_templates() if templates is None else list(templates)
+    templates = standard_templates() if templates is None else [Template(*template) for template in templates]
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
+    if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"Every task gets all templates, so scan for at most {MAX_TEMPLATE_BYTES} bytes at a time.")
     scanner = per_worker(docs.sparkSession, _Scanner, templates, threshold)
     return docs.withColumn("licenses", from_text(lambda texts: scanner().scan(texts), _MATCHES))
 
 
 class _Scanner:
-    def __init__(self, templates: list[tuple[str, str]], threshold: float):
-        self._names = [name for name, _ in templates]
+    def __init__(self, templates: list[Template], threshold: float):
+        self._names = [template.license for template in templates]
+        self._conditions = [re.compile(template.condition.encode()) for template in templates]
         self._threshold = threshold - _ROUNDING
-        words = normalised_words(pa.array([text for _, text in templates], pa.string()))
+        words = normalised_words(pa.array([template.text for template in templates], pa.string()))
         self._sizes = np.maximum(np.diff(words.bounds) - 1, 0)
         share = self._threshold / (2 - self._threshold)
         self._smallest = np.maximum(np.ceil(self._sizes * share), 1).astype(np.int64)
@@ -85,8 +86,8 @@ class _Scanner:
             own = slice(firsts[text], lasts[text])
             if templates := self._possible_templates(bigrams[own]):
                 breaks, known = _breaks(words, text), positions[own] - words.bounds[text]
-                matches = [match for one in templates for match in self._matches(one, breaks, known, bigrams[own])]
-                found[text] = _without_overlaps(matches, breaks[-1])
+                alike = [(match, one) for one in templates for match in self._matches(one, breaks, known, bigrams[own])]
+                found[text] = self._chosen(alike, words, text) if alike else []
         return pa.array(found, pa.list_(_MATCH))
 
     def _possible_templates(self, bigrams: np.ndarray) -> list[int]:
@@ -103,15 +104,39 @@ class _Scanner:
         positions, which = known[shared], which[shared]
         size, smallest, largest = self._sizes[template], self._smallest[template], self._largest[template]
         ahead = np.searchsorted(positions, breaks + largest) - np.searchsorted(positions, breaks)
+        outnumbered_from = _outnumbered_from(positions, which, counts)
         for start in breaks[ahead >= smallest].tolist():
-            shortest, longest = np.searchsorted(breaks, [start + smallest + 1, start + largest + 2])
-            for end in breaks[shortest:longest].tolist():
-                first, last = np.searchsorted(positions, [start, end - 1])
-                both_sizes = end - start - 1 + size
-                if 2 * (last - first) >= self._threshold * both_sizes:
-                    common = np.minimum(np.bincount(which[first:last], minlength=len(wanted)), counts).sum()
-                    if (dice := float(2 * common / both_sizes)) >= self._threshold:
-                        yield Match(self._names[template], dice, start, end - start)
+            ends = breaks[slice(*np.searchsorted(breaks, [start + smallest + 1, start + largest + 2]))]
+            first, lasts = np.searchsorted(positions, start), np.searchsorted(positions, ends - 1)
+            common = bounds_of(outnumbered_from[first : lasts.max(initial=0)] < start)[lasts - first]
+            scores = 2 * common / (ends - start - 1 + size)
+            is_alike = scores >= self._threshold
+            for end, dice in zip(ends[is_alike].tolist(), scores[is_alike].tolist(), strict=True):
+                yield Match(self._names[template], dice, start, end - start)
+
+    def _chosen(self, alike: list[tuple[Match, int]], words: Words, text: int) -> list[Match]:
+        """Of a text's matches that meet their template's condition, the best ones that do not overlap."""
+        own = slice(*words.bounds[text : text + 2])
+        bounds = bounds_of(words.lengths[own] + 1)
+        spaced = words.data.take(ranges(words.starts[own], words.lengths[own] + 1), mode="clip")
+        spaced[bounds[1:] - 1] = ord(" ")
+        taken, chosen = bytearray(len(bounds)), []
+        for match, template in sorted(alike, key=lambda found: _rank(found[0])):
+            first, end = match.first_word, match.first_word + match.n_words
+            if taken.find(1, first, end) < 0 and self._conditions[template].match(spaced[bounds[first] : bounds[end]]):
+                taken[first:end] = b"\x01" * match.n_words
+                chosen.append(match)
+        return sorted(chosen, key=lambda match: match.first_word)
+
+
+def _outnumbered_from(positions: np.ndarray, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each occurrence, the last start of a passage that has all the template's copies of its bigram before it."""
+    order = np.argsort(bigrams, kind="stable")
+    earlier = np.arange(len(order)) - counts[bigrams[order]]
+    is_same = (earlier >= 0) & (bigrams[order].take(earlier, mode="clip") == bigrams[order])
+    starts = np.full(len(order), -1)
+    starts[order[is_same]] = positions[order[earlier[is_same]]]
+    return starts
 
 
 def _breaks(words: Words, text: int) -> np.ndarray:
@@ -121,14 +146,5 @@ def _breaks(words: Words, text: int) -> np.ndarray:
     return np.unique(np.concatenate([[0, len(starts)], np.searchsorted(starts, marks)]))
 
 
-def _without_overlaps(matches: list[Match], length: int) -> list[Match]:
-    def rank(match: Match) -> tuple:
-        return -match.n_words * (2 * match.dice - 1), match.first_word, match.license
-
-    taken, chosen = np.zeros(length, bool), []
-    for match in sorted(matches, key=rank):
-        own = taken[match.first_word : match.first_word + match.n_words]
-        if not own.any():
-            own[:] = True
-            chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first_word)
+def _rank(match: Match) -> tuple:
+    return -match.n_words * (2 * match.dice - 1), match.first_word, match.license
