@@ -9,9 +9,11 @@ import pytest
 
 from tests.llm.corpora import assert_columns_passed_through, assert_no_python, documents, odd_rows, prose, split, words
 from tests.support.compare import assert_same_rows, values
+from tests.support.plans import plan_of
 from tieout.llm import quantile_sketch, queries
 from tieout.llm.corpus import read_table
-from tieout.llm.quality_rules import COUNTS, Rules, assess, keep_good
+from tieout.llm.quality_rules import COUNTS, Rules, Signal, assess, keep_good
+from tieout.operators.skew import BROADCAST_BYTES_SETTING
 
 
 def counts_by_hand(text: str | None) -> tuple:
@@ -58,6 +60,27 @@ def test_thresholds_follow_the_source_and_small_groups_borrow(spark, request, st
     assert_no_python([verdicts, *steps])
 
 
+def test_verdicts_are_those_of_exact_quartiles_within_the_error_of_the_sketch(spark):
+    random = Random(3)
+    marks = {key: int(random.lognormvariate(2 + key % 2, 1)) for key in range(400)}
+    rows = [(key, f"{prose(300, key)} {'#' * count}", "en", "ab"[key % 2]) for key, count in marks.items()]
+    only_symbols = Rules(signals=[Signal("symbols", "n_symbols", "n_lines", min_spread=0.05)])
+    kept = dict(values(assess(documents(spark, rows), only_symbols), "doc_id", "kept"))
+    for parity in (0, 1):
+        own = {key: count for key, count in marks.items() if key % 2 == parity}
+        lower, upper = (sorted(own.values())[place] for place in (49, 149))
+        fence, error = upper + 3 * (upper - lower), 0.0051 * (4 * upper + 3 * lower)
+        clear = {key: count <= fence for key, count in own.items() if abs(count - fence) > error}
+        assert clear.items() <= kept.items() and len(clear) > 195 and not all(clear.values())
+
+
+def test_no_text_is_shuffled_however_many_are_rejected(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 1_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = keep_good(documents(spark, ((key, prose(60 if key < 60 else 5, key)) for key in range(2_000))))
+    assert kept.count() == 60 and "Exchange hashpartitioning" not in plan_of(kept)
+
+
 def test_merged_sketches_give_the_quantiles_of_all_their_values(spark):
     random = Random(2)
     numbers = sorted([0.0] * 300 + [random.lognormvariate(2, 2) for _ in range(1_700)])

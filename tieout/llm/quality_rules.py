@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm import quantile_sketch
-from tieout.llm.corpus import WORD, boxed, let, whole_text
+from tieout.llm.corpus import WORD, let, whole_text
 from tieout.operators.skew import join_lookup
 from tieout.sources.scratch import stage
 
@@ -68,22 +68,26 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     or source is a group like any other, and a null id is returned as it is. Repeated rows all count towards the
     thresholds and get the same verdict. An empty table gives an empty one, and further columns are ignored.
     """
-    return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "outliers")
+    measured = stage(measure(docs, rules))
+    return _verdicts(measured, measured, rules).select("doc_id", *COUNTS, "base_failed", "kept", "outliers")
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents that `assess` keeps, with all their columns, whatever those are named."""
-    rejected = stage(_verdicts(docs, rules).where("NOT kept").select("key").distinct())
-    return join_lookup(boxed(docs, key=_key()), rejected, ["key"], F.spark_partition_id(), "left_anti").select("row.*")
+    """The documents that `assess` keeps, with all their columns, whatever those are named.
+
+    Texts are measured a second time and judged where they lie, so none is shuffled, however many are rejected.
+    """
+    rows = measure(docs, rules, F.struct("*").alias("row"))
+    return _verdicts(rows, measure(docs, rules), rules).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Each document's `key`, `group`, counts and `base_failed`, from one pass over the texts."""
+def measure(docs: DataFrame, rules: Rules = Rules(), carried: Column | str = "doc_id") -> DataFrame:
+    """Each document's `carried` column, `group`, counts and `base_failed`, from one pass over the texts."""
     text = whole_text()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measured = docs.select(
-        _key().alias("key"),
+        carried,
         F.struct(F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source")).alias(
             "group"
         ),
@@ -119,9 +123,8 @@ def thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return offered.groupBy("group").agg(*(limits(signal).alias(signal.name) for signal in rules.signals))
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
-    measured = stage(measure(docs, rules))
-    limits = stage(thresholds(stage(signal_sketches(measured, rules)), rules))
+def _verdicts(measured: DataFrame, population: DataFrame, rules: Rules) -> DataFrame:
+    limits = stage(thresholds(stage(signal_sketches(population, rules)), rules))
     outliers = (
         F.when(~signal.value.between(F.col(signal.name)["low"], F.col(signal.name)["high"]), signal.name)
         for signal in rules.signals
@@ -131,12 +134,6 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
-def _key() -> Column:
-    """Equal for rows that must get the same verdict, even where ids are null or repeat."""
-    content = F.xxhash64(whole_text(), F.isnull("lang"), F.col("lang").cast("string"), F.col("source").cast("string"))
-    return F.struct("doc_id", content.alias("content"))
-
-
 def _counts(words: Column, lines: Column) -> Column:
     counts = {
         "n_words": F.size(words),
