@@ -56,6 +56,41 @@ def test_the_prior_is_estimated_and_unseen_documents_are_classified(spark, model
     assert sum((score >= 0.5) == is_good(key) for key, score in scores) >= 495
 
 
+@pytest.mark.parametrize("prior", [0.5, 0.9])
+def test_the_risk_and_weights_are_those_of_plain_gradient_descent(examples, prior):
+    rows, trusted = (np.array(column) for column in zip(*values(examples), strict=True))
+    mean, scale = rows.mean(axis=0), np.sqrt(np.maximum(rows.var(axis=0), 1e-6))
+    inputs, penalty = np.column_stack([(rows - mean) / scale, np.ones(len(rows))]), 1e-3 + 4 / trusted.sum()
+
+    def risk_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        good = -prior * np.log(scores[trusted]).mean() + penalty * weights @ weights / 2
+        junk = prior * np.log1p(-scores[trusted]).mean() - np.log1p(-scores).mean()
+        as_good = prior * trusted / trusted.sum()
+        slopes = as_good * (scores - 1) + (junk > 0) * (1 / len(rows) - as_good) * scores
+        return good + max(junk, 0), slopes @ inputs + penalty * weights
+
+    plain = np.zeros(inputs.shape[1])
+    for step in range(20_000):
+        plain -= risk_and_gradient(plain)[1] / (5 + step * penalty)
+    model = fit(examples, prior)
+    fitted = np.append(model.weights * scale, model.bias + model.weights @ mean)
+    assert risk_and_gradient(fitted)[0] == pytest.approx(risk_and_gradient(plain)[0], abs=5e-4)
+    assert fitted == pytest.approx(plain, abs=0.05)
+
+
+def test_missing_repeated_and_conflicting_labels(spark, odd_docs, tmp_path):
+    def scores(name: str, labels: list[tuple]) -> list[float]:
+        odd_docs.select("doc_id", "text").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return sorted(values(queries.quality_scores(spark, f"{tmp_path}/{name}"), "score"))
+
+    assert scores("none", []) == [0] * 4 + [0.5] * 8
+    tidy = scores("tidy", [(1, 1), (7, 1)])
+    assert scores("untidy", [(1, 1), (1, 0), (7, 1), (7, 1), (None, 1), (6, None)]) == pytest.approx(tidy)
+    assert 0.5 not in tidy
+
+
 def test_too_high_a_prior_does_not_make_the_weights_run_away(examples):
     # Unclamped, the risk would fall without end as all margins grow, and only the penalty would hold them.
     scores = values(examples.select(fit(examples, prior=0.95).score(F.col("features"))))

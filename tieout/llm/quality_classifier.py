@@ -32,8 +32,8 @@ _SCORE_BINS = 1_000
 _BOUND_FAILS = 0.1
 _PRIOR_RANGE = (0.01, 0.99)
 _PENALTY_PER_TRUSTED_ROW = 4
-_MAX_STEPS = 40
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-5
+_SHARE_PRECISION = 1e-12
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,8 @@ def fit(examples: DataFrame, prior: float | None = None, penalty: float = 1e-3)
     """Minimise the non-negative risk over a stored table with the columns `features` and `trusted`.
 
     All rows together are the unlabelled corpus, and those where `trusted` is true are known to be good. `prior` is
-    the share of good text, and is estimated unless given. `penalty` weighs the squares of the standardised weights,
-    and is raised where trusted rows are few.
+    the share of good text. Unless given it is estimated, and then kept between 0.01 and 0.99, since the risk needs
+    both classes. `penalty` weighs the squares of the standardised weights, and is raised where trusted rows are few.
 
     Rows without features are left out, a null in `trusted` means unlabelled, and repeated rows count each time.
     Without any trusted row nothing can be learnt, and the model gives every text with words 0.5.
@@ -118,17 +118,23 @@ class _Risk(NamedTuple):
     junk: float
     good_gradient: np.ndarray
     junk_gradient: np.ndarray
-    curvature: np.ndarray
+    good_curvature: np.ndarray
+    junk_curvature: np.ndarray
 
     @property
     def value(self) -> float:
         return self.good + max(self.junk, 0.0)
 
     def step(self) -> np.ndarray:
-        """Newton's step, following the junk part's gradient only as far as keeps that part from going negative."""
-        good, junk = np.linalg.solve(self.curvature, np.column_stack([self.good_gradient, self.junk_gradient])).T
-        share = (self.junk - self.junk_gradient @ good) / max(self.junk_gradient @ junk, np.finfo(float).tiny)
-        return -good - np.clip(share, 0, 1) * junk
+        """Newton's step, with the largest share of the junk part that does not send that part below zero."""
+        low, high = 0.0, 1.0
+        while high - low > _SHARE_PRECISION:
+            share = (low + high) / 2
+            curvature = self.good_curvature + share * self.junk_curvature
+            step = -np.linalg.solve(curvature, self.good_gradient + share * self.junk_gradient)
+            junk = self.junk + step @ (self.junk_gradient + self.junk_curvature @ step / 2)
+            low, high = (share, high) if junk > 0 else (low, share)
+        return step
 
 
 class _Learner:
@@ -148,18 +154,19 @@ class _Learner:
         return QualityModel(tuple(unscaled.tolist()), float(weights[-1] - unscaled @ self._mean), prior)
 
     def _minimise(self, prior: float) -> np.ndarray:
+        """Go on until the risk has settled. It is never negative and a failed step is halved, so that must come."""
         weights = np.zeros(len(self._mean) + 1)
         risk, stride = self._risk(weights, prior), 1.0
-        for _ in range(_MAX_STEPS):
+        while math.isfinite(risk.value):
             moved = weights + stride * risk.step()
             trial = self._risk(moved, prior)
             gain = risk.value - trial.value
             if gain > 0:
                 weights, risk = moved, trial
             if abs(gain) < _TOLERANCE:
-                break
+                return weights
             stride = min(2 * stride, 1.0) if gain > 0 else stride / 2
-        return weights
+        raise ValueError("The features must be finite.")
 
     def _risk(self, weights: np.ndarray, prior: float) -> _Risk:
         mean, scale = self._mean, self._scale
@@ -177,17 +184,19 @@ class _Learner:
                 as_junk @ loss_as_junk,
                 (as_good * (scores - 1)) @ inputs,
                 (as_junk * scores) @ inputs,
-                inputs.T * (per_row * scores * (1 - scores)) @ inputs,
+                *(inputs.T * (part * scores * (1 - scores)) @ inputs for part in (as_good, as_junk)),
             ]
 
         totals = _sum_over(self._examples, sums)
-        good_gradient, junk_gradient, *curvature = totals[2:].reshape(-1, len(weights))
+        good_gradient, junk_gradient, *curvatures = totals[2:].reshape(-1, len(weights))
+        good_curvature, junk_curvature = np.split(np.array(curvatures), 2)
         return _Risk(
             totals[0] + self._penalty * (weights @ weights) / 2,
             totals[1],
             good_gradient + self._penalty * weights,
             junk_gradient,
-            curvature + self._penalty * np.eye(len(weights)),
+            good_curvature + self._penalty * np.eye(len(weights)),
+            junk_curvature,
         )
 
 

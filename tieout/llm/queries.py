@@ -106,7 +106,11 @@ def shuffled_shards(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score, learnt from the documents labelled good. One fold in five is held out."""
+    """Each document's quality score, learnt from the documents labelled good. One fold in five is held out.
+
+    A document is trusted if any label with its id is good, whatever others say, and so is every row that repeats the
+    id. A null id is neither trusted nor held out. Without a good label, every text with words scores 0.5.
+    """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
     docs = read_table(spark, folder, "documents")
     measured = stage(docs.select("doc_id", held_out.alias("held_out"), quality_classifier.features().alias("features")))
