@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.corpora import assert_columns_passed_through, documents, odd_rows
 from tests.support.compare import assert_same_rows, values
 from tests.support.plans import unscalable_steps
 from tieout.llm import expected_sql, queries
-from tieout.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tieout.llm.jaccard_join import _Linker, drop_near_duplicates, jaccard_join
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -84,6 +85,22 @@ def test_a_large_group_of_near_copies_needs_few_links(spark):
     assert joined.links.count() < 2 * len(rows)
 
 
+def test_pages_from_one_template_stage_few_pairs(spark):
+    random, template = Random(9), words(200, "template")
+    slots = [[f"{word}{value}" for value in range(4)] if at % 10 == 5 else [word] for at, word in enumerate(template)]
+    pages = [list(map(random.choice, slots)) for _ in range(400)]
+    rows = list(enumerate(map(" ".join, [*pages, pages[0][:-30] + pages[1][-30:]])))
+    staged, verify = [], _Linker._verified
+
+    def counting(linker, candidates):
+        staged.append(candidates.count())
+        return verify(linker, candidates)
+
+    with patch.object(_Linker, "_verified", counting):
+        assert_same_rows(members(documents(spark, rows)), by_brute_force(rows))
+    assert staged[-1] < len(rows)
+
+
 def test_ties_case_and_short_texts(spark):
     rows = [
         (1, "a b c d e f g h"),

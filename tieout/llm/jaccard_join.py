@@ -7,6 +7,7 @@ all the filters are verified (Rong et al., "Efficient and scalable processing of
 A group of near copies has quadratically many links, but few are needed to connect it. So equal sets are joined
 once, the sets that share a token are first compared with one pivot among them, and sets that are already connected
 are never compared. Whatever pairs remain between different components are all tried, which keeps the result exact.
+Pages from one template share a token under any order, so the join also drops pairs whose short bitmaps differ too much.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import boxed, whole_text
 from tieout.llm.shingles import shared_tokens, take_census
-from tieout.llm.tasks import task_text
+from tieout.llm.tasks import lists_of, map_batches, task_text
 from tieout.operators.components import connected_components
 from tieout.operators.frames import union_all
 from tieout.operators.skew import HotKeys, join_lookup, join_spread
@@ -33,6 +36,7 @@ log = logging.getLogger(__name__)
 _HEAVY_ROW = 100
 # Pivots are tried again as long as each attempt leaves less than this share of the pairs.
 _WORTH_ANOTHER_PIVOT = 0.75
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -209,12 +213,24 @@ class _Linker:
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
         """One of two sets in different components is outside the list's largest, so that is never self-joined."""
-        outsiders = postings.where("posting.component <> largest").selectExpr("token", "posting AS other")
         long_lists = HotKeys.of(postings, ["token"], _HEAVY_ROW)
-        paired = long_lists.join(postings.select("token", "posting", "largest"), outsiders, "posting.node")
+        listed = postings.select("token", "posting", "largest", "posting.node")
+        nodes = self.scratch.stage(listed.select("node").distinct())
+        involved = join_lookup(self.sets, nodes, ["node"], "node", "left_semi")
+        signed = self.scratch.stage(listed.join(_parities(involved), "node").drop("node"))
+        outsiders = signed.where("posting.component <> largest").selectExpr(
+            "token", "posting AS other", "parities AS theirs", "unshared AS their_unshared"
+        )
+        paired = long_lists.join(signed, outsiders, "posting.node")
         once = paired.where("posting.component = largest OR posting.node < other.node")
         # Sets that also share the token before this one meet in that token's list.
-        return _candidates(once.where("(posting.previous = other.previous) IS NOT TRUE"))
+        once = once.where("(posting.previous = other.previous) IS NOT TRUE")
+
+        # Each bit in which the parities differ takes a token that only one of the two sets has.
+        differing = " + ".join(f"bit_count(parities[{word}] ^ theirs[{word}])" for word in range(_PARITY_WORDS))
+        top, bottom = self.ratio.numerator, self.ratio.denominator
+        allowed = f"{bottom - top}L * (posting.size + other.size) DIV {bottom + top}"
+        return _candidates(once.where(f"unshared + their_unshared + {differing} <= {allowed}"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that share a prefix token under every further order, and then prove similar enough."""
@@ -248,6 +264,21 @@ def _candidates(paired: DataFrame) -> DataFrame:
     return paired.where(feasible).selectExpr(*ends).distinct()
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """Each `node` with its `unshared` shingles, and a bit per class of tokens: whether it has an odd number."""
+
+    def count(batches):
+        for batch in batches:
+            tokens = pc.list_flatten(batch["tokens"]).to_numpy()
+            owners = pc.list_parent_indices(batch["tokens"]).to_numpy()
+            words = np.zeros(len(batch) * _PARITY_WORDS, np.int64)
+            np.bitwise_xor.at(words, owners * _PARITY_WORDS + (tokens >> 6) % _PARITY_WORDS, 1 << (tokens & 63))
+            yield batch["node"], batch["unshared"], lists_of(words, _PARITY_WORDS * np.arange(len(batch) + 1))
+
+    measured = sets.selectExpr("node", "size - size(tokens) AS unshared", "tokens")
+    return map_batches(measured, count, "node long, unshared long, parities array<long>")
+
+
 def _prefix_under(order: int) -> Column:
     """A set's prefix when tokens are ordered by their hash under this seed."""
     ranks = F.transform("tokens", lambda token: F.xxhash64(F.lit(order), token))
