@@ -9,6 +9,7 @@ import corpus_pipeline
 from tests.llm.corpora import assert_columns_passed_through, documents, prose, words
 from tests.support.compare import values
 from tests.support.stops import stopped_after_writing
+from tieout.llm.queries import MIX_BUDGET, standard_mix
 from tieout.sources.store import Store
 
 CLEAN = range(100, 160)
@@ -77,4 +78,8 @@ def test_a_stage_takes_odd_and_empty_tables(spark, folder, odd_docs, no_docs, na
     assert_columns_passed_through(result)
     if name in ROWS_FROM_ODD_DOCS:
         assert result.count() == ROWS_FROM_ODD_DOCS[name]
+    else:
+        planned = values(standard_mix(odd_docs).allocation(MIX_BUDGET), "doc_id", "copies")
+        assert Counter(values(result, "doc_id")) == Counter(key for key, copies in planned for _ in range(copies))
+        assert len(planned) == 12 and dict(planned)[-8] == 2
     assert apply(spark, no_docs, folder).collect() == []

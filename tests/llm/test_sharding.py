@@ -30,6 +30,20 @@ def test_the_permutation_is_that_of_swapping_one_by_one(spark):
         assert [items[place] for place in places] == list(range(len(items)))
 
 
+def test_the_placement_is_that_of_a_plain_two_pass_shuffle(spark):
+    docs, seed, shards = spark.range(500).selectExpr("id AS doc_id"), 3, 6
+    digest = [f"xxhash64({half}, false, doc_id)" for half in (0, 1)]
+    scattered = values(docs.selectExpr(f"pmod(xxhash64({seed}, {', '.join(digest)}, 0L), {shards})", *digest, "doc_id"))
+    picks = f"transform(sequence(0, 499), step -> pmod(xxhash64(xxhash64({seed}, id), step), step + 1))"
+    order = []
+    for bucket, picked in enumerate(values(spark.range(shards).selectExpr(picks))):
+        items = [key for own, *_, key in sorted(scattered) if own == bucket]
+        for step in range(len(items)):
+            items[step], items[picked[step]] = items[picked[step]], items[step]
+        order += items
+    assert values(shuffle_into_shards(docs, shards, seed).orderBy("shard", "slot"), "doc_id") == order
+
+
 def test_all_orders_are_equally_likely(spark):
     orders = spark.range(24_000).groupBy(fisher_yates(F.lit(4), F.col("id"))).count()
     counts = values(orders, "count")
