@@ -24,6 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop what the quality rules reject, null and empty texts included.
 
     A null language or source is a group of its own, a null id is no fault, and repeated rows share one verdict.
+    A value that ties with a threshold passes.
     """
     return keep_good(docs)
 
@@ -37,7 +38,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap the folder's `benchmark`. Each row is judged by its text alone; null is clean."""
+    """Drop documents that overlap the folder's `benchmark`. Each row is judged by its text alone; null is clean.
+
+    Repeated rows go or stay together, and items that tie for a passage drop its document like any one of them.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -45,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source meets its target. A document taken twice is two rows.
 
     A null source is a source of its own, a null text has no size, and rows with the same id are taken together.
+    So are any others whose hashes tie at a threshold.
     """
     return standard_mix(docs).take(docs, MIX_BUDGET)
 
