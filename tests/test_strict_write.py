@@ -1,6 +1,9 @@
 """Writes that are published whole or refused whole. The faulty rows are made up for the test."""
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, expected_sql, values
@@ -81,3 +84,9 @@ def test_a_strict_merge_answers_only_for_the_rows_that_it_changes(spark, tables_
     with pytest.raises(ConstraintError, match="foreign_key 1"):
         matching.apply_adjustments(spark, orphan_adjusted, target, strict=True)
     assert values(Tables(spark, target).results.orderBy(RESULTS.key), "break_status") == ["RESOLVED", "OPEN"]
+
+
+def test_models_can_still_be_applied_in_a_session_that_has_written_strictly(spark, tables_of, target):
+    write_strictly(Tables(spark, tables_of()).currencies, CURRENCIES.name, target)
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert values(LogisticRegression(maxIter=3).fit(examples).transform(examples), "prediction") == [0, 1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import repeated_keys
@@ -13,11 +13,13 @@ from tieout.operators.skew import join_lookup
 from tieout.quality import rules
 from tieout.quality.rules import Rule
 from tieout.schema import Table
-from tieout.sources.scratch import stage
+from tieout.sources.scratch import materialize, stage
 from tieout.sources.tables import Tables
 
 KINDS = ("null", "length", "check", "foreign_key", "key")
 
+_METRICS = "constraints"
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -61,11 +63,14 @@ def inspect(offered: DataFrame, table: Table, stored: DataFrame, parents: Tables
         F.count_if(F.expr(" OR ".join(["false", *(f"({rule.broken})" for rule in listed)]))).alias(kind)
         for kind, listed in zip(KINDS, by_kind, strict=True)
     )
-    observation = Observation()
-    observed = linked.observe(observation, F.count(F.lit(1)).alias("rows"), *counters)
+    # The metrics go by a name. An `Observation` would leave the session unserialisable, which breaks MLlib's models.
+    observed = linked.observe(_METRICS, F.count(F.lit(1)), *counters)
     reasons = rules.reasons([rule for listed in by_kind for rule in listed])
-    checked = stage(observed.select(*table.columns, reasons.alias("reasons")))
-    return Inspection(table, checked, observation.get["rows"], {kind: observation.get[kind] for kind in KINDS})
+    checked = observed.select(*table.columns, reasons.alias("reasons"))
+    rows = materialize(checked)
+    metrics = checked._jdf.queryExecution().observedMetrics().apply(_METRICS)
+    rows_offered, *counts = map(metrics.getLong, range(metrics.size()))
+    return Inspection(table, rows, rows_offered, dict(zip(KINDS, counts, strict=True)))
 
 
 def with_key_faults(offered: DataFrame, table: Table, stored: DataFrame) -> tuple[DataFrame, list[Rule]]:
