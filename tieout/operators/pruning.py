@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tieout.operators.skew import broadcast_bytes, join_spread, row_bytes
+from tieout.operators.joins import join_summary
+from tieout.operators.skew import broadcast_bytes, row_bytes
 
 _CELL_BITS = 13
 _MOST_RANGES = 128
@@ -52,7 +53,7 @@ class KeySet:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.size <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.keys), self.columns, how).select(*rows.columns)
-        return join_spread(rows, self.keys.distinct(), self.columns, F.spark_partition_id(), how).select(*rows.columns)
+        return join_summary(rows, self.keys.distinct(), self.columns, how).select(*rows.columns)
 
 
 def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -93,7 +93,7 @@ def incremental_close(
         tables = pending.tables.replacing(reconciliation_results=withdrawn_ids.outside(pending.current(RESULTS)))
 
         merged = (pending.changes(table).where(F.col("revision") > revision) for table in TRANSACTIONS)
-        stale, fresh = _touched_items(books.tables, tables, *merged, withdrawn)
+        stale, fresh = _touched_items(books.tables, tables, *merged, withdrawn, withdrawn_ids)
         items = KeySet.of(stale, _ITEM).outside(pending.store.read(OPEN_ITEMS, fresh.schema)).unionByName(fresh)
         breaks = tables.results.where(is_open())
         if is_undisturbed:
@@ -126,19 +126,25 @@ def _prepare_open_items(books: Books, is_undisturbed: bool) -> int:
 
 
 def _touched_items(
-    before: Tables, after: Tables, merged_bookings: DataFrame, merged_lines: DataFrame, withdrawn: DataFrame
+    before: Tables,
+    after: Tables,
+    merged_bookings: DataFrame,
+    merged_lines: DataFrame,
+    withdrawn: DataFrame,
+    withdrawn_ids: KeySet,
 ) -> tuple[DataFrame, DataFrame]:
     """Of the transactions that were merged or have lost a match, those that were outstanding and those that are."""
     bookings, lines = (
         KeySet.of(merged.select(table.key).union(withdrawn.select(table.key)), [table.key])
         for table, merged in ((BOOKINGS, merged_bookings), (LINES, merged_lines))
     )
+    settling = before.results.where(~is_open()).select(RESULTS.key, *PAIR_IDS, "break_status")
+    settling = stage(naming(settling, bookings, lines))
 
-    def items(tables: Tables) -> DataFrame:
-        touched = both_sides(bookings.within(tables.bookings), lines.within(tables.lines))
-        return stage(outstanding(touched, naming(tables.results, bookings, lines)))
+    def items(tables: Tables, results: DataFrame) -> DataFrame:
+        return stage(outstanding(both_sides(bookings.within(tables.bookings), lines.within(tables.lines)), results))
 
-    return items(before), items(after)
+    return items(before, settling), items(after, withdrawn_ids.outside(settling))
 
 
 def _within_reach(items: DataFrame, changed: DataFrame) -> tuple[list[KeySet], DataFrame]:
