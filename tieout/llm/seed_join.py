@@ -77,7 +77,8 @@ def _best_items(asked: DataFrame, windows: DataFrame, seeds: Seeds, scratch: Scr
         _seeded(join_lookup(rows, crowded, ["seed"], "words", "semi").drop("seed").distinct(), all_masks)
         for rows in (ours, theirs)
     )
-    one_each = theirs_crowded.groupBy("seed").agg(F.expr(_BEST_ITEM))
+    wanted = scratch.stage(ours_crowded.select("seed").distinct())
+    one_each = join_lookup(theirs_crowded, wanted, ["seed"], "words", "semi").groupBy("seed").agg(F.expr(_BEST_ITEM))
     one_each = one_each.selectExpr("seed", "best.item_id", "best.words AS theirs")
 
     short = asked.where(~is_whole).join(windows, "words").withColumn("theirs", F.col("words"))
@@ -95,9 +96,9 @@ def _best_items(asked: DataFrame, windows: DataFrame, seeds: Seeds, scratch: Scr
 
 def _seeded(windows: DataFrame, masks: Sequence[Sequence[int]]) -> DataFrame:
     """Each window once per mask, with the hash of its words at that mask's positions."""
-    listed = ", ".join(f"array({', '.join(map(str, positions))})" for positions in masks)
-    masked = windows.selectExpr("*", f"explode(array({listed})) AS mask")
-    return masked.selectExpr(*windows.columns, "xxhash64(mask, transform(mask, at -> words[at])) AS seed")
+    terms = (f"xxhash64({at}, words[{at}]) AS term{at}" for at in range(max(map(max, masks)) + 1))
+    hashes = ", ".join(" ^ ".join(f"term{at}" for at in positions) for positions in masks)
+    return windows.selectExpr("*", *terms).selectExpr(*windows.columns, f"explode(array({hashes})) AS seed")
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], seeds: Seeds) -> Iterator[tuple]:
