@@ -110,5 +110,7 @@ def test_the_sample_keeps_good_documents_and_drops_junk(spark, sample):
     expected = [(key, *counts_by_hand(text)) for key, text in texts]
     assert_same_rows(values(verdicts, "doc_id", *COUNTS, "base_failed"), expected)
     assert [kind for _, kind in verdicts.dtypes[:8]] == ["bigint"] * 6 + ["boolean"] * 2
+    filtered = keep_good(read_table(spark, sample, "documents"))
+    assert sorted(values(filtered, "doc_id")) == sorted(values(verdicts.where("kept"), "doc_id"))
     labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id")
     assert set(values(labelled, "quality", "kept")) == {(1, True), (0, False)}

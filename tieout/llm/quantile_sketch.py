@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKETS_PER_LOG = 100
@@ -29,15 +29,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **fractions: float) -> DataFrame:
     """Per group, its `count` and for each named fraction the least value with that share at or below it."""
-    group = Window.partitionBy(*keys)
-    ranked = merge(sketches, keys).withColumns(
-        {"up_to_here": F.sum("count").over(group.orderBy("bucket")), "total": F.sum("count").over(group)}
-    )
-    value = F.expm1(F.col("bucket") / _BUCKETS_PER_LOG) * _LINEAR_BELOW
-    return ranked.groupBy(*keys).agg(
-        F.sum("count").alias("count"),
-        *(
-            F.min(F.when(F.col("up_to_here") >= fraction * F.col("total"), value)).alias(name)
-            for name, fraction in fractions.items()
-        ),
-    )
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = merge(sketches, keys).groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+
+    def quantile(fraction: float) -> Column:
+        def add(so_far: Column, entry: Column) -> Column:
+            is_enough = so_far["count"] >= fraction * F.col("count")
+            added = entry.withField("count", so_far["count"] + entry["count"])
+            return F.when(is_enough, so_far).otherwise(added)
+
+        reached = F.aggregate(F.slice("buckets", 2, F.size("buckets")), F.get("buckets", 0), add)
+        return F.expm1(reached["bucket"] / _BUCKETS_PER_LOG) * _LINEAR_BELOW
+
+    return whole.select(*keys, "count", *(quantile(fraction).alias(name) for name, fraction in fractions.items()))
