@@ -8,6 +8,7 @@ nothing is shuffled. Any other goes through `seed_join`, which finds the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def with_overlaps(
     if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= block_bytes:
         block = items.toArrow()
         if _SeedIndex(block, seeds).most_hits <= MOST_WINDOWS_PER_SEED:
-            index = per_worker(docs.sparkSession, _SeedIndex, block, seeds)
+            index = per_worker(docs.sparkSession, partial(_SeedIndex, seeds=seeds), block)
             return docs.withColumn("overlaps", from_text(lambda texts: index().overlaps(texts), OVERLAPS))
 
     digest = F.sha2(whole_text(), 256)

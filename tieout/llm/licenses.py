@@ -54,16 +54,16 @@ def with_licenses(
         raise ValueError("The threshold must be above 0 and at most 1.")
     if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"Every task gets all templates, so scan for at most {MAX_TEMPLATE_BYTES} bytes at a time.")
-    scanner = per_worker(docs.sparkSession, _Scanner, templates, threshold)
+    scanner = per_worker(docs.sparkSession, _Scanner, list(map(tuple, templates)), threshold)
     return docs.withColumn("licenses", from_text(lambda texts: scanner().scan(texts), _MATCHES))
 
 
 class _Scanner:
-    def __init__(self, templates: list[Template], threshold: float):
-        self._names = [template.license for template in templates]
-        self._conditions = [re.compile(template.condition.encode()) for template in templates]
+    def __init__(self, templates: list[tuple[str, str, str]], threshold: float):
+        self._names = [name for name, _, _ in templates]
+        self._conditions = [re.compile(condition.encode()) for _, _, condition in templates]
         self._threshold = threshold - _ROUNDING
-        words = normalised_words(pa.array([template.text for template in templates], pa.string()))
+        words = normalised_words(pa.array([text for _, text, _ in templates], pa.string()))
         self._sizes = np.maximum(np.diff(words.bounds) - 1, 0)
         share = self._threshold / (2 - self._threshold)
         self._smallest = np.maximum(np.ceil(self._sizes * share), 1).astype(np.int64)
