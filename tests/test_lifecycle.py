@@ -160,3 +160,12 @@ def test_changed_matches_are_reopened_once_whatever_stops_the_job(spark, tables_
     codes = ["MATCHED", *values(reopened, "exception_code")]
     assert sorted(stored(spark, target, "exception_type_id")) == sorted(TYPE_ID[code] for code in codes)
     assert sorted(values(Store(spark, target).read("overturned_results"), RESULTS.key)) == [0, 1, 2, 3, 4]
+
+
+def test_a_further_close_leaves_the_files_of_settled_results_alone(spark, tables_of, target):
+    bookings, lines = ([make(1, "A", 1), make(2, "B", 2)] for make in (booking, line))
+    plans.period_close(spark, tables_of(internal_transactions=bookings, external_transactions=lines[:1]), target)
+    settled, _ = stored(spark, target, "match_status", "_metadata.file_path")
+    plans.period_close(spark, tables_of(internal_transactions=bookings, external_transactions=lines), target)
+    first, second = stored(spark, target, "match_status", "_metadata.file_path")
+    assert first == settled and second[0] == "MATCHED"

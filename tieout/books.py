@@ -138,10 +138,10 @@ class Books:
             rows = rows.unionByName(added, allowMissingColumns=True)
             self.store.replace(table.name, clustered(rows, *order), label=label)
 
-    def forget_merges(self) -> None:
-        """Empty the records of past merges, for tables that are about to be loaded afresh."""
+    def forget_merges(self, *further: str) -> None:
+        """Empty the records of past merges, and any `further` ones, for tables that are about to be loaded afresh."""
         names = (name(table) for table in TRANSACTIONS for name in (changes_name, taken_name, quarantine_name))
-        for name in filter(self.store.has, names):
+        for name in filter(self.store.has, (*names, *further)):
             self.store.replace(name, self.store.read(name).limit(0))
 
     def _altered(self, table: Table, pending: Books) -> DataFrame:

@@ -14,7 +14,14 @@ from tieout.ingest.loads import merge_feed
 from tieout.ingest.staged import merge_staged_transactions
 from tieout.matching.lifecycle import cleared_breaks
 from tieout.matching.overturns import overturned_matches
-from tieout.matching.results import OVERTURNED_RESULTS, as_model_rows, next_result_id, types_by_code, with_result_ids
+from tieout.matching.results import (
+    OVERTURNED_RESULTS,
+    REOPENED_BREAKS,
+    as_model_rows,
+    next_result_id,
+    types_by_code,
+    with_result_ids,
+)
 from tieout.matching.rules import code_of_pair
 from tieout.operators.pruning import KeySet
 from tieout.operators.skew import join_spread
@@ -84,7 +91,7 @@ def reopen_changed_matches(
         new = with_result_ids(typed, next_result_id(tables, store))
         rows = as_model_rows(new.withColumn("match_status", match_status_of(F.col("exception_code"))), as_of)
         store.append(OVERTURNED_RESULTS, overturned.select(*RESULTS.columns))
-        reopened = store.append("reopened_breaks", new.select(RESULTS.key, *breaks.drop(RUNS.key).columns))
+        reopened = store.append(REOPENED_BREAKS, new.select(RESULTS.key, *breaks.drop(RUNS.key).columns))
         books.update(RESULTS, rows, overturned)
 
     of_the_day = reopened.where(F.col("break_open_date") == as_of)

@@ -20,6 +20,8 @@ from tieout.transactions import PAIR_IDS
 
 REPLACED_RESULTS = "replaced_results"
 OVERTURNED_RESULTS = "overturned_results"
+REOPENED_BREAKS = "reopened_breaks"
+WIDE_DIFFERENCES = "wide_differences"
 
 # What a break takes over from the open results that it replaces, besides its age and escalation.
 CARRIED = ("prior_count", "notes_result_id", "notes")

@@ -26,21 +26,27 @@ from tieout.functions.breaks import days_open, is_open
 from tieout.ingest.staged import merge_staged_transactions
 from tieout.matching.corrections import resolve_open_breaks
 from tieout.matching.lifecycle import close_adjusted_breaks
-from tieout.matching.results import REPLACED_RESULTS, as_model_rows, next_result_id, reconcile, with_result_ids
+from tieout.matching.results import (
+    REPLACED_RESULTS,
+    WIDE_DIFFERENCES,
+    as_model_rows,
+    next_result_id,
+    reconcile,
+    with_result_ids,
+)
 from tieout.quality.result_logic import result_logic_summary
 from tieout.reports.listings import open_breaks_worklist
 from tieout.reports.summaries import exception_summary, monthly_summary
 from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, MONEY, RESULTS, RUNS
 from tieout.session import run_together
-from tieout.sources.store import Store
+from tieout.sources.store import Store, file_of_row
 from tieout.sources.tables import Source, Tables
 from tieout.transactions import PAIR_IDS
 
 log = logging.getLogger(__name__)
 
-WIDE_DIFFERENCES = "wide_differences"
 # Stored beside the declared columns of each new result.
-PROVENANCE = ("exception_code", "prior_count", "notes_result_id")
+PROVENANCE = {"exception_code": "string", "prior_count": "bigint", "notes_result_id": "bigint"}
 
 _MATCHED_INPUTS = [table.name for table in (BOOKINGS, LINES, RUNS, EXCEPTION_TYPES)]
 
@@ -73,13 +79,14 @@ def break_lifecycle(
     This is `resolve_breaks` followed by `period_close`, with the results published once, and as safe to repeat. The
     target also gets the `open_breaks_worklist`, `exception_summary` and `result_logic_summary` of the final table.
     Returns the `remaining_breaks` with their age, the number of open results that each replaced and their latest notes.
+    If `strict` refuses the close, the valid staged rows stay merged.
     """
     books = Books.open(spark, source, target)
     close = Close("lifecycle", books, as_of, strict)
     if not close.later_dates():
         merge_staged_transactions(books, as_of)
     reports = {
-        "remaining_breaks": lambda _: _remaining_breaks(books.store.read(RESULTS.name), as_of),
+        "remaining_breaks": lambda _: _remaining_breaks(books.store, as_of),
         "open_breaks_worklist": partial(open_breaks_worklist, spark, as_of=as_of),
         "exception_summary": partial(exception_summary, spark),
         "result_logic_summary": partial(result_logic_summary, spark),
@@ -140,7 +147,7 @@ class Close:
         return run_together(store.spark, {name: partial(write, name) for name in reports})
 
     def _publish(self, books: Books, open_breaks: Callable[[Tables], DataFrame], label: str) -> None:
-        """The two stages hold only the results that change; all others go straight into the final table."""
+        """The two stages hold only the results that change; all others stay as they are."""
         tables, store, as_of = books.tables, books.store, self.as_of
         stages = Store(store.spark, f"{store.folder}/_stages/{label}.{tables.version(RESULTS.name)}")
         settled = tables.results.where(~is_open()).select(*RESULTS.columns)
@@ -151,17 +158,29 @@ class Close:
         new = stages.once("reconciled", lambda: with_result_ids(reconcile(before), next_result_id(tables, store)))
 
         history = adjusted.where(is_open()).withColumn("replaced_on", F.lit(as_of))
-        kept, added = settled.union(adjusted.where(~is_open())), as_model_rows(new, as_of, *PROVENANCE)
-        # Open results get files of their own, so that replacing some of them later rewrites no settled ones.
-        final = kept.unionByName(added.where(~is_open()).union(added.where(is_open())), allowMissingColumns=True)
         writes = {
             "history": partial(store.append, REPLACED_RESULTS, history),
             "wide differences": partial(report_wide_differences, store, new),
-            "results": partial(store.replace, RESULTS.name, final, label=label),
+            "results": partial(_replace_open_results, books, adjusted, as_model_rows(new, as_of, *PROVENANCE), label),
         }
         run_together(store.spark, writes)
 
 
+def _replace_open_results(books: Books, adjusted: DataFrame, added: DataFrame, label: str) -> None:
+    """Open results get files of their own, so that the next close rewrites none of the settled history."""
+    store, results = books.store, books.current(RESULTS)
+    apart = added.where(~is_open()).union(added.where(is_open()))
+    rows = adjusted.where(~is_open()).unionByName(apart, allowMissingColumns=True)
+    if not store.has(RESULTS.name):
+        settled = results.where(~is_open()).select(*RESULTS.columns)
+        store.replace(RESULTS.name, settled.unionByName(rows, allowMissingColumns=True), label=label)
+        return
+    files = [file for (file,) in results.where(is_open()).select(file_of_row()).distinct().collect()]
+    if files:
+        rows = store.read_files(RESULTS.name, files, rows.schema).where(~is_open()).union(rows)
+    store.patch(RESULTS.name, files, rows, label)
+
+
 def report_wide_differences(store: Store, new: DataFrame) -> None:
     too_wide = new.where(f"amount_difference IS NOT NULL AND try_cast(amount_difference AS {MONEY}) IS NULL")
     if count := too_wide.count():
@@ -169,7 +188,8 @@ def report_wide_differences(store: Store, new: DataFrame) -> None:
         log.warning("%d amount differences do not fit the results table. They are in wide_differences.", count)
 
 
-def _remaining_breaks(results: DataFrame, as_of: date) -> DataFrame:
+def _remaining_breaks(store: Store, as_of: date) -> DataFrame:
+    results = store.read(RESULTS.name, ", ".join([RESULTS.ddl, *map(" ".join, PROVENANCE.items())]))
     return results.where(is_open()).select(
         *PAIR_IDS,
         "exception_code",

@@ -27,6 +27,7 @@ from tieout.matching.overturns import naming, overturned_matches
 from tieout.matching.results import (
     OVERTURNED_RESULTS,
     REPLACED_RESULTS,
+    WIDE_DIFFERENCES,
     as_model_rows,
     as_results,
     next_result_id,
@@ -35,7 +36,7 @@ from tieout.matching.results import (
 from tieout.matching.rules import SAME_CASH, match
 from tieout.operators.frames import union_all
 from tieout.operators.pruning import KeySet, clustered
-from tieout.plans.close import PROVENANCE, WIDE_DIFFERENCES, Close, period_close, report_wide_differences
+from tieout.plans.close import PROVENANCE, Close, period_close, report_wide_differences
 from tieout.schema import BOOKINGS, LINES, RESULTS, RUNS, TRANSACTIONS
 from tieout.session import run_together
 from tieout.sources.scratch import stage

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.books import Books
+from tieout.matching.results import OVERTURNED_RESULTS, REOPENED_BREAKS, REPLACED_RESULTS, WIDE_DIFFERENCES
 from tieout.operators.frames import union_all
 from tieout.quality import rules
 from tieout.schema import MODEL, Table
@@ -22,10 +23,11 @@ def model_full_refresh(spark: SparkSession, source: Source, target: str | None =
 
     A row is INVALID if it breaks a rule of its own table, and otherwise ORPHANED if it points to a row that
     was not loaded, so rejections cascade. Both go to `<table>_quarantine` with their reasons. Columns that a
-    source omits take their defaults. A stopped refresh is simply started again. Returns the counts per table.
+    source omits take their defaults. What earlier merges and closes recorded is emptied, so deliveries can be merged
+    again. A stopped refresh is simply started again. Returns the counts per table.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
-    Books(tables, store).forget_merges()
+    Books(tables, store).forget_merges(REPLACED_RESULTS, OVERTURNED_RESULTS, REOPENED_BREAKS, WIDE_DIFFERENCES)
     loaded: dict[str, DataFrame] = {}
     tallies = []
     while waiting := [table for table in MODEL if table.name not in loaded]:
