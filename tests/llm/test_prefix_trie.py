@@ -9,6 +9,8 @@ from tests.llm import plain
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import assert_same_rows, values
 from tieout.llm.prefix_trie import build_trie
+from tieout.llm.turn_bands import Bands
+from tieout.sources.scratch import Scratch
 
 COLUMNS = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
 
@@ -39,6 +41,26 @@ def test_a_very_long_conversation(spark):
     assert values(nodes.where("depth = 0"), *COLUMNS[:-1]) == [(1, 0, None, 2, 1, 1, 10_000)]
 
 
+@pytest.mark.parametrize(("band_height", "shard_size"), [(1, 1024), (3, 7)])
+def test_the_trie_is_the_same_however_it_is_banded(spark, no_broadcasts, band_height, shard_size):
+    random, turns = Random(3), [("user", "hi"), ("assistant", "hello"), ("user", "")]
+    conversations = {key: random.choices(turns, [8, 2, 1], k=random.randrange(11)) for key in range(-10, 90)}
+    conversations |= {40: turns[:1] * 300, 41: turns[:1] * 30, 42: [turns[1], *turns[:1] * 29]}
+    ids = spark.createDataFrame([(key,) for key in conversations], "conv_id long")
+    trie = build_trie(turns_of(spark, conversations), ids, shard_size=shard_size, band_height=band_height)
+    assert_same_rows(values(trie.with_end_digests(), *COLUMNS), plain.trie(conversations))
+
+
+def test_a_conversation_with_most_rows_is_cut_into_bands_even_if_all_its_turns_tie(spark, tiny_tasks):
+    turns = spark.range(200).selectExpr("if(id < 120, 7, id) AS conv_id", "int(NULL) AS turn", "binary('x') AS digest")
+    scratch = Scratch(spark)
+    bands = Bands.cut(scratch.stage(turns), 50, scratch)
+    sizes = bands.rows.where("conv_id = 7").groupBy("band").agg(F.count("digest"))
+    assert sorted(values(sizes)) == [(0, 50), (1, 50), (2, 20)]
+    before, after = zip(*values(bands.borders.orderBy("band"), "before", "after"), strict=True)
+    assert before == (b"", *after[:2]) and after[0] != after[1] and after[2] is None
+
+
 def test_nodes_can_have_their_texts_and_another_size(spark):
     turns = turns_of(spark, {4: [("user", "a b c"), ("assistant", "d")], 5: [("user", "a b c")]})
     trie = build_trie(turns, size=F.size(F.split("text", " ")))

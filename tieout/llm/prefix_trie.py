@@ -4,6 +4,7 @@ Conversations are cut into shards by their ids, so no opening is ever too popula
 pair of position and turn has a bitset of the conversations that have that turn there. A node's bitset intersected
 with those of the next position gives its children, depth first. The shards' nodes are then merged by a hash of their
 prefix. Sums over subtrees take no pass per level: each node is counted once, in the shard of its smallest member.
+Very long conversations are also cut by depth, into `turn_bands`, so no conversation is too long for a task either.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +24,15 @@ from pyspark.sql import functions as F
 
 from tieout.llm.corpus import whole_text
 from tieout.llm.packing import whole_groups
+from tieout.llm.row_streams import map_rows
 from tieout.llm.tasks import bounds_of, map_batches
+from tieout.llm.turn_bands import DIGEST_BYTES, EMPTY_PREFIX, Bands, extended
 from tieout.operators.skew import HotKeys, join_spread
 from tieout.sources.scratch import Scratch, stage
 
 NODE_KEY = ["conv_id", "depth"]
 
-# Turns and prefixes are known by this many bytes of a SHA-256.
-_DIGEST_BYTES = 16
 _TURNS_PER_SHARD = 100_000
-_ROWS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,15 +54,15 @@ class PrefixTrie:
         A digest has to be worked out in sequence, so a node's lists are streamed through it a shard at a time.
         """
 
-        def digests(batches):
-            for node, of_node in groupby(_rows(batches), key=lambda row: row[:2]):
+        def digests(rows):
+            for node, of_node in groupby(rows, key=itemgetter(0, 1)):
                 digest = sha256()
                 for number, (*_, conv_ids) in enumerate(of_node):
                     digest.update(("," * bool(number) + ",".join(map(str, conv_ids))).encode())
                 yield *node, digest.hexdigest()
 
         in_order = self.ends.repartition(*NODE_KEY).sortWithinPartitions(*NODE_KEY, "shard")
-        found = map_batches(in_order, lambda rows: _columns(digests(rows)), "conv_id long, depth long, ends string")
+        found = map_rows(in_order, digests, "conv_id long, depth long, ends string")
         joined = self.nodes.join(found, NODE_KEY, "left")
         return joined.withColumn("ends_sha256", F.coalesce("ends", F.sha2(F.lit(""), 256))).drop("ends")
 
@@ -72,17 +73,24 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, size: Column | None = None, shard_size: int = 1024
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    size: Column | None = None,
+    shard_size: int = 1024,
+    band_height: int = _TURNS_PER_SHARD,
 ) -> PrefixTrie:
     """The trie of rows with `conv_id`, `turn`, `role` and `text`. `conv_ids` may name conversations without turns.
 
     `size` is what a turn costs: by default the UTF-8 bytes of its text, or else any count that follows from role and
-    text, such as tokens. `shard_size` is the most conversations in one bitset, and affects only speed.
+    text, such as tokens. `shard_size` is the most conversations in one bitset, and `band_height` the most turns of one
+    conversation that a task holds at a time. Both affect only speed and memory.
 
     A null role or text is empty, and texts of any length are compared whole. A null turn comes first, equal turns go
     by their digests, and a repeated row is a further turn. Rows without a `conv_id` are in no conversation. Without
     conversations there is no node, not even a root. Further columns are ignored.
     """
+    if band_height < 1:
+        raise ValueError("A band must be at least one turn high.")
     size = F.octet_length(whole_text()) if size is None else size
     measured = turns.select(
         F.col("conv_id").cast("long"), "turn", _turn_digest().alias("digest"), size.cast("long").alias("size")
@@ -91,28 +99,33 @@ def build_trie(
         named = conv_ids.select(F.col("conv_id").cast("long")).distinct()
         measured = measured.unionByName(named, allowMissingColumns=True)
 
-    def explore(batches):
-        for shard in _shards(batches, shard_size):
-            yield from _columns(_explore(shard))
+    def explore(rows):
+        for shard in _shards(rows, shard_size):
+            yield from _explore(shard, band_height)
 
     with Scratch(turns.sparkSession) as scratch:
-        measured = scratch.stage(measured.where("conv_id IS NOT NULL"))
-        in_order = measured.repartitionByRange("conv_id").sortWithinPartitions("conv_id", "turn", "digest")
-        local = scratch.stage(map_batches(in_order.drop("turn"), explore, _LOCAL_NODES))
+        bands = Bands.cut(scratch.stage(measured.where("conv_id IS NOT NULL")), band_height, scratch)
+        in_order = bands.rows.repartitionByRange(*_STRETCH).sortWithinPartitions(*_STRETCH, "turn", "digest")
+        in_order = in_order.select(*_STRETCH, F.monotonically_increasing_id(), "digest", "size", "before", "after")
+        local = scratch.stage(map_rows(in_order, explore, _LOCAL_NODES))
         merged = local.groupBy("prefix").agg(
             F.expr("min(first_member) AS conv_id"),
+            F.expr("max(depth) AS depth"),
             F.expr("sum(members) AS n_convs"),
-            F.expr("max(descendants) = 0 AS is_leaf"),
+            F.expr("bigint(max(descendants) = 0) AS leaves"),
+            F.expr("(sum(members) - 1) * max(size) AS saved"),
             F.expr("count(*) AS shards"),
         )
         merged = scratch.stage(merged)
-        known = HotKeys.of_sizes(merged, ["prefix"], "shards").join(local, merged, "shard").drop("prefix")
-        by_shard = known.repartitionByRange("shard").sortWithinPartitions("shard", "place")
+        weighed = bands.with_deeper_sums(merged, ["leaves", "saved"]).drop("depth")
+        known = HotKeys.of_sizes(merged, ["prefix"], "shards").join(local, weighed, "shard")
+        by_shard = known.drop("prefix", "size", "members").repartitionByRange("shard")
+        by_shard = by_shard.sortWithinPartitions("shard", "place")
         parts = stage(map_batches(by_shard, lambda batches: map(_sum_up, whole_groups(batches, "shard")), _PARTS))
 
     nodes, sums = parts.drop("shard", "shards", "conv_ids"), ["n_children", "n_leaves", "saved_tokens"]
-    in_several = nodes.where("shards > 1").groupBy(*nodes.drop(*sums).columns)
-    shared = in_several.agg(*(F.sum(name).alias(name) for name in sums))
+    facts = (F.max(name).alias(name) for name in nodes.drop(*NODE_KEY, *sums).columns)
+    shared = nodes.where("shards > 1").groupBy(*NODE_KEY).agg(*facts, *(F.sum(name).alias(name) for name in sums))
     ends = parts.where("size(conv_ids) > 0").select(*NODE_KEY, "shard", "conv_ids")
     return PrefixTrie(nodes.where("shards = 1").unionByName(shared), ends)
 
@@ -122,8 +135,22 @@ class _Turn(NamedTuple):
     size: int
 
 
+class _Stretch(NamedTuple):
+    """A conversation's turns in one band, and its prefixes at that band's borders. Numbers ascend with band and id."""
+
+    band: int
+    conv_id: int
+    number: int
+    before: bytes
+    after: bytes | None
+    turns: list[_Turn]
+
+
 class _LocalNode(NamedTuple):
-    """A node as one shard sees it. Its `place` is in depth-first order, so its `descendants` directly follow it."""
+    """A node as one shard sees it. Its `place` is in depth-first order, so its `descendants` directly follow it.
+
+    A node on a border is seen from both bands. The lower one has it as a root, and adds only its children and its ends.
+    """
 
     shard: int
     place: int
@@ -138,71 +165,80 @@ class _LocalNode(NamedTuple):
     conv_ids: list[int]
 
 
+_STRETCH = ["band", "conv_id"]
 _LOCAL_NODES = """shard long, place int, parent_place int, descendants int, prefix binary, depth long,
     turn_digest binary, size long, first_member long, members long, conv_ids array<long>"""
 _PARTS = """conv_id long, depth long, turn_digest binary, n_convs long, shard long, shards long, conv_ids array<long>,
     parent_conv_id long, n_children long, n_leaves long, saved_tokens long"""
 
 
-def _shards(batches: Iterable[pa.RecordBatch], shard_size: int) -> Iterator[dict[int, list[_Turn]]]:
-    """Whole conversations by ascending id, a bounded number at a time."""
-    shard, held = {}, 0
-    for conv_id, its_rows in groupby(_rows(batches), key=lambda row: row[0]):
-        shard[conv_id] = [_Turn(digest, size or 0) for _, digest, size in its_rows if digest]
-        held += len(shard[conv_id])
-        if len(shard) >= shard_size or held >= _TURNS_PER_SHARD:
+def _shards(rows: Iterable[tuple], shard_size: int) -> Iterator[list[_Stretch]]:
+    """Whole stretches of one band by ascending id, a bounded number at a time."""
+    shard, held = [], 0
+    for (band, conv_id), its_rows in groupby(rows, key=itemgetter(0, 1)):
+        if shard and (len(shard) >= shard_size or held >= _TURNS_PER_SHARD or band != shard[0].band):
             yield shard
-            shard, held = {}, 0
+            shard, held = [], 0
+        *_, numbers, digests, sizes, befores, afters = zip(*its_rows, strict=True)
+        turns = [_Turn(digest, size or 0) for digest, size in zip(digests, sizes, strict=True) if digest]
+        borders = next(filter(None, befores), EMPTY_PREFIX), next(filter(None, afters), None)
+        shard.append(_Stretch(band, conv_id, numbers[0], *borders, turns))
+        held += len(turns)
     if shard:
         yield shard
 
 
-def _explore(shard: dict[int, list[_Turn]]) -> list[_LocalNode]:
-    """A shard's trie, from its bitsets. Bit `i` stands for its `i`-th conversation."""
-    ids, conversations = list(shard), list(shard.values())
-    postings, ending_at = defaultdict(int), defaultdict(int)
-    for bit, turns in enumerate(conversations):
-        ending_at[len(turns)] |= 1 << bit
-        for position, turn in enumerate(turns):
+def _explore(shard: list[_Stretch], band_height: int) -> list[_LocalNode]:
+    """A shard's tries, one per prefix that leads into its band, from its bitsets. Bit `i` is its `i`-th stretch."""
+    ids, top = [stretch.conv_id for stretch in shard], shard[0].band * band_height
+    postings, ending_at, entering = defaultdict(int), defaultdict(int), defaultdict(int)
+    for bit, stretch in enumerate(shard):
+        entering[stretch.before] |= 1 << bit
+        ending_at[len(stretch.turns)] |= 1 << bit
+        for position, turn in enumerate(stretch.turns):
             postings[position, turn.digest] |= 1 << bit
 
-    nodes, waiting = [], [(None, b"", 0, _Turn(None, 0), (1 << len(ids)) - 1)]
+    nodes, waiting = [], [(None, prefix, 0, _Turn(None, 0), members) for prefix, members in entering.items()]
     while waiting:
-        parent, prefix, depth, turn, members = waiting.pop()
-        ending, place = members & ending_at[depth], len(nodes)
-        found = (ids[_lowest_bit(members)], members.bit_count(), [ids[bit] for bit in _bits(ending)])
-        nodes.append(_LocalNode(ids[0], place, parent, 0, prefix, depth, *turn, *found))
-        going_on = members ^ ending
+        parent, prefix, position, turn, members = waiting.pop()
+        first, place = shard[_lowest_bit(members)], len(nodes)
+        ending, going_on = members & ending_at[position], members & ~ending_at[position]
+        if position == band_height:
+            prefix, ending = first.after, 0
+        counted = members.bit_count() if position or not top else 0
+        found = (first.conv_id, counted, [ids[bit] for bit in _bits(ending)])
+        nodes.append(_LocalNode(shard[0].number, place, parent, 0, prefix, top + position, *turn, *found))
         while going_on:
-            turn = conversations[_lowest_bit(going_on)][depth]
-            child = members & postings[depth, turn.digest]
-            waiting.append((place, sha256(prefix + turn.digest).digest()[:_DIGEST_BYTES], depth + 1, turn, child))
+            turn = shard[_lowest_bit(going_on)].turns[position]
+            child = members & postings[position, turn.digest]
+            waiting.append((place, extended(prefix, turn.digest), position + 1, turn, child))
             going_on ^= child
 
     descendants = [0] * len(nodes)
-    for node in reversed(nodes[1:]):
-        descendants[node.parent_place] += descendants[node.place] + 1
+    for node in reversed(nodes):
+        if node.parent_place is not None:
+            descendants[node.parent_place] += descendants[node.place] + 1
     return [node._replace(descendants=count) for node, count in zip(nodes, descendants, strict=True)]
 
 
 def _sum_up(shard: pa.Table) -> tuple:
     """What the nodes whose smallest member is in this shard add to their parents and to the subtrees above them."""
     column = {name: shard[name].combine_chunks() for name in shard.column_names}
-    conv_id, place, is_leaf = (shard[name].to_numpy() for name in ("conv_id", "place", "is_leaf"))
+    conv_id, place, depth = (shard[name].to_numpy() for name in ("conv_id", "place", "depth"))
     is_own = conv_id == shard["first_member"].to_numpy()
-    saved = (shard["n_convs"].to_numpy() - 1) * shard["size"].to_numpy()
+    is_of_band = shard["parent_place"].is_valid().to_numpy() | (depth == 0)
     after_subtree = place + shard["descendants"].to_numpy() + 1
 
-    def over_subtrees(counts):
-        before = bounds_of(counts * is_own)
-        return before[after_subtree] - before[place]
+    def over_subtrees(name):
+        before = bounds_of(shard[name].to_numpy() * is_own)
+        return (before[after_subtree] - before[place]) * is_of_band
 
     return (
         *(column[name] for name in (*NODE_KEY, "turn_digest", "n_convs", "shard", "shards", "conv_ids")),
         column["conv_id"].take(column["parent_place"]),
         np.bincount(column["parent_place"].filter(is_own).drop_null().to_numpy(), minlength=len(shard)),
-        over_subtrees(is_leaf),
-        over_subtrees(saved),
+        over_subtrees("leaves"),
+        over_subtrees("saved"),
     )
 
 
@@ -216,20 +252,10 @@ def _bits(bitset: int) -> Iterator[int]:
         bitset &= bitset - 1
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*batch.to_pydict().values(), strict=True)
-
-
-def _columns(rows: Iterable[tuple]) -> Iterator[list[list]]:
-    for some in batched(rows, _ROWS_AT_ONCE):
-        yield [list(column) for column in zip(*some, strict=True)]
-
-
 def _role() -> Column:
     return F.coalesce(F.col("role").cast("string"), F.lit(""))
 
 
 def _turn_digest() -> Column:
     framed = F.concat(F.octet_length(_role()).cast("string"), F.lit(":"), _role(), whole_text())
-    return F.substring(F.unhex(F.sha2(framed, 256)), 1, _DIGEST_BYTES)
+    return F.substring(F.unhex(F.sha2(framed, 256)), 1, DIGEST_BYTES)
