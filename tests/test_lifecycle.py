@@ -169,3 +169,27 @@ def test_a_further_close_leaves_the_files_of_settled_results_alone(spark, tables
     plans.period_close(spark, tables_of(internal_transactions=bookings, external_transactions=lines), target)
     first, second = stored(spark, target, "match_status", "_metadata.file_path")
     assert first == settled and second[0] == "MATCHED"
+
+
+@pytest.mark.parametrize("job", [matching.apply_adjustments, matching.flag_aged_breaks, matching.resolve_breaks])
+def test_a_merge_rewrites_only_the_file_of_the_result_that_it_changes(spark, tables_of, target, configure, job):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    source = tables_of(
+        internal_transactions=[booking(2)],
+        staged_external_transactions=staged(line(2)),
+        manual_adjustments=[adjustment(1, 2)],
+        reconciliation_results=[
+            result(1, "MATCHED", 1, 1),
+            result(2, "UNMATCHED_INTERNAL", 2, None),
+            result(3, "AMOUNT_MISMATCH", 3, 3),
+        ],
+    )
+    store, located = Store(spark, target), ("*", "_metadata.file_path")
+    store.replace(RESULTS.name, Tables(spark, source).results)
+    before = stored(spark, target, *located)
+    job(spark, source, target)
+    after = stored(spark, target, *located)
+    assert after[::2] == before[::2] and after[1][:-1] != before[1][:-1]
+
+    repeated = job(spark, source, target)
+    assert not any(values(repeated, repeated.columns[-1])) and len(store.labels(RESULTS.name)) == 2

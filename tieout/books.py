@@ -138,6 +138,12 @@ class Books:
             rows = rows.unionByName(added, allowMissingColumns=True)
             self.store.replace(table.name, clustered(rows, *order), label=label)
 
+    def amend(self, results: DataFrame, *marks: str) -> DataFrame:
+        """Put results in place of those with their ids. Returns all as read back, with `marks` null on the others."""
+        amended = stage(results.select(*RESULTS.columns, *marks))
+        self.update(RESULTS, amended.drop(*marks), amended)
+        return self.current(RESULTS).join(amended.select(RESULTS.key, *marks), RESULTS.key, "left")
+
     def forget_merges(self, *further: str) -> None:
         """Empty the records of past merges, and any `further` ones, for tables that are about to be loaded afresh."""
         names = (name(table) for table in TRANSACTIONS for name in (changes_name, taken_name, quarantine_name))

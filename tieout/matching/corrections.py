@@ -42,10 +42,8 @@ def resolve_breaks(
     """
     with Books.open(spark, source, target).changing(strict) as books:
         merge_staged_transactions(books, as_of)
-        updated = books.tables
-        others = updated.results.where(~is_open())
-        merged = others.unionByName(resolve_open_breaks(updated, as_of), allowMissingColumns=True)
-        return books.store.replace(RESULTS.name, merged).drop(RUNS.key, "created_at")
+        resolved = resolve_open_breaks(books.tables, as_of).where("resolution IS NOT NULL")
+        return books.amend(resolved, "resolution").drop(RUNS.key, "created_at")
 
 
 def resolve_open_breaks(tables: Tables, as_of: date) -> DataFrame:

@@ -28,8 +28,8 @@ def apply_adjustments(
     the merge is refused if a result that it changes would break a constraint.
     """
     with Books.open(spark, source, target).changing(strict) as books:
-        merged = close_adjusted_breaks(books.current(RESULTS), books.source.adjustments, as_of)
-        stored = books.store.replace(RESULTS.name, merged)
+        adjusted = close_adjusted_breaks(books.current(RESULTS).where(is_open()), books.source.adjustments, as_of)
+        stored = books.amend(adjusted.where("closing_adjustment_id IS NOT NULL"), "closing_adjustment_id")
     return stored.select(
         RESULTS.key,
         "match_status",
@@ -117,9 +117,8 @@ def flag_aged_breaks(
     with Books.open(spark, source, target).changing(strict) as books:
         results, types = books.current(RESULTS), books.source.exception_types
         aged = books.store.replace("newly_aged_breaks", newly_aged(results, types, as_of, threshold_days))
-        merged = results.join(aged.selectExpr(RESULTS.key, "exception_type_id AS aged_type_id"), RESULTS.key, "left")
-        relabelled = merged.withColumn("exception_type_id", F.coalesce("aged_type_id", "exception_type_id"))
-        books.store.replace(RESULTS.name, relabelled.drop("aged_type_id"))
+        new_types = aged.select(RESULTS.key, "exception_type_id").dropna()
+        books.amend(results.where(is_open()).drop("exception_type_id").join(new_types, RESULTS.key))
     return aged
 
 
