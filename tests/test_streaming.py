@@ -192,3 +192,20 @@ def test_overdue_alerts_keep_only_waiting_bookings_of_shared_references(spark, t
     overdue = streaming.stream_overdue_bookings(spark, source, target)
     assert dict(values(overdue, BOOKINGS.key, "alert_state")) == {1: "CONFIRMED_LATE", 3: "WAITING", 6: "WAITING"}
     assert sorted(values(SHARING_BOOKINGS.read(Store(spark, target)), "transaction_id")) == [3, 6]
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "written"),
+    [
+        (streaming.stream_exact_match, "exact_pairs", [30, 1, 4]),
+        (streaming.stream_duplicate_alerts, "duplicate_alerts", [29, 1, 4]),
+    ],
+)
+def test_a_batch_writes_only_the_rows_that_its_arrivals_move(spark, tmp_path, target, tiny_tasks, job, output, written):
+    ledger = {BOOKINGS.name: [rows.booking(key) for key in range(120)]}
+    source = deliver(tmp_path / "landing", {name: [] for name in TABLES} | ledger, 0)
+    for number, ids in enumerate([range(0, 60, 2), [99], [55]]):
+        rows.write_file(Path(source, f"{LINES.name}.parquet/{number}.parquet"), LINES.name, list(map(rows.line, ids)))
+        result = job(spark, source, target, batches=1)
+    assert_matches_sql(result, source, expected_sql(job))
+    assert values(Store(spark, target).read(output).groupBy("batch").count().orderBy("batch"), "count") == written

@@ -3,7 +3,8 @@
 A late row can change what was said about earlier ones: a lower id takes over a pair, an earlier copy becomes
 the original. So nothing is dropped for being late. Arrivals are kept in a table, and each batch works out
 afresh the keys that it touches. Unlike state kept per key, that stays parallel when one key is very large.
-The table is sorted by date and key, so a batch reads only the pages that can hold its keys.
+The table is sorted by date and key, so a batch reads only the pages that can hold its keys. An arrival moves
+only the rows that sort after it, so those are all that a batch writes.
 """
 
 from __future__ import annotations
@@ -22,7 +23,16 @@ from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.streaming.runner import DEFAULT_BATCHES, open_stream, run_batches, transaction_stream
 from tieout.streaming.sinks import UpsertTable, keep_latest
-from tieout.transactions import DUPLICATE_KEY, EXACT_KEY, IS_BOOKING, PAIR_IDS, from_lines, pair_by_id, settled_ids
+from tieout.transactions import (
+    DUPLICATE_KEY,
+    EXACT_KEY,
+    IS_BOOKING,
+    IS_LINE,
+    PAIR_IDS,
+    from_lines,
+    pair_by_id,
+    settled_ids,
+)
 
 EXACT_PAIRS = UpsertTable("exact_pairs", keep_latest([*EXACT_KEY, "position"], ["batch"]))
 DUPLICATE_ALERTS = UpsertTable("duplicate_alerts", keep_latest([LINES.key], ["batch"]))
@@ -65,14 +75,24 @@ def stream_duplicate_alerts(
 
 
 def _pairs(transactions: DataFrame, groups: Groups) -> DataFrame:
-    return pair_by_id(transactions, groups).where(IS_BOOKING).select(*PAIR_IDS, *EXACT_KEY, "position")
+    first_new = {
+        f"first_new_{name}": F.expr(f"min(if(is_new AND {side}, transaction_id, NULL))")
+        for name, side in zip(PAIR_IDS, (IS_BOOKING, IS_LINE), strict=True)
+    }
+    pairs = pair_by_id(groups.prepare(groups.with_totals(transactions, **first_new)), groups).where(IS_BOOKING)
+    moved = pairs.where(" OR ".join(f"{name} >= first_new_{name}" for name in PAIR_IDS))
+    return moved.select(*PAIR_IDS, *EXACT_KEY, "position")
 
 
 def _repeats(lines: DataFrame, groups: Groups) -> DataFrame:
     arrival_order = ["created_at", "transaction_id"]
-    copies = groups.with_totals(lines, original_id=F.min_by("transaction_id", F.struct(*arrival_order)))
+    arrival = F.struct(*arrival_order)
+    copies = groups.with_totals(
+        lines, original_id=F.min_by("transaction_id", arrival), first_new=F.min(F.when(F.col("is_new"), arrival))
+    )
     later_copies = groups.prepare(copies.where("transaction_id <> original_id"))
-    return groups.with_position(later_copies, arrival_order).selectExpr(
+    moved = groups.with_position(later_copies, arrival_order).where(arrival >= F.col("first_new"))
+    return moved.selectExpr(
         f"transaction_id AS {LINES.key}",
         "original_id",
         "int(position + 1) AS copy_no",
@@ -90,7 +110,7 @@ def _revise(
     keys: Sequence[str],
     compute: Callable[[DataFrame, Groups], DataFrame],
 ) -> None:
-    """Store a batch of arrivals and upsert what `compute` makes of all rows so far under the same keys."""
+    """Store a batch of arrivals, and upsert what `compute` makes of their keys' rows, which tell if each `is_new`."""
     day = "bigint(unix_date(business_date))"
     place = F.expr(f"shiftleft(coalesce({day}, 0), 40) + shiftrightunsigned(xxhash64({', '.join(keys)}), 24)")
     arrivals = arrivals.withColumns({"batch": F.lit(batch), "place": place})
@@ -107,4 +127,5 @@ def _revise(
     if groups.hot:
         touched_hot = [row.key for row in touched.where(F.col("key").isin(*groups.hot)).distinct().collect()]
         affected = affected.unionByName(nearby.where(F.xxhash64(*keys).isin(*touched_hot)))
-    output.upsert(store, compute(groups.prepare(affected), groups).withColumn("batch", F.lit(batch)), batch)
+    affected = groups.prepare(affected.withColumn("is_new", F.col("batch") == batch))
+    output.upsert(store, compute(affected, groups).withColumn("batch", F.lit(batch)), batch)
