@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -9,10 +10,10 @@ from tests.support import awkward, rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, values
 from tests.support.rows import booking, day, line, result, staged
 from tests.support.stops import stopped_after_writing
-from tieout import ingest, plans
+from tieout import ingest, matching, plans, reports
 from tieout.books import MERGED
 from tieout.plans.close import SupersededCloseError
-from tieout.plans.incremental import OPEN_ITEMS
+from tieout.plans.incremental import MONTHLY_SUMMARY, OPEN_ITEMS
 from tieout.schema import RESULTS
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
@@ -49,7 +50,8 @@ def test_successive_deliveries_equal_reconciling_everything(spark, tables_of, ta
         changes = plans.incremental_close(spark, source, target, delivery=tables_of(**delivery))
         assert changes.count() > 20
         assert_matches_sql(changes, tables_of(**books, **delivery), EVERYTHING_RECONCILED)
-        books = snapshot(spark, target)
+        books, summary = snapshot(spark, target), Store(spark, target).read(MONTHLY_SUMMARY)
+        assert_matches_sql(summary, tables_of(**books), expected_sql(reports.monthly_summary))
 
     store, tables = Store(spark, target), Tables(spark, target)
     due = outstanding(all_transactions(tables), tables.results)
@@ -109,3 +111,23 @@ def test_a_small_delivery_to_awkward_tables_without_broadcasts(spark, tmp_path,
     small = {name: staged_rows[:12] for name, staged_rows in tables.items() if name.startswith("staged")}
     source = rows.write_tables(tmp_path, tables | small)
     assert_matches_sql(plans.incremental_close(spark, source), source, EVERYTHING_RECONCILED)
+
+
+def test_the_monthly_summary_follows_the_changes_unless_another_job_came_between(spark, tables_of, target):
+    runs = [rows.run(1, day(0), day(9)), rows.run(2, day(20), day(29))]
+    ledger = [booking(1, "A", 1), booking(2, "B", 2, day(20))]
+    source = tables_of(reconciliation_runs=runs, internal_transactions=ledger)
+
+    def summary_after(**delivery) -> list[tuple]:
+        plans.incremental_close(spark, source, target, delivery=tables_of(**delivery))
+        summary = Store(spark, target).read(MONTHLY_SUMMARY)
+        assert_same_rows(summary.collect(), reports.monthly_summary(spark, Tables(spark, target, source)).collect())
+        return values(summary, "total_results", "closed_break_count", "reconciliation_accuracy_pct")
+
+    assert summary_after() == [(1, 0, 0), (1, 0, 0)]
+    moved, arrived = staged(booking(2, "B", 2)), staged(line(1, "A", 1))
+    with patch("tieout.plans.incremental.monthly_summary", side_effect=AssertionError("all results were counted")):
+        assert summary_after(staged_internal_transactions=moved, staged_external_transactions=arrived) == [(2, 0, 50)]
+    (waiting,) = values(Tables(spark, target).results.where("break_status = 'OPEN'"), RESULTS.key)
+    matching.apply_adjustments(spark, tables_of(manual_adjustments=[rows.adjustment(1, waiting, day(40))]), target)
+    assert summary_after() == [(2, 1, 50)]

@@ -37,12 +37,14 @@ from tieout.matching.rules import SAME_CASH, match
 from tieout.operators.frames import union_all
 from tieout.operators.pruning import KeySet, clustered
 from tieout.plans.close import PROVENANCE, Close, period_close, report_wide_differences
-from tieout.schema import BOOKINGS, LINES, RESULTS, RUNS, TRANSACTIONS
+from tieout.reports.summaries import monthly_summary, revised_monthly_summary
+from tieout.schema import BOOKINGS, EXCEPTION_TYPES, LINES, RESULTS, RUNS, TRANSACTIONS
 from tieout.session import run_together
 from tieout.sources.scratch import stage
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import PAIR_IDS, all_transactions, both_sides, by_transaction, outstanding
 
+MONTHLY_SUMMARY = "monthly_summary"
 OPEN_ITEMS = "open_items"
 RESULT_CHANGES = "result_changes"
 
@@ -73,7 +75,7 @@ def incremental_close(
     The staged bookings and lines of the folder `delivery`, by default the source's, are merged or quarantined once.
     Matches that no longer hold go to `overturned_results`, and open results that come out differently to
     `replaced_results`. The table is then what reconciling everything would give, but all other results keep their ids
-    and their files. All of this is published at once. No adjustment is applied, and no report is written again.
+    and their files. All of this is published at once, with the `monthly_summary` to match. No adjustment is applied.
 
     A target that is not closed yet gets a `period_close` first. If anything else has changed it since its last close,
     all that is outstanding is reconciled again. `strict` is as for `period_close`. Returns the `result_changes`: each
@@ -113,7 +115,9 @@ def incremental_close(
             "items": partial(_update_open_items, pending, stale, fresh, context, new, f"{label}.{first_id}"),
             "changes": partial(pending.store.replace, RESULT_CHANGES, _differences(before, new), label=label),
         }
-        return run_together(spark, writes)["changes"]
+        written = run_together(spark, writes)
+        _update_monthly_summary(books, pending, *written["results"])
+        return written["changes"]
 
 
 def _prepare_open_items(books: Books, is_undisturbed: bool) -> int:
@@ -191,8 +195,8 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _replace_results(
     books: Books, before: DataFrame, withdrawn: KeySet, new: DataFrame, first_id: int, as_of: date, label: str
-) -> None:
-    """Store the new results that no open result already states, and file the old ones that no new one repeats."""
+) -> tuple[DataFrame, DataFrame]:
+    """File the old results that no new one repeats, and store the new ones that no open one states. Returns both."""
     store, content = books.store, F.struct(*_CONTENT).alias("content")
     open_ones, new = withdrawn.outside(before), new.select("*", content)
     stated = open_ones.groupBy(content).agg(F.min(RESULTS.key).alias(RESULTS.key))
@@ -206,6 +210,18 @@ def _replace_results(
         "table": partial(books.update, RESULTS, rows, replaced.union(overturned), label),
     }
     run_together(store.spark, writes)
+    return replaced.union(overturned), rows.select(*RESULTS.columns)
+
+
+def _update_monthly_summary(before: Books, after: Books, removed: DataFrame, added: DataFrame) -> None:
+    """Its label says what it sums up. If that is the books as they were, only the changed results are counted."""
+    store, tables = after.store, after.tables
+    was, now = (state.version(RESULTS.name, RUNS.name, EXCEPTION_TYPES.name) for state in (before.tables, tables))
+    if store.labels(MONTHLY_SUMMARY)[-1:] == [was]:
+        summary = revised_monthly_summary(store.read(MONTHLY_SUMMARY), removed, added, tables)
+    else:
+        summary = monthly_summary(store.spark, tables)
+    store.replace(MONTHLY_SUMMARY, summary, label=now)
 
 
 def _update_open_items(

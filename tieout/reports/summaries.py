@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tieout import codes
 from tieout.functions.amounts import mean_amount, percent
 from tieout.functions.breaks import is_closed, is_open, priority_rank
+from tieout.operators.frames import union_all
 from tieout.reports import layouts
 from tieout.reports.detail import reportable_results
-from tieout.sources.tables import Source, open_tables
+from tieout.sources.tables import Source, Tables, open_tables
 
 
 def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,6 +30,23 @@ def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revised_monthly_summary(summary: DataFrame, removed: DataFrame, added: DataFrame, tables: Tables) -> DataFrame:
+    """What a `monthly_summary` becomes when some results are swapped for others. No further result is read."""
+    month, *counts, accuracy = summary.columns
+    lost, gained = (
+        monthly_summary(tables.spark, tables.replacing(reconciliation_results=rows)) for rows in (removed, added)
+    )
+    negated = lost.withColumns({name: -F.col(name) for name in counts})
+    return (
+        union_all([summary, gained, negated])
+        .groupBy(month)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where("total_results > 0")
+        .withColumn(accuracy, percent(F.col("matched_count"), F.col("total_results")))
+        .orderBy(month)
+    )
+
+
 def exception_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each exception type's open and closed breaks and mean amount difference, most urgent types first."""
     return (
