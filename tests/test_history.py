@@ -1,6 +1,6 @@
-"""Versions of bookings: late messages, merges by other jobs, and matches held against the past."""
+"""Versions of transactions: late messages, merges by other jobs, and matches held against the past."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 from tests.support import rows
@@ -11,7 +11,7 @@ from tieout import history, ingest, matching, plans
 from tieout.history.versions import HISTORY, read_ledger
 from tieout.ingest.strict import write_strictly
 from tieout.operators.validity import as_versions, join_as_of
-from tieout.schema import BOOKINGS, RESULTS
+from tieout.schema import BOOKINGS, LINES, RESULTS
 from tieout.sources.scratch import stage
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
@@ -120,3 +120,60 @@ def test_the_audit_is_the_same_before_and_after_the_feed_is_merged(spark, tables
         assert [row[3:] for row in values(audit.orderBy(RESULTS.key))] == expected
     assert_matches_sql(audit, source, expected_sql(history.point_in_time_match_audit))
     assert not Store(spark, target).has(RESULTS.name)
+
+
+def test_lines_keep_their_versions_whichever_job_merged_them(spark, tables_of, target):
+    def delivery(*lines: dict) -> str:
+        return tables_of(external_transactions=[line(1), line(2)], staged_external_transactions=staged(*lines))
+
+    matching.resolve_breaks(spark, delivery(line(1, amount=90), line(3, created_at=hour(5))), target, day(1))
+    later = delivery(line(1), line(2, created_at=hour(7)), line(3, amount=30), line(4, amount=-1))
+    for as_of in (day(2), day(3)):
+        versions = history.line_history(spark, later, target, as_of)
+        assert sorted(values(versions, LINES.key, "version_no", "valid_from", "valid_to", "amount")) == [
+            (1, 1, ARRIVAL, hour(12), 100),
+            (1, 2, hour(12), hour(36), 90),
+            (1, 3, hour(36), None, 100),
+            (2, 1, ARRIVAL, None, 100),
+            (3, 1, hour(5), hour(36), 100),
+            (3, 2, hour(36), None, 30),
+        ]
+
+
+def test_timelines_against_comparing_both_sides_hour_by_hour(spark, tables_of, target, tiny_tasks):
+    random = Random(4)
+    booked = {0: 100} | {at: random.choice([90, 100]) for at in (12, *random.sample(range(1, 70), 30))}
+    stated = {3: 100, 12: 90, 36: 100}
+    books = {
+        "internal_transactions": [booking(1), booking(2, " ")],
+        "external_transactions": [line(1, created_at=hour(3)), line(2, " ", on=day(1))],
+        "reconciliation_results": [result(key, "MATCHED", key, key) for key in (1, 2, 3)],
+        "ledger_feed": [sent(at, 1, at, amount) for at, amount in booked.items() if at],
+    }
+    for days, amount in ((1, 90), (2, 100)):
+        source = tables_of(**books, staged_external_transactions=staged(line(1, amount=amount)))
+        history.line_history(spark, source, target, day(days))
+
+    openings = []
+    for now in range(3, 80):
+        ours, theirs = (side[max(at for at in side if at <= now)] for side in (booked, stated))
+        if not openings or openings[-1][1] != (ours == theirs):
+            openings.append((hour(now), ours == theirs))
+    ends = [*(since for since, _ in openings[1:]), None]
+    expected = [(1, *spell, end, "" if spell[1] else "amount") for spell, end in zip(openings, ends, strict=True)]
+    timelines = history.match_timelines(spark, source, target)
+    found = values(timelines, RESULTS.key, "valid_from", "holds", "valid_to", "differing_fields")
+    assert len(expected) > 10
+    assert_same_rows(found, [*expected, (2, ARRIVAL, False, None, "matching_reference,settlement_date")])
+
+
+def test_restatements_bridge_a_month_from_its_end_to_today(spark, tables_of):
+    february, january = 24 * 20, date(2026, 1, 1)
+    feed = [sent(1, 1, 5, 70), sent(2, 2, february, 90), sent(3, 5, february, 8, direction="OUT")]
+    feed += [sent(4, 3, february, currency_code="EUR"), sent(5, 4, 24 * 60, 1)]
+    ledger = [*map(booking, (1, 2, 3, 4)), booking(6, account_id=2), booking(7, on=day(25), created_at=hour(february))]
+    source = tables_of(internal_transactions=ledger, ledger_feed=feed)
+    assert sorted(values(history.ledger_restatements(spark, source, as_of=day(30)))) == [
+        (1, "EUR", january, 0, 0, 1, 1, 0, 0, 100, 100),
+        (1, "USD", january, 4, 2, 2, 4, 370, 200, 82, 252),
+    ]

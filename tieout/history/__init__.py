@@ -1,6 +1,16 @@
-"""The ledger through time: every version of every booking, and recorded matches held against those."""
+"""The books through time: every version of every transaction, and what recorded matches and past months become."""
 
 from tieout.history.audit import point_in_time_match_audit
+from tieout.history.lines import line_history
+from tieout.history.restatements import ledger_restatements
+from tieout.history.timelines import match_timelines
 from tieout.history.versions import booking_history, ledger_as_of
 
-__all__ = ["booking_history", "ledger_as_of", "point_in_time_match_audit"]
+__all__ = [
+    "booking_history",
+    "ledger_as_of",
+    "ledger_restatements",
+    "line_history",
+    "match_timelines",
+    "point_in_time_match_audit",
+]

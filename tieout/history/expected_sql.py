@@ -1,8 +1,8 @@
 """What the history jobs return, stated in DuckDB SQL."""
 
 from tieout.ingest.expected_sql import LEDGER_FEED_LOAD
-from tieout.matching.expected_sql import agrees
-from tieout.sql_terms import TODAY
+from tieout.matching.expected_sql import UPDATED_TRANSACTIONS, agrees
+from tieout.sql_terms import SIGNED_AMOUNT, TODAY, blank
 
 _VALUES = """fund_id, account_id, transaction_reference, matching_reference, transaction_type, direction, currency_code,
     amount, trade_date, settlement_date, booking_date, source_system, transaction_status"""
@@ -41,3 +41,56 @@ SELECT reconciliation_result_id, internal_transaction_id, external_transaction_i
             ELSE if(bool_or(agrees AND is_now), 'MENDED', 'WRONG') END AS finding,
        if(bool_or(agrees AND is_then), min(valid_from) FILTER (is_later AND NOT agrees), NULL) AS first_broken_at
 FROM compared GROUP BY reconciliation_result_id, internal_transaction_id, external_transaction_id, has_line"""
+
+_LINE_VALUES = """account_id, external_reference, matching_reference, statement_reference, transaction_type, direction,
+    currency_code, amount, value_date, booking_date, counterparty, statement_source"""
+
+LINE_HISTORY = f"""
+WITH {UPDATED_TRANSACTIONS},
+line_states AS (
+    SELECT *, created_at AS valid_from FROM external_transactions
+    UNION ALL
+    SELECT n.*, if(s.created_at IS NULL, n.created_at,
+                   greatest({TODAY}::TIMESTAMP, n.created_at, s.created_at + INTERVAL 1 MICROSECOND))
+    FROM updated_lines n LEFT JOIN external_transactions s USING (external_transaction_id)),
+changing AS (
+    SELECT * FROM (SELECT *, struct_pack({_LINE_VALUES}) AS content FROM line_states)
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY external_transaction_id ORDER BY valid_from))
+SELECT external_transaction_id, row_number() OVER in_time AS version_no, valid_from,
+       lead(valid_from) OVER in_time AS valid_to, {_LINE_VALUES}
+FROM changing WINDOW in_time AS (PARTITION BY external_transaction_id ORDER BY valid_from)"""
+
+MATCH_TIMELINES = f"""
+WITH pieces AS (
+    SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id, {agrees("b")} AS holds,
+           greatest(b.valid_from, l.valid_from) AS since, b.version_no AS booking_version, l.version_no AS line_version,
+           concat_ws(',', if(b.account_id <> l.account_id, 'account_id', NULL),
+                     if(b.amount <> l.amount, 'amount', NULL),
+                     if(b.currency_code <> l.currency_code, 'currency_code', NULL),
+                     if(b.direction <> l.direction, 'direction', NULL),
+                     if(b.matching_reference <> l.matching_reference OR {blank("l.matching_reference")},
+                        'matching_reference', NULL),
+                     if(settlement_date <> value_date, 'settlement_date', NULL),
+                     if(b.transaction_type <> l.transaction_type, 'transaction_type', NULL)) AS differing_fields
+    FROM reconciliation_results JOIN ({BOOKING_HISTORY}) b USING (internal_transaction_id)
+    JOIN ({LINE_HISTORY}) l USING (external_transaction_id)
+    WHERE match_status = 'MATCHED' AND coalesce(since < least(b.valid_to, l.valid_to), true)),
+spells AS (
+    SELECT * FROM pieces QUALIFY differing_fields IS DISTINCT FROM
+        lag(differing_fields) OVER (PARTITION BY reconciliation_result_id ORDER BY since))
+SELECT reconciliation_result_id, internal_transaction_id, external_transaction_id,
+       row_number() OVER in_turn AS spell_no, since AS valid_from, lead(since) OVER in_turn AS valid_to,
+       booking_version, line_version, holds, differing_fields
+FROM spells WINDOW in_turn AS (PARTITION BY reconciliation_result_id ORDER BY since)"""
+
+_BRIDGE = {"reported": "stood", "withdrawn": "stood > stands", "added": "stood < stands", "restated": "stands"}
+
+LEDGER_RESTATEMENTS = f"""
+SELECT account_id, currency_code, date_trunc('month', settlement_date)::DATE AS settlement_month,
+       {", ".join(f"count(*) FILTER ({counted}) AS {kind}_count" for kind, counted in _BRIDGE.items())},
+       {", ".join(f"sum(if({counted}, {SIGNED_AMOUNT}, 0)) AS {kind}_net" for kind, counted in _BRIDGE.items())}
+FROM (SELECT *, last_day(settlement_date) + 1 AS ended,
+             valid_from < ended AND coalesce(valid_to >= ended, true) AS stood,
+             valid_from < {TODAY} AND coalesce(valid_to >= {TODAY}, true) AS stands
+      FROM ({BOOKING_HISTORY}))
+WHERE ended <= {TODAY} GROUP BY ALL HAVING bool_or(stood <> stands)"""

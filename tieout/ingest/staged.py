@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -18,8 +19,10 @@ from tieout.sources.scratch import stage
 from tieout.sources.tables import Tables
 
 
-def merge_staged_transactions(books: Books, as_of: date, delivery: Tables | None = None) -> None:
-    """Merge the staged bookings and lines of the source, or of `delivery`, into stored copies of both tables.
+def merge_staged_transactions(
+    books: Books, as_of: date, delivery: Tables | None = None, sides: Sequence[Table] = TRANSACTIONS
+) -> None:
+    """Merge the staged bookings and lines of the source, or of `delivery`, into stored copies of those `sides`.
 
     Per id, the valid row that was delivered last replaces the stored one or is added. Invalid rows go to
     `staged_<table>_quarantine` with their reasons. Each row is taken only once, whatever else has changed by the next
@@ -27,7 +30,7 @@ def merge_staged_transactions(books: Books, as_of: date, delivery: Tables | None
     """
     with books.changing() as pending:
         merge = partial(_merge, pending, delivery or books.source, as_of)
-        run_together(books.store.spark, {table.name: partial(merge, table) for table in TRANSACTIONS})
+        run_together(books.store.spark, {table.name: partial(merge, table) for table in sides})
 
 
 def with_reasons(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
