@@ -79,6 +79,17 @@ def test_a_stored_manifest_tells_changed_lost_and_added_rows(spark, target):
     assert values(proven.select(fold(F.col("leaf"), F.col("proof")))) == [root]
 
 
+def test_a_few_proofs_fetch_only_the_blocks_on_their_paths(spark):
+    rows = [(key, f"text {key}", "en" if key < 60 else "de", "web") for key in range(63)]
+    manifest = Manifest.build(documents(spark, rows), fields=FIELDS, block_height=2)
+    _, entries = plain.manifest((row[0], row[2], plain.leaf(*row)) for row in rows)
+    asked = manifest.entries.where("doc_id IN (37, 61)")
+    found = {key: list(map(tuple, proof)) for key, proof in values(manifest.prove(asked), "doc_id", "proof")}
+    assert found == {key: list(proof) for key, *_, proof in entries if key in (37, 61)}
+    assert (manifest.blocks_above(asked).count(), manifest.blocks.count()) == (5, 22)
+    assert manifest.prove(asked.limit(0)).collect() == []
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert_as_by_levels(Manifest.build(odd_docs, fields=FIELDS), odd_docs, odd_rows())
     lone = documents(spark, odd_rows()[:1])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from tieout.llm.tasks import lists_of, map_batches, map_cogroups
 from tieout.llm.van_emde_boas import DIGEST_BYTES, NO_SIBLING, Block
 from tieout.operators.frames import union_all
 from tieout.operators.numbering import numbered
+from tieout.operators.pruning import KeySet
 from tieout.operators.skew import join_lookup, join_spread
 from tieout.sources.scratch import Scratch, stage
 from tieout.sources.store import Store
@@ -112,12 +113,21 @@ class Manifest:
         return cls(*store.read("head").first(), *map(store.read, ("entries", "trees", "blocks")))
 
     def prove(self, entries: DataFrame) -> DataFrame:
-        """Add to any of this manifest's `entries` the `proof` that leads from its leaf to the root."""
-        answered = [entries.sparkSession.createDataFrame([], f"tier int, tree long, position long, proof {_PROOF}")]
-        for tier in range(self.tiers - 1, 0, -1):
-            below = self.blocks.where(F.col("parent.tier") == tier).select("parent.*")
-            answered.append(stage(self._with_proofs(below, tier, union_all(answered))))
-        return self._with_proofs(entries, 0, union_all(answered))
+        """Add to any of this manifest's `entries` the `proof` that leads from its leaf to the root.
+
+        Only the blocks on those paths are fetched, so a few proofs cost little however large the dataset is.
+        """
+        return replace(self, blocks=self.blocks_above(entries))._prove(entries)
+
+    def blocks_above(self, entries: DataFrame) -> DataFrame:
+        """The blocks that lie between any of the entries and the root."""
+        places, found = entries.selectExpr("0 AS tier", "tree", "position"), []
+        for tier in range(self.tiers):
+            in_tier, block = F.col("tier") == tier, F.shiftright("position", self.block_height).alias("block")
+            wanted = stage(places.where(in_tier).select(block, "tree").distinct())
+            found.append(stage(KeySet.of(wanted, wanted.columns).within(self.blocks.where(in_tier))))
+            places = union_all(found).select("parent.*")
+        return union_all(found)
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """Hold a copy of the dataset against the manifest. One row per entry, with its `subroot` and `proof`.
@@ -133,7 +143,7 @@ class Manifest:
         compared = join_spread(stage(compared), changed, ["doc_id"], "position", "left")
         found = compared.selectExpr(*self.entries.columns, "if(is_intact, leaf, changed_leaf) AS found_leaf")
         found = join_lookup(found, self.trees.select("tree", "subroot"), ["tree"], "position")
-        folded = self.prove(found).withColumn("folded_root", fold(F.col("found_leaf"), F.col("proof")))
+        folded = self._prove(found).withColumn("folded_root", fold(F.col("found_leaf"), F.col("proof")))
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.lit(self.root)))
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
@@ -146,6 +156,13 @@ class Manifest:
     def _unlisted(self, leaves: DataFrame) -> DataFrame:
         return leaves.join(self.entries.select("leaf").distinct(), "leaf", "left_anti").select("doc_id", "leaf")
 
+    def _prove(self, entries: DataFrame) -> DataFrame:
+        answered = [entries.sparkSession.createDataFrame([], f"tier int, tree long, position long, proof {_PROOF}")]
+        for tier in range(self.tiers - 1, 0, -1):
+            below = self.blocks.where(F.col("parent.tier") == tier).select("parent.*")
+            answered.append(stage(self._with_proofs(below, tier, union_all(answered))))
+        return self._with_proofs(entries, 0, union_all(answered))
+
     def _with_proofs(self, wanted: DataFrame, tier: int, upper_proofs: DataFrame) -> DataFrame:
         """For inputs of a tier, the siblings within their block followed by the proof of that block's root."""
         slots = 1 << self.block_height

@@ -13,7 +13,7 @@ _ROWS_AT_ONCE = 10_000
 
 
 def map_rows(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
-    """`compute` gets a partition's rows in order, and yields rows for the DDL string `columns`. Both travel as Arrow."""
+    """`compute` gets a partition's rows in order, and yields rows for the DDL string `columns`."""
 
     def compute_batches(batches):
         given = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
