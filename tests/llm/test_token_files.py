@@ -19,9 +19,10 @@ from tieout.llm import queries
 from tieout.llm.corpus import read_table
 from tieout.llm.token_files import Encoder, chunk_index, read_tokens, write_tokens
 from tieout.llm.token_planes import encode_chunk, read_chunk
-from tieout.llm.tokenizing import tokenizer_file
+from tieout.llm.tokenizing import keeps_words_apart, tokenizer_file
 
 END = 2
+PLAIN_TOKEN = {"id": 50_257} | dict.fromkeys(["single_word", "lstrip", "rstrip", "normalized", "special"], False)
 TRICKY = [" ", "  ", "\n", "\u00a0", "\u2003", "\u0301", "'s", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "<|startoftext|>"]
 
 
@@ -70,6 +71,22 @@ def test_any_text_is_encoded_as_by_the_library(encoder_and_library, texts):
     assert [ids[bounds[index] : bounds[index + 1]].tolist() for index in range(len(texts))] == expected
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "Replace", "pattern": {"String": "New York"}, "content": "NY"}},
+        {"added_tokens": [{**PLAIN_TOKEN, "content": "New York"}]},
+        {"added_tokens": [{**PLAIN_TOKEN, "content": "<sep>", "rstrip": True}]},
+    ],
+)
+def test_a_tokenizer_that_reaches_over_white_space_gets_whole_texts(path, change):
+    usual = json.loads(tokenizer_file("byte_bpe_50k.json").read_text("utf-8"))
+    assert keeps_words_apart(usual) and keeps_words_apart(json.loads(path.read_text("utf-8")))
+    definition, text = json.dumps(usual | change), "from New York <sep> and back"
+    ids, _ = Encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("planes", ["bit", "byte"])
 def test_odd_rows_round_trip_across_blocks_and_files(spark, odd_docs, target, path, library_ids, configure, planes):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

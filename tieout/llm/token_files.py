@@ -12,6 +12,7 @@ therefore leave a stray file, but never a wrong or repeated token.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby, pairwise
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 
 from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, sliced, slices_of, task_text
 from tieout.llm.token_planes import ID_TYPE, PLANE_BITS, encode_chunk, read_chunk
-from tieout.llm.tokenizing import SLICE_BYTES, WordCache, spaced_words
+from tieout.llm.tokenizing import SLICE_BYTES, WordCache, keeps_words_apart, spaced_words
 from tieout.session import freeing_shuffles, shuffle_partitions
 from tieout.sources.files import full_uri
 
@@ -41,7 +42,6 @@ _CHUNKS = (
 _FILES = "file string, file_start long"
 
 _CHARACTERS_PER_CALL = 4_000
-_PROBE = "It's 42,  isn't it?\n\n  Née à\tZürich (1999).\r\nof the  "
 
 
 def write_tokens(
@@ -144,19 +144,17 @@ class Encoder:
     """Encodes texts with the `tokenizers` library, without truncation, padding or added special tokens.
 
     Most tokenizers never join a word to the white space after it, so each distinct word is encoded only once.
-    One that encodes a sample sentence differently that way is given whole texts instead.
+    One whose definition does not rule that out is given whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().items()
-        plain = ((token.content, number) for number, token in added if not (token.lstrip or token.rstrip))
-        self._separator, self._separator_id = next(plain, ("", -1))
+        added = ((token.content, number) for number, token in self._tokenizer.get_added_tokens_decoder().items())
+        self._separator, self._separator_id = next(added, ("", -1))
         self._cache = WordCache(self._encode_words)
-        by_words, _ = self._by_words(pa.array([_PROBE]))
-        self._words_suffice = by_words.tolist() == self._ids(_PROBE)
+        self._words_suffice = keeps_words_apart(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""

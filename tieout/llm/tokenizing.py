@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,23 @@ from tieout.llm.words import is_white_space, utf8_bytes
 SLICE_BYTES = 8 << 20
 _CACHE_BYTES = 64 << 20
 
+# Steps of the `tokenizers` format that never look across the place where white space follows a word. The pattern is
+# that of the public word-level BPE vocabularies, and matches no white space.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+_PIECEWISE_STEPS = ({"type": "ByteLevel"}, {"type": "Digits"}, {"type": "Punctuation"}, {"type": "Split"})
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the folder of tokenizers, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -42,6 +59,37 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(cuts, text_bounds)
 
 
+def keeps_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer is known to encode a text as it does its `spaced_words` one by one.
+
+    Its first pre-tokenizer must cut where those are cut, and no step or added token may reach over such a cut.
+    """
+    splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
+    reaching = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+        for token in definition["added_tokens"]
+    )
+    return (
+        bool(splitters)
+        and _are_among(_steps(definition["normalizer"], "normalizers"), _LOCAL_NORMALIZERS)
+        and _are_among(splitters[:1], _WORD_SPLITTERS)
+        and _are_among(splitters[1:], _PIECEWISE_STEPS)
+        and not any(reaching)
+    )
+
+
+def _steps(component: dict | None, members: str) -> list[dict]:
+    if component is None:
+        return []
+    if component["type"] != "Sequence":
+        return [component]
+    return [step for member in component[members] for step in _steps(member, members)]
+
+
+def _are_among(steps: Iterable[dict], known: Iterable[dict]) -> bool:
+    return all(any(settings.items() <= step.items() for settings in known) for step in steps)
+
+
 class WordCache:
     """Remembers a function's value for each word. When full it keeps the older half, where the common words are."""
 
