@@ -33,8 +33,8 @@ def line_history(spark: SparkSession, source: Source, target: str | None = None,
 
 def line_versions(books: Books) -> DataFrame:
     changes = books.changes(LINES)
-    originals = first_per_group(changes, [LINES.key], ["revision"]).where("was IS NOT NULL")
-    states = originals.selectExpr("was.*", "was.created_at AS valid_from").union(changes.select("now.*", "in_force_from"))
+    originals = first_per_group(changes, [LINES.key], ["revision"]).where("was IS NOT NULL").select("was.*")
+    states = originals.selectExpr("*", "created_at AS valid_from").union(changes.select("now.*", "in_force_from"))
     versions = as_versions(stage(states), LINES.key, _VALUES)
     versions = stage(versions.select(LINES.key, "version_no", "valid_from", "valid_to", *_VALUES))
     untouched = KeySet.of(versions, [LINES.key]).outside(books.current(LINES))

@@ -23,7 +23,6 @@ def ledger_restatements(
     what was `withdrawn` and `added`: a correction is in both, perhaps of two rows, and a late booking only added. Each
     has a count and a net, in which IN adds and OUT subtracts. It takes one pass over the history for all months.
     """
-    versions = booking_history(spark, source, target).withColumn("settlement_month", F.trunc("settlement_date", "month"))
     month_end, today = "add_months(settlement_month, 1)", f"DATE '{as_of}'"
     then, now = (
         F.expr(f"to_date(valid_from) < {day} AND (valid_to IS NULL OR to_date(valid_to) >= {day})")
@@ -31,7 +30,9 @@ def ledger_restatements(
     )
     kinds = {"reported": then, "withdrawn": then & ~now, "added": now & ~then, "restated": now}
     return (
-        versions.where(f"{month_end} <= {today}")
+        booking_history(spark, source, target)
+        .withColumn("settlement_month", F.trunc("settlement_date", "month"))
+        .where(f"{month_end} <= {today}")
         .groupBy("account_id", "currency_code", "settlement_month")
         .agg(
             *(F.count_if(counted).alias(f"{kind}_count") for kind, counted in kinds.items()),

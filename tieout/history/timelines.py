@@ -51,7 +51,8 @@ def match_timelines(spark: SparkSession, source: Source, target: str | None = No
     steady = matches.where("is_steady").withColumn("valid_from", F.greatest("booking.valid_from", "line.valid_from"))
     states = stage(_compared(_at_each_change(matches.where("NOT is_steady").select(*_MATCH), histories)).distinct())
     spells = as_versions(states, RESULTS.key, ["differing_fields"])
-    return spells.unionByName(_compared(steady).withColumn("version_no", F.lit(1)), allowMissingColumns=True).selectExpr(
+    only_spells = _compared(steady).withColumn("version_no", F.lit(1))
+    return spells.unionByName(only_spells, allowMissingColumns=True).selectExpr(
         *_MATCH,
         "version_no AS spell_no",
         "valid_from",
