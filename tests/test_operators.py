@@ -1,5 +1,6 @@
 from itertools import accumulate, product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tieout.operators.pruning import covering
 from tieout.operators.sequential import walk_groups
 from tieout.operators.similar_text import nearest_within_two_edits, one_edit_links
 from tieout.operators.skew import BROADCAST_BYTES_SETTING, join_lookup, join_spread
+from tieout.sources.scratch import stage
 
 
 @pytest.fixture
@@ -77,6 +79,15 @@ def test_a_lookup_is_broadcast_only_while_small_and_a_hot_key_is_spread_otherwis
     assert len({row.task for row in joined.collect() if row.key == 0}) >= 4
 
 
+def test_a_lookup_whose_files_are_too_large_is_not_measured(spark, skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 1_000)
+    lookup = stage(spark.range(10_000).toDF("key"))
+    assert "BroadcastHashJoin" in plan_of(join_lookup(skewed, lookup.where("key < 5"), ["key"], "id"))
+    with patch("tieout.operators.skew.row_bytes", side_effect=AssertionError("the lookup was measured")):
+        assert "Broadcast" not in plan_of(join_lookup(skewed, lookup, ["key"], "id"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 20, 3_000])
 def test_covering_ranges_hold_every_value_and_few_others(spark, count):
     wanted = spark.range(count).selectExpr("pmod(xxhash64(id), 100000) - 50000 AS id").distinct()

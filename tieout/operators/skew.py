@@ -68,7 +68,8 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join a stored table that is usually small: broadcast once it is measured to be, else as `join_spread` does."""
-    if (lookup.agg(F.sum(row_bytes())).first()[0] or 0) <= broadcast_bytes(rows.sparkSession):
+    limit = broadcast_bytes(rows.sparkSession)
+    if _file_bytes(lookup) <= limit and (lookup.agg(F.sum(row_bytes())).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_spread(rows, lookup, keys, spread_by, how)
 
@@ -80,3 +81,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def row_bytes() -> Column:
     """A generous measure of a row's size."""
     return F.octet_length(F.to_json(F.struct("*")))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of a plain scan's files, which rules a large table out unread. Any other plan counts as nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) if plan.nodeName() == "LogicalRelation" else 0
