@@ -187,6 +187,29 @@ def test_date_breaks_on_a_calendar_with_a_long_weekend(spark, tables_of, target)
     assert sorted(closures) == [("Bank", march(13), 0), ("Bank", march(16), 1)]
 
 
+def test_breaks_age_on_their_lines_calendar_or_on_that_of_their_account(spark, tables_of):
+    march = {number: date(2026, 3, number) for number in range(1, 32)}
+    # The bank is closed on Friday the 13th. The payment provider has too few lines to show any closure.
+    lines = [line(number, on=on) for number, on in march.items() if number != 13] + [line(99, statement_source="PSP")]
+    opened = [(1, None, 9), (1, 99, 9), (2, None, 9), (None, 1, 6), (None, 1, 12), (7, 77, 17), (1, None, 18)]
+    source = tables_of(
+        internal_transactions=[booking(1), booking(2, account_id=2)],
+        external_transactions=lines,
+        reconciliation_results=[
+            result(key, "AMOUNT_MISMATCH", *sides, break_open_date=march[on]) for key, (*sides, on) in enumerate(opened)
+        ],
+    )
+    aged = investigation.business_day_aging(spark, source, as_of=march[17]).orderBy(RESULTS.key)
+    assert values(aged.drop(RESULTS.key, "currency_code", "break_open_date")) == [
+        ("Bank", 8, 2, 1, 5, "DAYS_OFF"),
+        ("PSP", 8, 2, 0, 6, "AGED"),
+        (None, 8, 2, 0, 6, "AGED"),
+        ("Bank", 11, 4, 1, 6, "AGED"),
+        ("Bank", 5, 2, 1, 2, "NOT_AGED"),
+        (None, 0, 0, 0, 0, "NOT_AGED"),
+    ]
+
+
 def test_reference_formats_are_learnt_per_source_and_taken_literally(spark, tables_of, target):
     earlier = ["B%_{}"] * 3 + ["{}/.*"] * 4 + ["B%_{}/é"] * 3 + ["rare {}"] * 2 + ["lost"] * 189
     later = ["B%_{}/é", "B%_{}/.*", "Bxx{}", "rare {}", "B%_", "B%_/é"]

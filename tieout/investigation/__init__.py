@@ -6,7 +6,7 @@ other side of the same account.
 
 from tieout.investigation.allocation import oldest_first_allocation
 from tieout.investigation.assignment import least_difference_pairing
-from tieout.investigation.calendars import date_break_causes
+from tieout.investigation.calendars import business_day_aging, date_break_causes
 from tieout.investigation.candidates import reference_typo_candidates, tolerance_candidates, wrong_account_candidates
 from tieout.investigation.causes import open_break_causes
 from tieout.investigation.clusters import counterparty_clusters, investigation_cases
@@ -20,6 +20,7 @@ from tieout.investigation.statements import repeated_statement_imports, unusual_
 
 __all__ = [
     "batched_payouts",
+    "business_day_aging",
     "counterparty_clusters",
     "currency_break_causes",
     "date_break_causes",

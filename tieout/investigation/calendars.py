@@ -1,11 +1,17 @@
-"""Providers' business days, as their statements show them, and what those mean for date breaks."""
+"""Providers' business days, as their statements show them, and what those mean for date breaks and for aging."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.books import Books
+from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
+from tieout.functions.breaks import is_open
+from tieout.operators.groups import first_per_group
+from tieout.operators.joins import look_up
 from tieout.operators.skew import join_lookup, join_spread
 from tieout.schema import BOOKINGS, LINES, RESULTS
 from tieout.sources.scratch import stage
@@ -30,24 +36,60 @@ def date_break_causes(
     books = Books.open(spark, source, target)
     tables = books.tables
     closures = books.store.replace(CLOSURES, infer_closures(tables.lines, quiet_factor))
-    breaks = stage(_date_breaks(tables))
-    dates = breaks.select(*CALENDAR, F.explode(F.array("settlement_date", "value_date")).alias("day"))
-    numbered = stage(day_ordinals(dates, closures))
-    for column, name in (("settlement_date", "due"), ("value_date", "paid")):
-        lookup = numbered.selectExpr(*CALENDAR, f"day AS {column}", f"struct(weekday_no, business_day_no) AS {name}")
-        breaks = join_lookup(breaks, lookup, [*CALENDAR, column], RESULTS.key)
+    return with_day_counts(stage(_date_breaks(tables)), closures, "settlement_date", "value_date").selectExpr(
+        "*",
+        """CASE WHEN calendar_days = 0 THEN 'NO_GAP' WHEN calendar_days < 0 THEN 'EARLY'
+                WHEN calendar_days = weekend_days THEN 'WEEKEND' WHEN business_days = 0 THEN 'CLOSURE'
+                WHEN business_days = 1 THEN 'CUT_OFF' ELSE 'DELAY' END AS cause""",
+    )
+
+
+def business_day_aging(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    threshold_days: int = AGING_THRESHOLD_DAYS,
+    quiet_factor: int = 5,
+) -> DataFrame:
+    """Age open breaks by their provider's business days, to tell those that are old only through days off.
+
+    A break goes by its line's calendar. Without a line it goes by the source with the most lines on its booking's
+    account and currency, the first by name, and without one of those only weekends are days off. Days are split as by
+    `date_break_causes`. `aging` is AGED beyond `threshold_days` business days, DAYS_OFF if only the calendar days
+    exceed that, and else NOT_AGED. Breaks that have no open date, or one after `as_of`, have no age and no row.
+    """
+    books = Books.open(spark, source, target)
+    tables = books.tables
+    closures = books.store.replace(CLOSURES, infer_closures(tables.lines, quiet_factor))
+    breaks = tables.results.where(is_open() & (F.col("break_open_date") <= as_of))
+    placed = _with_calendars(breaks.select(RESULTS.key, *PAIR_IDS, "break_open_date"), tables)
+    counted = with_day_counts(stage(placed).withColumn("as_of", F.lit(as_of)), closures, "break_open_date", "as_of")
+    return counted.drop("as_of").selectExpr(
+        "*",
+        f"""CASE WHEN business_days > {threshold_days} THEN 'AGED' WHEN calendar_days > {threshold_days} THEN 'DAYS_OFF'
+                 ELSE 'NOT_AGED' END AS aging""",
+    )
+
+
+def with_day_counts(breaks: DataFrame, closures: DataFrame, start: str, end: str) -> DataFrame:
+    """Each stored break's id, calendar and two dates, and the days between those: in all, signed, and of each kind."""
+    numbered = stage(day_ordinals(breaks.select(*CALENDAR, F.explode(F.array(start, end)).alias("day")), closures))
+    # Joined as one struct, a calendar without a source equals itself.
+    calendar = f"struct({', '.join(CALENDAR)}) AS calendar"
+    breaks = breaks.selectExpr("*", calendar)
+    for column, name in ((start, "first"), (end, "last")):
+        lookup = numbered.selectExpr(calendar, f"day AS {column}", f"struct(weekday_no, business_day_no) AS {name}")
+        breaks = join_lookup(breaks, lookup, ["calendar", column], RESULTS.key)
     return breaks.selectExpr(
         RESULTS.key,
         *CALENDAR,
-        "settlement_date",
-        "value_date",
-        "datediff(value_date, settlement_date) AS calendar_days",
-        "int(abs(calendar_days) - abs(paid.weekday_no - due.weekday_no)) AS weekend_days",
-        "int(abs(calendar_days) - weekend_days - abs(paid.business_day_no - due.business_day_no)) AS closure_days",
+        start,
+        end,
+        f"datediff({end}, {start}) AS calendar_days",
+        "int(abs(calendar_days) - abs(last.weekday_no - first.weekday_no)) AS weekend_days",
+        "int(abs(calendar_days) - weekend_days - abs(last.business_day_no - first.business_day_no)) AS closure_days",
         "abs(calendar_days) - weekend_days - closure_days AS business_days",
-        """CASE WHEN calendar_days = 0 THEN 'NO_GAP' WHEN calendar_days < 0 THEN 'EARLY'
-                WHEN calendar_days = weekend_days THEN 'WEEKEND' WHEN business_days = 0 THEN 'CLOSURE'
-                WHEN business_days = 1 THEN 'CUT_OFF' ELSE 'DELAY' END AS cause""",
     )
 
 
@@ -97,3 +139,14 @@ def _date_breaks(tables: Tables) -> DataFrame:
     breaks = tables.results.join(code, "exception_type_id", "left_semi").select(RESULTS.key, *PAIR_IDS).dropna()
     due = join_spread(breaks, tables.bookings.select(BOOKINGS.key, "settlement_date"), [BOOKINGS.key], RESULTS.key)
     return join_spread(stage(due), tables.lines.select(LINES.key, *CALENDAR, "value_date"), [LINES.key], RESULTS.key)
+
+
+def _with_calendars(breaks: DataFrame, tables: Tables) -> DataFrame:
+    account = ["account_id", "currency_code"]
+    reporting = tables.lines.groupBy(*account, "statement_source").count()
+    usual = stage(first_per_group(reporting, account, [F.desc("count"), "statement_source"]).drop("count"))
+    lined = stage(look_up(breaks, tables.lines.select(LINES.key, *CALENDAR), LINES.key, RESULTS.key))
+    lineless = lined.where("statement_source IS NULL").drop(*CALENDAR)
+    booked = stage(look_up(lineless, tables.bookings.select(BOOKINGS.key, *account), BOOKINGS.key, RESULTS.key))
+    by_account = join_lookup(booked, usual, account, RESULTS.key, "left").drop("account_id")
+    return lined.where("statement_source IS NOT NULL").unionByName(by_account)

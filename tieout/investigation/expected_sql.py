@@ -1,6 +1,6 @@
 """What the investigation jobs return, stated in DuckDB SQL that simply tries all pairs."""
 
-from tieout.sql_terms import OPEN, STRAYS, TRANSACTIONS, blank, outstanding
+from tieout.sql_terms import OPEN, STRAYS, TODAY, TRANSACTIONS, blank, outstanding
 
 _STRAYS = f"""strays AS MATERIALIZED {STRAYS},
 b AS (SELECT * FROM strays WHERE side = 'INTERNAL'), l AS (SELECT * FROM strays WHERE side = 'EXTERNAL')"""
@@ -186,8 +186,7 @@ SELECT if(side = 'INTERNAL', id, NULL), if(side = 'EXTERNAL', id, NULL), {_POOL}
        if(side = 'INTERNAL', 'UNPAID', 'UNAPPLIED'), amount - coalesce(used, 0) AS remainder, NULL
 FROM queued LEFT JOIN used USING (side, id) WHERE remainder > 0"""
 
-DATE_BREAK_CAUSES = """
-WITH daily AS (
+_CLOSURES = """daily AS (
     SELECT statement_source, currency_code, value_date AS day, count(*) AS lines
     FROM external_transactions GROUP BY ALL),
 days AS (
@@ -198,7 +197,10 @@ closures AS (
     SELECT statement_source, currency_code, day FROM days LEFT JOIN daily USING (statement_source, currency_code, day)
     WHERE isodow(day) <= 5
     QUALIFY 5 * coalesce(lines, 0) < median(coalesce(lines, 0)) OVER (
-        PARTITION BY statement_source, currency_code, date_trunc('month', day))),
+        PARTITION BY statement_source, currency_code, date_trunc('month', day)))"""
+
+DATE_BREAK_CAUSES = f"""
+WITH {_CLOSURES},
 breaks AS (
     SELECT reconciliation_result_id, statement_source, l.currency_code, settlement_date, value_date,
            least(settlement_date, value_date) AS earlier, greatest(settlement_date, value_date) AS later
@@ -218,3 +220,26 @@ SELECT *, abs(calendar_days) - weekend_days - closure_days AS business_days,
             WHEN business_days > 1 THEN 'DELAY' WHEN business_days = 1 THEN 'CUT_OFF'
             WHEN closure_days > 0 THEN 'CLOSURE' ELSE 'WEEKEND' END AS cause
 FROM counted"""
+
+BUSINESS_DAY_AGING = f"""
+WITH {_CLOSURES},
+breaks AS (
+    SELECT reconciliation_result_id,
+           coalesce(l.statement_source, (
+               SELECT statement_source FROM external_transactions o
+               WHERE o.account_id = b.account_id AND o.currency_code = b.currency_code
+               GROUP BY ALL ORDER BY count(*) DESC, statement_source LIMIT 1)) AS statement_source,
+           coalesce(l.currency_code, b.currency_code) AS currency_code, break_open_date
+    FROM reconciliation_results LEFT JOIN internal_transactions b USING (internal_transaction_id)
+    LEFT JOIN external_transactions l USING (external_transaction_id)
+    WHERE {OPEN} AND break_open_date <= {TODAY}),
+counted AS (
+    SELECT *, ({TODAY} - break_open_date)::INTEGER AS calendar_days,
+           len([day FOR day IN range(break_open_date, {TODAY}, INTERVAL 1 DAY) IF isodow(day) > 5]) AS weekend_days,
+           (SELECT count(*) FROM closures c
+            WHERE c.statement_source = b.statement_source AND c.currency_code = b.currency_code
+              AND day >= break_open_date AND day < {TODAY}) AS closure_days
+    FROM breaks b)
+SELECT *, calendar_days - weekend_days - closure_days AS business_days,
+       if(calendar_days <= 5, 'NOT_AGED', if(business_days <= 5, 'DAYS_OFF', 'AGED')) AS aging
+FROM counted"""
