@@ -1,11 +1,13 @@
 """Manifests in blocks against trees that are built level by level. The damage is made up for the test."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, values
 from tests.support.stops import stopped_after_writing
 from tieout.llm.manifest import Manifest, fold
@@ -90,6 +92,23 @@ def test_a_few_proofs_fetch_only_the_blocks_on_their_paths(spark):
     assert manifest.prove(asked.limit(0)).collect() == []
 
 
+def test_a_revised_manifest_is_that_of_the_whole_new_release(spark, target):
+    steady = [(key, f"text {key}", "fr", "web") for key in range(20, 25)]
+    rows = [*odd_rows(), *steady]
+    first = Manifest.build(documents(spark, rows), target, FIELDS)
+    arrivals = [(7, "moved", "it", "web"), (9, None, None, None), (None, "nameless", "en", "web"), rows[3]]
+    withdrawn = spark.createDataFrame([(1,), (3,), (-8,), (99,), (None,)], "doc_id int")
+    second = first.revised(with_clashing_columns(documents(spark, arrivals)), withdrawn, target)
+
+    release = [row for row in rows if row[0] not in (1, 3, 7, -8)] + arrivals
+    assert_as_by_levels(Manifest.open(spark, target), documents(spark, release), release)
+    changes = [(1, "REMOVED"), (-8, "REMOVED"), (7, "CHANGED"), (9, "ADDED"), (None, "ADDED")]
+    assert_same_rows(second.changes_since(first).collect(), changes)
+    assert second.changes_since(second).collect() == []
+    with pytest.raises(ValueError, match="same fields"):
+        second.changes_since(replace(first, group_by="source"))
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     assert_as_by_levels(Manifest.build(odd_docs, fields=FIELDS), odd_docs, odd_rows())
     lone = documents(spark, odd_rows()[:1])

@@ -55,6 +55,7 @@ class Manifest:
 
     root: str | None
     fields: Sequence[str]
+    group_by: str
     block_height: int
     tiers: int
     entries: DataFrame
@@ -80,9 +81,13 @@ class Manifest:
         """
         if block_height < 1:
             raise ValueError("A block must be at least one level high.")
-        spark, store = docs.sparkSession, Store(docs.sparkSession, target)
-        leaves = docs.select(F.col("doc_id").cast("long"), F.col(group_by).cast("string"), leaf_digest(fields))
-        leaves = leaves.toDF("doc_id", "group", "leaf")
+        return cls._of_leaves(_grouped_leaves(docs, fields, group_by), target, fields, group_by, block_height)
+
+    @classmethod
+    def _of_leaves(
+        cls, leaves: DataFrame, target: str | None, fields: Sequence[str], group_by: str, block_height: int
+    ) -> Manifest:
+        spark, store = leaves.sparkSession, Store(leaves.sparkSession, target)
         with Scratch(spark) as scratch, store.together() as pending:
             ordered = numbered(scratch.stage(leaves), ["group", "doc_id", "leaf"], "ordinal", start=0)
             groups = ordered.groupBy("group").agg(F.min("ordinal").alias("first"), F.count("*").alias("size"))
@@ -102,7 +107,8 @@ class Manifest:
             in_crown = F.expr(f"struct({len(lower)} AS tier, {_CROWN}L AS tree, tree AS position)")
             rooted = union_all(lower).withColumn("parent", F.coalesce("parent", in_crown))
             pending.replace("blocks", union_all([rooted, *crown]))
-            settings = {"fields": list(fields), "block_height": block_height, "tiers": len(lower) + len(crown)}
+            tiers = len(lower) + len(crown)
+            settings = {"fields": list(fields), "group_by": group_by, "block_height": block_height, "tiers": tiers}
             head = crown[-1].agg(F.expr(f"min({_BLOCK_ROOT}) AS root"))
             pending.replace("head", head.withColumns({name: F.lit(value) for name, value in settings.items()}))
         return cls.open(spark, store.folder)
@@ -112,6 +118,37 @@ class Manifest:
         store = Store(spark, folder)
         return cls(*store.read("head").first(), *map(store.read, ("entries", "trees", "blocks")))
 
+    def revised(self, docs: DataFrame, withdrawn: DataFrame | None = None, target: str | None = None) -> Manifest:
+        """The manifest of the next release, in which `docs` replace the rows with their ids or are added.
+
+        The rows with the `doc_id`s of `withdrawn` go, unless `docs` brings them again. Only `docs` is hashed: all other
+        leaves come from this manifest, so the dataset is not read. The result is what `build` gives for the whole
+        release. An id stands for all rows that have it, and a null id for none. `target` may be this manifest's own.
+        """
+        new = stage(_grouped_leaves(docs, self.fields, self.group_by))
+        named = union_all(rows.select(F.col("doc_id").cast("long")) for rows in (new, withdrawn) if rows is not None)
+        kept = KeySet.of(stage(named), ["doc_id"]).outside(self._entries_of(self.trees))
+        return self._of_leaves(kept.unionByName(new), target, self.fields, self.group_by, self.block_height)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ between two releases, with the `change`: ADDED, REMOVED or CHANGED.
+
+        Groups with equal subroots are not compared. Of an id with several rows only those that differ count, so one
+        more copy of a row is ADDED. Null ids are reported as one.
+        """
+        if (list(self.fields), self.group_by) != (list(earlier.fields), earlier.group_by):
+            raise ValueError("Only manifests of the same fields and groups can be compared.")
+
+        def unsettled(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            same = other.trees.select(F.struct("group", "subroot").alias("state"))
+            trees = own.trees.withColumn("state", F.struct("group", "subroot")).join(same, "state", "left_anti")
+            return own._entries_of(stage(trees)).withColumn("sign", F.lit(sign))
+
+        both = unsettled(self, earlier, 1).union(unsettled(earlier, self, -1))
+        balances = both.groupBy("doc_id", "group", "leaf").agg(F.sum("sign").alias("gain")).where("gain <> 0")
+        change = "CASE WHEN min(gain) > 0 THEN 'ADDED' WHEN max(gain) < 0 THEN 'REMOVED' ELSE 'CHANGED' END"
+        return balances.groupBy("doc_id").agg(F.expr(change).alias("change"))
+
     def prove(self, entries: DataFrame) -> DataFrame:
         """Add to any of this manifest's `entries` the `proof` that leads from its leaf to the root.
 
@@ -150,6 +187,10 @@ class Manifest:
         """The `doc_id` and `leaf` of the rows of a copy that the manifest does not have: added or changed ones."""
         return self._unlisted(self._leaves(docs))
 
+    def _entries_of(self, trees: DataFrame) -> DataFrame:
+        grouped = join_lookup(self.entries, trees.select("tree", "group"), ["tree"], "position")
+        return grouped.select("doc_id", "group", "leaf")
+
     def _leaves(self, docs: DataFrame) -> DataFrame:
         return docs.select(F.col("doc_id").cast("long"), leaf_digest(self.fields).alias("leaf")).distinct()
 
@@ -184,6 +225,11 @@ class Manifest:
         return retrieved.select(*wanted.columns, F.concat("within", F.coalesce("above", F.array())).alias("proof"))
 
 
+def _grouped_leaves(docs: DataFrame, fields: Sequence[str], group_by: str) -> DataFrame:
+    leaves = docs.select(F.col("doc_id").cast("long"), F.col(group_by).cast("string"), leaf_digest(fields))
+    return leaves.toDF("doc_id", "group", "leaf")
+
+
 def _grow(inputs: DataFrame, largest: int, first_tier: int, block_height: int, scratch: Scratch) -> list[DataFrame]:
     """The tiers of blocks over `digest`s, each with its `position` in a `tree` of `size` inputs, at most `largest`.
 
