@@ -1,5 +1,6 @@
 """The trie from bitsets against a dictionary of all prefixes. The chat turns are made up for the test."""
 
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -34,6 +35,21 @@ def test_the_trie_is_the_same_however_it_is_sharded(spark, no_broadcasts, shard_
     assert max(values(trie.ends.select(F.size("conv_ids")))) <= shard_size
 
 
+def test_what_each_conversation_shares_against_all_pairs(spark, no_broadcasts):
+    random, turns = Random(5), [("user", "hi"), ("assistant", "hello"), ("user", "")]
+    conversations = {key: random.choices(turns, [5, 2, 1], k=random.randrange(7)) for key in range(-5, 90)}
+    expected = []
+    for key, own in conversations.items():
+        earlier = {other: its for other, its in conversations.items() if other < key}
+        shared = max((len(commonprefix([own, its])) for its in earlier.values()), default=0)
+        donor = min((other for other, its in earlier.items() if shared and its[:shared] == own[:shared]), default=None)
+        is_continued = any(its != own and its[: len(own)] == own for its in conversations.values())
+        expected.append((key, len(own), shared, donor, is_continued or own in earlier.values()))
+    ids = spark.createDataFrame([(key,) for key in conversations], "conv_id long")
+    trie = build_trie(turns_of(spark, conversations), ids, shard_size=7, band_height=4)
+    assert_same_rows(trie.by_conversation().collect(), expected)
+
+
 def test_a_very_long_conversation(spark):
     turns = [("user", "again")] * 3_000
     nodes = build_trie(turns_of(spark, {1: turns, 2: turns[:2_000]})).nodes

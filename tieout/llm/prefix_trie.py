@@ -66,6 +66,27 @@ class PrefixTrie:
         joined = self.nodes.join(found, NODE_KEY, "left")
         return joined.withColumn("ends_sha256", F.coalesce("ends", F.sha2(F.lit(""), 256))).drop("ends")
 
+    def by_conversation(self) -> DataFrame:
+        """Each conversation's `n_turns`, and how many `shared_turns` it opens with that one with a smaller id has too.
+
+        Training on only the turns after those sees every node once. `shared_with` is the smallest id with that opening,
+        if there is one. A conversation `is_redundant` if it equals one with a smaller id, or another continues it.
+        """
+        last_nodes = self.nodes.select(*NODE_KEY, "n_children")
+        ended = join_spread(self.ends, last_nodes, NODE_KEY, "shard").selectExpr(
+            "conv_id AS first_member", "depth AS n_turns", "n_children", "explode(conv_ids) AS member"
+        )
+        # The nodes of which a conversation is the smallest member are the end of its path.
+        fork = F.expr("min(struct(greatest(depth - 1, 0) AS depth, parent_conv_id AS donor)) AS fork")
+        forks = self.nodes.groupBy(F.col("conv_id").alias("member")).agg(fork)
+        return ended.join(forks, "member", "left").selectExpr(
+            "member AS conv_id",
+            "n_turns",
+            "coalesce(fork.depth, n_turns) AS shared_turns",
+            "if(shared_turns > 0, coalesce(fork.donor, first_member), NULL) AS shared_with",
+            "member <> first_member OR n_children > 0 AS is_redundant",
+        )
+
     def with_turns(self, turns: DataFrame) -> DataFrame:
         """The nodes with the `role` and `text` of their last turn, from the table that they were built of."""
         texts = turns.select(_turn_digest().alias("turn_digest"), _role().alias("role"), whole_text().alias("text"))
