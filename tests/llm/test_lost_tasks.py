@@ -12,7 +12,8 @@ from pyspark import TaskContext
 
 from tests.llm.corpora import as_pages, documents, prose
 from tests.support.compare import values
-from tieout.llm import token_files, warc
+from tieout.llm import collection_bwt, token_files, warc
+from tieout.llm.suffix_dedup import with_repeats_removed
 from tieout.llm.tokenizing import tokenizer_file
 
 CAPTURED_AT = datetime(2026, 1, 2, tzinfo=UTC)
@@ -56,6 +57,19 @@ def test_half_written_token_files_are_never_read(spark, docs, kill_tasks_in, tmp
     assert disturbed_files == 2 * calm_files
 
 
+def test_a_half_built_suffix_index_is_never_read(spark, kill_tasks_in, tmp_path):
+    passage = prose(60, "shared")
+    docs = documents(spark, ((key, f"{prose(20, key)} {passage} {prose(20, -key)}") for key in range(1, 30)))
+
+    def spans(folder: Path) -> list[tuple]:
+        return sorted(values(with_repeats_removed(docs, work_folder=str(folder)), "doc_id", "removed"))
+
+    undisturbed = spans(tmp_path / "calm")
+    kill_tasks_in(collection_bwt, "_with_empty_suffixes", 50)
+    assert spans(tmp_path / "disturbed") == undisturbed and all(removed for _, removed in undisturbed[1:])
+    assert list(tmp_path.glob("disturbed/*")) and not list(tmp_path.glob("calm/*"))
+
+
 def test_an_archive_has_every_record_once(spark, docs, kill_tasks_in, tmp_path):
     pages = as_pages(docs)
 
