@@ -5,19 +5,23 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import awkward, rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, values
+from tests.support.plans import intermediate_frames, rows_scanned
 from tests.support.rows import booking, day, line, result, staged
 from tests.support.stops import stopped_after_writing
 from tieout import ingest, matching, plans, reports
 from tieout.books import MERGED
 from tieout.plans.close import SupersededCloseError
-from tieout.plans.incremental import MONTHLY_SUMMARY, OPEN_ITEMS
+from tieout.plans.incremental import MONTHLY_SUMMARY
+from tieout.plans.open_items import OPEN_ITEMS, OPEN_ITEMS_BY_CASH, OpenItems, list_open_items
 from tieout.schema import RESULTS
+from tieout.sources.scratch import stage
 from tieout.sources.store import Store
 from tieout.sources.tables import Tables
-from tieout.transactions import PAIR_IDS, all_transactions, outstanding
+from tieout.transactions import PAIR_IDS, all_transactions, from_bookings, outstanding
 
 EVERYTHING_RECONCILED = expected_sql(plans.incremental_close)
 
@@ -56,6 +60,8 @@ def test_successive_deliveries_equal_reconciling_everything(spark, tables_of, ta
     store, tables = Store(spark, target), Tables(spark, target)
     due = outstanding(all_transactions(tables), tables.results)
     assert_same_rows(store.read(OPEN_ITEMS).select(*due.columns).collect(), due.collect())
+    by_cash = store.read(OPEN_ITEMS_BY_CASH)
+    assert_same_rows(by_cash.collect(), store.read(OPEN_ITEMS).select(*by_cash.columns).collect())
     ids = [values(store.read(name), RESULTS.key) for name in (RESULTS.name, "replaced_results", "overturned_results")]
     assert all(ids) and len(set().union(*ids)) == sum(map(len, ids))
     described = (*PAIR_IDS, "exception_type_id", "break_status", "break_open_date", "amount_difference")
@@ -93,6 +99,29 @@ def test_only_what_changes_is_rewritten_and_a_stop_publishes_nothing(spark, tabl
         plans.incremental_close(spark, source, target, day(20))
 
 
+def test_a_change_in_a_huge_account_reads_and_rewrites_little_of_its_backlog(spark, tables_of, target, configure):
+    configure("parquet.page.row.count.limit", 100)
+    configure("spark.sql.files.maxRecordsPerFile", 2_000)
+    one = Tables(spark, tables_of(internal_transactions=[booking(0)])).bookings
+    key = F.col("internal_transaction_id")
+    many = one.withColumn("internal_transaction_id", F.expr("explode(sequence(0L, 29999L))"))
+    backlog = from_bookings(many.withColumns({"matching_reference": F.hex(key % 15_000), "amount": key % 10_000}))
+    store, changed = Store(spark, target), stage(backlog.where("transaction_id = 7"))
+    list_open_items(store, backlog)
+
+    items, searches = OpenItems.after(store, changed, changed), []
+    with intermediate_frames(type(backlog), searches):
+        neighbours = items.sharing("reference", items.stale)
+        core = items.sharing("cash", neighbours)
+    assert sorted(values(core, "transaction_id")) == list(range(7, 30_000, 5_000))
+    files = {name: set(store.read(name).inputFiles()) for name in (OPEN_ITEMS, OPEN_ITEMS_BY_CASH)}
+    items.update(neighbours, "next")
+    configure("spark.sql.adaptive.enabled", "false")
+    for search, (name, before) in zip(searches, files.items(), strict=True):
+        assert rows_scanned(search, name) <= 500
+        assert store.read(name).count() == 29_998 and len(before - set(store.read(name).inputFiles())) <= 2
+
+
 def test_what_other_jobs_merged_since_the_close_is_reconciled_too(spark, tables_of, target):
     source = tables_of(
         internal_transactions=[booking(1), booking(2, "B", 2)],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,10 @@ class KeySet:
         nearby = _covering(keys, first, low, high) if is_integer else F.lit(True)
         return cls(keys.columns, nearby, keys, size)
 
+    def skipping_by(self, column: str) -> KeySet:
+        """The same set, for a table that is sorted by this integer key column within each value of the first."""
+        return self if self.keys is None else replace(self, nearby=self.nearby & covering(self.keys, column))
+
     def within(self, rows: DataFrame) -> DataFrame:
         nearby = rows.where(self.nearby)
         return nearby if self.keys is None else self._join(nearby, "left_semi")

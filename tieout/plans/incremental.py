@@ -6,7 +6,7 @@ can alter what happens in its old and its new reference. The last rule pairs the
 so that spreads to the cash of every transaction in those references, and no further. Those transactions are the
 *core*. To tell which of them are left over, the rest of their references is matched too, but its results stay.
 
-The outstanding transactions are kept in `open_items`, by account, so that this search never reads the ledger.
+The outstanding transactions are kept as `open_items`, so that this search never reads the ledger.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.books import Books, update_rows
+from tieout.books import Books
 from tieout.codes import EXTERNAL, INTERNAL
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open
-from tieout.functions.text import is_blank
 from tieout.ingest.staged import merge_staged_transactions
 from tieout.matching.overturns import naming, overturned_matches
 from tieout.matching.results import (
@@ -33,10 +32,10 @@ from tieout.matching.results import (
     next_result_id,
     with_result_ids,
 )
-from tieout.matching.rules import SAME_CASH, match
-from tieout.operators.frames import union_all
-from tieout.operators.pruning import KeySet, clustered
+from tieout.matching.rules import match
+from tieout.operators.pruning import KeySet
 from tieout.plans.close import PROVENANCE, Close, period_close, report_wide_differences
+from tieout.plans.open_items import OpenItems, list_open_items, open_items_label
 from tieout.reports.summaries import monthly_summary, revised_monthly_summary
 from tieout.schema import BOOKINGS, EXCEPTION_TYPES, LINES, RESULTS, RUNS, TRANSACTIONS
 from tieout.session import run_together
@@ -45,10 +44,8 @@ from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import PAIR_IDS, all_transactions, both_sides, by_transaction, outstanding
 
 MONTHLY_SUMMARY = "monthly_summary"
-OPEN_ITEMS = "open_items"
 RESULT_CHANGES = "result_changes"
 
-_ITEM = ["account_id", "side", "transaction_id"]
 _DESCRIPTION = [
     *PAIR_IDS,
     "exception_code",
@@ -97,22 +94,21 @@ def incremental_close(
 
         merged = (pending.changes(table).where(F.col("revision") > revision) for table in TRANSACTIONS)
         stale, fresh = _touched_items(books.tables, tables, *merged, withdrawn, withdrawn_ids)
-        items = KeySet.of(stale, _ITEM).outside(pending.store.read(OPEN_ITEMS, fresh.schema)).unionByName(fresh)
-        breaks = tables.results.where(is_open())
-        if is_undisturbed:
-            core, context = _within_reach(items, stale.unionByName(fresh))
-            old = stage(naming(breaks, *core))
-            new = stage(as_results(naming(stage(match(context)), *core), old, tables))
-        else:
-            context, old = stage(items), stage(breaks)
-            new = stage(as_results(match(context), old, tables))
+        items, breaks = OpenItems.after(pending.store, stale, fresh), tables.results.where(is_open())
+        core, context = _within_reach(items) if is_undisturbed else (None, items.whole())
+        outcomes = match(context.select(*fresh.columns))
+        if core:
+            breaks, outcomes = naming(breaks, *core), naming(stage(outcomes), *core)
+        old = stage(breaks)
+        new = stage(as_results(outcomes, old, tables))
+        settled = context.join(by_transaction(new.where(~is_open())), ["side", "transaction_id"], "left_semi")
 
         before = stage(_described(old.unionByName(withdrawn), pending))
         label = Close("incremental", pending, as_of).label()
         first_id = next_result_id(pending.tables, pending.store, least_free_id)
         writes = {
             "results": partial(_replace_results, pending, before, withdrawn_ids, new, first_id, as_of, label),
-            "items": partial(_update_open_items, pending, stale, fresh, context, new, f"{label}.{first_id}"),
+            "items": partial(items.update, settled, f"{label}.{first_id}"),
             "changes": partial(pending.store.replace, RESULT_CHANGES, _differences(before, new), label=label),
         }
         written = run_together(spark, writes)
@@ -122,11 +118,11 @@ def incremental_close(
 
 def _prepare_open_items(books: Books, is_undisturbed: bool) -> int:
     """List the outstanding transactions, unless the last close has. Returns an id below which none is free."""
-    close, _, first_id = "".join(books.store.labels(OPEN_ITEMS)[-1:]).rpartition(".")
+    close, _, first_id = open_items_label(books.store).rpartition(".")
     if is_undisturbed and close == books.store.labels(RESULTS.name)[-1]:
         return int(first_id)
     tables = books.tables
-    books.store.replace(OPEN_ITEMS, clustered(stage(outstanding(all_transactions(tables), tables.results)), *_ITEM))
+    list_open_items(books.store, outstanding(all_transactions(tables), tables.results))
     return 1
 
 
@@ -152,22 +148,15 @@ def _touched_items(
     return items(before, settling), items(after, withdrawn_ids.outside(settling))
 
 
-def _within_reach(items: DataFrame, changed: DataFrame) -> tuple[list[KeySet], DataFrame]:
+def _within_reach(items: OpenItems) -> tuple[list[KeySet], DataFrame]:
     """The ids of the core's bookings and lines, and all outstanding transactions of the core's references."""
-    cash = F.xxhash64(*SAME_CASH)
-    # A blank reference pairs with nothing, and only copies depend on each other, which have the same cash.
-    links = {"cash": cash, "reference": F.when(is_blank("matching_reference"), cash).otherwise(F.col("reference_hash"))}
-    nearby = stage(KeySet.of(changed, ["account_id"]).within(items).withColumns(links))
-
-    def sharing(link: str, *rows: DataFrame) -> DataFrame:
-        return stage(KeySet.of(union_all(some.select(links[link].alias(link)) for some in rows), [link]).within(nearby))
-
-    core = sharing("cash", changed, sharing("reference", changed))
+    changed = items.stale, items.fresh
+    core = items.sharing("cash", *changed, items.sharing("reference", *changed))
     ids = [
         KeySet.of(core.where(F.col("side") == side).select(F.col("transaction_id").alias(key)), [key])
         for side, key in zip((INTERNAL, EXTERNAL), PAIR_IDS, strict=True)
     ]
-    return ids, sharing("reference", core).drop(*links)
+    return ids, items.sharing("reference", core)
 
 
 def _described(results: DataFrame, books: Books) -> DataFrame:
@@ -222,12 +211,3 @@ def _update_monthly_summary(before: Books, after: Books, removed: DataFrame, add
     else:
         summary = monthly_summary(store.spark, tables)
     store.replace(MONTHLY_SUMMARY, summary, label=now)
-
-
-def _update_open_items(
-    books: Books, stale: DataFrame, fresh: DataFrame, context: DataFrame, new: DataFrame, label: str
-) -> None:
-    """Swap the touched transactions for their new versions, and take out all that have now been matched."""
-    matched = context.join(by_transaction(new.where(~is_open())), ["side", "transaction_id"], "left_semi")
-    gone = KeySet.of(stage(stale.select(*_ITEM).union(matched.select(*_ITEM))), _ITEM)
-    update_rows(books.store, OPEN_ITEMS, stage(outstanding(fresh, new)), gone, _ITEM, label)
