@@ -177,3 +177,24 @@ def test_restatements_bridge_a_month_from_its_end_to_today(spark, tables_of):
         (1, "EUR", january, 0, 0, 1, 1, 0, 0, 100, 100),
         (1, "USD", january, 4, 2, 2, 4, 370, 200, 82, 252),
     ]
+
+
+def test_amendments_show_an_edit_after_the_match_that_was_taken_back(spark, tables_of, tiny_tasks):
+    edits = [sent(1, 1, 1, 90), sent(2, 1, 3, 80, trade_date="2026-01-14"), sent(3, 1, 4, 90), sent(4, 1, 5, 90)]
+    flapping = [sent(10 + step, 2, step, 100 + step % 2) for step in range(1, 61)]
+    source = tables_of(
+        internal_transactions=[booking(1), booking(2), booking(3)],
+        ledger_feed=edits + flapping,
+        reconciliation_results=[result(1, "MATCHED", 1, 1, created_at=hour(1)), result(2, "AMOUNT_MISMATCH", 2, 2)],
+    )
+    found = stage(history.booking_amendments(spark, source))
+    of_one, of_two = (found.where(f"{BOOKINGS.key} = {key}").orderBy("version_no", "field") for key in (1, 2))
+    assert values(of_one, "field", "old_value", "new_value", "affects_matching", "after_match", "undone_at") == [
+        ("amount", "100.00", "90.00", True, False, None),
+        ("amount", "90.00", "80.00", True, True, hour(4)),
+        ("trade_date", None, "2026-01-14", False, True, hour(4)),
+        ("amount", "80.00", "90.00", True, True, None),
+        ("trade_date", "2026-01-14", None, False, True, None),
+    ]
+    assert values(of_two, "undone_at") == [*map(hour, range(2, 61)), None]
+    assert_matches_sql(found, source, expected_sql(history.booking_amendments))

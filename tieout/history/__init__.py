@@ -1,5 +1,6 @@
 """The books through time: every version of every transaction, and what recorded matches and past months become."""
 
+from tieout.history.amendments import booking_amendments
 from tieout.history.audit import point_in_time_match_audit
 from tieout.history.lines import line_history
 from tieout.history.restatements import ledger_restatements
@@ -7,6 +8,7 @@ from tieout.history.timelines import match_timelines
 from tieout.history.versions import booking_history, ledger_as_of
 
 __all__ = [
+    "booking_amendments",
     "booking_history",
     "ledger_as_of",
     "ledger_restatements",

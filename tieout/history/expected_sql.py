@@ -2,7 +2,8 @@
 
 from tieout.ingest.expected_sql import LEDGER_FEED_LOAD
 from tieout.matching.expected_sql import UPDATED_TRANSACTIONS, agrees
-from tieout.sql_terms import SIGNED_AMOUNT, TODAY, blank
+from tieout.sql_terms import SIGNED_AMOUNT, TODAY, blank, one_of
+from tieout.transactions import COMPARED
 
 _VALUES = """fund_id, account_id, transaction_reference, matching_reference, transaction_type, direction, currency_code,
     amount, trade_date, settlement_date, booking_date, source_system, transaction_status"""
@@ -26,6 +27,23 @@ FROM opening WINDOW in_time AS (PARTITION BY internal_transaction_id ORDER BY cr
 
 LEDGER_AS_OF = f"FROM ({BOOKING_HISTORY}) WHERE valid_from <= {TODAY} AND coalesce(valid_to > {TODAY}, true)"
 
+BOOKING_AMENDMENTS = f"""
+WITH texts AS (
+    SELECT internal_transaction_id, version_no, valid_from, message_id,
+           {", ".join(f"{name}::VARCHAR AS {name}" for name in _VALUES.split(","))}
+    FROM ({BOOKING_HISTORY})),
+cells AS MATERIALIZED (
+    SELECT *, lag(new_value) OVER (PARTITION BY internal_transaction_id, field ORDER BY version_no) AS old_value
+    FROM texts UNPIVOT INCLUDE NULLS (new_value FOR field IN ({_VALUES})))
+SELECT internal_transaction_id, version_no, valid_from AS changed_at, message_id, field, old_value, new_value,
+       {one_of("field", COMPARED)} AS affects_matching,
+       EXISTS (SELECT 1 FROM reconciliation_results r WHERE r.internal_transaction_id = c.internal_transaction_id
+               AND match_status = 'MATCHED' AND r.created_at < c.valid_from) AS after_match,
+       (SELECT min(later.valid_from) FROM cells later
+        WHERE later.internal_transaction_id = c.internal_transaction_id AND later.field = c.field
+          AND later.version_no > c.version_no AND later.new_value IS NOT DISTINCT FROM c.old_value) AS undone_at
+FROM cells c WHERE version_no > 1 AND old_value IS DISTINCT FROM new_value"""
+
 POINT_IN_TIME_MATCH_AUDIT = f"""
 WITH compared AS (
     SELECT reconciliation_result_id, r.internal_transaction_id, r.external_transaction_id, version_no, valid_from,

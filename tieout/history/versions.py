@@ -28,10 +28,11 @@ from tieout.sources.tables import Source
 
 HISTORY = "booking_history"
 MESSAGES = "booking_history_messages"
+# The columns of a booking in which a change opens a version.
+VALUES = [name for name in BOOKINGS.columns if name not in (BOOKINGS.key, "created_at")]
 
 _ID, _MESSAGE_ID = BOOKINGS.key, LEDGER_FEED.key
-_VALUES = [name for name in BOOKINGS.columns if name not in (_ID, "created_at")]
-_COLUMNS = [_ID, "version_no", "valid_from", "valid_to", _MESSAGE_ID, *_VALUES]
+_COLUMNS = [_ID, "version_no", "valid_from", "valid_to", _MESSAGE_ID, *VALUES]
 
 
 def booking_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -79,7 +80,7 @@ def update_history(books: Books) -> DataFrame:
         touched = KeySet.of(union_all(rows.select(_ID) for rows in news), [_ID])
         bookings = books.current(BOOKINGS)
         states = stage(_states(*map(touched.within, (bookings, messages, changes))))
-        versions = stage(as_versions(states, _ID, _VALUES).select(*_COLUMNS))
+        versions = stage(as_versions(states, _ID, VALUES).select(*_COLUMNS))
         if followed == ledger:
             update_rows(pending.store, HISTORY, versions, touched, [_ID], label)
         else:
@@ -88,7 +89,7 @@ def update_history(books: Books) -> DataFrame:
 
 
 def _only_versions(bookings: DataFrame) -> DataFrame:
-    return bookings.selectExpr(_ID, "1L", "created_at", "CAST(NULL AS timestamp_ntz)", "bigint(NULL)", *_VALUES)
+    return bookings.selectExpr(_ID, "1L", "created_at", "CAST(NULL AS timestamp_ntz)", "bigint(NULL)", *VALUES)
 
 
 def _states(bookings: DataFrame, messages: DataFrame, changes: DataFrame) -> DataFrame:
@@ -107,5 +108,5 @@ def _states(bookings: DataFrame, messages: DataFrame, changes: DataFrame) -> Dat
         sent.selectExpr("*", "created_at AS valid_from"),
         *(rows.selectExpr("now.*", "in_force_from AS valid_from", "message.*") for rows in (changes, waiting)),
     )
-    states = union_all(rows.select(_ID, "valid_from", _MESSAGE_ID, *_VALUES) for rows in kinds)
+    states = union_all(rows.select(_ID, "valid_from", _MESSAGE_ID, *VALUES) for rows in kinds)
     return first_per_group(states, [_ID, "valid_from"], [F.desc_nulls_last(_MESSAGE_ID)])
