@@ -10,7 +10,7 @@ from tests.support.compare import assert_matches_sql, expected_sql, values
 from tests.support.rows import account, adjustment, booking, day, line, result, staged
 from tests.support.stops import stopped_after_writing
 from tieout import ingest, matching, plans
-from tieout.ingest.strict import write_strictly
+from tieout.ingest.strict import write_strictly, write_together
 from tieout.quality.gate import ConstraintError
 from tieout.schema import ACCOUNTS, BOOKINGS, CURRENCIES, MODEL, RESULTS
 from tieout.sources.store import Store
@@ -62,6 +62,32 @@ def test_a_refused_or_stopped_write_leaves_the_old_table(spark, tables_of, targe
     assert store.paths(ACCOUNTS.name) == paths and "Renamed" in values(store.read(ACCOUNTS.name), "account_name")
 
 
+def test_tables_written_together_may_name_each_other_and_share_one_fate(spark, tables_of, target):
+    source, store = tables_of(internal_transactions=[booking(1)]), Store(spark, target)
+    opening = {
+        "reconciliation_results": [result(1, "UNMATCHED_INTERNAL", 2, None), result(2, "UNMATCHED_INTERNAL", 9, None)],
+        "internal_transactions": [booking(2, fund_id=3, account_id=3)],
+        "accounts": [account(3, fund_id=3)],
+        "funds": [rows.fund(3)],
+    }
+    delivered = Tables(spark, tables_of(**opening))
+    offers = {name: delivered[name] for name in opening}
+    with pytest.raises(ConstraintError, match="foreign_key 1"):
+        write_together(offers, target, source)
+    assert store.names() == [f"{RESULTS.name}_refused"]
+
+    offers[RESULTS.name] = delivered.results.where(f"{RESULTS.key} = 1")
+    with stopped_after_writing(ACCOUNTS.name):
+        write_together(offers, target, source)
+    assert store.names() == [f"{RESULTS.name}_refused"]
+
+    write_together(offers, target, source)
+    assert [store.read(name).count() for name in opening] == [1, 2, 3, 3] and store.revision() == 1
+    assert values(store.read(f"{BOOKINGS.name}_changes"), BOOKINGS.key, "revision") == [(2, 1)]
+    with pytest.raises(ValueError, match="ledger_feed"):
+        write_together({"ledger_feed": delivered["ledger_feed"]}, target)
+
+
 def test_a_strict_close_is_refused_for_a_result_without_a_run(spark, tables_of, target):
     source = tables_of(internal_transactions=[booking(1, "A"), booking(2, "B", on=day(99))])
     with pytest.raises(ConstraintError, match="null 1"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -30,14 +31,32 @@ def write_strictly(
     source's, else empty. If any row breaks a constraint, the old table stays current, the offending rows go to
     `<table>_refused` with their reasons, and `ConstraintError` is raised.
     """
-    spark, table = rows.sparkSession, TABLES.get(table_name)
-    if table not in MODEL:
-        raise ValueError(f"{table_name} is no table of the model.")
+    return write_together({table_name: rows}, target, source, as_of)[table_name]
+
+
+def write_together(
+    offers: Mapping[str, DataFrame], target: str, source: Source | None = None, as_of: date = AS_OF
+) -> dict[str, Inspection]:
+    """As `write_strictly`, for the rows of several model tables by name, which are published together or not at all.
+
+    Parents are written first, so a row may name one that comes with it: a new fund, its accounts and their bookings.
+    The first table with an offending row refuses them all, and a stopped write leaves no part of itself either.
+    """
+    if unknown := sorted(set(offers) - {table.name for table in MODEL}):
+        raise ValueError(f"Not in the model: {', '.join(unknown)}.")
+    if not offers:
+        return {}
+    spark, inspections = next(iter(offers.values())).sparkSession, {}
     books = Books.open(spark, source or Tables(spark), target)
-    needed = [table, *(TABLES[key.parent] for key in table.foreign_keys)]
-    known = books.source.with_stored(books.store, *needed)
-    empty = {other.name: spark.createDataFrame([], other.ddl) for other in needed if not known.has(other.name)}
-    return _offer(Books(known.replacing(**empty), books.store), table, apply_defaults(rows, table), as_of)
+    with books.changing() as pending:
+        for table in (table for table in MODEL if table.name in offers):
+            known = _with_parents(pending, table)
+            inspection = inspect(apply_defaults(offers[table.name], table), table, known[table.name], known)
+            if not inspection.passed:
+                books.refuse(inspection)
+            Books(known, pending.store).correct(table, inspection.rows, as_of)
+            inspections[table.name] = inspection
+    return inspections
 
 
 def strict_write(spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -52,6 +71,13 @@ def strict_write(spark: SparkSession, source: Source, target: str | None = None,
     return spark.createDataFrame([attempt for both in attempts.values() for attempt in both], _ATTEMPTS)
 
 
+def _with_parents(books: Books, table: Table) -> Tables:
+    needed = [table, *(TABLES[key.parent] for key in table.foreign_keys)]
+    known = books.source.with_stored(books.store, *needed)
+    lacking = (other for other in needed if not known.has(other.name))
+    return known.replacing(**{other.name: known.spark.createDataFrame([], other.ddl) for other in lacking})
+
+
 def _offer(books: Books, table: Table, rows: DataFrame, as_of: date) -> Inspection:
     inspection = inspect(rows, table, books.current(table), books.source)
     if not inspection.passed:
