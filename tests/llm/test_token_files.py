@@ -3,7 +3,7 @@
 import io
 import json
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +17,10 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.compare import assert_same_rows, values
 from tieout.llm import queries
 from tieout.llm.corpus import read_table
-from tieout.llm.token_files import Encoder, chunk_index, read_tokens, write_tokens
+from tieout.llm.token_encoder import Encoder
+from tieout.llm.token_files import chunk_index, read_tokens, write_tokens
 from tieout.llm.token_planes import encode_chunk, read_chunk
-from tieout.llm.tokenizing import keeps_words_apart, tokenizer_file
+from tieout.llm.tokenizing import keeps_words_apart, passes_letters_whole, tokenizer_file
 
 END = 2
 PLAIN_TOKEN = {"id": 50_257} | dict.fromkeys(["single_word", "lstrip", "rstrip", "normalized", "special"], False)
@@ -87,6 +88,25 @@ def test_a_tokenizer_that_reaches_over_white_space_gets_whole_texts(path, change
     assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("variant", ["as it is", "keeping case", "with a gap", "with an added word"])
+def test_letters_are_encoded_as_by_the_library_whatever_surrounds_them(path, variant):
+    definition = json.loads(path.read_text("utf-8"))
+    if variant == "keeping case":
+        definition["normalizer"] = None
+    if variant == "with a gap":
+        definition["model"]["merges"] = []
+        definition["model"]["vocab"]["unused"] = definition["model"]["vocab"].pop("e</w>")
+    if variant == "with an added word":
+        definition["added_tokens"].append({**PLAIN_TOKEN, "id": 49_408, "content": "he."})
+    assert passes_letters_whole(definition) == (variant != "with an added word")
+
+    bits = [*TRICKY, "", "The", "re", "'", ".", "<", "\u0338", "\u212a", "é", "\x00", "\x1c", "\x7f", "\r\x0b", "_"]
+    texts = list(map("".join, product(bits, repeat=3)))
+    ids, bounds = Encoder(json.dumps(definition)).encode(pa.array(texts))
+    expected = Tokenizer.from_str(json.dumps(definition)).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("planes", ["bit", "byte"])
 def test_odd_rows_round_trip_across_blocks_and_files(spark, odd_docs, target, path, library_ids, configure, planes):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -12,7 +12,6 @@ therefore leave a stray file, but never a wrong or repeated token.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby, pairwise
@@ -26,11 +25,11 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, sliced, slices_of, task_text
+from tieout.llm.tasks import bounds_of, lists_of, map_batches, per_worker, sliced, task_text
+from tieout.llm.token_encoder import Encoder
 from tieout.llm.token_planes import ID_TYPE, PLANE_BITS, encode_chunk, read_chunk
-from tieout.llm.tokenizing import SLICE_BYTES, WordCache, keeps_words_apart, spaced_words
+from tieout.llm.tokenizing import SLICE_BYTES
 from tieout.session import freeing_shuffles, shuffle_partitions
 from tieout.sources.files import full_uri
 
@@ -41,8 +40,6 @@ _CHUNKS = (
 )
 _FILES = "file string, file_start long"
 
-_CHARACTERS_PER_CALL = 4_000
-
 
 def write_tokens(
     docs: DataFrame,
@@ -140,55 +137,6 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
     return map_batches(by_file.sortWithinPartitions("file", "byte_offset"), read_chunks, columns)
 
 
-class Encoder:
-    """Encodes texts with the `tokenizers` library, without truncation, padding or added special tokens.
-
-    Most tokenizers never join a word to the white space after it, so each distinct word is encoded only once.
-    One whose definition does not rule that out is given whole texts instead.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = ((token.content, number) for number, token in self._tokenizer.get_added_tokens_decoder().items())
-        self._separator, self._separator_id = next(added, ("", -1))
-        self._cache = WordCache(self._encode_words)
-        self._words_suffice = keeps_words_apart(json.loads(definition))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text's ids."""
-        if self._words_suffice:
-            return self._by_words(texts)
-        encoded = self._singly(texts.to_pylist())
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = spaced_words(texts)
-        encoded = self._cache.values(words)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        parts = slices_of(np.fromiter(map(len, words), np.int64), _CHARACTERS_PER_CALL)
-        return pa.concat_arrays([self._together(words[part]) for part in parts])
-
-    def _together(self, words: list[str]) -> pa.Array:
-        """One call for many words, with a special token between them, unless they hold that token themselves."""
-        ids = np.array(self._ids(self._separator.join(words)), np.int32)
-        separators = np.flatnonzero(ids == self._separator_id)
-        if len(separators) != len(words) - 1:
-            return self._singly(words)
-        sizes = np.diff(separators, prepend=-1, append=len(ids)) - 1
-        return lists_of(np.delete(ids, separators), bounds_of(sizes))
-
-    def _singly(self, texts: list[str]) -> pa.Array:
-        return pa.array([np.array(self._ids(text), np.int32) for text in texts], pa.list_(pa.int32()))
-
-    def _ids(self, text: str) -> list[int]:
-        # Unlike `encode`, this does not work out where in the text each token lies.
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
 def _in_ranges(rows: DataFrame, keys: list[str], text_bytes: int) -> DataFrame:
     """Ranges of the keys with about `text_bytes` at most. Adaptive execution merges small ones, but splits none."""
     needed = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / text_bytes)

@@ -25,11 +25,13 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_BY_WORD_PATTERN = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False}
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    _BY_WORD_PATTERN,
 )
 _PIECEWISE_STEPS = ({"type": "ByteLevel"}, {"type": "Digits"}, {"type": "Punctuation"}, {"type": "Split"})
 
@@ -78,6 +80,21 @@ def keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def passes_letters_whole(definition: dict) -> bool:
+    """Whether the ASCII letters that open a word are known to reach the model as one piece, changed at most in case.
+
+    The model must also mark the token that ends a piece, and no added token may begin among such letters.
+    """
+    splitters, model = _steps(definition["pre_tokenizer"], "pretokenizers"), definition["model"]
+    return (
+        keeps_words_apart(definition)
+        and _are_among(splitters[:1], [_BY_WORD_PATTERN])
+        and _are_among(splitters[1:], [_BYTE_MAPPING])
+        and model.get("end_of_word_suffix") == "</w>"
+        and not any(token["content"][:1].isalpha() for token in definition["added_tokens"])
+    )
+
+
 def _steps(component: dict | None, members: str) -> list[dict]:
     if component is None:
         return []
