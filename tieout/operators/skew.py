@@ -16,6 +16,8 @@ from tieout.session import shuffle_partitions, task_rows
 
 BROADCAST_BYTES_SETTING = "spark.tieout.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 << 20
+# More than a Parquet file spends on describing one column, however few rows it has.
+_FOOTER_BYTES_PER_FIELD = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,9 @@ def row_bytes() -> Column:
 
 
 def _file_bytes(rows: DataFrame) -> int:
-    """The size of a plain scan's files, which rules a large table out unread. Any other plan counts as nothing."""
+    """The data in a plain scan's files, which rules a large table out unread. Any other plan counts as nothing."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) if plan.nodeName() == "LogicalRelation" else 0
+    if plan.nodeName() != "LogicalRelation":
+        return 0
+    files, fields = len(rows._jdf.inputFiles()), rows.schema.simpleString().count(":")
+    return max(int(str(plan.stats().sizeInBytes())) - files * fields * _FOOTER_BYTES_PER_FIELD, 0)
