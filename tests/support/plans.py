@@ -36,6 +36,18 @@ def rows_scanned(frame: DataFrame, table: str) -> int:
     return max(scan.metrics().apply("numOutputRows").value() for scan in of_table)
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run the frame and count the rows that all its shuffles wrote. Adaptive execution must be off."""
+    steps, total = [frame.select("*")._jdf.queryExecution().executedPlan()], 0
+    steps[0].execute().count()
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        steps += map(step.children().apply, range(step.children().size()))
+    return total
+
+
 @contextmanager
 def intermediate_frames(frame_type: type[DataFrame], seen: list[DataFrame]) -> Iterator[None]:
     """Adds to `seen` every DataFrame checkpointed or written inside, since a result's plan no longer shows them."""

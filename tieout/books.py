@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.breaks import is_open
-from tieout.operators.pruning import KeySet, clustered
+from tieout.operators.pruning import KeySet, clustered, is_clustered
 from tieout.quality.gate import ConstraintError, Inspection, inspect
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, RESULTS, STAGED, STATEMENT_FEED, TRANSACTIONS, Table
 from tieout.session import run_together
@@ -133,10 +133,13 @@ class Books:
         keys, order = KeySet.of(removed, [table.key]), [is_open(), table.key] if table is RESULTS else [table.key]
         if self.store.has(table.name):
             update_rows(self.store, table.name, added, keys, order, label)
+            return
+        source = self.source[table.name].select(*table.columns)
+        if table is not RESULTS and is_clustered(source, table.key):
+            rows = _keeping_order(keys.parts_outside(source), added, order)
         else:
-            rows = keys.outside(self.source[table.name]).select(*table.columns)
-            rows = rows.unionByName(added, allowMissingColumns=True)
-            self.store.replace(table.name, clustered(rows, *order), label=label)
+            rows = clustered(keys.outside(source).unionByName(added, allowMissingColumns=True), *order)
+        self.store.replace(table.name, rows, label=label)
 
     def amend(self, results: DataFrame, *marks: str) -> DataFrame:
         """Put results in place of those with their ids. Returns all as read back, with `marks` null on the others."""
@@ -179,3 +182,11 @@ def update_rows(
     elif not label and added.isEmpty():
         return
     store.patch(name, files, clustered(added, *order), label)
+
+
+def _keeping_order(kept: Sequence[DataFrame], added: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first part of the `kept` rows is in order and stays where it is. The rest are sorted with the `added`."""
+    in_order, *moved = kept
+    for rows in moved:
+        added = rows.unionByName(added, allowMissingColumns=True)
+    return in_order.unionByName(clustered(added, *order), allowMissingColumns=True)

@@ -28,7 +28,7 @@ from tieout.operators.skew import join_spread
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, RESULTS, RUNS
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, Tables
-from tieout.transactions import COMPARED, PAIR_IDS, from_bookings, from_lines
+from tieout.transactions import COMPARED, PAIR_IDS, from_bookings, from_lines, narrowed_to
 
 
 def resolve_breaks(
@@ -55,9 +55,10 @@ def resolve_open_breaks(tables: Tables, as_of: date) -> DataFrame:
     breaks = tables.results.where(is_open())
     arrived = cleared_breaks(tables, as_of).selectExpr(RESULTS.key, *PAIR_IDS, "'ARRIVED' AS resolution")
     mismatches = breaks.where("match_status = 'MISMATCH'").select(RESULTS.key, *PAIR_IDS).dropna()
-    with_booking = materialize(_with_side(mismatches, from_bookings(tables.bookings), BOOKINGS.key, "booking"))
+    named = narrowed_to(tables, mismatches)
+    with_booking = materialize(_with_side(mismatches, from_bookings(named.bookings), BOOKINGS.key, "booking"))
     corrected = (
-        _with_side(with_booking, from_lines(tables.lines), LINES.key, "line")
+        _with_side(with_booking, from_lines(named.lines), LINES.key, "line")
         .where(code_of_pair("booking", "line") == "MATCHED")
         .selectExpr(RESULTS.key, *PAIR_IDS, "'CORRECTED' AS resolution")
     )

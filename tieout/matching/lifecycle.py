@@ -13,10 +13,20 @@ from tieout.defaults import AGING_THRESHOLD_DAYS, AS_OF
 from tieout.functions.breaks import days_open, is_aged, is_open
 from tieout.functions.text import is_blank
 from tieout.matching.results import types_by_code
+from tieout.operators.bitmaps import sifted
 from tieout.operators.groups import Groups
 from tieout.schema import RESULTS
+from tieout.sources.scratch import stage
 from tieout.sources.tables import Source, Tables
-from tieout.transactions import EXACT_KEY, IS_BOOKING, PAIR_IDS, all_transactions, by_transaction, pair_by_id
+from tieout.transactions import (
+    EXACT_KEY,
+    IS_BOOKING,
+    PAIR_IDS,
+    all_transactions,
+    by_transaction,
+    narrowed_to,
+    pair_by_id,
+)
 
 
 def apply_adjustments(
@@ -78,10 +88,11 @@ def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
     one_sided = F.expr("(internal_transaction_id IS NULL) <> (external_transaction_id IS NULL)")
     flagged = tables.results.withColumn("waits", is_open() & one_sided)
     named = by_transaction(flagged, "waits", RESULTS.key, "break_open_date")
-    roles = named.groupBy("transaction_id", "side").agg(F.bool_or("waits").alias("waits"))
+    transactions = stage(_sharing_references(tables, flagged.where("waits")))
+    relevant = sifted(named, transactions, ["transaction_id"])
+    roles = relevant.groupBy("transaction_id", "side").agg(F.bool_or("waits").alias("waits"))
 
     # An arrival has no role. Waiting bookings and waiting lines queue separately, each with their arrivals.
-    transactions = all_transactions(tables).where(~is_blank("matching_reference"))
     arrived_side = f"if(waits, if({IS_BOOKING}, '{EXTERNAL}', '{INTERNAL}'), side) AS arrived_side"
     candidates = (
         transactions.join(roles, ["transaction_id", "side"], "left")
@@ -100,6 +111,15 @@ def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def _sharing_references(tables: Tables, results: DataFrame) -> DataFrame:
+    """All transactions of the references in which the results name one, and all of a few other references."""
+    identity = ["transaction_id", "side"]
+    ids = by_transaction(results).distinct()
+    named = all_transactions(narrowed_to(tables, results)).join(ids, identity, "left_semi")
+    transactions = all_transactions(tables).where(~is_blank("matching_reference"))
+    return sifted(transactions, named, ["reference_hash"]).select(*identity, *EXACT_KEY)
+
+
 def flag_aged_breaks(
     spark: SparkSession,
     source: Source,

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tieout.operators.joins import join_summary
+from tieout.operators.bitmaps import Bitmap, are_ids, words_needed
+from tieout.operators.frames import union_all
 from tieout.operators.skew import broadcast_bytes, row_bytes
 
 _CELL_BITS = 13
 _MOST_RANGES = 128
+_ID_BYTES = 32
+_RUN_BITS = 13
+_MOST_OVERLAP = 4
 
 
 @dataclass(frozen=True)
@@ -22,13 +26,13 @@ class KeySet:
     """Some values of key columns, for picking rows from tables that are far larger.
 
     Scans skip the pages that lie outside the values of the first column, if that is an integer. A handful of ids need
-    nothing but that condition. Other `keys` are joined, and broadcast if their measured `size` allows it.
+    nothing but that condition. Other `keys` are broadcast, or their `bitmap` if they are measured to be too large.
     """
 
     columns: list[str]
     nearby: Column
     keys: DataFrame | None = None
-    size: int = 0
+    bitmap: Bitmap | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> KeySet:
@@ -37,11 +41,13 @@ class KeySet:
         is_integer = isinstance(keys.schema[first].dataType, IntegralType)
         if not (some := keys.take(_MOST_RANGES + 1)):
             return cls(keys.columns, F.lit(False))
-        if is_integer and len(columns) == 1 and len(some) <= _MOST_RANGES:
+        if are_ids(keys) and len(some) <= _MOST_RANGES:
             return cls(keys.columns, F.expr(_any_of([f"{first} = {value}L" for (value,) in sorted(set(some))])))
-        size, low, high = keys.agg(F.sum(row_bytes()), F.min(first), F.max(first)).first()
+        measure = F.sum(F.lit(_ID_BYTES) if are_ids(keys) else row_bytes())
+        size, words, low, high = keys.agg(measure, words_needed(keys), F.min(first), F.max(first)).first()
         nearby = _covering(keys, first, low, high) if is_integer else F.lit(True)
-        return cls(keys.columns, nearby, keys, size)
+        bitmap = Bitmap.of(keys, words) if size > broadcast_bytes(rows.sparkSession) else None
+        return cls(keys.columns, nearby, keys, bitmap)
 
     def skipping_by(self, column: str) -> KeySet:
         """The same set, for a table that is sorted by this integer key column within each value of the first."""
@@ -49,15 +55,21 @@ class KeySet:
 
     def within(self, rows: DataFrame) -> DataFrame:
         nearby = rows.where(self.nearby)
+        if self.bitmap:
+            return self.bitmap.within(nearby)
         return nearby if self.keys is None else self._join(nearby, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~self.nearby.eqNullSafe(True)) if self.keys is None else self._join(rows, "left_anti")
+        return union_all(self.parts_outside(rows))
+
+    def parts_outside(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows with none of the keys. The first part is not shuffled, so it keeps their order."""
+        if self.bitmap:
+            return self.bitmap.parts_outside(rows)
+        return [rows.where(~self.nearby.eqNullSafe(True)) if self.keys is None else self._join(rows, "left_anti")]
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size <= broadcast_bytes(rows.sparkSession):
-            return rows.join(F.broadcast(self.keys), self.columns, how).select(*rows.columns)
-        return join_summary(rows, self.keys.distinct(), self.columns, how).select(*rows.columns)
+        return rows.join(F.broadcast(self.keys), self.columns, how).select(*rows.columns)
 
 
 def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -65,6 +77,18 @@ def clustered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def is_clustered(rows: DataFrame, column: str) -> bool:
+    """Whether nine in ten runs of consecutive rows span little more of a numeric column than if they were sorted.
+
+    A table of a few runs never counts as clustered, since sorting it costs next to nothing.
+    """
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS).alias("run")
+    values = rows.select(run, F.col(column).cast("double").alias("value"))
+    spans = values.groupBy("run").agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+    narrow = f"count(*) * percentile_approx(high - low, 0.9) <= {_MOST_OVERLAP} * (max(high) - min(low))"
+    return bool(spans.agg(F.expr(f"count(*) > {2 * _MOST_OVERLAP} AND {narrow}")).first()[0])
+
+
 def covering(rows: DataFrame, column: str) -> Column:
     """A condition on an integer column that holds for all its values in `rows`, and for few others.
 

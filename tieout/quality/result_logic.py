@@ -10,7 +10,7 @@ from tieout.quality.integrity import issue_counts
 from tieout.reports.detail import coded_results, with_transactions
 from tieout.schema import EXCEPTION_TYPES, RESULTS, RUNS
 from tieout.sources.tables import Source, Tables, open_tables
-from tieout.transactions import PAIR_IDS, by_transaction
+from tieout.transactions import PAIR_IDS, by_transaction, narrowed_to
 
 _BOTH_FOUND = "found_booking_id IS NOT NULL AND found_line_id IS NOT NULL"
 _AMOUNT_GAP = "abs(internal_amount - external_amount)"
@@ -111,4 +111,5 @@ def _agreement_with_transactions(tables: Tables) -> DataFrame:
 
 
 def _mismatches(tables: Tables, *codes: str) -> DataFrame:
-    return with_transactions(coded_results(tables).where(F.col("exception_code").isin(*codes)), tables)
+    mismatches = coded_results(tables).where(F.col("exception_code").isin(*codes))
+    return with_transactions(mismatches, narrowed_to(tables, mismatches))

@@ -14,6 +14,7 @@ from tieout.reports import layouts
 from tieout.reports.detail import detail_view
 from tieout.schema import RESULTS
 from tieout.sources.tables import Source, open_tables
+from tieout.transactions import narrowed_to
 
 
 def open_view(detail: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def aged_exceptions(
 
 def open_breaks_worklist(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The numbered queue of all open breaks: by priority, then undated ones, then the oldest first."""
-    return worklist(_detail(spark, source, as_of))
+    tables = open_tables(spark, source)
+    return worklist(detail_view(narrowed_to(tables, tables.results.where(is_open())), as_of))
 
 
 def aged_by_severity(

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tieout.codes import EXTERNAL, INTERNAL
 from tieout.functions.breaks import is_open
 from tieout.functions.text import is_blank
+from tieout.operators.bitmaps import Bitmap, sifted
+from tieout.operators.frames import union_all
 from tieout.operators.groups import Groups
+from tieout.schema import TRANSACTIONS
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
@@ -102,7 +105,18 @@ def settled_ids(results: DataFrame) -> DataFrame:
 
 
 def outstanding(transactions: DataFrame, results: DataFrame) -> DataFrame:
-    return transactions.join(settled_ids(results), ["transaction_id", "side"], "left_anti")
+    """The transactions that are not among the `settled_ids`. Both tables should be cheap to read again."""
+    settled, parts = results.where(~is_open()), []
+    id_type = transactions.schema["transaction_id"].dataType
+    for key, side in zip(PAIR_IDS, (IS_BOOKING, IS_LINE), strict=True):
+        ids = Bitmap.of_ids(settled.select(F.col(key).try_cast(id_type).alias("transaction_id")), "transaction_id")
+        parts += ids.parts_outside(transactions.where(side))
+    return union_all(parts).selectExpr("transaction_id", "side", "* EXCEPT (transaction_id, side)")
+
+
+def narrowed_to(tables: Tables, results: DataFrame) -> Tables:
+    """The tables for looking up what some results name: most other bookings and lines are dropped as they are read."""
+    return tables.replacing(**{side.name: sifted(tables[side.name], results, [side.key]) for side in TRANSACTIONS})
 
 
 def with_stray_flag(transactions: DataFrame) -> DataFrame:
