@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import awkward, rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, values
-from tests.support.plans import intermediate_frames, rows_scanned
+from tests.support.long_history import FIRST_ID, PAIRS, with_long_history
+from tests.support.plans import intermediate_frames, rows_scanned, rows_shuffled
 from tests.support.rows import booking, day, line, result, staged
 from tests.support.stops import stopped_after_writing
 from tieout import ingest, matching, plans, reports
@@ -122,6 +123,19 @@ def test_a_change_in_a_huge_account_reads_and_rewrites_little_of_its_backlog(spa
         assert store.read(name).count() == 29_998 and len(before - set(store.read(name).inputFiles())) <= 2
 
 
+def test_a_delivery_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tables_of, target, configure):
+    corrected = staged(booking(FIRST_ID, f"{FIRST_ID:X}", 7))
+    source = with_long_history(spark, tables_of, staged_internal_transactions=corrected)
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    with intermediate_frames(type(source.results), steps := []):
+        changes = plans.incremental_close(spark, source, target)
+    expected = [("AMOUNT_MISMATCH", 0, 1), ("MATCHED", 1, 0)]
+    assert sorted(values(changes, "exception_code", "count_before", "count_after")) == expected
+    assert Tables(spark, target).results.count() == PAIRS
+    configure("spark.sql.adaptive.enabled", "false")
+    assert sum(map(rows_shuffled, steps)) < PAIRS / 10
+
+
 def test_what_other_jobs_merged_since_the_close_is_reconciled_too(spark, tables_of, target):
     source = tables_of(
         internal_transactions=[booking(1), booking(2, "B", 2)],

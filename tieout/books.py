@@ -132,7 +132,7 @@ class Books:
         """Remove the rows with the keys of `removed`, and add others. The first time, the source's table is copied."""
         keys, order = KeySet.of(removed, [table.key]), [is_open(), table.key] if table is RESULTS else [table.key]
         if self.store.has(table.name):
-            update_rows(self.store, table.name, added, keys, order, label)
+            update_rows(self.store, table.name, added, keys, order, label, is_open() if table is RESULTS else None)
             return
         source = self.source[table.name].select(*table.columns)
         if table is not RESULTS and is_clustered(source, table.key):
@@ -172,16 +172,28 @@ def outcome_of_merges(changes: DataFrame, table: Table) -> DataFrame:
 
 
 def update_rows(
-    store: Store, name: str, added: DataFrame, removed: KeySet, order: Sequence[Column | str], label: str = ""
+    store: Store,
+    name: str,
+    added: DataFrame,
+    removed: KeySet,
+    order: Sequence[Column | str],
+    label: str = "",
+    apart: Column | None = None,
 ) -> None:
-    """Rewrite, in the given order, only those files of a stored table that hold a row to be removed."""
+    """Rewrite only those files of a stored table that hold a row to be removed.
+
+    Their other rows keep the order that they have, and the added ones are sorted. Of the rows that stay, those which
+    meet the condition `apart` get files of their own.
+    """
     located = store.read(name, added.schema).select(*removed.columns, file_of_row().alias("file"))
     files = [row.file for row in removed.within(located).select("file").distinct().collect()]
     if files:
-        added = added.unionByName(removed.outside(store.read_files(name, files, added.schema)))
-    elif not label and added.isEmpty():
-        return
-    store.patch(name, files, clustered(added, *order), label)
+        kept, *moved = removed.parts_outside(store.read_files(name, files, added.schema))
+        if apart is not None:
+            kept = kept.where(~apart | apart.isNull()).union(kept.where(apart))
+        store.patch(name, files, _keeping_order([kept, *moved], added, order), label)
+    elif label or not added.isEmpty():
+        store.patch(name, files, clustered(added, *order), label)
 
 
 def _keeping_order(kept: Sequence[DataFrame], added: DataFrame, order: Sequence[Column | str]) -> DataFrame:

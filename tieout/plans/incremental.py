@@ -40,6 +40,7 @@ from tieout.reports.summaries import monthly_summary, revised_monthly_summary
 from tieout.schema import BOOKINGS, EXCEPTION_TYPES, LINES, RESULTS, RUNS, TRANSACTIONS
 from tieout.session import run_together
 from tieout.sources.scratch import stage
+from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import PAIR_IDS, all_transactions, both_sides, by_transaction, outstanding
 
@@ -86,14 +87,18 @@ def incremental_close(
     is_undisturbed, revision = close.is_undisturbed(), books.store.revision()
 
     with books.changing(strict) as pending:
-        least_free_id = _prepare_open_items(pending, is_undisturbed)
-        merge_staged_transactions(pending, as_of, open_tables(spark, delivery) if delivery else None)
+        delivered = open_tables(spark, delivery) if delivery else None
+        preparations = {
+            "items": partial(_prepare_open_items, books.tables, pending.store, is_undisturbed),
+            "merge": partial(merge_staged_transactions, pending, as_of, delivered),
+        }
+        least_free_id = run_together(spark, preparations)["items"]
         withdrawn = overturned_matches(pending, revision if is_undisturbed else 0).select(*RESULTS.columns)
         withdrawn_ids = KeySet.of(withdrawn, [RESULTS.key])
         tables = pending.tables.replacing(reconciliation_results=withdrawn_ids.outside(pending.current(RESULTS)))
 
         merged = (pending.changes(table).where(F.col("revision") > revision) for table in TRANSACTIONS)
-        stale, fresh = _touched_items(books.tables, tables, *merged, withdrawn, withdrawn_ids)
+        stale, fresh = _touched_items(books.tables, *merged, withdrawn, withdrawn_ids)
         items, breaks = OpenItems.after(pending.store, stale, fresh), tables.results.where(is_open())
         core, context = _within_reach(items) if is_undisturbed else (None, items.whole())
         outcomes = match(context.select(*fresh.columns))
@@ -116,36 +121,42 @@ def incremental_close(
         return written["changes"]
 
 
-def _prepare_open_items(books: Books, is_undisturbed: bool) -> int:
+def _prepare_open_items(tables: Tables, store: Store, is_undisturbed: bool) -> int:
     """List the outstanding transactions, unless the last close has. Returns an id below which none is free."""
-    close, _, first_id = open_items_label(books.store).rpartition(".")
-    if is_undisturbed and close == books.store.labels(RESULTS.name)[-1]:
+    close, _, first_id = open_items_label(store).rpartition(".")
+    if is_undisturbed and close == store.labels(RESULTS.name)[-1]:
         return int(first_id)
-    tables = books.tables
-    list_open_items(books.store, outstanding(all_transactions(tables), tables.results))
+    list_open_items(store, outstanding(all_transactions(tables), tables.results))
     return 1
 
 
 def _touched_items(
     before: Tables,
-    after: Tables,
     merged_bookings: DataFrame,
     merged_lines: DataFrame,
     withdrawn: DataFrame,
     withdrawn_ids: KeySet,
 ) -> tuple[DataFrame, DataFrame]:
-    """Of the transactions that were merged or have lost a match, those that were outstanding and those that are."""
+    """Of the transactions that were merged or have lost a match, those that were outstanding and those that are.
+
+    They are looked up once, as they were. The merged changes tell how they are now.
+    """
     bookings, lines = (
         KeySet.of(merged.select(table.key).union(withdrawn.select(table.key)), [table.key])
         for table, merged in ((BOOKINGS, merged_bookings), (LINES, merged_lines))
     )
     settling = before.results.where(~is_open()).select(RESULTS.key, *PAIR_IDS, "break_status")
     settling = stage(naming(settling, bookings, lines))
+    were = stage(both_sides(bookings.within(before.bookings), lines.within(before.lines)))
+    changed = both_sides(merged_bookings.select("now.*"), merged_lines.select("now.*"))
+    are = were.join(changed, ["side", "transaction_id"], "left_anti").unionByName(changed)
 
-    def items(tables: Tables, results: DataFrame) -> DataFrame:
-        return stage(outstanding(both_sides(bookings.within(tables.bookings), lines.within(tables.lines)), results))
+    def items(transactions: DataFrame, results: DataFrame) -> DataFrame:
+        return stage(outstanding(transactions, results))
 
-    return items(before, settling), items(after, withdrawn_ids.outside(settling))
+    steps = {"stale": partial(items, were, settling), "fresh": partial(items, are, withdrawn_ids.outside(settling))}
+    found = run_together(before.spark, steps)
+    return found["stale"], found["fresh"]
 
 
 def _within_reach(items: OpenItems) -> tuple[list[KeySet], DataFrame]:
