@@ -2,11 +2,12 @@
 
 import io
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _UNSCALABLE = {
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -62,3 +63,22 @@ def intermediate_frames(frame_type: type[DataFrame], seen: list[DataFrame]) -> I
 
     with patch.multiple(frame_type, checkpoint=noting(checkpoint), write=property(noting(write))):
         yield
+
+
+@contextmanager
+def counting_scans(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Once the block ends, tells how often its writes, checkpoints and collects scanned each table."""
+    frame_type, frames, scans = type(spark.range(0)), [], Counter()
+    collect = frame_type.collect
+
+    def noted(frame):
+        frames.append(frame)
+        return collect(frame)
+
+    with intermediate_frames(frame_type, frames), patch.object(frame_type, "collect", noted):
+        yield scans
+    for frame in frames:
+        leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                scans.update(re.findall(r"/(\w+)(?:\.parquet$|/\d{8}-)", leaf.relation().inputFiles()[0]))

@@ -84,7 +84,7 @@ def reopen_changed_matches(
     """
     with Books.open(spark, source, target).changing(strict) as books:
         merge_feed(books)
-        tables, store, overturned = books.tables, books.store, overturned_matches(books)
+        tables, store, overturned = books.tables, books.store, overturned_matches(books).matches
         breaks = _as_breaks(overturned, as_of)
         typed = breaks.join(types_by_code(tables.exception_types), "exception_code", "left")
         new = with_result_ids(typed, next_result_id(tables, store))

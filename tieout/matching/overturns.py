incremental_close: stop rescanning the results and the ledger

Symptom: A close and its delivery scanned the results again for each side's ids and for each logic check, and looked the touched transactions up in both ledgers twice.
Evidence: On ten times sf0.1, Spark's event log shows 54,039,043 rows read in 320 scans and 397 stages. That is a local run; on three executors the job ran out of its 1,500 MB of Spark driver memory before this size, so it was not measured there.
Fix: Reuse what has been read. One scan gives both sides' settled ids, one finds the results naming either side, one feeds all logic checks, and touched transactions come from the change log and the lookup already made. The searches for a free id and for wide differences now skip files. Other jobs with these steps change in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1947 -> 1825 s, shuffle 2.62 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 8.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 8882 -> 6852 s, shuffle 18.86 -> 18.94 GB, spill 0.00 -> 0.00 GB, read 54.08 -> 48.18 GB, longest task 33 -> 53 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2367 -> 2330 s, shuffle 3.96 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 11.59 -> 10.50 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +18,53 @@ from tieout.transactions import COMPARED, PAIR_IDS, agree
 _COMPARED_COLUMNS = {BOOKINGS: list(COMPARED), LINES: list(COMPARED.values())}
 
 
-def overturned_matches(books: Books, since_revision: int = 0) -> DataFrame:
+class Overturns(NamedTuple):
+    """Overturned matches, and the current bookings and lines that were looked up, among them all that those name."""
+
+    matches: DataFrame
+    bookings: DataFrame
+    lines: DataFrame
+
+
+def overturned_matches(books: Books, since_revision: int = 0, further: Sequence[str] = ()) -> Overturns:
     """The MATCHED results whose two sides agreed before some merge after `since_revision`, and disagree now.
 
     Adds the current `booking` and `line`, the booking as it `was` when they last agreed, and the `message_id` with
     which the feed last changed it, if it did. Only the results and transactions that the merges touch are joined.
+    Those transactions are returned too, with their compared columns and any `further` ones that they have.
     """
     tables = books.tables
     past = {table: stage(_past_states(books.changes(table), table, since_revision)) for table in TRANSACTIONS}
     matches = tables.results.where("match_status = 'MATCHED'").dropna(subset=PAIR_IDS).select(*RESULTS.columns)
-    touched = rows = stage(naming(matches, *(KeySet.of(past[table], [table.key]) for table in TRANSACTIONS)))
-    for table, name in ((BOOKINGS, "booking"), (LINES, "line")):
-        named = KeySet.of(touched, [table.key]).within(tables[table.name])
-        sides = named.select(table.key, F.struct(*_COMPARED_COLUMNS[table]).alias(name))
+    touched = stage(naming(matches, *(KeySet.of(past[table], [table.key]) for table in TRANSACTIONS)))
+    named = {table: stage(_named_by(touched, tables[table.name], table, further)) for table in TRANSACTIONS}
+
+    def with_side(results: DataFrame, table: Table, name: str) -> DataFrame:
+        sides = named[table].select(table.key, F.struct(*_COMPARED_COLUMNS[table]).alias(name))
         sides = sides.join(past[table].withColumnRenamed("past", f"past_{name}"), table.key, "left")
-        rows = stage(join_spread(rows, sides, [table.key], RESULTS.key))
+        return join_spread(results, sides, [table.key], RESULTS.key)
 
+    rows = with_side(stage(with_side(touched, BOOKINGS, "booking")), LINES, "line")
     revisions = F.concat(*(F.coalesce(f"past_{name}.revision", F.array()) for name in ("booking", "line")))
     agreed = F.array_max(F.filter(revisions, lambda at: agree(_before("booking", at), _before("line", at))))
     overturned = rows.where(~agree("booking", "line")).withColumn("agreed", agreed).where("agreed IS NOT NULL")
     last_message = F.try_element_at("past_booking", F.lit(-1))[LEDGER_FEED.key].alias(LEDGER_FEED.key)
     was = _before("booking", F.col("agreed")).alias("was")
-    return stage(overturned.select(*RESULTS.columns, "booking", "line", was, last_message))
+    found = stage(overturned.select(*RESULTS.columns, "booking", "line", was, last_message))
+    return Overturns(found, named[BOOKINGS], named[LINES])
 
 
 def naming(results: DataFrame, bookings: KeySet, lines: KeySet) -> DataFrame:
     """The results that name one of the bookings or one of the lines, each once."""
-    return bookings.within(results).unionByName(bookings.outside(lines.within(results)))
+    if not (bookings.can_mark and lines.can_mark):
+        return bookings.within(results).unionByName(bookings.outside(lines.within(results)))
+    marked = lines.marked(bookings.marked(results.where(bookings.nearby | lines.nearby), "_booking"), "_line")
+    return marked.where("_booking OR _line").select(*results.columns)
+
+
+def _named_by(results: DataFrame, transactions: DataFrame, table: Table, further: Sequence[str]) -> DataFrame:
+    wanted = [table.key, *_COMPARED_COLUMNS[table], *(name for name in further if name in table.columns)]
+    return KeySet.of(results, [table.key]).within(transactions.select(*wanted))
 
 
 def _past_states(changes: DataFrame, table: Table, since_revision: int) -> DataFrame:

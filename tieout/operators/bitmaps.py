@@ -6,7 +6,7 @@ Each key is one bit in a table of 64-bit words. That table is bounded by `broadc
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from tieout.operators.joins import join_summary
 from tieout.operators.skew import broadcast_bytes
+from tieout.sources.scratch import stage
 
 _WORD_BYTES = 16
 
@@ -30,6 +31,7 @@ class Bitmap:
     word: str
     bit: str
     is_exact: bool
+    staged_words: DataFrame | None = None
 
     @classmethod
     def of(cls, keys: DataFrame, words: int | None = None) -> Bitmap:
@@ -44,10 +46,22 @@ class Bitmap:
         return cls(keys, f"pmod(xxhash64({block}), {most_words}L)", bit, False)
 
     @classmethod
-    def of_ids(cls, rows: DataFrame, column: str) -> Bitmap:
-        """Measure the ids first, which reads them once more."""
-        ids = rows.select(column).dropna()
-        return cls.of(ids, ids.agg(words_needed(ids)).first()[0])
+    def of_ids(cls, rows: DataFrame, column: str) -> list[Bitmap]:
+        """A bitmap of each column of `rows`, for testing the ids in `column`. All have that column's type.
+
+        One scan stages the words of them all. Only a bitmap that is too large to be exact reads the rows again.
+        """
+        each = {name: rows.select(F.col(name).alias(column)).dropna() for name in rows.columns}
+        ids = rows.unpivot([], rows.columns, "_of", column).dropna()
+        exact = cls.of(ids.select(column), words=0)
+        if not exact.is_exact:
+            return [cls.of(keys) for keys in each.values()]
+        words = stage(exact._words_of(ids, "_of"))
+        sizes, bitmaps = dict(words.groupBy("_of").count().collect()), []
+        for name, keys in each.items():
+            bitmap, own = cls.of(keys, sizes.get(name, 0)), words.where(F.col("_of") == name).drop("_of")
+            bitmaps.append(replace(bitmap, staged_words=own) if bitmap.is_exact else bitmap)
+        return bitmaps
 
     def within(self, rows: DataFrame) -> DataFrame:
         passed = self.test(rows, "left_semi")
@@ -60,10 +74,17 @@ class Bitmap:
 
     def test(self, rows: DataFrame, how: str) -> DataFrame:
         """The rows whose bit is set (left_semi), or the others (left_anti)."""
-        bits = F.expr(f"bit_or(shiftleft(1L, {self.bit})) AS _bits")
-        words = self.keys.groupBy(F.expr(f"{self.word} AS _word")).agg(bits)
+        words = self._words_of(self.keys) if self.staged_words is None else self.staged_words
         return rows.join(F.broadcast(words), F.expr(f"{self.word} = _word AND getbit(_bits, {self.bit}) = 1"), how)
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether each row's bit is set."""
+        return self.test(rows, "left").select(*rows.columns, F.isnotnull("_word").alias(name))
+
+    def _words_of(self, keys: DataFrame, *apart_by: str) -> DataFrame:
+        bits = F.expr(f"bit_or(shiftleft(1L, {self.bit})) AS _bits")
+        return keys.groupBy(*apart_by, F.expr(f"{self.word} AS _word")).agg(bits)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return join_summary(rows, self.keys.distinct(), self.keys.columns, how).select(*rows.columns)
 

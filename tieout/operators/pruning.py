@@ -19,6 +19,7 @@ _MOST_RANGES = 128
 _ID_BYTES = 32
 _RUN_BITS = 13
 _MOST_OVERLAP = 4
+_HASH_BOUNDS = (-(2**63), 2**63 - 1)
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,25 @@ class KeySet:
         return cls(keys.columns, nearby, keys, bitmap)
 
     def skipping_by(self, column: str) -> KeySet:
-        """The same set, for a table that is sorted by this integer key column within each value of the first."""
-        return self if self.keys is None else replace(self, nearby=self.nearby & covering(self.keys, column))
+        """The same set, for a table that is sorted by this key column within each value of the first.
+
+        The column is a 64-bit hash, so its bounds need no measuring.
+        """
+        if self.keys is None:
+            return self
+        return replace(self, nearby=self.nearby & _covering(self.keys, column, *_HASH_BOUNDS))
+
+    @property
+    def can_mark(self) -> bool:
+        """Whether the keys are of one column, and each row can be tested for them where it lies."""
+        return len(self.columns) == 1 and (self.bitmap is None or self.bitmap.is_exact)
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true just on the rows with one of the keys. For a set that `can_mark`."""
+        if self.bitmap:
+            return self.bitmap.marked(rows, name)
+        has_key = self.nearby if self.keys is None else F.col(self.columns[0]).isin(F.broadcast(self.keys))
+        return rows.withColumn(name, has_key)
 
     def within(self, rows: DataFrame) -> DataFrame:
         nearby = rows.where(self.nearby)

@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,11 @@ from tieout.matching.results import (
     reconcile,
     with_result_ids,
 )
+from tieout.operators.numbering import next_free_id
 from tieout.quality.result_logic import result_logic_summary
 from tieout.reports.listings import open_breaks_worklist
 from tieout.reports.summaries import exception_summary, monthly_summary
-from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, MONEY, RESULTS, RUNS
+from tieout.schema import ADJUSTMENTS, BOOKINGS, EXCEPTION_TYPES, LINES, RESULTS, RUNS
 from tieout.session import run_together
 from tieout.sources.store import Store, file_of_row
 from tieout.sources.tables import Source, Tables
@@ -49,6 +51,7 @@ log = logging.getLogger(__name__)
 PROVENANCE = {"exception_code": "string", "prior_count": "bigint", "notes_result_id": "bigint"}
 
 _MATCHED_INPUTS = [table.name for table in (BOOKINGS, LINES, RUNS, EXCEPTION_TYPES)]
+_LARGEST_MONEY = Decimal("9999999999999999.99")
 
 
 class SupersededCloseError(RuntimeError):
@@ -155,8 +158,13 @@ class Close:
             "adjusted", lambda: close_adjusted_breaks(open_breaks(tables), tables.adjustments, as_of)
         ).select(*RESULTS.columns)
         before = tables.replacing(reconciliation_results=settled.union(adjusted))
-        new = stages.once("reconciled", lambda: with_result_ids(reconcile(before), next_result_id(tables, store)))
 
+        def reconciled() -> DataFrame:
+            # No id up to that of the newest break is free, so the search skips the results before it.
+            first_id = next_result_id(tables, store, next_free_id(adjusted, RESULTS.key))
+            return with_result_ids(reconcile(before), first_id)
+
+        new = stages.once("reconciled", reconciled)
         history = adjusted.where(is_open()).withColumn("replaced_on", F.lit(as_of))
         writes = {
             "history": partial(store.append, REPLACED_RESULTS, history),
@@ -182,7 +190,8 @@ def _replace_open_results(books: Books, adjusted: DataFrame, added: DataFrame, l
 
 
 def report_wide_differences(store: Store, new: DataFrame) -> None:
-    too_wide = new.where(f"amount_difference IS NOT NULL AND try_cast(amount_difference AS {MONEY}) IS NULL")
+    # Bounds on the bare column reach the scan, which then skips the files without such a difference.
+    too_wide = new.where(~F.col("amount_difference").between(-_LARGEST_MONEY, _LARGEST_MONEY))
     if count := too_wide.count():
         store.append(WIDE_DIFFERENCES, too_wide.select(RESULTS.key, *PAIR_IDS, "amount_difference"))
         log.warning("%d amount differences do not fit the results table. They are in wide_differences.", count)

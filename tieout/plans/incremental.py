@@ -22,7 +22,7 @@ from tieout.codes import EXTERNAL, INTERNAL
 from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open
 from tieout.ingest.staged import merge_staged_transactions
-from tieout.matching.overturns import naming, overturned_matches
+from tieout.matching.overturns import Overturns, naming, overturned_matches
 from tieout.matching.results import (
     OVERTURNED_RESULTS,
     REPLACED_RESULTS,
@@ -33,6 +33,7 @@ from tieout.matching.results import (
     with_result_ids,
 )
 from tieout.matching.rules import match
+from tieout.operators.numbering import next_free_id
 from tieout.operators.pruning import KeySet
 from tieout.plans.close import PROVENANCE, Close, period_close, report_wide_differences
 from tieout.plans.open_items import OpenItems, list_open_items, open_items_label
@@ -42,7 +43,7 @@ from tieout.session import run_together
 from tieout.sources.scratch import stage
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, Tables, open_tables
-from tieout.transactions import PAIR_IDS, all_transactions, both_sides, by_transaction, outstanding
+from tieout.transactions import PAIR_IDS, UNCOMPARED, all_transactions, both_sides, by_transaction, outstanding
 
 MONTHLY_SUMMARY = "monthly_summary"
 RESULT_CHANGES = "result_changes"
@@ -93,12 +94,13 @@ def incremental_close(
             "merge": partial(merge_staged_transactions, pending, as_of, delivered),
         }
         least_free_id = run_together(spark, preparations)["items"]
-        withdrawn = overturned_matches(pending, revision if is_undisturbed else 0).select(*RESULTS.columns)
+        overturns = overturned_matches(pending, revision if is_undisturbed else 0, UNCOMPARED)
+        withdrawn = overturns.matches.select(*RESULTS.columns)
         withdrawn_ids = KeySet.of(withdrawn, [RESULTS.key])
         tables = pending.tables.replacing(reconciliation_results=withdrawn_ids.outside(pending.current(RESULTS)))
 
         merged = (pending.changes(table).where(F.col("revision") > revision) for table in TRANSACTIONS)
-        stale, fresh = _touched_items(books.tables, *merged, withdrawn, withdrawn_ids)
+        stale, fresh = _touched_items(books.tables, *merged, overturns, withdrawn_ids)
         items, breaks = OpenItems.after(pending.store, stale, fresh), tables.results.where(is_open())
         core, context = _within_reach(items) if is_undisturbed else (None, items.whole())
         outcomes = match(context.select(*fresh.columns))
@@ -110,7 +112,7 @@ def incremental_close(
 
         before = stage(_described(old.unionByName(withdrawn), pending))
         label = Close("incremental", pending, as_of).label()
-        first_id = next_result_id(pending.tables, pending.store, least_free_id)
+        first_id = next_result_id(pending.tables, pending.store, max(least_free_id, next_free_id(before, RESULTS.key)))
         writes = {
             "results": partial(_replace_results, pending, before, withdrawn_ids, new, first_id, as_of, label),
             "items": partial(items.update, settled, f"{label}.{first_id}"),
@@ -134,22 +136,26 @@ def _touched_items(
     before: Tables,
     merged_bookings: DataFrame,
     merged_lines: DataFrame,
-    withdrawn: DataFrame,
+    overturns: Overturns,
     withdrawn_ids: KeySet,
 ) -> tuple[DataFrame, DataFrame]:
     """Of the transactions that were merged or have lost a match, those that were outstanding and those that are.
 
-    They are looked up once, as they were. The merged changes tell how they are now.
+    The ledger is not read again. The changes tell how the merged ones were and are, and `overturns` has the others.
     """
     bookings, lines = (
-        KeySet.of(merged.select(table.key).union(withdrawn.select(table.key)), [table.key])
+        KeySet.of(merged.select(table.key).union(overturns.matches.select(table.key)), [table.key])
         for table, merged in ((BOOKINGS, merged_bookings), (LINES, merged_lines))
     )
     settling = before.results.where(~is_open()).select(RESULTS.key, *PAIR_IDS, "break_status")
     settling = stage(naming(settling, bookings, lines))
-    were = stage(both_sides(bookings.within(before.bookings), lines.within(before.lines)))
-    changed = both_sides(merged_bookings.select("now.*"), merged_lines.select("now.*"))
-    are = were.join(changed, ["side", "transaction_id"], "left_anti").unionByName(changed)
+    replaced, changed = (
+        both_sides(*(merged.where(F.isnotnull(row)).select(f"{row}.*") for merged in (merged_bookings, merged_lines)))
+        for row in ("was", "now")
+    )
+    named = both_sides(bookings.within(overturns.bookings), lines.within(overturns.lines))
+    unchanged = stage(named.join(changed, ["side", "transaction_id"], "left_anti"))
+    were, are = unchanged.unionByName(replaced), unchanged.unionByName(changed)
 
     def items(transactions: DataFrame, results: DataFrame) -> DataFrame:
         return stage(outstanding(transactions, results))

@@ -75,7 +75,9 @@ class OpenItems:
 
     def update(self, settled: DataFrame, label: str) -> None:
         """Store this state without the `settled` items, rewriting only the files from which an item goes."""
-        gone = stage(self.stale.select(*_POINTER).union(settled.select(*_POINTER)))
+        # Under a repeated id, one stored item may equal the fresh one already. It goes with the stale ones.
+        renewed = self.stale_ids.within(self.fresh)
+        gone = stage(union_all(items.select(*_POINTER) for items in (self.stale, renewed, settled)))
         added = stage(self.fresh.join(settled, _IDENTITY, "left_anti").select(*self.fresh.columns))
 
         def rewrite(link: str) -> None:

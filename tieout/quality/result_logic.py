@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.breaks import is_closed, is_open, match_status_of
 from tieout.quality.integrity import issue_counts
 from tieout.reports.detail import coded_results, with_transactions
 from tieout.schema import EXCEPTION_TYPES, RESULTS, RUNS
+from tieout.sources.scratch import stage
 from tieout.sources.tables import Source, Tables, open_tables
 from tieout.transactions import PAIR_IDS, by_transaction, narrowed_to
 
@@ -20,17 +24,26 @@ _DAY_GAP = "abs(datediff(internal_settlement_date, external_value_date))"
 _WRONG_AMOUNT = f"{_BOTH_FOUND} AND NOT abs(amount_difference) <=> {_AMOUNT_GAP}"
 _WRONG_DAYS = f"{_BOTH_FOUND} AND NOT date_difference_days <=> {_DAY_GAP}"
 
+_CHECKED_AGAINST_TRANSACTIONS = ("AMOUNT_MISMATCH", "DATE_MISMATCH", "REFERENCE_MISMATCH")
+
 
 def result_logic_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The thirteen consistency checks on stored results, each with its number of offending results."""
+    """The thirteen consistency checks on stored results, each with its number of offending results.
+
+    The results are read once, for those that can count in any check.
+    """
     tables = open_tables(spark, source)
-    return _own_consistency(tables).union(_agreement_with_transactions(tables)).orderBy("validation_check")
+    can_count = reduce(or_, _own_checks().values(), F.col("exception_code").isin(*_CHECKED_AGAINST_TRANSACTIONS))
+    checked = [name for name in RESULTS.columns if name not in ("notes", "created_at")]
+    suspects = stage(coded_results(tables, "left").where(can_count).select(*checked, "exception_code"))
+    return _own_consistency(suspects).union(_agreement_with_transactions(suspects, tables)).orderBy("validation_check")
 
 
 def amount_difference_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Amount mismatches whose stored difference is missing or isn't that of their two transactions."""
+    tables = open_tables(spark, source)
     return (
-        _mismatches(open_tables(spark, source), "AMOUNT_MISMATCH")
+        _mismatches(coded_results(tables), tables, "AMOUNT_MISMATCH")
         .where(_WRONG_AMOUNT)
         .selectExpr(
             RESULTS.key,
@@ -46,8 +59,9 @@ def amount_difference_errors(spark: SparkSession, source: Source) -> DataFrame:
 
 def date_difference_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Date mismatches whose stored gap is missing or isn't that between their two transactions."""
+    tables = open_tables(spark, source)
     return (
-        _mismatches(open_tables(spark, source), "DATE_MISMATCH")
+        _mismatches(coded_results(tables), tables, "DATE_MISMATCH")
         .where(_WRONG_DAYS)
         .selectExpr(
             RESULTS.key,
@@ -78,13 +92,16 @@ def double_counted_transactions(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def _own_consistency(tables: Tables) -> DataFrame:
+def _own_consistency(coded: DataFrame) -> DataFrame:
+    return issue_counts(coded, **_own_checks())
+
+
+def _own_checks() -> dict[str, Column]:
     matched = F.expr("match_status = 'MATCHED'")
     one_sided = F.expr("internal_transaction_id IS NULL OR external_transaction_id IS NULL")
     opened, resolved = F.col("break_open_date"), F.col("break_resolved_date")
     due_status = match_status_of(F.col("exception_code"))
-    return issue_counts(
-        tables.results.join(tables.exception_types, EXCEPTION_TYPES.key, "left"),
+    return dict(
         open_or_escalated_break_missing_open_date=is_open() & opened.isNull(),
         resolved_or_closed_break_missing_resolved_date=is_closed() & resolved.isNull(),
         resolved_date_before_open_date=resolved < opened,
@@ -98,8 +115,8 @@ def _own_consistency(tables: Tables) -> DataFrame:
     )
 
 
-def _agreement_with_transactions(tables: Tables) -> DataFrame:
-    mismatches = _mismatches(tables, "AMOUNT_MISMATCH", "DATE_MISMATCH", "REFERENCE_MISMATCH")
+def _agreement_with_transactions(coded: DataFrame, tables: Tables) -> DataFrame:
+    mismatches = _mismatches(coded, tables, *_CHECKED_AGAINST_TRANSACTIONS)
     return issue_counts(
         mismatches.join(tables.runs.selectExpr(RUNS.key, "true AS run_exists"), RUNS.key, "left"),
         amount_mismatch_difference_incorrect=F.expr(f"exception_code = 'AMOUNT_MISMATCH' AND {_WRONG_AMOUNT}"),
@@ -110,6 +127,6 @@ def _agreement_with_transactions(tables: Tables) -> DataFrame:
     )
 
 
-def _mismatches(tables: Tables, *codes: str) -> DataFrame:
-    mismatches = coded_results(tables).where(F.col("exception_code").isin(*codes))
+def _mismatches(coded: DataFrame, tables: Tables, *codes: str) -> DataFrame:
+    mismatches = coded.where(F.col("exception_code").isin(*codes))
     return with_transactions(mismatches, narrowed_to(tables, mismatches))

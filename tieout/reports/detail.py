@@ -48,9 +48,9 @@ _REFERENCE_STATUS = """CASE
     ELSE 'REFERENCE_MISMATCH' END"""
 
 
-def coded_results(tables: Tables) -> DataFrame:
-    """Results whose exception type exists, with its code, name and priority."""
-    return tables.results.join(tables.exception_types, EXCEPTION_TYPES.key)
+def coded_results(tables: Tables, how: str = "inner") -> DataFrame:
+    """Results whose exception type exists, with its code, name and priority. A left join keeps the others too."""
+    return tables.results.join(tables.exception_types, EXCEPTION_TYPES.key, how)
 
 
 def reportable_results(tables: Tables) -> DataFrame:

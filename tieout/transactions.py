@@ -40,6 +40,8 @@ COMPARED = {
     "settlement_date": "value_date",
     "transaction_type": "transaction_type",
 }
+# What `both_sides` reads besides those and the ids.
+UNCOMPARED = ("transaction_reference", "external_reference", "fund_id", "statement_reference", "created_at")
 
 _SHARED = (
     "xxhash64(account_id, matching_reference) AS reference_hash",
@@ -106,10 +108,9 @@ def settled_ids(results: DataFrame) -> DataFrame:
 
 def outstanding(transactions: DataFrame, results: DataFrame) -> DataFrame:
     """The transactions that are not among the `settled_ids`. Both tables should be cheap to read again."""
-    settled, parts = results.where(~is_open()), []
-    id_type = transactions.schema["transaction_id"].dataType
-    for key, side in zip(PAIR_IDS, (IS_BOOKING, IS_LINE), strict=True):
-        ids = Bitmap.of_ids(settled.select(F.col(key).try_cast(id_type).alias("transaction_id")), "transaction_id")
+    id_type, parts = transactions.schema["transaction_id"].dataType, []
+    settled = results.where(~is_open()).select(*(F.col(key).try_cast(id_type).alias(key) for key in PAIR_IDS))
+    for ids, side in zip(Bitmap.of_ids(settled, "transaction_id"), (IS_BOOKING, IS_LINE), strict=True):
         parts += ids.parts_outside(transactions.where(side))
     return union_all(parts).selectExpr("transaction_id", "side", "* EXCEPT (transaction_id, side)")
 
