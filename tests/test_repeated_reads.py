@@ -7,8 +7,9 @@ import pytest
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, values
 from tests.support.plans import counting_scans
-from tests.support.rows import booking, line, result, staged
+from tests.support.rows import booking, day, line, result, staged
 from tieout import plans, quality
+from tieout.matching.corrections import resolve_open_breaks
 from tieout.matching.overturns import naming
 from tieout.operators.pruning import KeySet
 from tieout.operators.skew import BROADCAST_BYTES_SETTING
@@ -99,3 +100,23 @@ def test_only_differences_beyond_the_largest_amount_are_wide(spark, target):
     new = stage(spark.createDataFrame([(key, 1, 1, amount) for key, amount in enumerate(amounts)], schema))
     report_wide_differences(store := Store(spark, target), new)
     assert sorted(values(store.read("wide_differences"), RESULTS.key)) == [3, 4]
+
+
+def test_arrivals_and_corrections_share_one_read_of_the_backlog(spark, tables_of):
+    waiting, mismatch = result(1, "UNMATCHED_INTERNAL", 1, None), result(2, "AMOUNT_MISMATCH", 2, 2)
+    odd = [
+        result(3, "UNMATCHED_INTERNAL", 3, None),
+        result(4, "UNMATCHED_EXTERNAL", None, None),
+        result(5, "AMOUNT_MISMATCH", 2, 99),
+        result(None, "DATE_MISMATCH", 2, 2),
+    ]
+    source = tables_of(
+        internal_transactions=[booking(1, "A"), booking(2, "B"), booking(2, "B"), booking(3, None), booking(None)],
+        external_transactions=[line(1, "A"), line(2, "B"), line(3, None)],
+        reconciliation_results=[waiting, waiting, mismatch, *odd, result(6, "MATCHED", 8, 8)],
+    )
+    with counting_scans(spark) as scans:
+        found = values(resolve_open_breaks(Tables(spark, source), day(9)), RESULTS.key, *PAIR_IDS, "resolution")
+    unresolved = [(3, 3, None, None), (4, None, None, None), (5, 2, 99, None), (None, 2, 2, None)]
+    assert_same_rows(found, [*[(1, 1, 1, "ARRIVED")] * 4, *[(2, 2, 2, "CORRECTED")] * 2, *unresolved])
+    assert [scans[table.name] for table in (RESULTS, BOOKINGS, LINES)] == [2, 2, 2]

@@ -12,7 +12,7 @@ from tieout.defaults import AS_OF
 from tieout.functions.breaks import is_open, match_status_of
 from tieout.ingest.loads import merge_feed
 from tieout.ingest.staged import merge_staged_transactions
-from tieout.matching.lifecycle import cleared_breaks
+from tieout.matching.lifecycle import cleared_breaks, staged_backlog
 from tieout.matching.overturns import overturned_matches
 from tieout.matching.results import (
     OVERTURNED_RESULTS,
@@ -28,7 +28,7 @@ from tieout.operators.skew import join_spread
 from tieout.schema import BOOKINGS, LEDGER_FEED, LINES, RESULTS, RUNS
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import Source, Tables
-from tieout.transactions import COMPARED, PAIR_IDS, from_bookings, from_lines, narrowed_to
+from tieout.transactions import COMPARED, IS_BOOKING, IS_LINE, PAIR_IDS
 
 
 def resolve_breaks(
@@ -52,13 +52,12 @@ def resolve_open_breaks(tables: Tables, as_of: date) -> DataFrame:
     A one-sided break takes the id of the transaction that ARRIVED for it, and a mismatch is CORRECTED once its two
     sides match exactly. Both are RESOLVED on `as_of`, or on the day they opened if that is later.
     """
-    breaks = tables.results.where(is_open())
-    arrived = cleared_breaks(tables, as_of).selectExpr(RESULTS.key, *PAIR_IDS, "'ARRIVED' AS resolution")
+    breaks, named = backlog = staged_backlog(tables)
+    arrived = cleared_breaks(tables, as_of, backlog).selectExpr(RESULTS.key, *PAIR_IDS, "'ARRIVED' AS resolution")
     mismatches = breaks.where("match_status = 'MISMATCH'").select(RESULTS.key, *PAIR_IDS).dropna()
-    named = narrowed_to(tables, mismatches)
-    with_booking = materialize(_with_side(mismatches, from_bookings(named.bookings), BOOKINGS.key, "booking"))
+    with_booking = materialize(_with_side(mismatches, named.where(IS_BOOKING), BOOKINGS.key, "booking"))
     corrected = (
-        _with_side(with_booking, from_lines(named.lines), LINES.key, "line")
+        _with_side(with_booking, named.where(IS_LINE), LINES.key, "line")
         .where(code_of_pair("booking", "line") == "MATCHED")
         .selectExpr(RESULTS.key, *PAIR_IDS, "'CORRECTED' AS resolution")
     )

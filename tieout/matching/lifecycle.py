@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tieout.functions.text import is_blank
 from tieout.matching.results import types_by_code
 from tieout.operators.bitmaps import sifted
 from tieout.operators.groups import Groups
+from tieout.operators.joins import join_summary
 from tieout.schema import RESULTS
 from tieout.sources.scratch import stage
 from tieout.sources.tables import Source, Tables
@@ -29,6 +31,13 @@ from tieout.transactions import (
 )
 
 
+class Backlog(NamedTuple):
+    """Open results, and transactions among which are all that they name."""
+
+    breaks: DataFrame
+    transactions: DataFrame
+
+
 def apply_adjustments(
     spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF, strict: bool = False
 ) -> DataFrame:
@@ -84,11 +93,19 @@ def clear_arrived_breaks(
     return books.store.replace("cleared_breaks", cleared_breaks(books.tables, as_of))
 
 
-def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
-    one_sided = F.expr("(internal_transaction_id IS NULL) <> (external_transaction_id IS NULL)")
-    flagged = tables.results.withColumn("waits", is_open() & one_sided)
-    named = by_transaction(flagged, "waits", RESULTS.key, "break_open_date")
-    transactions = stage(_sharing_references(tables, flagged.where("waits")))
+def staged_backlog(tables: Tables) -> Backlog:
+    """All open results and their transactions, from one scan of each table."""
+    breaks = stage(tables.results.where(is_open()))
+    return Backlog(breaks, stage(_named_by(tables, breaks)))
+
+
+def cleared_breaks(tables: Tables, as_of: date, backlog: Backlog | None = None) -> DataFrame:
+    """The one-sided breaks whose other side has arrived. A caller that has the `staged_backlog` may pass it."""
+    waits = is_open() & F.expr("(internal_transaction_id IS NULL) <> (external_transaction_id IS NULL)")
+    waiting = (backlog.breaks if backlog else tables.results).where(waits)
+    theirs = backlog.transactions if backlog else _named_by(tables, waiting)
+    transactions = stage(_sharing_references(tables, Backlog(waiting, theirs)))
+    named = by_transaction(tables.results.withColumn("waits", waits), "waits")
     relevant = sifted(named, transactions, ["transaction_id"])
     roles = relevant.groupBy("transaction_id", "side").agg(F.bool_or("waits").alias("waits"))
 
@@ -101,7 +118,7 @@ def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
     )
     groups = Groups.of(transactions, EXACT_KEY).split_by("arrived_side")
     pairs = pair_by_id(groups.prepare(candidates), groups).where("side <> arrived_side")
-    return pairs.join(named.where("waits"), ["transaction_id", "side"]).select(
+    return pairs.join(by_transaction(waiting, RESULTS.key, "break_open_date"), ["transaction_id", "side"]).select(
         RESULTS.key,
         *PAIR_IDS,
         "arrived_side",
@@ -111,11 +128,16 @@ def cleared_breaks(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def _sharing_references(tables: Tables, results: DataFrame) -> DataFrame:
-    """All transactions of the references in which the results name one, and all of a few other references."""
+def _named_by(tables: Tables, results: DataFrame) -> DataFrame:
+    """The transactions that the results name and a few others, with the columns that decide a match."""
+    return all_transactions(narrowed_to(tables, results)).select("transaction_id", "side", *EXACT_KEY)
+
+
+def _sharing_references(tables: Tables, backlog: Backlog) -> DataFrame:
+    """All transactions of the references in which the breaks name one, and all of a few other references."""
     identity = ["transaction_id", "side"]
-    ids = by_transaction(results).distinct()
-    named = all_transactions(narrowed_to(tables, results)).join(ids, identity, "left_semi")
+    ids = by_transaction(backlog.breaks).distinct()
+    named = join_summary(backlog.transactions, ids, identity, "left_semi")
     transactions = all_transactions(tables).where(~is_blank("matching_reference"))
     return sifted(transactions, named, ["reference_hash"]).select(*identity, *EXACT_KEY)
 
