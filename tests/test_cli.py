@@ -25,6 +25,10 @@ def test_options_have_the_types_of_the_parameters():
     assert (filters.codes, filters.priorities, filters.statuses) == (["A", "B"], ("High", "Medium"), [])
 
 
+def test_a_frame_that_jobs_pass_each_other_is_no_option():
+    assert "tallies" not in parse("monthly_summary")
+
+
 def test_the_target_and_the_business_date_must_be_given(capsys):
     with pytest.raises(SystemExit):
         parse("period_close")

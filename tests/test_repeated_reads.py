@@ -6,11 +6,13 @@ import pytest
 
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected_sql, values
-from tests.support.plans import counting_scans
+from tests.support.plans import counting_scans, plan_of
 from tests.support.rows import booking, day, line, result, staged
 from tieout import plans, quality
+from tieout.catalog import JOBS
 from tieout.matching.corrections import resolve_open_breaks
 from tieout.matching.overturns import naming
+from tieout.operators.frames import row_counts
 from tieout.operators.pruning import KeySet
 from tieout.operators.skew import BROADCAST_BYTES_SETTING
 from tieout.plans.close import report_wide_differences
@@ -120,3 +122,37 @@ def test_arrivals_and_corrections_share_one_read_of_the_backlog(spark, tables_of
     unresolved = [(3, 3, None, None), (4, None, None, None), (5, 2, 99, None), (None, 2, 2, None)]
     assert_same_rows(found, [*[(1, 1, 1, "ARRIVED")] * 4, *[(2, 2, 2, "CORRECTED")] * 2, *unresolved])
     assert [scans[table.name] for table in (RESULTS, BOOKINGS, LINES)] == [2, 2, 2]
+
+
+def test_the_report_pack_shares_its_reads_and_equals_the_single_reports(spark, tables_of, target):
+    mismatch = result(2, "AMOUNT_MISMATCH", 2, 2, amount_difference=1)
+    source = tables_of(
+        internal_transactions=[booking(1), booking(2), booking(2), booking(None, None)],
+        external_transactions=[line(1), line(2, None)],
+        reconciliation_results=[
+            result(1, "MATCHED", 1, 1, break_status="OPEN"),
+            mismatch,
+            mismatch,
+            result(3, "AMOUNT_MISMATCH", 1, 2, amount_difference=5, break_status="RESOLVED", break_open_date=day(3)),
+            result(4, "AMOUNT_MISMATCH", None, None, break_status=None, match_status=None),
+            result(None, "DATE_MISMATCH", 1, 99),
+            result(6, "UNMATCHED_INTERNAL", 1, None, break_status="ESCALATED"),
+            result(7, "DATE_MISMATCH", 1, 1, reconciliation_run_id=None),
+            result(8, "DATE_MISMATCH", 1, 1, exception_type_id=None),
+        ],
+    )
+    with counting_scans(spark) as scans:
+        sizes = plans.analysis_report_pack(spark, source, target)
+    store = Store(spark, target)
+    for name, size in values(sizes):
+        alone = JOBS[name](spark, source).collect()
+        assert_same_rows(store.read(name).collect(), alone)
+        assert size == len(alone)
+    assert_matches_sql(store.read("exception_summary"), source, expected_sql(JOBS["exception_summary"]))
+    assert (scans["reconciliation_detail"], scans[RESULTS.name]) == (2, 2)
+    assert plan_of(sizes.select("*")).count("Exchange") == 1
+
+
+def test_row_counts_keep_their_order_their_zeros_and_any_name(spark):
+    frames = {"open_breaks.csv": spark.range(3), "empty": spark.range(0), "table": spark.range(2).selectExpr("NULL")}
+    assert values(row_counts(frames, "name")) == [("open_breaks.csv", 3), ("empty", 0), ("table", 2)]

@@ -52,12 +52,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Keyword-only parameters are for other jobs to pass, and get no option."""
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         flag = f"--{name.replace('_', '-')}"
         if name in _REQUIRED:
             command.add_argument(flag, required=True, help=_REQUIRED[name], **_reader(hints[name]))
-        elif name not in ("spark", "source"):
+        elif name not in ("spark", "source") and parameter.kind is not parameter.KEYWORD_ONLY:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reader(hints[name]))
 
 

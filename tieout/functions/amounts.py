analysis_report_pack: let the reports share their reads

Symptom: Each of six short break lists read the whole detail twice, to sample it and to sort it. Each of three summaries scanned all results, and every report was counted in a shuffle of its own.
Evidence: On ten times sf0.1 and three executors, the job read 19,143,988 rows and had 45 shuffles. The six lists read 7.9 million of those rows and the summaries 2.0 million.
Fix: The listed breaks are staged once, laid out so that each list reads only its own rows. The summaries share one tally by run, type and status, and one aggregate counts all reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 954 s, shuffle 4.41 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3969 -> 4114 s, shuffle 42.38 -> 42.32 GB, spill 0.00 -> 0.00 GB, read 30.51 -> 16.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 826 -> 1034 s, shuffle 4.35 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -18,9 +18,12 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
-def mean_amount(amount: Column | str) -> Column:
-    """Aggregate: the mean to the cent. `avg` keeps only six places, which can tip a near half the wrong way."""
-    return _to_hundredths(F.sum(amount), F.count(amount)).cast(MONEY)
+def mean_amount(amount: Column | str, count: Column | str | None = None) -> Column:
+    """Aggregate: the mean to the cent. `avg` keeps only six places, which can tip a near half the wrong way.
+
+    With `count`, each amount is the subtotal of so many.
+    """
+    return _to_hundredths(F.sum(amount), F.count(amount) if count is None else F.sum(count)).cast(MONEY)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -15,15 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
     """One row per table with its name and size, empty tables included."""
-    return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in frames.items()
-    )
+    tagged = union_all(rows.select(F.lit(index).alias("table")) for index, rows in enumerate(frames.values()))
+    return condition_counts(tagged, {name: F.col("table") == index for index, name in enumerate(frames)}, label, count)
 
 
 def condition_counts(rows: DataFrame, conditions: Mapping[str, Column], label: str, count: str) -> DataFrame:
     """One row per condition with the number of rows that meet it, zeros included, from a single scan."""
     counted = rows.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-    return counted.unpivot([], list(conditions), label, count)
+    return counted.unpivot([], None, label, count)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,12 +15,13 @@ from tieout.operators.frames import row_counts, union_all
 from tieout.quality.controls import control_summary
 from tieout.quality.integrity import FUND_MISMATCH, blank_reference_rows, fund_mismatch_rows, integrity_summary
 from tieout.quality.result_logic import amount_difference_errors, date_difference_errors, result_logic_summary
+from tieout.reports import layouts
 from tieout.reports.detail import detail_view
 from tieout.reports.duplicates import duplicate_external_groups, duplicate_internal_groups
 from tieout.reports.listings import escalation_list, reconciliation_detail, results_with_code, worklist
-from tieout.reports.summaries import exception_summary, monthly_summary, run_accuracy
+from tieout.reports.summaries import exception_summary, monthly_summary, result_tallies, run_accuracy
 from tieout.session import run_together
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialize, stage
 from tieout.sources.store import Store
 from tieout.sources.tables import Source, open_tables
 from tieout.transactions import IS_BOOKING, IS_LINE
@@ -34,6 +35,7 @@ _REPORT_OF_CODE = {
     "CURRENCY_MISMATCH": "currency_mismatches",
     "REFERENCE_MISMATCH": "reference_mismatches",
 }
+_MISMATCHES = [code for code in _REPORT_OF_CODE if code != "MATCHED"]
 
 
 def analysis_report_pack(
@@ -41,20 +43,23 @@ def analysis_report_pack(
 ) -> DataFrame:
     """Write all thirteen analysis reports for the analysts, each sorted and under its own name.
 
-    The detail is joined once; the other row-level reports read it back. Returns the size of each report.
+    The detail is joined once, and read back for its matches and for its breaks. The summaries share one tally of the
+    results. Returns the size of each report.
     """
     tables, store = open_tables(spark, source), Store(spark, target)
     detail = store.replace("reconciliation_detail", reconciliation_detail(spark, tables, as_of))
-    listings = {name: partial(results_with_code, detail, code) for code, name in _REPORT_OF_CODE.items()}
-    aggregated = (
-        duplicate_internal_groups,
-        duplicate_external_groups,
-        monthly_summary,
-        exception_summary,
-        run_accuracy,
-    )
-    summaries = {report.__name__: partial(report, spark, tables) for report in aggregated}
-    written = _write(store, {**listings, **_worklists(detail), **summaries})
+    breaks, tallies = _listed_breaks(detail), stage(result_tallies(tables.results))
+    by_code = {"MATCHED": detail} | {code: breaks.where(F.col("mismatch") == code) for code in _MISMATCHES}
+    listings = {name: partial(results_with_code, by_code[code], code) for code, name in _REPORT_OF_CODE.items()}
+    duplicates = {
+        report.__name__: partial(report, spark, tables)
+        for report in (duplicate_internal_groups, duplicate_external_groups)
+    }
+    summaries = {
+        report.__name__: partial(report, spark, tables, tallies=tallies)
+        for report in (monthly_summary, exception_summary, run_accuracy)
+    }
+    written = _write(store, {**listings, **_worklists(breaks.where("is_open")), **duplicates, **summaries})
     return row_counts({"reconciliation_detail": detail, **written}, "report_name")
 
 
@@ -87,6 +92,15 @@ def validation_suite(
     return union_all(items.select(F.lit(name).alias("section"), "*") for name, items in sections.items())
 
 
+def _listed_breaks(detail: DataFrame) -> DataFrame:
+    """The part of the detail that the mismatch lists and worklists show, staged so that each reads just its rows."""
+    shown = {*layouts.WORKLIST, *layouts.ESCALATION_LIST}.union(*(layouts.BY_CODE[code] for code in _MISMATCHES))
+    code = F.col("exception_code")
+    lots = {"mismatch": F.when(code.isin(_MISMATCHES), code), "is_open": is_open()}
+    breaks = detail.where(code.isin(_MISMATCHES) | is_open()).select(*sorted(shown.intersection(detail.columns)))
+    return stage(breaks.withColumns(lots), partition_by=list(lots))
+
+
 def _worklists(detail: DataFrame) -> Reports:
     return {
         "open_breaks_worklist": partial(worklist, detail),

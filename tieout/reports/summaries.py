@@ -1,4 +1,7 @@
-"""Outcome counts by month, exception type and run. They count results, not transactions."""
+"""Outcome counts by month, exception type and run. They count results, not transactions.
+
+A caller that wants several summaries may pass each the source's `result_tallies`, so that its results are read once.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +14,29 @@ from tieout.functions.breaks import is_closed, is_open, priority_rank
 from tieout.operators.frames import union_all
 from tieout.reports import layouts
 from tieout.reports.detail import reportable_results
+from tieout.schema import EXCEPTION_TYPES, RUNS
 from tieout.sources.tables import Source, Tables, open_tables
 
+_TALLIED_BY = (RUNS.key, EXCEPTION_TYPES.key, "match_status", "break_status")
+
+
+def result_tallies(results: DataFrame) -> DataFrame:
+    """All that the summaries need of the results, in one row per run, exception type and status."""
+    totals = (F.sum(name).alias(name) for name in ("result_count", "difference_count", "difference_total"))
+    dates = (F.min("first_opened").alias("first_opened"), F.max("last_opened").alias("last_opened"))
+    return _single_tallies(results).groupBy(*_TALLIED_BY).agg(*totals, *dates)
+
 
-def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_summary(spark: SparkSession, source: Source, *, tallies: DataFrame | None = None) -> DataFrame:
     """Reconciliation outcomes and accuracy by the month in which each run's period ends."""
     return (
-        reportable_results(open_tables(spark, source))
+        _reportable_tallies(spark, source, tallies)
         .groupBy(F.trunc("period_end_date", "month").alias("reconciliation_month"))
         .agg(
-            F.count("*").alias("total_results"),
+            _count().alias("total_results"),
             *(_with_status(status).alias(f"{status.lower()}_count") for status in codes.MATCH_STATUSES),
-            F.count_if(is_open()).alias("open_break_count"),
-            F.count_if(is_closed()).alias("closed_break_count"),
+            _count_if(is_open()).alias("open_break_count"),
+            _count_if(is_closed()).alias("closed_break_count"),
             _accuracy(),
         )
         .orderBy("reconciliation_month")
@@ -47,44 +60,70 @@ def revised_monthly_summary(summary: DataFrame, removed: DataFrame, added: DataF
     )
 
 
-def exception_summary(spark: SparkSession, source: Source) -> DataFrame:
+def exception_summary(spark: SparkSession, source: Source, *, tallies: DataFrame | None = None) -> DataFrame:
     """Each exception type's open and closed breaks and mean amount difference, most urgent types first."""
     return (
-        reportable_results(open_tables(spark, source))
+        _reportable_tallies(spark, source, tallies)
         .where("exception_code <> 'MATCHED'")
         .groupBy("exception_code", "exception_name", "exception_priority")
         .agg(
-            F.count("*").alias("exception_count"),
-            F.count_if(is_open()).alias("open_count"),
-            F.count_if(is_closed()).alias("closed_count"),
-            mean_amount("amount_difference").alias("average_amount_difference"),
-            F.min("break_open_date").alias("earliest_break_open_date"),
-            F.max("break_open_date").alias("latest_break_open_date"),
+            _count().alias("exception_count"),
+            _count_if(is_open()).alias("open_count"),
+            _count_if(is_closed()).alias("closed_count"),
+            mean_amount("difference_total", "difference_count").alias("average_amount_difference"),
+            F.min("first_opened").alias("earliest_break_open_date"),
+            F.max("last_opened").alias("latest_break_open_date"),
         )
         .orderBy(priority_rank(), F.desc("exception_count"), "exception_code")
     )
 
 
-def run_accuracy(spark: SparkSession, source: Source) -> DataFrame:
+def run_accuracy(spark: SparkSession, source: Source, *, tallies: DataFrame | None = None) -> DataFrame:
     """Accuracy and break counts of each run that has results, failed runs included."""
     return (
-        reportable_results(open_tables(spark, source))
+        _reportable_tallies(spark, source, tallies)
         .groupBy(*layouts.RUN)
         .agg(
-            F.count("*").alias("total_results"),
+            _count().alias("total_results"),
             _with_status("MATCHED").alias("matched_count"),
-            (F.count("*") - _with_status("MATCHED")).alias("exception_count"),
+            (_count() - _with_status("MATCHED")).alias("exception_count"),
             _accuracy(),
-            F.count_if(is_open()).alias("unresolved_break_count"),
-            F.count_if(is_closed()).alias("resolved_or_closed_break_count"),
+            _count_if(is_open()).alias("unresolved_break_count"),
+            _count_if(is_closed()).alias("resolved_or_closed_break_count"),
         )
         .orderBy("run_date", "reconciliation_run_id")
     )
 
 
+def _single_tallies(results: DataFrame) -> DataFrame:
+    """Each result as a tally of one."""
+    return results.selectExpr(
+        *_TALLIED_BY,
+        "1 AS result_count",
+        "int(amount_difference IS NOT NULL) AS difference_count",
+        "amount_difference AS difference_total",
+        "break_open_date AS first_opened",
+        "break_open_date AS last_opened",
+    )
+
+
+def _reportable_tallies(spark: SparkSession, source: Source, tallies: DataFrame | None) -> DataFrame:
+    tables = open_tables(spark, source)
+    counted = _single_tallies(tables.results) if tallies is None else tallies
+    return reportable_results(tables.replacing(reconciliation_results=counted))
+
+
+def _count() -> Column:
+    return _count_if(F.lit(True))
+
+
+def _count_if(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("result_count"))), F.lit(0))
+
+
 def _with_status(match_status: str) -> Column:
-    return F.expr(f"count_if(match_status = '{match_status}')")
+    return _count_if(F.col("match_status") == match_status)
 
 
 def _accuracy() -> Column:
-    return percent(_with_status("MATCHED"), F.count("*")).alias("reconciliation_accuracy_pct")
+    return percent(_with_status("MATCHED"), _count()).alias("reconciliation_accuracy_pct")
